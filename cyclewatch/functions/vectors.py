@@ -1,0 +1,51 @@
+"""Expressions on resampled cycles, which are arrays of doubles of one length."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cyclewatch.functions.scalars import EPSILON
+
+
+def _add(left: Column, right: Column) -> Column:
+    return left + right
+
+
+def pointwise_mean(vectors: Column) -> Column:
+    """The mean vector of a non-empty array of vectors."""
+    return F.aggregate(
+        F.slice(vectors, 2, F.size(vectors)),
+        vectors[0],
+        lambda total, vector: F.zip_with(total, vector, _add),
+        lambda total: F.transform(total, lambda value: value / F.size(vectors)),
+    )
+
+
+def standardized(vector: Column) -> Column:
+    """`(value - mean) / (sample deviation + EPSILON)` for each value; exact zeros for a flat vector."""
+    size = F.size(vector)
+
+    def scale(mean: Column) -> Column:
+        return F.aggregate(
+            vector,
+            F.lit(0.0),
+            lambda squares, value: squares + (value - mean) * (value - mean),
+            lambda squares: F.transform(vector, lambda value: (value - mean) / (F.sqrt(squares / (size - 1)) + EPSILON)),
+        )
+
+    scaled = F.aggregate(vector, F.lit(0.0), _add, lambda total: scale(total / size))
+    return F.when(F.array_min(vector) == F.array_max(vector), F.array_repeat(F.lit(0.0), size)).otherwise(scaled)
+
+
+def damped_correlation(left: Column, right: Column) -> Column:
+    """The mean product of two standardized vectors.
+
+    It is about `(n - 1) / n` times Pearson's correlation, and 0 rather than undefined on flat input.
+    """
+    products = F.zip_with(standardized(left), standardized(right), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), _add) / F.size(left)
+
+
+def euclidean_distance(left: Column, right: Column) -> Column:
+    return F.sqrt(F.aggregate(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)), F.lit(0.0), _add))
