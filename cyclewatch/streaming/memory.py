@@ -1,0 +1,185 @@
+"""What the stream remembers of one motor, and how a batch of its readings advances that memory.
+
+The memory has a fixed size, however long a cycle or the series grows. Times are microseconds as
+floats, with NaN for an unknown one, so that every comparison with it is false.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
+
+Columns = dict[str, np.ndarray]
+
+_MICROS_PER_SEC = 1e6
+
+
+class Limits(NamedTuple):
+    """The settings that the steps below need, with spans already turned into row counts."""
+
+    medium_gap_range_sec: tuple[float, float]
+    shutdown_sec: float
+    inrush_mask_sec: float
+    z_threshold: float
+    pct_over_baseline: float
+    window_rows: int
+    duration_rows: int
+    ewma_alpha: float
+    cusum_k: float
+    cusum_h: float
+    reset_on_shutdown: bool
+    spike_weight: float
+    drift_weight: float
+    spike_override: bool
+    smoothing_rows: int
+    alarm_level: float
+    epsilon: float
+
+
+@dataclass
+class Memory:
+    last_seq: int | None = None
+    last_logged_time: float = math.nan
+    last_kept_time: float = math.nan
+    last_counter: int | None = None
+    segment: int = 0
+    cycle_start_time: float = math.nan
+    cycle_total: float = 0.0
+    cycle_readings: int = 0
+    recent_currents: list[float] = field(default_factory=list)
+    candidates_in_a_row: int = 0
+    ewma: float | None = None
+    recent_risks: list[float] = field(default_factory=list)
+    alarming: bool = False
+    n_readings: int = 0
+    n_spikes: int = 0
+    n_drifts: int = 0
+    total_anomalies: int = 0
+    n_out_of_order: int = 0
+
+
+MEMORY_SCHEMA = (
+    "last_seq bigint, last_logged_time double, last_kept_time double, last_counter bigint, segment bigint, "
+    "cycle_start_time double, cycle_total double, cycle_readings bigint, recent_currents array<double>, "
+    "candidates_in_a_row bigint, ewma double, recent_risks array<double>, alarming boolean, "
+    "n_readings bigint, n_spikes bigint, n_drifts bigint, total_anomalies bigint, n_out_of_order bigint"
+)
+
+
+def advance(memory: Memory, readings: pd.DataFrame, limits: Limits) -> Columns | None:
+    """Take in a motor's next readings and return the finite ones with all results; None if there are none."""
+    by_seq = np.argsort(readings["seq"].to_numpy(), kind="stable")
+    rows = {name: values.to_numpy()[by_seq] for name, values in readings.items()}
+    rows["time"] = np.where(rows["has_time"], rows["micros"], np.nan)
+    rows["silence"] = np.diff(rows["time"], prepend=memory.last_logged_time) / _MICROS_PER_SEC
+    if memory.last_seq is not None:
+        memory.n_out_of_order += int((rows["seq"] <= memory.last_seq).sum())
+    memory.n_readings += len(readings)
+    memory.last_seq, memory.last_logged_time = int(rows["seq"][-1]), float(rows["time"][-1])
+
+    finite = np.isfinite(rows["current"])
+    if not finite.any():
+        return None
+    rows = {name: values[finite] for name, values in rows.items()}
+    for step in (_segment, _follow_cycles, _detect_spikes, _detect_drift, _raise_alerts):
+        rows |= step(memory, rows, limits)
+    memory.n_spikes += int(rows["spike_flag"].sum())
+    memory.n_drifts += int(rows["drift_flag"].sum())
+    memory.total_anomalies += int((rows["spike_flag"] | rows["drift_flag"]).sum())
+    return rows
+
+
+def _latest_index(happened: np.ndarray, before_batch: int) -> np.ndarray:
+    """For each row, the index of the last row so far where something happened, or a negative `before_batch`."""
+    return np.maximum.accumulate(np.where(happened, np.arange(len(happened)), before_batch))
+
+
+def _trailing(recent: list[float], values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and sample deviation of each value's window; NaN until it is half full. Updates `recent`."""
+    joined = np.concatenate([np.full(width - 1 - len(recent), np.nan), recent, values])
+    count = np.minimum(len(recent) + 1 + np.arange(len(values)), width)
+    count = np.where(count >= max(2, width // 2), count, np.nan)
+    total, squares = np.zeros(len(values)), np.zeros(len(values))
+    # Distances from the newest value are small and exactly zero on a flat signal, so nothing cancels.
+    for lagged in sliding_window_view(joined, len(values)):
+        distance = np.where(np.isnan(lagged), 0.0, lagged - values)
+        total += distance
+        squares += distance * distance
+    recent[:] = [value for value in joined[len(values) :].tolist() if not math.isnan(value)]
+    return values + total / count, np.sqrt((squares - total * total / count) / (count - 1))
+
+
+def _segment(memory: Memory, rows: Columns, limits: Limits) -> Columns:
+    counter, known = rows["counter"], rows["has_counter"]
+    follows_known = np.concatenate([[memory.last_counter is not None], known[:-1]])
+    cycle_start = ~(known & follows_known & (np.diff(counter, prepend=memory.last_counter or 0) == 0))
+    segment = memory.segment + np.cumsum(cycle_start | (rows["silence"] > limits.shutdown_sec))
+    gap = np.diff(rows["time"], prepend=memory.last_kept_time) / _MICROS_PER_SEC
+
+    memory.last_kept_time, memory.segment = float(rows["time"][-1]), int(segment[-1])
+    memory.last_counter = int(counter[-1]) if known[-1] else None
+    shortest, longest = limits.medium_gap_range_sec
+    return {
+        "medium_gap": (gap >= shortest) & (gap < longest),
+        "shutdown_break": gap >= limits.shutdown_sec,
+        "cycle_start": cycle_start,
+        "cycle_segment_id": segment,
+        "segment_is_open": segment == memory.segment,
+    }
+
+
+def _follow_cycles(memory: Memory, rows: Columns, limits: Limits) -> Columns:
+    first = _latest_index(rows["cycle_start"], -memory.cycle_readings)
+    continued, count = first < 0, np.arange(len(first)) - first + 1
+    start_time = np.where(continued, memory.cycle_start_time, rows["time"][np.maximum(first, 0)])
+    total = pd.Series(rows["current"]).groupby(first).cumsum().to_numpy() + np.where(continued, memory.cycle_total, 0)
+
+    memory.cycle_start_time, memory.cycle_total = float(start_time[-1]), float(total[-1])
+    memory.cycle_readings = int(count[-1])
+    elapsed = (rows["time"] - start_time) / _MICROS_PER_SEC
+    return {
+        "inrush_mask": rows["has_counter"] & (elapsed <= limits.inrush_mask_sec),
+        "cycle_baseline": np.where(rows["has_counter"], total / count, np.nan),
+    }
+
+
+def _detect_spikes(memory: Memory, rows: Columns, limits: Limits) -> Columns:
+    current, baseline = rows["current"], rows["cycle_baseline"]
+    mean, deviation = _trailing(memory.recent_currents, current, limits.window_rows)
+    z = (current - mean) / (deviation + limits.epsilon)
+    rise = (current - baseline) / np.where(baseline == -limits.epsilon, np.nan, baseline + limits.epsilon)
+    candidate = (z > limits.z_threshold) & (rise > limits.pct_over_baseline) & ~rows["inrush_mask"]
+    in_a_row = np.arange(len(z)) - _latest_index(~candidate, -1 - memory.candidates_in_a_row)
+    memory.candidates_in_a_row = int(in_a_row[-1])
+    return {"z": z, "spike_flag": in_a_row >= limits.duration_rows}
+
+
+def _detect_drift(memory: Memory, rows: Columns, limits: Limits) -> Columns:
+    current = rows["current"]
+    seeded = pd.Series(np.concatenate([[current[0] if memory.ewma is None else memory.ewma], current]))
+    ewma = seeded.ewm(alpha=limits.ewma_alpha, adjust=False).mean().to_numpy()[1:]
+    is_reset = rows["shutdown_break"] & limits.reset_on_shutdown
+    excess = np.where(is_reset, 0.0, np.maximum(0.0, current - ewma - limits.cusum_k))
+    memory.ewma = float(ewma[-1])
+    return {"ewma": ewma, "cusum_pos": excess, "drift_flag": excess > limits.cusum_h}
+
+
+def _raise_alerts(memory: Memory, rows: Columns, limits: Limits) -> Columns:
+    weighted = limits.spike_weight * rows["spike_flag"] + limits.drift_weight * rows["drift_flag"]
+    risk = np.where(rows["spike_flag"] & limits.spike_override, 1.0, weighted)
+    smoothed, _ = _trailing(memory.recent_risks, risk, limits.smoothing_rows)
+    alarming = smoothed >= limits.alarm_level
+    was_alarming = np.concatenate([[memory.alarming], alarming[:-1]])
+    memory.alarming = bool(alarming[-1])
+    return {"risk_smoothed": smoothed, "alert_starts": alarming & ~was_alarming}
+
+
+# Tasks receive this code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
