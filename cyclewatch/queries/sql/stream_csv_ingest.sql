@@ -1,0 +1 @@
+SELECT * FROM load_csv_exports

@@ -38,5 +38,6 @@ def write_csv_tables(tables: Mapping[str, DataFrame], output_folder: str) -> dic
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a folder that `write_csv` wrote. An empty text comes back as null."""
-    return spark.read.schema(schema).options(multiLine="true", **_FORMAT).csv(path)
+    """Read a folder that `write_csv` wrote."""
+    # With a null marker that no text equals, only a bare empty field is null; a quoted one is empty text.
+    return spark.read.schema(schema).options(multiLine="true", nullValue="\0null\0", **_FORMAT).csv(path)
