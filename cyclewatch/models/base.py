@@ -29,6 +29,9 @@ class AnomalyModel(ABC):
 
     group = SERIES
 
+    # Columns that `_training_scores` adds, constant per group, which `thresholds` should keep.
+    _calibration_columns: tuple[str, ...] = ()
+
     def __init__(self, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.is_fitted = False
@@ -63,19 +66,19 @@ class AnomalyModel(ABC):
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add `score`, the training thresholds `warn_thr` and `crit_thr`, and `severity`."""
-        return _graded(self.score(table).join(self.thresholds, self.group, "left"))
+        return _graded(self.score(table).join(self.thresholds.drop(*self._calibration_columns), self.group, "left"))
 
     def fit_predict(self, table: DataFrame, bound: GroupSizes | None = None) -> DataFrame:
         """`fit(table).predict(table)`, scoring the table only once."""
-        return self.fit(table, bound)._grade_training()
+        return self.fit(table, bound)._grade_training().drop(*self._calibration_columns)
 
     @property
     def thresholds(self) -> DataFrame:
         """Per motor: `n_training` rows, `warn_thr` and `crit_thr`."""
         self._require_fitted()
         if self._thresholds is None:
-            per_group = self._grade_training().groupBy(self.group, "warn_thr", "crit_thr")
-            self._thresholds = store(per_group.agg(F.count("*").alias("n_training")), "thresholds")
+            per_group = self._grade_training().groupBy(self.group, "warn_thr", "crit_thr", *self._calibration_columns)
+            self._thresholds = per_group.agg(F.count("*").alias("n_training"))
         return self._thresholds
 
     def _grade_training(self) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.vectors import euclidean_distance, standardized
+from cyclewatch.functions import curves
 from cyclewatch.workspace import store
 
 _log = logging.getLogger(__name__)
@@ -28,7 +29,12 @@ def cluster_shapes(cycles: DataFrame, clusters: int = 8, seed: int = 42) -> Data
     `points` is replaced by `cluster_id`, `cluster_size` and `distance`, from the cycle's shape to the
     mean shape of its cluster. If there are no more distinct shapes than clusters, each is a cluster.
     """
-    shapes = store(cycles.withColumn("shape", standardized(F.col("points"))).drop("points"), "shapes")
+
+    @F.arrow_udf("array<double>")
+    def standardize(points: pa.Array) -> pa.Array:
+        return curves.to_lists(curves.standardize(curves.to_matrix(points, len(points[0]))))
+
+    shapes = store(cycles.withColumn("shape", standardize("points")).drop("points"), "shapes")
     spark = shapes.sparkSession
 
     # Equal shapes are fitted once, with a weight. The fixed layout makes seeded starts repeatable.
@@ -48,7 +54,8 @@ def cluster_shapes(cycles: DataFrame, clusters: int = 8, seed: int = 42) -> Data
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(array_to_vector("shape"))).alias("centre")
     )
     placed = assigned.join(F.broadcast(centres), "cluster_id")
-    distance = euclidean_distance(F.col("shape"), F.col("centre")).alias("distance")
+    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
     return placed.select(*shapes.drop("shape").columns, "cluster_id", "cluster_size", distance)
 
 

@@ -29,7 +29,7 @@ class CurrentDeviation(AnomalyModel):
     """Scores a single reading by minus its distance from the motor's mean current, in deviations."""
 
     def _learn(self, table: DataFrame) -> None:
-        self.scaler = FeatureScaler.fit(table, [CURRENT])
+        self.scaler = FeatureScaler.fit(table, [CURRENT]).stored()
 
     def _score(self, table: DataFrame) -> DataFrame:
         scaled = self.scaler.with_vector(table, "scaled")

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cyclewatch.models import trees
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.scaling import FeatureScaler
-from cyclewatch.ordering import Ordered, group_total, position, quantiles
+from cyclewatch.ordering import GroupSizes, Ordered, group_total, measure_groups, position, with_quantiles
 from cyclewatch.schema import SEGMENT, SERIES, require_columns
 from cyclewatch.settings import DEFAULTS, ModelSettings
 from cyclewatch.workspace import concurrently, store
@@ -36,12 +36,16 @@ _ROWS_PER_SCORING_TASK = 50_000
 class IsolationForest(AnomalyModel):
     """One forest per motor. About `contamination` of a motor's training segments score below 0.
 
-    A fitted model is `scaler`, `trees` (a row per tree), `offsets` and `thresholds`.
+    A fitted model is `scaler`, `trees` (a row per tree) and `thresholds`, which hold each motor's
+    `offset` from raw scores. Growing is deterministic, so the trees stay a lazy table until saved;
+    to score repeatedly, use a saved and reloaded model.
     """
 
-    def _vectors(self, table: DataFrame) -> DataFrame:
-        """`table` with the scaled features as `vector`, and with the column that names its forest."""
-        return self.scaler.with_vector(table, "vector")
+    _calibration_columns = ("offset",)
+
+    def _grouped(self, table: DataFrame) -> DataFrame:
+        """`table` with the column that names each row's forest."""
+        return table
 
     def _in_drawing_order(self, vectors: DataFrame) -> Ordered:
         return Ordered.of(vectors, [SERIES], [SEGMENT], self._bound)
@@ -49,26 +53,27 @@ class IsolationForest(AnomalyModel):
     def _learn(self, table: DataFrame) -> None:
         require_columns(table.columns, [SERIES, SEGMENT], "Fitting a forest")
         model = self.settings.model
+        self._bound = measure_groups(self._grouped(table), [self.group])
         self.scaler = FeatureScaler.fit(table, model.features)
-        ordered = self._in_drawing_order(self._vectors(table))
-        self._bound = ordered.sizes
-        self.trees = store(_grow_forests(_drawn_rows(ordered, model), self.group, model), "trees")
-        self._raw_training = store(self._raw_scores(table), "raw-scores")
-        levels = {"offset": model.contamination}
-        self.offsets = quantiles(self._raw_training, [self.group], "score", levels, self._bound)
-
-    def _raw_scores(self, table: DataFrame) -> DataFrame:
-        return _walk_forests(self._vectors(table), self.trees, self.group)
+        self._training_vectors = vectors = self.scaler.with_vector(self._grouped(table), "vector")
+        if self._bound.fits and self._bound.longest <= model.trees * model.sample_size:
+            drawable = _numbered(self._in_drawing_order(_spread_over_cores(vectors, self.group)))
+        else:
+            self._training_vectors = store(vectors, "scaled-features")
+            drawable = _drawn_only(_numbered(self._in_drawing_order(self._training_vectors)), self.group, model)
+        self.trees = _grow_forests(drawable, self.group, model)
 
-    def _shifted(self, raw: DataFrame) -> DataFrame:
-        joined = raw.join(self.offsets, self.group, "left")
-        return joined.withColumn("score", F.col("score") - F.col("offset")).select(*raw.columns)
+    def _training_scores(self) -> DataFrame:
+        raw = _walk_forests(self._training_vectors, self.trees, self.group, self._bound)
+        raw = raw if self._bound.fits else store(raw, "raw-scores")
+        levels = {"offset": self.settings.model.contamination}
+        return _shifted(with_quantiles(raw, [self.group], "score", levels, self._bound))
 
     def _score(self, table: DataFrame) -> DataFrame:
-        return self._shifted(self._raw_scores(table))
-
-    def _training_scores(self) -> DataFrame:
-        return self._shifted(self._raw_training)
+        grouped = self._grouped(table)
+        vectors = self.scaler.with_vector(grouped, "vector")
+        raw = _walk_forests(vectors, self.trees, self.group, measure_groups(grouped, [self.group]))
+        return _shifted(raw.join(self.thresholds.select(self.group, "offset"), self.group, "left")).select(*raw.columns)
 
     def describe_trees(self) -> DataFrame:
         """One row per tree: what it was grown on, its nodes, its leaves and its depth."""
@@ -81,14 +86,19 @@ class IsolationForest(AnomalyModel):
         """Write all that scoring needs as tables in `folder`, which must not hold a model yet."""
         self._require_fitted()
         spark = self.trees.sparkSession
-        tables = {
-            "settings": spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self.settings))).alias("json")),
-            "scaler": self.scaler.statistics,
-            "trees": self.trees,
-            "offsets": self.offsets,
-            "thresholds": self.thresholds,
-        }
-        concurrently(spark, *(lambda name=name: tables[name].write.parquet(f"{folder}/{name}") for name in tables))
+
+        def saved(name: str, table: DataFrame) -> DataFrame:
+            table.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+        settings = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self.settings))).alias("json"))
+        self.trees, _, _ = concurrently(
+            spark,
+            lambda: saved("trees", self.trees),
+            lambda: saved("scaler", self.scaler.statistics),
+            lambda: saved("settings", settings),
+        )
+        saved("thresholds", self.thresholds)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -97,12 +107,12 @@ class IsolationForest(AnomalyModel):
             spark,
             *(
                 lambda name=name: spark.read.parquet(f"{folder}/{name}")
-                for name in ("settings", "scaler", "trees", "offsets", "thresholds")
+                for name in ("settings", "scaler", "trees", "thresholds")
             ),
         )
         model = cls(DEFAULTS.updated(json.loads(settings.first()["json"])))
         model.scaler = FeatureScaler(model.settings.model.features, scaler)
-        model.trees, model.offsets, model._thresholds = tables
+        model.trees, model._thresholds = tables
         model.is_fitted = True
         return model
 
@@ -115,30 +125,36 @@ class FleetIsolationForest(IsolationForest):
 
     group = "fleet"
 
-    def _vectors(self, table: DataFrame) -> DataFrame:
-        return super()._vectors(table).withColumn(self.group, F.lit("all"))
+    def _grouped(self, table: DataFrame) -> DataFrame:
+        return table.withColumn(self.group, F.lit("all"))
 
     def _in_drawing_order(self, vectors: DataFrame) -> Ordered:
         spread = vectors.withColumn("spread", F.xxhash64(SERIES, SEGMENT))
-        return Ordered.of(spread, [self.group], ["spread", SERIES, SEGMENT])
+        return Ordered.of(spread, [self.group], ["spread", SERIES, SEGMENT], self._bound)
 
 
-def _drawn_rows(ordered: Ordered, model: ModelSettings) -> DataFrame:
-    """The rows that trees may draw, with their `row_number` and the size of their `population`."""
-    (group,) = ordered.keys
+def _shifted(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("score", F.col("score") - F.col("offset"))
+
+
+def _numbered(ordered: Ordered) -> DataFrame:
+    """Each vector with its `row_number` and the size of its `population`."""
     numbered = ordered.scan({"row_number": position(), "population": group_total(F.lit(1))})
-    rows = numbered.rows.select(group, "row_number", "population", "vector")
-    if ordered.sizes.longest <= model.trees * model.sample_size:
-        return rows
+    return numbered.rows.select(*ordered.keys, "row_number", "population", "vector")
+
+
+def _drawn_only(numbered: DataFrame, group: str, model: ModelSettings) -> DataFrame:
+    """Keep the rows that some tree draws. The task that grows the trees repeats the same draws."""
     sampling = (model.trees, model.sample_size, model.seed)
 
     @F.pandas_udf("array<bigint>")
     def drawn_numbers(populations: pd.Series) -> pd.Series:
         return populations.map(lambda population: np.unique(trees.draw_samples(population, *sampling)))
 
-    populations = _spread_over_cores(ordered.rows.groupBy(group).count(), group)
+    populations = _spread_over_cores(numbered.groupBy(group).count(), "count")
     draws = populations.select(group, F.explode(drawn_numbers("count")).alias("row_number"))
-    return rows.join(draws, [group, "row_number"], "left_semi")
+    # Spark would estimate the draws at one row per group and broadcast them, however many there are.
+    return _spread_over_cores(numbered.join(draws.hint("merge"), [group, "row_number"], "left_semi"), group)
 
 
 def _spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -175,16 +191,22 @@ def _grow_forests(drawn: DataFrame, group: str, model: ModelSettings) -> DataFra
     return _spread_over_cores(drawn, group).groupBy(group).applyInArrow(grow, schema)
 
 
-def _walk_forests(vectors: DataFrame, forests: DataFrame, group: str) -> DataFrame:
-    """Replace `vector` by the raw `score` of the group's forest, or by null if it has none."""
-    shards = vectors.groupBy(group).agg(F.ceil(F.count("*") / _ROWS_PER_SCORING_TASK).alias("shards"))
-    shard = F.pmod(F.xxhash64(SERIES, SEGMENT), F.col("shards"))
-    sharded_rows = vectors.join(shards, group).select(*vectors.columns, shard.alias("shard"))
+def _sharded(vectors: DataFrame, forests: DataFrame, group: str, sizes: GroupSizes) -> tuple[DataFrame, DataFrame]:
+    """Deal each group's rows to as many `shard`s as it needs, and copy its trees to each of them."""
+    if sizes.longest <= _ROWS_PER_SCORING_TASK:
+        return vectors.withColumn("shard", F.lit(0)), forests.withColumn("shard", F.lit(0))
+    shards = store(vectors.groupBy(group).agg(F.ceil(F.count("*") / _ROWS_PER_SCORING_TASK).alias("shards")), "shards")
+    own_shard = F.pmod(F.xxhash64(SERIES, SEGMENT), F.col("shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    sharded_trees = forests.join(shards, group).select(
-        group, "tree_id", "n_samples", "node_feature", "node_value", every_shard.alias("shard")
+    return (
+        vectors.join(shards, group).select(*vectors.columns, own_shard.alias("shard")),
+        forests.join(shards, group).select(*forests.columns, every_shard.alias("shard")),
     )
 
+
+def _walk_forests(vectors: DataFrame, forests: DataFrame, group: str, sizes: GroupSizes) -> DataFrame:
+    """Replace `vector` by the raw `score` of the group's forest, or by null if it has none."""
+
     def walk(rows: pa.Table, tree_rows: pa.Table) -> pa.Table:
         kept = rows.drop_columns(["vector", "shard"])
         if not len(rows) or not len(tree_rows):
@@ -200,5 +222,6 @@ def _walk_forests(vectors: DataFrame, forests: DataFrame, group: str) -> DataFra
         return kept.append_column("score", pa.array(scores, mask=~scaled))
 
     schema = StructType([*vectors.drop("vector").schema, StructField("score", DoubleType())])
-    left, right = (_spread_over_cores(side, group, "shard").groupBy(group, "shard") for side in (sharded_rows, sharded_trees))
+    sides = _sharded(vectors, forests.drop("n_segments", "depth"), group, sizes)
+    left, right = (_spread_over_cores(side, group, "shard").groupBy(group, "shard") for side in sides)
     return left.cogroup(right).applyInArrow(walk, schema)

@@ -44,7 +44,11 @@ class FeatureScaler:
         statistics = table.groupBy(SERIES).agg(
             F.array(*map(F.expr, centers)).alias("centers"), F.array(*map(F.expr, scales)).alias("scales")
         )
-        return cls(tuple(features), store(statistics, "scaler"))
+        return cls(tuple(features), statistics)
+
+    def stored(self) -> FeatureScaler:
+        """Compute the statistics now, so that using them no longer reads the training table."""
+        return FeatureScaler(self.features, store(self.statistics, "scaler"))
 
     def with_vector(self, table: DataFrame, name: str) -> DataFrame:
         """Add the standardised features as one array; null for a motor that was not fitted."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import seconds_between
@@ -11,6 +11,23 @@ from cyclewatch.ordering import POSITION, Ordered, series_operator
 from cyclewatch.schema import CURRENT, SEGMENT, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 
+FEATURE_COLUMNS = (
+    "length",
+    "duration_sec",
+    "mean",
+    "std",
+    "min",
+    "max",
+    "range",
+    "rise_time",
+    "skew",
+    "kurtosis",
+    "auc",
+    "fft_energy",
+)
+
+_KEYS = [SERIES, SEGMENT]
+
 
 @series_operator
 def segment_features(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,18 +43,19 @@ def segment_features(signal: Ordered, settings: Settings = DEFAULTS) -> DataFram
     """
     counter = counter_column(settings)
     require_columns(signal.columns, [TIME, counter, SEGMENT, CURRENT], "Extracting features")
-    rows = finite_readings(signal).numbered().rows
+    signal = finite_readings(signal).numbered()
+    if signal.windowed:
+        signal = signal.select(TIME, counter, SEGMENT, CURRENT).stored_if_cut("segmented")
     x, at = F.col(CURRENT), F.col(POSITION)
 
     length, total, lowest, highest = F.count(x), F.sum(x), F.min(x), F.max(x)
     varies = lowest < highest
     start_time = F.min_by(TIME, at)
-    first_peak = F.min(F.struct((-x).alias("depth"), at.alias("at")))["at"]
-    first_positive = F.coalesce(F.min(F.when(x > 0, at)), F.min(at))
     alternating = F.sum(F.when(at % 2 == 0, x).otherwise(-x))
     unmirrored = total * total + F.when(length % 2 == 0, alternating * alternating).otherwise(0.0)
 
-    features = rows.groupBy(SERIES, SEGMENT).agg(
+    features = _aggregate_with_first_peak(
+        signal,
         F.max(counter).alias(counter),
         length.alias("length"),
         seconds_between(start_time, F.max_by(TIME, at)).alias("duration_sec"),
@@ -46,11 +64,31 @@ def segment_features(signal: Ordered, settings: Settings = DEFAULTS) -> DataFram
         lowest.alias("min"),
         highest.alias("max"),
         (highest - lowest).alias("range"),
-        F.greatest(first_peak - first_positive, F.lit(0)).alias("rise_time"),
+        F.coalesce(F.min(F.when(x > 0, at)), F.min(at)).alias("first_positive"),
         F.when(varies, F.skewness(x)).alias("skew"),
         F.when(varies, F.kurtosis(x)).alias("kurtosis"),
         (total - (F.min_by(x, at) + F.max_by(x, at)) / 2).alias("auc"),
         ((length * F.sum(x * x) + unmirrored) / 2).alias("fft_energy"),
         start_time.alias("start_time"),
     )
-    return features.where(F.col("length") >= settings.min_segment_length)
+    return (
+        features.where(F.col("length") >= settings.min_segment_length)
+        .withColumn("rise_time", F.greatest(F.col("first_peak") - F.col("first_positive"), F.lit(0)))
+        .select(*_KEYS, counter, *FEATURE_COLUMNS, "start_time")
+    )
+
+
+def _aggregate_with_first_peak(signal: Ordered, *aggregates: Column) -> DataFrame:
+    """Aggregate by segment, adding `first_peak`: the position of the first highest current.
+
+    That is the minimum of a struct, which would force all other aggregates out of generated code and
+    make them five times slower. So it comes from one more window where the rows are partitioned
+    already, and otherwise from a second, narrow scan.
+    """
+    x, at = F.col(CURRENT), F.col(POSITION)
+    if signal.windowed:
+        marked = signal.rows.withColumn("is_peak", x == F.max(x).over(Window.partitionBy(*_KEYS)))
+        return marked.groupBy(*_KEYS).agg(*aggregates, F.min(F.when(F.col("is_peak"), at)).alias("first_peak"))
+    segments = signal.rows.groupBy(*_KEYS)
+    peaks = segments.agg(F.min(F.struct(-x, at))[POSITION].alias("first_peak"))
+    return segments.agg(*aggregates).join(peaks, _KEYS)

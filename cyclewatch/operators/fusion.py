@@ -90,7 +90,7 @@ def fuse_risk(
         has_enough = F.least(F.col(POSITION) + 1, F.lit(span)) >= needed
         return rows.withColumn("risk_smoothed", F.when(has_enough, F.avg("risk").over(trailing(span))))
 
-    return signal.with_columns({"risk": risk_score(signal.columns, settings)}).sliding(span - 1, smooth)
+    return signal.numbered().with_columns({"risk": risk_score(signal.columns, settings)}).sliding(span - 1, smooth)
 
 
 def strong_votes() -> Column:

@@ -19,6 +19,7 @@ from cyclewatch.ordering import (
     helper_column,
     position,
     previous,
+    previous_where,
     running_sum,
     series_operator,
 )
@@ -26,6 +27,7 @@ from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SERIES, TIME, require_col
 from cyclewatch.settings import DEFAULTS, Settings
 
 _ALL_FINITE = helper_column("all_finite")
+_OPENS_SEGMENT = helper_column("opens_segment")
 
 
 def as_single_series(readings: DataFrame, name: str = "signal") -> DataFrame:
@@ -78,25 +80,41 @@ def prepare_readings(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     logger itself, which missing readings interrupt, ends a segment. Each reading without a counter
     is a segment of its own. With `drop_missing` off, missing readings stay, with a null current.
     """
+    return number_segments(mark_boundaries(signal, settings))
+
+
+def mark_boundaries(signal: Ordered, settings: Settings) -> Ordered:
+    """The first half of `prepare_readings`: everything but the segment numbers, from a single window."""
     counter = counter_column(settings)
     require_columns(signal.columns, [TIME, counter, CURRENT], "Preparing readings")
-
-    signal = with_gaps(signal, "logger_silence")
+    time = F.col(TIME)
+    is_kept = is_finite(F.col(CURRENT)) if settings.drop_missing else F.lit(True)
+    scans = {
+        "logged_before": previous(time),
+        "kept_before": previous_where(is_kept, time),
+        "counter_before": previous_where(is_kept, F.col(counter)),
+        "kept_so_far": running_sum(is_kept.cast("long")),
+    }
+    lagged = signal.scan(scans)
     if settings.drop_missing:
-        signal = finite_readings(signal)
+        kept = finite_readings(lagged)
     else:
-        signal = signal.with_columns({CURRENT: finite_or_null(F.col(CURRENT))})
-
-    lagged = signal.scan(
-        {"previous_time": previous(F.col(TIME)), "previous_counter": previous(F.col(counter)), POSITION: position()}
+        kept = lagged.with_columns({CURRENT: finite_or_null(F.col(CURRENT))})
+
+    gap, logged_before, kept_before = F.col("dt_diff"), F.col("logged_before"), F.col("kept_before")
+    silence = F.when(logged_before == kept_before, gap).otherwise(seconds_between(logged_before, time))
+    cycle_start = ~flag(F.col(counter) == F.col("counter_before"))
+    opens_segment = (cycle_start | flag(silence > settings.shutdown_threshold_sec)).cast("long")
+    return (
+        kept.with_columns({"dt_diff": seconds_between(kept_before, time), POSITION: F.col("kept_so_far") - 1})
+        .with_columns({**gap_flags(gap, settings), "cycle_start": cycle_start, _OPENS_SEGMENT: opens_segment})
+        .drop(*scans)
     )
-    gaps = lagged.with_columns({"dt_diff": seconds_between(F.col("previous_time"), F.col(TIME))})
-    same_cycle = flag(F.col(counter) == F.col("previous_counter"))
-    flagged = gaps.with_columns({**gap_flags(F.col("dt_diff"), settings), "cycle_start": ~same_cycle})
 
-    opens_segment = F.col("cycle_start") | flag(F.col("logger_silence") > settings.shutdown_threshold_sec)
-    segmented = flagged.scan({SEGMENT: running_sum(opens_segment.cast("long"))})
-    return segmented.drop("logger_silence", "previous_time", "previous_counter")
+
+def number_segments(marked: Ordered) -> Ordered:
+    """The second half of `prepare_readings`. Other operators may run between the two."""
+    return marked.scan({SEGMENT: running_sum(F.col(_OPENS_SEGMENT))}).drop(_OPENS_SEGMENT)
 
 
 class CycleProgress:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from cyclewatch.functions import curves
 from cyclewatch.functions.scalars import whole_division
 from cyclewatch.functions.severity import grade
-from cyclewatch.functions.vectors import damped_correlation, pointwise_mean
 from cyclewatch.operators.prepare import CycleProgress
 from cyclewatch.ordering import GroupSizes, Ordered, series_operator, with_quantiles
 from cyclewatch.ordering.ordered import Trailing
@@ -22,57 +25,73 @@ from cyclewatch.workspace import store
 def normalize_cycles(signal: Ordered, settings: Settings = DEFAULTS, constant_columns: Sequence[str] = ()) -> DataFrame:
     """One row per cycle with `points`: its currents resampled linearly, by position, to one length.
 
-    Only the two readings around each grid point are collected, so a row stays small however long
-    its cycle is. `constant_columns`, which must not vary within a cycle, are kept.
+    Only the two readings around each point are collected, so a row stays small however long its
+    cycle is. `constant_columns`, which must not vary within a cycle, are kept.
     """
-    cycle, steps = settings.cycle_column, settings.shape.normalize_points - 1
+    cycle, points = settings.cycle_column, settings.shape.normalize_points
     progress = CycleProgress(cycle)
-    index, last = F.col(progress.index), F.col("last")
-    rows = progress.with_positions(signal).rows.withColumn("last", F.col(progress.length) - 1)
+    index, last, steps = F.col(progress.index), F.col(progress.length) - 1, points - 1
+    latest_point = whole_division((index + 1) * steps - 1, F.greatest(last, F.lit(1)))
+    beside_point = index - whole_division(latest_point * last, steps) <= 1
+
+    @F.arrow_udf("array<double>")
+    def resample(readings: pa.Array) -> pa.Array:
+        return curves.to_lists(curves.resample(readings, points))
 
-    # In a sparse cycle no reading serves two grid points; in any other, every reading serves one.
-    is_sparse = last >= 2 * steps
-    nearest_point = whole_division((index + 1) * steps - 1, F.greatest(last, F.lit(1)))
-    beside_point = index - whole_division(nearest_point * last, steps) <= 1
     neighbours = (
-        rows.where(F.col(cycle).isNotNull() & (~is_sparse | beside_point))
+        progress.with_positions(signal)
+        .rows.where(F.col(cycle).isNotNull() & beside_point)
         .groupBy(SERIES, cycle, *constant_columns)
-        .agg(
-            F.max(last).alias("last"),
-            F.sort_array(F.collect_list(F.struct(index, F.col(CURRENT))))[CURRENT].alias("values"),
-        )
+        .agg(F.collect_list(F.struct(index, F.col(CURRENT).cast("double"))).alias("points"))
     )
+    return neighbours.withColumn("points", resample("points"))
+
+
+def _compare_with_templates(
+    cycles: DataFrame,
+    result: StructField,
+    compare: Callable[[np.ndarray, np.ndarray], pa.Array],
+    settings: Settings,
+    bound: GroupSizes | None,
+) -> DataFrame:
+    """Replace `points` by `n_cycles` and `result`, which `compare` makes of the curves and their templates."""
+    span, width = settings.shape.template_window_cycles, settings.shape.normalize_points
+    ordered = Ordered.of(cycles, [SERIES], [settings.cycle_column], bound)
 
-    def interpolate(point: Column) -> Column:
-        slot = F.when(is_sparse, 2 * point).otherwise(whole_division(point * last, steps)).cast("int")
-        left, right = F.get("values", slot), F.get("values", slot + 1)
-        return left + F.coalesce((right - left) * (point * last % steps / steps), F.lit(0.0))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((span, width))
+        for batch in batches:
+            own = curves.to_matrix(batch["points"], width)
+            seen = np.concatenate([seen[-span:], own])
+            templates = curves.trailing_means(seen, batch["n_cycles"].to_numpy())
+            yield batch.drop_columns("points").append_column(result.name, compare(own, templates))
 
-    grid = F.sequence(F.lit(0), F.lit(steps))
-    return neighbours.select(SERIES, cycle, *constant_columns, F.transform(grid, interpolate).alias("points"))
+    def compute(rows: DataFrame, trailing: Trailing) -> DataFrame:
+        # The window brings a group's cycles together, and its count keeps a template within the group.
+        counted = rows.withColumn("n_cycles", F.count("*").over(trailing(span)).cast("int"))
+        in_order = counted.sortWithinPartitions(*ordered.partition, *ordered.order)
+        return in_order.mapInArrow(walk, StructType([*counted.drop("points").schema, result]))
 
+    return ordered.sliding(span - 1, compute).frame.where(F.col("n_cycles") >= settings.shape.min_template_cycles)
 
-def with_templates(cycles: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:
-    """Give resampled cycles their `template`: the mean of the `n_cycles` latest, their own included.
+
+def shape_templates(cycles: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:
+    """Give each resampled cycle its `template`: the mean curve of the `n_cycles` latest, its own included.
 
     Cycles follow each other by ascending cycle number. Those with too few before them are left out.
     """
-    shape = settings.shape
-
-    def compute(rows: DataFrame, trailing: Trailing) -> DataFrame:
-        latest = rows.withColumn("latest", F.collect_list("points").over(trailing(shape.template_window_cycles)))
-        return latest.withColumns({"n_cycles": F.size("latest"), "template": pointwise_mean(F.col("latest"))})
-
-    ordered = Ordered.of(cycles, [SERIES], [settings.cycle_column], bound)
-    templated = ordered.sliding(shape.template_window_cycles - 1, compute).drop("latest").frame
-    return templated.where(F.col("n_cycles") >= shape.min_template_cycles)
+    template = StructField("template", ArrayType(DoubleType()))
+    return _compare_with_templates(cycles, template, lambda _, templates: curves.to_lists(templates), settings, bound)
 
 
 def score_shapes(cycles: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:
     """Replace the `points` of resampled cycles by `shape_corr`, their likeness to their template."""
-    templated = with_templates(cycles, settings, bound)
-    scored = templated.withColumn("shape_corr", damped_correlation(F.col("points"), F.col("template")))
-    return scored.drop("points", "template", "n_cycles")
+
+    def correlate(own: np.ndarray, templates: np.ndarray) -> pa.Array:
+        return pa.array(curves.damped_correlation(own, templates))
+
+    scored = _compare_with_templates(cycles, StructField("shape_corr", DoubleType()), correlate, settings, bound)
+    return scored.drop("n_cycles")
 
 
 def grade_shapes(scores: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:

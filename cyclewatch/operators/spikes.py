@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import EPSILON, flag, whole_division
 from cyclewatch.operators.prepare import CycleProgress
-from cyclewatch.ordering import POSITION, Ordered, series_operator
+from cyclewatch.ordering import POSITION, Ordered, helper_column, series_operator
 from cyclewatch.ordering.ordered import Trailing
 from cyclewatch.schema import CURRENT, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 
 _log = logging.getLogger(__name__)
 
+_WIDEST_UNROLLED_WINDOW = 40
+
 
 class SpikeRule(NamedTuple):
     """The detector's limits. Each is a constant, or a column if it differs from motor to motor."""
@@ -68,18 +70,35 @@ def mask_inrush(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     return progress.with_history(signal).with_columns(_inrush_columns(progress, settings.inrush_mask_sec))
 
 
+def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFrame:
+    """Add `z`: the current against the mean and sample deviation of its window, once that is half full."""
+    window = trailing(width)
+    recent, total, squares = (helper_column(name) for name in ("recent", "total", "squares"))
+    if isinstance(width, Column) or width > _WIDEST_UNROLLED_WINDOW:
+        above_mean, deviation = F.col(CURRENT) - F.avg(CURRENT).over(window), F.stddev_samp(CURRENT).over(window)
+    else:
+        # Spark restarts a sliding `stddev` at every row, which costs far more than plain sums in
+        # generated code. Summing distances from the newest value keeps those from cancelling.
+        distances = [f"nvl({CURRENT} - get({recent}, {index}), 0)" for index in range(width)]
+        sums = {total: " + ".join(distances), squares: " + ".join(f"{each} * {each}" for each in distances)}
+        rows = rows.withColumn(recent, F.collect_list(CURRENT).over(window))
+        rows = rows.withColumns({name: F.expr(formula) for name, formula in sums.items()})
+        above_mean = F.col(total) / F.size(recent)
+        deviation = F.sqrt(F.try_divide(F.col(squares) - F.col(total) * above_mean, F.size(recent) - 1))
+
+    needed = F.greatest(F.lit(2), whole_division(F.lit(width), 2))
+    z = F.when(deviation == 0, 0.0).otherwise(above_mean / (deviation + EPSILON))
+    half_full = F.least(F.col(POSITION) + 1, F.lit(width)) >= needed
+    return rows.withColumn("z", F.when(half_full, z)).drop(recent, total, squares)
+
+
 def _with_statistics(rows: DataFrame, trailing: Trailing, progress: CycleProgress, rule: SpikeRule) -> DataFrame:
-    current, baseline = F.col(CURRENT), F.col(progress.baseline)
-    window = trailing(rule.window_rows)
-    deviation = F.stddev_samp(current).over(window)
-    z = F.when(deviation == 0, 0.0).otherwise((current - F.avg(current).over(window)) / (deviation + EPSILON))
-    readings_seen = F.least(F.col(POSITION) + 1, F.lit(rule.window_rows))
-    return rows.withColumns(
+    baseline = F.col(progress.baseline)
+    return _with_z(rows, trailing, rule.window_rows).withColumns(
         {
             **_inrush_columns(progress, rule.inrush_mask_sec),
-            "z": F.when(readings_seen >= F.greatest(F.lit(2), whole_division(F.lit(rule.window_rows), 2)), z),
             "cycle_baseline": baseline,
-            "pct_over_baseline": F.try_divide(current - baseline, baseline + EPSILON),
+            "pct_over_baseline": F.try_divide(F.col(CURRENT) - baseline, baseline + EPSILON),
         }
     )
 
@@ -92,7 +111,7 @@ def apply_spike_rule(signal: Ordered, rule: SpikeRule, cycle_column: str) -> Ord
     def compute(rows: DataFrame, trailing: Trailing) -> DataFrame:
         return _with_statistics(rows, trailing, progress, rule).withColumn("spike_flag", rule.is_spike(trailing))
 
-    return progress.with_history(signal).sliding(rule.window_rows + rule.duration_rows - 2, compute)
+    return progress.with_history(signal).numbered().sliding(rule.window_rows + rule.duration_rows - 2, compute)
 
 
 @series_operator
@@ -127,7 +146,7 @@ def sweep_spike_limits(
         }
         return _with_statistics(rows, trailing, progress, rule).withColumns(lowest)
 
-    measured = progress.with_history(signal).sliding(rule.window_rows + durations[-1] - 2, compute).rows
+    measured = progress.with_history(signal).numbered().sliding(rule.window_rows + durations[-1] - 2, compute).rows
     grid = [(float(limit), rows) for limit in z_thresholds for rows in durations]
     per_cycle = measured.groupBy(SERIES, settings.cycle_column).agg(
         F.array(*(F.count_if(F.col(f"lowest_z_{rows}") > limit) for limit, rows in grid)).alias("hits")

@@ -3,7 +3,15 @@
 from cyclewatch.ordering.blocks import MAX_GROUP_ROWS, GroupSizes, measure_groups
 from cyclewatch.ordering.ordered import POSITION, Ordered, helper_column, series_operator
 from cyclewatch.ordering.quantiles import describe, quantiles, with_quantiles
-from cyclewatch.ordering.scans import first_value, group_total, position, previous, running_max, running_sum
+from cyclewatch.ordering.scans import (
+    first_value,
+    group_total,
+    position,
+    previous,
+    previous_where,
+    running_max,
+    running_sum,
+)
 
 __all__ = [
     "MAX_GROUP_ROWS",
@@ -17,6 +25,7 @@ __all__ = [
     "measure_groups",
     "position",
     "previous",
+    "previous_where",
     "quantiles",
     "running_max",
     "running_sum",

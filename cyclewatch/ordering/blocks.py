@@ -21,17 +21,25 @@ _DEFAULT_LIMIT_RANGE = (100_000, 1_000_000)
 # Blocks are smaller than the limit so that hashing them to partitions evens out.
 _BLOCKS_PER_LIMIT = 8
 
+# Hashing loads tasks evenly from about this many pieces each; below this many rows it does not matter.
+_PIECES_PER_EVEN_TASK = 10
+_WORTH_BALANCING = 500_000
+
 # Cut points come from a sample of about _MAX_RANGES * _SAMPLES_PER_RANGE numbers at most.
 _MAX_RANGES = 100_000
 _SAMPLES_PER_RANGE = 20
 
 
 class GroupSizes(NamedTuple):
-    """The rows of a table, the rows of its longest group, and what one task may take."""
+    """The rows of a table, the rows of its longest group, and what one task may take.
+
+    The sizes of the readings also bound those of their segments and cycles, but are not exact for them.
+    """
 
     total: int
     longest: int
     limit: int
+    is_exact: bool = True
 
     @property
     def fits(self) -> bool:
@@ -42,6 +50,11 @@ class GroupSizes(NamedTuple):
         """Rows per block. The square root keeps a group's list of blocks as short as a block."""
         return max(1, self.limit // _BLOCKS_PER_LIMIT, math.isqrt(self.longest))
 
+    def hash_unevenly(self, tasks: int) -> bool:
+        """Whether groups or blocks are so few and large that hashing would leave `tasks` unevenly loaded."""
+        largest = self.longest if self.fits else self.block_rows
+        return self.is_exact and _WORTH_BALANCING <= self.total < largest * tasks * _PIECES_PER_EVEN_TASK
+
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups of `rows`. This reads only the key columns and combines counts map-side."""

@@ -43,6 +43,8 @@ class Ordered:
 
     Keys and order columns are never null, and together they identify a row. `tiled` says that the
     blocks are runs of exactly `sizes.block_rows` positions rather than ranges of the order column.
+    `windowed` says that the rows come out of a window: they are partitioned already, but costly to
+    read a second time.
     """
 
     rows: DataFrame
@@ -50,6 +52,7 @@ class Ordered:
     order: tuple[str, ...]
     sizes: GroupSizes
     tiled: bool = False
+    windowed: bool = False
 
     @classmethod
     def of(
@@ -61,7 +64,9 @@ class Ordered:
     ) -> Ordered:
         """Measure the groups and cut them if needed. A known upper `bound` that fits saves measuring."""
         require_columns(rows.columns, [*keys, *order], "Ordering rows")
-        sizes = bound if bound and bound.fits else measure_groups(rows, keys)
+        if bound and bound.fits:
+            return cls(rows, tuple(keys), tuple(order), bound._replace(is_exact=False))
+        sizes = measure_groups(rows, keys)
         if not sizes.fits:
             rows = assign_ranges(rows, BLOCK, order[0], [*keys, *order], sizes.total, sizes.total // sizes.block_rows)
         return cls(rows, tuple(keys), tuple(order), sizes)
@@ -88,6 +93,9 @@ class Ordered:
         """The ordered window over one block, or over a whole group if nothing is cut."""
         return Window.partitionBy(*self.partition, *within).orderBy(*self.order)
 
+    def _order_key(self) -> Column:
+        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+
     def _helpers(self) -> list[str]:
         return [name for name in self.columns if name.startswith(_HELPER_PREFIX)]
 
@@ -111,17 +119,25 @@ class Ordered:
         return replace(self, rows=self.rows.where(condition).drop(*stale), tiled=False)
 
     def stored(self, label: str) -> Ordered:
-        return self.with_rows(store(self.rows, label))
+        return replace(self, rows=store(self.rows, label), windowed=False)
 
     def stored_if_cut(self, label: str) -> Ordered:
         """Call this after costly steps: every carry that follows reads the rows one more time."""
         return self.stored(label) if self.is_cut else self
 
+    def for_windows(self) -> Ordered:
+        """Call this before using `window`. Where hashing would load tasks unevenly, ranges replace it."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        if self.windowed or not self.sizes.hash_unevenly(cores):
+            return replace(self, windowed=True)
+        return replace(self, rows=self.rows.repartitionByRange(cores, *self.partition), windowed=True)
+
     def scan(self, scans: Mapping[str, Scan], within: Sequence[str] = ()) -> Ordered:
         """Add a column per scan, computed over each group or over its subgroups `within`."""
         window = self.window(within)
+        local = {name: scan.local(window, self._order_key()) for name, scan in scans.items()}
         if not self.is_cut:
-            return self.with_columns({name: scan.local(window) for name, scan in scans.items()})
+            return self.for_windows().with_columns(local)
 
         carried = {name: helper_column(f"carry_{name}") for name in scans}
         summaries = self.summarize_blocks(within, {name: scan.summary for name, scan in scans.items()})
@@ -131,13 +147,12 @@ class Ordered:
             *within,
             *(scan.carry(F.col(name), blocks).alias(carried[name]) for name, scan in scans.items()),
         )
-        merged = {name: scan.merge(F.col(carried[name]), scan.local(window), window) for name, scan in scans.items()}
-        return self.with_carries(carries, within).with_columns(merged).drop(*carried.values())
+        merged = {name: scan.merge(F.col(carried[name]), local[name], window) for name, scan in scans.items()}
+        return self.with_carries(carries, within).for_windows().with_columns(merged).drop(*carried.values())
 
     def summarize_blocks(self, within: Sequence[str], summaries: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
         """One row per block. Each summary is an aggregate that is given the order as one column."""
-        order = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
-        aggregates = [summary(order).alias(name) for name, summary in summaries.items()]
+        aggregates = [summary(self._order_key()).alias(name) for name, summary in summaries.items()]
         return self.rows.groupBy(*self.partition, *within).agg(*aggregates)
 
     def across_blocks(self, within: Sequence[str] = ()) -> WindowSpec:
@@ -171,14 +186,15 @@ class Ordered:
         `compute(rows, trailing)` adds them, where `trailing(n)` is the window of the last `n` rows.
         `reach` and `n` may be columns that are constant within a group.
         """
-        numbered = self.numbered()
+        source = self.numbered() if self.is_cut or isinstance(reach, Column) else self
         if not self.is_cut:
-            return numbered.with_rows(compute(numbered.rows, self._trailing))
+            source = source.for_windows()
+            return source.with_rows(compute(source.rows, self._trailing))
         own_tile = self._tile_of(F.col(POSITION))
         last_reader = self._tile_of(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)))
-        overlapping = numbered.rows.withColumn(BLOCK, F.explode(F.sequence(own_tile, last_reader)))
-        computed = compute(overlapping, self._trailing).where(F.col(BLOCK) == own_tile)
-        return replace(self, rows=computed, tiled=True)
+        overlapping = source.with_columns({BLOCK: F.explode(F.sequence(own_tile, last_reader))}).for_windows()
+        computed = compute(overlapping.rows, self._trailing).where(F.col(BLOCK) == own_tile)
+        return replace(overlapping, rows=computed, tiled=True)
 
     def _trailing(self, count: int | Column) -> WindowSpec:
         if isinstance(count, int):

@@ -28,6 +28,7 @@ def decayed_sum(ordered: Ordered, name: str, value: Column, decay: Column) -> Or
     """
     tiles = ordered.in_tiles()
     if not tiles.is_cut:
+        tiles = tiles.for_windows()
         return tiles.with_rows(_decay_in_stripes(tiles.rows, tiles.keys, F.col(POSITION), name, value, decay))
 
     length = tiles.sizes.block_rows
@@ -37,9 +38,10 @@ def decayed_sum(ordered: Ordered, name: str, value: Column, decay: Column) -> Or
         F.pow(F.max(decay), length).alias("decay"),
     )
     ends = _decay_in_stripes(blocks, tiles.keys, F.col(BLOCK), _CARRY, F.col("effect"), F.col("decay"))
-    rows = tiles.with_carries(ends.select(*tiles.keys, (F.col(BLOCK) + 1).alias(BLOCK), _CARRY)).rows
+    tiles = tiles.with_carries(ends.select(*tiles.keys, (F.col(BLOCK) + 1).alias(BLOCK), _CARRY)).for_windows()
     opening = F.coalesce(F.when(index == 0, F.col(_CARRY) * decay), F.lit(0.0))
-    return tiles.with_rows(_decay_in_stripes(rows, tiles.partition, index, name, value + opening, decay).drop(_CARRY))
+    solved = _decay_in_stripes(tiles.rows, tiles.partition, index, name, value + opening, decay)
+    return tiles.with_rows(solved.drop(_CARRY))
 
 
 def _decay_in_stripes(
@@ -76,7 +78,8 @@ def floored_sum(ordered: Ordered, name: str, step: Column, within: Sequence[str]
     """
     window = so_far(ordered.window(within))
     lowest = F.least(F.min(_PART).over(window), F.lit(0.0))
-    local = ordered.with_columns({_PART: F.sum(step).over(window)}).with_columns({name: F.col(_PART) - lowest})
+    summed = ordered.for_windows().with_columns({_PART: F.sum(step).over(window)})
+    local = summed.with_columns({name: F.col(_PART) - lowest})
     if not ordered.is_cut:
         return local.drop(_PART)
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 class Scan(NamedTuple):
     """One window function, in four parts.
 
-    `local(window)` is its value within a block. `summary(order)` aggregates a block.
+    `local(window, order)` is its value within a block. `summary(order)` aggregates a block.
     `carry(summary, window over blocks)` is null where other blocks add nothing.
     `merge(carry, local value, window)` is its value within the whole group.
     """
 
-    local: Callable[[WindowSpec], Column]
+    local: Callable[[WindowSpec, Column], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column, WindowSpec], Column]
@@ -46,17 +46,31 @@ def _add(carry: Column, local: Column, _: WindowSpec) -> Column:
 def previous(value: Column) -> Scan:
     """`value` in the row before; null in the first row."""
     return Scan(
-        local=lambda window: F.lag(value).over(window),
+        local=lambda window, _: F.lag(value).over(window),
         summary=lambda order: F.max_by(value, order),
         carry=lambda summary, blocks: F.lag(summary).over(blocks),
         merge=lambda carry, local, window: F.when(F.row_number().over(window) == 1, carry).otherwise(local),
     )
 
 
+def previous_where(condition: Column, value: Column) -> Scan:
+    """`value`, even if it is null, in the last earlier row that meets `condition`."""
+
+    def latest(order: Column) -> Column:
+        return F.max_by(value, F.when(condition, order))
+
+    return Scan(
+        local=lambda window, order: latest(order).over(before(window)),
+        summary=lambda order: F.when(F.bool_or(condition), F.struct(latest(order).alias("value"))),
+        carry=lambda summary, blocks: F.last(summary, ignorenulls=True).over(before(blocks)),
+        merge=lambda carry, local, window: F.when(F.max(condition).over(before(window)), local).otherwise(carry["value"]),
+    )
+
+
 def first_value(value: Column) -> Scan:
     """`value` in the first row, even if it is null there."""
     return Scan(
-        local=lambda window: F.first(value).over(so_far(window)),
+        local=lambda window, _: F.first(value).over(so_far(window)),
         summary=lambda order: F.min_by(value, order),
         carry=lambda summary, blocks: F.first(F.struct(summary.alias("value"))).over(before(blocks)),
         merge=lambda carry, local, _: F.when(carry.isNull(), local).otherwise(carry["value"]),
@@ -66,7 +80,7 @@ def first_value(value: Column) -> Scan:
 def position() -> Scan:
     """The number of rows before this one."""
     return Scan(
-        local=lambda window: F.row_number().over(window).cast("long") - 1,
+        local=lambda window, _: F.row_number().over(window).cast("long") - 1,
         summary=lambda _: F.count(F.lit(1)),
         carry=lambda summary, blocks: F.sum(summary).over(before(blocks)),
         merge=_add,
@@ -76,7 +90,7 @@ def position() -> Scan:
 def running_sum(value: Column) -> Scan:
     """The sum of `value`, which must not be null, up to and including this row."""
     return Scan(
-        local=lambda window: F.sum(value).over(so_far(window)),
+        local=lambda window, _: F.sum(value).over(so_far(window)),
         summary=lambda _: F.sum(value),
         carry=lambda summary, blocks: F.sum(summary).over(before(blocks)),
         merge=_add,
@@ -86,7 +100,7 @@ def running_sum(value: Column) -> Scan:
 def running_max(value: Column) -> Scan:
     """The largest non-null `value` up to and including this row."""
     return Scan(
-        local=lambda window: F.max(value).over(so_far(window)),
+        local=lambda window, _: F.max(value).over(so_far(window)),
         summary=lambda _: F.max(value),
         carry=lambda summary, blocks: F.max(summary).over(before(blocks)),
         merge=lambda carry, local, _: F.greatest(carry, local),
@@ -100,7 +114,7 @@ def group_total(value: Column) -> Scan:
         return F.when(F.count(summary).over(whole(blocks)) > 1, F.sum(summary).over(whole(blocks)))
 
     return Scan(
-        local=lambda window: F.sum(value).over(whole(window)),
+        local=lambda window, _: F.sum(value).over(whole(window)),
         summary=lambda _: F.sum(value),
         carry=total_if_cut,
         merge=lambda carry, local, _: F.coalesce(carry, local),

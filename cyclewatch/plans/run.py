@@ -13,7 +13,7 @@ from cyclewatch.operators import events, fusion, reports
 from cyclewatch.operators.audit import for_every_series
 from cyclewatch.operators.drift import detect_drift, tune_drift, with_shutdowns
 from cyclewatch.operators.features import segment_features
-from cyclewatch.operators.prepare import CycleProgress, counter_column, prepare_readings
+from cyclewatch.operators.prepare import CycleProgress, counter_column, mark_boundaries, number_segments
 from cyclewatch.operators.shape import detect_shape
 from cyclewatch.operators.spikes import detect_spikes
 from cyclewatch.ordering import Ordered, series_operator
@@ -22,11 +22,28 @@ from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import concurrently, store
 
 
+def _with_spikes(signal: Ordered, settings: Settings) -> Ordered:
+    progress = CycleProgress(settings.cycle_column)
+    placed = progress.with_history(signal).stored_if_cut("placed")
+    return detect_spikes(placed, settings).drop(progress.elapsed, progress.baseline)
+
+
 @series_operator
 def flag_readings(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     """Run `detect_spikes` and `detect_drift` so that they share their shuffles."""
-    placed = CycleProgress(settings.cycle_column).with_history(with_shutdowns(signal, settings))
-    return detect_drift(detect_spikes(placed.stored_if_cut("placed"), settings), settings)
+    return detect_drift(_with_spikes(with_shutdowns(signal, settings), settings), settings)
+
+
+@series_operator
+def prepare_and_flag(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
+    """`prepare_readings`, then `flag_readings`.
+
+    Segments are numbered late where possible: cut series are stored by then, which saves a shuffle.
+    """
+    marked = mark_boundaries(signal, settings)
+    if settings.cycle_column == SEGMENT:
+        return flag_readings(number_segments(marked), settings)
+    return detect_drift(number_segments(_with_spikes(marked, settings)), settings)
 
 
 class DetectionRun:
@@ -54,7 +71,7 @@ class DetectionRun:
     @cached_property
     def signal(self) -> Ordered:
         """`readings` in the form that operators pass to each other."""
-        flagged = flag_readings(prepare_readings(self.input, self.settings), self.settings)
+        flagged = prepare_and_flag(self.input, self.settings)
         if self._statistics is not None:
             needed = [TIME, MACHINE, counter_column(self.settings), CURRENT, SEGMENT, *events.READING_EVENTS]
             flagged = flagged.select(*(name for name in needed if name in flagged.columns), *self._statistics)

@@ -10,6 +10,7 @@ from cyclewatch.operators.prepare import prepare_readings
 from cyclewatch.queries.plant import PLANT, plant_signal
 from cyclewatch.schema import CURRENT, CYCLE, MACHINE, SERIES, TIME
 from cyclewatch.sources.tables import read_table
+from cyclewatch.workspace import store
 
 
 def segment_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,7 @@ def normalize_cycles(spark: SparkSession, folder: str) -> DataFrame:
 def shape_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle's template, a row per point: the mean shape of its motor's last 20 cycles."""
     signal = plant_signal(spark, folder)
-    templated = shape.with_templates(shape.normalize_cycles(signal, PLANT), PLANT, signal.sizes)
+    resampled = shape.normalize_cycles(signal, PLANT)
+    templated = shape.shape_templates(store(resampled, "resampled") if signal.is_cut else resampled, PLANT, signal.sizes)
     points = templated.select(SERIES, CYCLE, "n_cycles", F.posexplode_outer("template").alias("pos", "template"))
     return points.select(SERIES, CYCLE, "pos", "n_cycles", "template")

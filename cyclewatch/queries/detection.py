@@ -13,7 +13,7 @@ from cyclewatch.operators.per_motor import detect_per_motor
 from cyclewatch.operators.prepare import as_single_series, prepare_readings
 from cyclewatch.ordering import Ordered
 from cyclewatch.plans.detectors import DropoutDetector, SpikeDetector
-from cyclewatch.plans.run import flag_readings
+from cyclewatch.plans.run import flag_readings, prepare_and_flag
 from cyclewatch.queries.plant import PLANT, plant_signal
 from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS
@@ -89,8 +89,7 @@ def configured_detection(spark: SparkSession, folder: str) -> DataFrame:
 def single_signal_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Segments, spikes and drift when the whole table is one very long signal without a series key."""
     signal = Ordered.of(as_single_series(read_table(spark, folder, "readings").select(SEQ, TIME, CYCLE, CURRENT)))
-    prepared = prepare_readings(signal, PLANT).select(TIME, CYCLE, CURRENT, SEGMENT, "shutdown_break")
-    detected = flag_readings(prepared, PLANT)
+    detected = prepare_and_flag(signal, PLANT)
     return detected.rows.select(SEQ, SEGMENT, "shutdown_break", "z", "spike_flag", "ewma", "drift_flag")
 
 

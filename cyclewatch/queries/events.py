@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import alerts, events
-from cyclewatch.operators.prepare import prepare_readings
-from cyclewatch.plans.run import flag_readings
+from cyclewatch.plans.run import flag_readings, prepare_and_flag
 from cyclewatch.queries.plant import PLANT, distance_run, forest_run, plant_signal
 from cyclewatch.schema import MACHINE
 from cyclewatch.sources.tables import read_table
@@ -14,8 +13,7 @@ from cyclewatch.sources.tables import read_table
 
 def reading_events(spark: SparkSession, folder: str) -> DataFrame:
     """One event for every medium gap, shutdown, spike and drift reading."""
-    flagged = flag_readings(prepare_readings(plant_signal(spark, folder, MACHINE), PLANT), PLANT)
-    return events.reading_events(flagged.frame, PLANT)
+    return events.reading_events(prepare_and_flag(plant_signal(spark, folder, MACHINE), PLANT).frame, PLANT)
 
 
 def cycle_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,5 +12,9 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
+        # A run generates more classes than the default cache holds, and builds thousands of expressions.
+        "spark.sql.codegen.cache.maxEntries": 2_000,
+        "spark.sql.artifact.isolation.enabled": False,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("cyclewatch").config(map=settings).getOrCreate()
