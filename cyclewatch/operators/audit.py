@@ -69,8 +69,10 @@ def reading_audit(readings: DataFrame) -> DataFrame:
 
 
 def missing_readings(readings: DataFrame) -> DataFrame:
-    """The readings that preparation drops, with their times, so that sensor outages can be traced."""
-    return readings.where(~is_finite(F.col(CURRENT))).select(SERIES, SEQ, TIME, CURRENT)
+    """The readings that preparation drops, with their times and the `reason`: null, nan or infinite."""
+    current = F.col(CURRENT)
+    reason = F.when(current.isNull(), "null").when(F.isnan(current), "nan").otherwise("infinite")
+    return readings.where(~is_finite(current)).select(SERIES, SEQ, TIME, reason.alias("reason"))
 
 
 def for_every_series(counts: DataFrame, readings: DataFrame) -> DataFrame:

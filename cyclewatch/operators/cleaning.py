@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.scalars import epoch_seconds
 from cyclewatch.operators.validation import PLAUSIBLE_CURRENT
 from cyclewatch.ordering import Ordered, position
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME
@@ -35,5 +34,4 @@ def drop_repeated_times(readings: DataFrame) -> DataFrame:
 
 def number_by_time(readings: DataFrame) -> DataFrame:
     """Add `time_pos`, which counts each series' readings from 0 by time. Times must not be null."""
-    timed = store(readings.withColumn("epoch_sec", epoch_seconds(F.col(TIME))), "timed")
-    return Ordered.of(timed, [SERIES], ["epoch_sec", SEQ]).scan({"time_pos": position()}).drop("epoch_sec").frame
+    return Ordered.of(store(readings, "cleaned"), [SERIES], [TIME, SEQ]).scan({"time_pos": position()}).frame

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import is_finite, whole_division
@@ -157,6 +157,14 @@ MEDIAN_ABSOLUTE_DEVIATION = CycleAggregate(
 TOTAL_VARIATION = CycleAggregate(lambda currents: np.abs(np.diff(currents)).sum(), _distributed_total_variation)
 
 
+def request_cycles(
+    spark: SparkSession, series: str, cycles: Sequence[int], label: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A short, hand-made list of one motor's cycles, in the form that the functions below take."""
+    numbers = F.explode(F.lit(list(cycles)).cast("array<bigint>")).alias(settings.cycle_column)
+    return spark.range(1).select(F.lit(series).alias(SERIES), numbers, F.lit(label).cast("string").alias("label"))
+
+
 def cycle_traces(readings: DataFrame, requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings of the cycles named in `requests`, each once, numbered from 0 as `pos`."""
     keys = cycle_keys(settings)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag
 from cyclewatch.operators.prepare import finite_readings, flag_gaps
-from cyclewatch.ordering import POSITION, Ordered, running_sum, series_operator, with_quantiles
+from cyclewatch.ordering import POSITION, Ordered, helper_column, running_sum, series_operator, with_quantiles
 from cyclewatch.ordering.recurrences import decayed_sum, floored_sum
 from cyclewatch.schema import CURRENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
@@ -52,7 +52,7 @@ def with_shutdowns(signal: Ordered, settings: Settings) -> Ordered:
         return signal.numbered()
     if TIME not in signal.columns:
         return signal.with_columns({"shutdown_break": F.lit(False)}).numbered()
-    return flag_gaps(signal.numbered(), settings)
+    return flag_gaps(signal, settings)
 
 
 def _with_baseline(signal: Ordered, name: str, alpha: float | Column) -> Ordered:
@@ -84,13 +84,13 @@ def detect_cumulative_drift(signal: Ordered, settings: Settings = DEFAULTS) -> O
 
     The sum never falls below 0, and restarts at 0 on a series' first reading and after a shutdown.
     """
-    rule = DriftRule.of(settings)
+    rule, stretch = DriftRule.of(settings), helper_column("stretch")
     restarts = (F.col(POSITION) == 0) | rule.is_reset()
-    stretches = with_shutdowns(signal, settings).scan({"stretch": running_sum(rule.is_reset().cast("long"))})
+    stretches = with_shutdowns(signal, settings).scan({stretch: running_sum(rule.is_reset().cast("long"))})
     residuals = _with_baseline(stretches, "ewma", rule.ewma_alpha).with_columns({"resid": rule.columns()["resid"]})
     step = F.when(restarts, 0.0).otherwise(F.col("resid") - rule.cusum_k)
-    summed = floored_sum(residuals.stored_if_cut("residuals"), "cusum", step, within=["stretch"])
-    return summed.with_columns({"drift_flag": F.col("cusum") > rule.cusum_h}).drop("stretch")
+    summed = floored_sum(residuals.stored_if_cut("residuals"), "cusum", step, within=[stretch])
+    return summed.with_columns({"drift_flag": F.col("cusum") > rule.cusum_h}).drop(stretch)
 
 
 @series_operator

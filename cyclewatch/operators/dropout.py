@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cyclewatch.operators.prepare import finite_readings
-from cyclewatch.ordering import POSITION, Ordered, running_max, series_operator
+from cyclewatch.ordering import POSITION, Ordered, helper_column, running_max, series_operator
 from cyclewatch.schema import CURRENT
 from cyclewatch.settings import DEFAULTS, Settings
 
@@ -13,8 +13,9 @@ from cyclewatch.settings import DEFAULTS, Settings
 @series_operator
 def detect_dropouts(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     """Add `run_length`, the near-zero readings in a row that end here, and `dropout_flag`."""
+    last_live = helper_column("last_live")
     is_live = F.abs(F.col(CURRENT)) > settings.dropout.near_zero_amp
-    scanned = finite_readings(signal).numbered().scan({"last_live": running_max(F.when(is_live, F.col(POSITION)))})
-    run_length = F.col(POSITION) - F.coalesce("last_live", F.lit(-1))
+    scanned = finite_readings(signal).numbered().scan({last_live: running_max(F.when(is_live, F.col(POSITION)))})
+    run_length = F.col(POSITION) - F.coalesce(last_live, F.lit(-1))
     long_enough = run_length >= settings.samples(settings.dropout.min_duration_sec)
-    return scanned.with_columns({"run_length": run_length, "dropout_flag": long_enough}).drop("last_live")
+    return scanned.with_columns({"run_length": run_length, "dropout_flag": long_enough}).drop(last_live)

@@ -49,11 +49,12 @@ def finite_readings(signal: Ordered) -> Ordered:
 
 
 @series_operator
-def with_gaps(signal: Ordered, name: str = "dt_diff") -> Ordered:
+def with_gaps(signal: Ordered) -> Ordered:
     """Add the seconds since the previous reading: possibly negative, null if either time is."""
     require_columns(signal.columns, [TIME], "Measuring gaps")
-    lagged = signal.scan({name: previous(F.col(TIME))})
-    return lagged.with_columns({name: seconds_between(F.col(name), F.col(TIME))})
+    time_before = helper_column("time_before")
+    lagged = signal.scan({time_before: previous(F.col(TIME)), POSITION: position()})
+    return lagged.with_columns({"dt_diff": seconds_between(F.col(time_before), F.col(TIME))}).drop(time_before)
 
 
 def gap_flags(gap: Column, settings: Settings) -> dict[str, Column]:

@@ -14,7 +14,7 @@ from cyclewatch.functions import curves
 from cyclewatch.functions.scalars import whole_division
 from cyclewatch.functions.severity import grade
 from cyclewatch.operators.prepare import CycleProgress
-from cyclewatch.ordering import GroupSizes, Ordered, series_operator, with_quantiles
+from cyclewatch.ordering import GroupSizes, Ordered, measure_groups, series_operator, with_quantiles
 from cyclewatch.ordering.ordered import Trailing
 from cyclewatch.schema import CURRENT, SERIES
 from cyclewatch.settings import DEFAULTS, Settings
@@ -109,6 +109,9 @@ def detect_shape(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
     The thresholds are relative, so a fixed share of cycles is flagged even on a healthy motor.
     """
     cycles = normalize_cycles(signal, settings)
+    sizes = signal.sizes
     if signal.is_cut:
-        return grade_shapes(store(score_shapes(store(cycles, "resampled"), settings), "shape-scores"), settings)
-    return grade_shapes(score_shapes(cycles, settings, signal.sizes), settings, signal.sizes)
+        cycles = store(cycles, "resampled")
+        sizes = measure_groups(cycles, [SERIES])
+    scores = score_shapes(cycles, settings, sizes)
+    return grade_shapes(scores if sizes.fits else store(scores, "shape-scores"), settings, sizes)

@@ -6,32 +6,28 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.scalars import is_finite
+from cyclewatch.ordering.scans import whole
+from cyclewatch.workspace import store
 
 # Session setting: the most rows of one group that a single task may take. Unset, the limit is an
 # even share of the table per core, kept within this range.
 MAX_GROUP_ROWS = "spark.cyclewatch.maxGroupRows"
 _DEFAULT_LIMIT_RANGE = (100_000, 1_000_000)
 
-# Blocks are smaller than the limit so that hashing them to partitions evens out.
-_BLOCKS_PER_LIMIT = 8
+# Hashing loads cores evenly from about this many groups or blocks each.
+_PIECES_PER_CORE = 32
 
-# Hashing loads tasks evenly from about this many pieces each; below this many rows it does not matter.
-_PIECES_PER_EVEN_TASK = 10
+# Below this many rows an uneven load costs less than avoiding it.
 _WORTH_BALANCING = 500_000
 
-# Cut points come from a sample of about _MAX_RANGES * _SAMPLES_PER_RANGE numbers at most.
-_MAX_RANGES = 100_000
-_SAMPLES_PER_RANGE = 20
+_MAX_CUTS = 200_000
 
 
 class GroupSizes(NamedTuple):
-    """The rows of a table, the rows of its longest group, and what one task may take.
+    """The rows of a table and of its longest group, what one task may take, and the cores at hand.
 
     The sizes of the readings also bound those of their segments and cycles, but are not exact for them.
     """
@@ -39,6 +35,7 @@ class GroupSizes(NamedTuple):
     total: int
     longest: int
     limit: int
+    cores: int
     is_exact: bool = True
 
     @property
@@ -48,38 +45,57 @@ class GroupSizes(NamedTuple):
     @property
     def block_rows(self) -> int:
         """Rows per block. The square root keeps a group's list of blocks as short as a block."""
-        return max(1, self.limit // _BLOCKS_PER_LIMIT, math.isqrt(self.longest))
+        even_share = self.total // (self.cores * _PIECES_PER_CORE)
+        return max(1, min(even_share, self.limit // 2), math.isqrt(self.longest))
 
-    def hash_unevenly(self, tasks: int) -> bool:
-        """Whether groups or blocks are so few and large that hashing would leave `tasks` unevenly loaded."""
-        largest = self.longest if self.fits else self.block_rows
-        return self.is_exact and _WORTH_BALANCING <= self.total < largest * tasks * _PIECES_PER_EVEN_TASK
+    @property
+    def hash_unevenly(self) -> bool:
+        """Whether groups stay whole but are so few and large that hashing would leave cores idle."""
+        is_lumpy = self.longest * self.cores * _PIECES_PER_CORE > self.total
+        return self.is_exact and self.fits and is_lumpy and self.total >= _WORTH_BALANCING
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups of `rows`. This reads only the key columns and combines counts map-side."""
     total, longest = rows.groupBy(*keys).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
     spark = rows.sparkSession
-    if configured := spark.conf.get(MAX_GROUP_ROWS, None):
-        return GroupSizes(total, longest, int(configured))
+    cores = spark.sparkContext.defaultParallelism
     low, high = _DEFAULT_LIMIT_RANGE
-    return GroupSizes(total, longest, min(high, max(low, total // spark.sparkContext.defaultParallelism)))
-
-
-def assign_ranges(rows: DataFrame, name: str, column: str, identity: Sequence[str], total: int, ranges: int) -> DataFrame:
-    """Add `name`, which rises with `column` and cuts the `total` rows into about `ranges` even ranges.
-
-    Cut points follow the data, so holes and bursts in `column` do no harm. They come from a sample
-    chosen by hashing the `identity` columns and are then fixed in the plan, so a retried task puts
-    every row into the same range again.
+    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or min(high, max(low, total // cores)))
+    return GroupSizes(total, longest, limit, cores)
+
+
+def assign_blocks(
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sizes: GroupSizes,
+    block_rows: int,
+    samples_per_block: int = 20,
+) -> DataFrame:
+    """Add `name`, which numbers each group's ranges of about `block_rows` rows in order.
+
+    Each group has its own cut points, taken from a sample of its first order column, so holes and
+    bursts do no harm and short groups stay whole. They are stored, so a retried task puts every row
+    into the same block again. Blocks grow if there would be more than `_MAX_CUTS` cuts in all, which
+    bounds both the sample and the table of cuts that is broadcast.
     """
-    ranges = min(ranges, _MAX_RANGES)
-    stride = max(1, total // (ranges * _SAMPLES_PER_RANGE))
-    value = F.col(column).cast("double")
-    sampled = rows.where((F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0) & is_finite(value))
-    sample = np.sort(sampled.select(value).toArrow().column(0).to_numpy())
-    if len(sample) == 0 or ranges < 2:
-        return rows.withColumn(name, F.lit(0).cast("long"))
-    cuts = np.unique(sample[np.arange(1, ranges) * len(sample) // ranges])
-    buckets = Bucketizer(splits=[-math.inf, *cuts.tolist(), math.inf], inputCol=column, outputCol=name)
-    return buckets.transform(rows).withColumn(name, F.col(name).cast("long"))
+    block_rows = max(block_rows, math.ceil(sizes.total / _MAX_CUTS))
+    stride = max(1, block_rows // samples_per_block)
+    most_blocks = math.ceil(sizes.longest / block_rows)
+
+    sample = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0).select(*keys, F.col(order[0]).alias("cut"))
+    in_order = Window.partitionBy(*keys).orderBy("cut")
+    sampled = F.count("*").over(whole(in_order))
+    blocks = F.least(F.round(sampled * stride / block_rows).cast("long"), F.lit(most_blocks))
+    rank = F.row_number().over(in_order).cast("long") - 1
+    chosen = sample.withColumn("opens_block", (rank > 0) & (rank * blocks % sampled < blocks)).where("opens_block")
+    cuts = store(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("cut")).alias(f"{name}_cuts")), "cuts")
+
+    # A binary search for the number of cuts at or below the row, unrolled to stay in generated code.
+    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range(most_blocks.bit_length()))):
+        further = f"get({name}_cuts, {name} + {step - 1}) <= `{order[0]}`"
+        searched = searched.withColumn(name, F.expr(f"{name} + if({further}, {step}, 0)"))
+    return searched.select(*rows.columns, F.col(name).cast("long"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import whole_division
-from cyclewatch.ordering.blocks import GroupSizes, assign_ranges, measure_groups
+from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups
 from cyclewatch.ordering.scans import Scan, position
 from cyclewatch.schema import SEQ, SERIES, require_columns
 from cyclewatch.workspace import store
@@ -39,19 +39,16 @@ POSITION = helper_column("position")
 
 @dataclass(frozen=True)
 class Ordered:
-    """`rows` grouped by `keys` and ordered by `order`, whose first column is a number.
+    """`rows` grouped by `keys` and ordered by `order`.
 
-    Keys and order columns are never null, and together they identify a row. `tiled` says that the
-    blocks are runs of exactly `sizes.block_rows` positions rather than ranges of the order column.
-    `windowed` says that the rows come out of a window: they are partitioned already, but costly to
-    read a second time.
+    Keys and order columns are never null, and together they identify a row. `windowed` says that the
+    rows come out of a window: they are partitioned already, but costly to read a second time.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sizes: GroupSizes
-    tiled: bool = False
     windowed: bool = False
 
     @classmethod
@@ -68,7 +65,7 @@ class Ordered:
             return cls(rows, tuple(keys), tuple(order), bound._replace(is_exact=False))
         sizes = measure_groups(rows, keys)
         if not sizes.fits:
-            rows = assign_ranges(rows, BLOCK, order[0], [*keys, *order], sizes.total, sizes.total // sizes.block_rows)
+            rows = assign_blocks(rows, BLOCK, keys, order, sizes, sizes.block_rows)
         return cls(rows, tuple(keys), tuple(order), sizes)
 
     @property
@@ -116,7 +113,7 @@ class Ordered:
     def where(self, condition: Column) -> Ordered:
         """Filter the rows. Working columns such as positions are out of date then, and are dropped."""
         stale = [name for name in self._helpers() if name != BLOCK]
-        return replace(self, rows=self.rows.where(condition).drop(*stale), tiled=False)
+        return self.with_rows(self.rows.where(condition).drop(*stale))
 
     def stored(self, label: str) -> Ordered:
         return replace(self, rows=store(self.rows, label), windowed=False)
@@ -127,10 +124,9 @@ class Ordered:
 
     def for_windows(self) -> Ordered:
         """Call this before using `window`. Where hashing would load tasks unevenly, ranges replace it."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        if self.windowed or not self.sizes.hash_unevenly(cores):
+        if self.windowed or not self.sizes.hash_unevenly:
             return replace(self, windowed=True)
-        return replace(self, rows=self.rows.repartitionByRange(cores, *self.partition), windowed=True)
+        return replace(self, rows=self.rows.repartitionByRange(self.sizes.cores, *self.keys), windowed=True)
 
     def scan(self, scans: Mapping[str, Scan], within: Sequence[str] = ()) -> Ordered:
         """Add a column per scan, computed over each group or over its subgroups `within`."""
@@ -170,16 +166,6 @@ class Ordered:
         """Make sure that the working column `POSITION` counts each group's rows from 0."""
         return self if POSITION in self.columns else self.scan({POSITION: position()})
 
-    def in_tiles(self) -> Ordered:
-        """Number the rows and, if groups are cut, recut them into blocks of exactly equal length."""
-        numbered = self.numbered()
-        if self.tiled or not self.is_cut:
-            return numbered
-        return replace(numbered.with_columns({BLOCK: self._tile_of(F.col(POSITION))}), tiled=True)
-
-    def _tile_of(self, row_position: Column) -> Column:
-        return whole_division(row_position, self.sizes.block_rows)
-
     def sliding(self, reach: int | Column, compute: Callable[[DataFrame, Trailing], DataFrame]) -> Ordered:
         """Add columns that depend on a row and on at most `reach` rows before it.
 
@@ -190,11 +176,12 @@ class Ordered:
         if not self.is_cut:
             source = source.for_windows()
             return source.with_rows(compute(source.rows, self._trailing))
-        own_tile = self._tile_of(F.col(POSITION))
-        last_reader = self._tile_of(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)))
-        overlapping = source.with_columns({BLOCK: F.explode(F.sequence(own_tile, last_reader))}).for_windows()
-        computed = compute(overlapping.rows, self._trailing).where(F.col(BLOCK) == own_tile)
-        return replace(overlapping, rows=computed, tiled=True)
+
+        # Recut by position, and copy each row into every later block that reaches back to it.
+        own_block = whole_division(F.col(POSITION), self.sizes.block_rows)
+        last_block = whole_division(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)), self.sizes.block_rows)
+        overlapping = source.with_columns({BLOCK: F.explode(F.sequence(own_block, last_block))}).for_windows()
+        return overlapping.with_rows(compute(overlapping.rows, self._trailing).where(F.col(BLOCK) == own_block))
 
     def _trailing(self, count: int | Column) -> WindowSpec:
         if isinstance(count, int):

@@ -16,57 +16,52 @@ from cyclewatch.ordering.scans import before, so_far
 _SMALLEST_WEIGHT = 1e-250
 _LONGEST_STRIPE = 2**40
 
-_CARRY = helper_column("carry")
-_PART = helper_column("part")
+_CARRY, _PART, _STRIPE, _WEIGHT, _START = map(helper_column, ("carry", "part", "stripe", "weight", "start"))
 
 
 def decayed_sum(ordered: Ordered, name: str, value: Column, decay: Column) -> Ordered:
     """Add `s[t] = decay * s[t-1] + value[t]`, starting from 0. `decay` is constant within a group.
 
-    The recurrence is linear. A block's effect on all later rows is therefore one number, which an
-    aggregate finds, and these numbers obey the same recurrence from block to block.
+    With weights `w[t] = decay ** (end - t)`, `s[t]` is the running sum of `w * value` divided by
+    `w[t]`. Weights would underflow over a long group, so each stripe of positions has its own `end`,
+    and stripes are as long as `_SMALLEST_WEIGHT` allows. A row also needs the total of the stripe
+    before its own. Anything older has decayed by more than that factor and cannot show in a double.
     """
-    tiles = ordered.in_tiles()
-    if not tiles.is_cut:
-        tiles = tiles.for_windows()
-        return tiles.with_rows(_decay_in_stripes(tiles.rows, tiles.keys, F.col(POSITION), name, value, decay))
-
-    length = tiles.sizes.block_rows
-    index = F.col(POSITION) % length
-    blocks = tiles.rows.groupBy(*tiles.partition).agg(
-        F.sum(value * F.pow(decay, length - 1 - index)).alias("effect"),
-        F.pow(F.max(decay), length).alias("decay"),
+    fitting = F.try_divide(F.lit(math.log(_SMALLEST_WEIGHT)), F.log(decay))
+    span = F.ceil(F.least(fitting, F.lit(float(_LONGEST_STRIPE))))
+    at, fading = F.col(POSITION), F.pow(decay, span)
+    weighted = (
+        ordered.numbered()
+        .with_columns({_STRIPE: whole_division(at, span), _WEIGHT: F.pow(decay, span - 1 - at % span)})
+        .with_columns({_PART: value * F.col(_WEIGHT)})
     )
-    ends = _decay_in_stripes(blocks, tiles.keys, F.col(BLOCK), _CARRY, F.col("effect"), F.col("decay"))
-    tiles = tiles.with_carries(ends.select(*tiles.keys, (F.col(BLOCK) + 1).alias(BLOCK), _CARRY)).for_windows()
-    opening = F.coalesce(F.when(index == 0, F.col(_CARRY) * decay), F.lit(0.0))
-    solved = _decay_in_stripes(tiles.rows, tiles.partition, index, name, value + opening, decay)
-    return tiles.with_rows(solved.drop(_CARRY))
+    if ordered.is_cut:
+        opening = F.coalesce(F.when(at == F.col(_START), F.col(_CARRY)), F.lit(0.0))
+        weighted = weighted.with_carries(_decayed_carries(weighted, fading)).with_columns({_PART: F.col(_PART) + opening})
 
+    in_stripe = F.sum(_PART).over(so_far(ordered.window([_STRIPE])))
+    stripe_before = F.sum(_PART).over(Window.partitionBy(*ordered.partition).orderBy(_STRIPE).rangeBetween(-1, -1))
+    total = in_stripe + F.coalesce(stripe_before, F.lit(0.0)) * fading
+    return weighted.for_windows().with_columns({name: total / F.col(_WEIGHT)}).drop(_CARRY, _PART, _STRIPE, _WEIGHT, _START)
 
-def _decay_in_stripes(
-    rows: DataFrame, partition: Sequence[str], index: Column, name: str, value: Column, decay: Column
-) -> DataFrame:
-    """Solve the recurrence per `partition`, whose rows `index` counts from 0.
-
-    With weights `w[t] = decay ** (end - t)`, `s[t]` is the running sum of `w * value` divided by
-    `w[t]`. Weights would underflow over a long partition, so it is cut into stripes that are as long
-    as `_SMALLEST_WEIGHT` allows. A row adds the closing value of the stripe before its own; anything
-    older has decayed by more than `_SMALLEST_WEIGHT` and cannot show in a double.
-    """
-    stripe, offset, weight = (helper_column(part) for part in ("stripe", "offset", "weight"))
-    fitting = F.try_divide(F.lit(math.log(_SMALLEST_WEIGHT)), F.log(F.greatest(decay, F.lit(_SMALLEST_WEIGHT))))
-    span = F.ceil(F.least(fitting, F.lit(float(_LONGEST_STRIPE))))
 
-    in_stripe = so_far(Window.partitionBy(*partition, stripe).orderBy(offset))
-    earlier = before(Window.partitionBy(*partition).orderBy(stripe, offset))
-    closing = F.last(F.when(F.col(offset) == span - 1, F.col(_PART)), ignorenulls=True).over(earlier)
+def _decayed_carries(weighted: Ordered, fading: Column) -> DataFrame:
+    """Per block: its first position, and the weighted sum that the rows before it add there."""
+    pieces = weighted.rows.groupBy(*weighted.partition, _STRIPE).agg(
+        F.sum(_PART).alias("total"), F.max(fading).alias("fading"), F.min(POSITION).alias(_START)
+    )
+    # A piece counts for the later blocks of its stripe and, faded and without a block, for the next stripe.
+    own = F.struct(_STRIPE, BLOCK, "total")
+    handed_on = F.struct(
+        (F.col(_STRIPE) + 1).alias(_STRIPE), F.lit(None).alias(BLOCK), (F.col("total") * F.col("fading")).alias("total")
+    )
+    earlier = before(Window.partitionBy(*weighted.keys, _STRIPE).orderBy(F.asc_nulls_first(BLOCK)))
+    shares = pieces.select(*weighted.keys, _START, F.inline(F.array(own, handed_on)))
+    carried = shares.withColumn(_CARRY, F.sum("total").over(earlier))
     return (
-        rows.withColumns({stripe: whole_division(index, span), offset: index % span})
-        .withColumn(weight, F.pow(decay, span - 1 - F.col(offset)))
-        .withColumn(_PART, F.sum(value * F.col(weight)).over(in_stripe))
-        .withColumn(name, (F.col(_PART) + F.coalesce(closing, F.lit(0.0)) * F.pow(decay, span)) / F.col(weight))
-        .drop(stripe, offset, weight, _PART)
+        carried.where(F.col(BLOCK).isNotNull())
+        .groupBy(*weighted.partition)
+        .agg(F.min(_START).alias(_START), F.min_by(_CARRY, _START).alias(_CARRY))
     )
 
 

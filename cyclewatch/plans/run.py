@@ -41,7 +41,7 @@ def prepare_and_flag(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     Segments are numbered late where possible: cut series are stored by then, which saves a shuffle.
     """
     marked = mark_boundaries(signal, settings)
-    if settings.cycle_column == SEGMENT:
+    if settings.cycle_column == SEGMENT or not settings.drop_missing:
         return flag_readings(number_segments(marked), settings)
     return detect_drift(number_segments(_with_spikes(marked, settings)), settings)
 

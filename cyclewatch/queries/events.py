@@ -43,6 +43,11 @@ def event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_counts(notices.distinct(), type_column="detector_name")
 
 
+def logged_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The breakdown of a run's own event log, with the distance model: in total, by type and by severity."""
+    return events.event_counts(distance_run(spark, folder).events)
+
+
 def event_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Successive spike or drift readings merged into episodes, with how long each lasted."""
     return alerts.event_episodes(flag_readings(plant_signal(spark, folder), PLANT), PLANT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.operators.audit import reading_audit
 from cyclewatch.operators.fusion import SUMMARY_COLUMNS, VOTE_COLUMNS
 from cyclewatch.operators.validation import PLAUSIBLE_CURRENT
 from cyclewatch.plans import jobs
@@ -23,6 +24,12 @@ def load_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     return exports.records()
 
 
+def export_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable export's zero, missing and untimed readings, counted, to spot a failing logger."""
+    records = Exports.read(spark, table_path(folder, "export_lines")).signal()
+    return reading_audit(records.rows).withColumnsRenamed(AS_FILES)
+
+
 def preprocess_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Each export audited, cleared of missing readings, and cut into segments with gap flags."""
     prepared = jobs.preprocess_exports(spark, table_path(folder, "export_lines"), new_folder(spark, "audit"), PLANT)

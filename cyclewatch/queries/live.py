@@ -14,7 +14,7 @@ from cyclewatch.schema import CYCLE, SEGMENT, SEQ, SERIES
 from cyclewatch.sources.tables import read_table
 from cyclewatch.streaming import aggregates, detection, segments
 from cyclewatch.streaming.backfill import backfill
-from cyclewatch.streaming.sinks import LiveJob, append_job, upsert_job
+from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.workspace import new_folder
 
 _MakeJob = Callable[[DataFrame, str], LiveJob]
@@ -29,37 +29,29 @@ def _on_notices(spark: SparkSession, folder: str, make_job: _MakeJob) -> DataFra
     return backfill(notices, "detector_notices", "notice_id", make_job, new_folder(spark, "live")).read()
 
 
-def _appending(spark: SparkSession, folder: str, track: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-    return _on_readings(spark, folder, lambda readings, job: append_job(track(readings, *arguments, PLANT), job))
-
-
 def stream_spike_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Spikes flagged as readings arrive, with windows and baselines carried across batches and restarts."""
-    return _appending(spark, folder, detection.track_readings, ["inrush_mask", "z", "cycle_baseline", "spike_flag"])
+    return _on_readings(spark, folder, partial(detection.spike_job, settings=PLANT))
 
 
 def stream_drift_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Each motor's baseline tracked, and drift flagged, as readings arrive."""
-    return _appending(spark, folder, detection.track_readings, ["ewma", "cusum_pos", "drift_flag"])
+    return _on_readings(spark, folder, partial(detection.drift_job, settings=PLANT))
 
 
 def stream_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """Gap, shutdown, spike and drift events appended to the log as readings arrive."""
-    return _appending(spark, folder, detection.track_events)
+    return _on_readings(spark, folder, partial(detection.event_job, settings=PLANT))
 
 
 def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert the moment that a motor's smoothed risk, from spikes and drift, reaches the threshold."""
-    return _appending(spark, folder, detection.track_alerts)
+    return _on_readings(spark, folder, partial(detection.alert_job, settings=PLANT))
 
 
 def stream_anomaly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals of each motor's processed and flagged readings."""
-
-    def totals_job(readings: DataFrame, job: str) -> LiveJob:
-        return upsert_job(detection.track_totals(readings, PLANT), job, [SERIES], growing_state=False)
-
-    return _on_readings(spark, folder, totals_job).drop("n_out_of_order")
+    return _on_readings(spark, folder, partial(detection.totals_job, settings=PLANT)).drop("n_out_of_order")
 
 
 def stream_segment_features(spark: SparkSession, folder: str) -> DataFrame:

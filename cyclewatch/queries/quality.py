@@ -40,6 +40,11 @@ def reading_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reading_audit(readings)
 
 
+def missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading that preparation drops, with its time, to trace when sensors failed."""
+    return audit.missing_readings(read_table(spark, folder, "readings"))
+
+
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each motor's segments, cycles, shutdowns and medium gaps after preparation, counted."""
     signal = plant_signal(spark, folder)

@@ -6,13 +6,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclewatch.ordering.blocks import assign_ranges
+from cyclewatch.ordering.blocks import assign_blocks, measure_groups
 from cyclewatch.sources import files
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.streaming.sources import stream_table
 
 _DELIVERY = "delivery"
+_SAMPLES = 100
 
 
 def backfill(
@@ -21,7 +23,7 @@ def backfill(
     arrival_column: str,
     make_job: Callable[[DataFrame, str], LiveJob],
     folder: str,
-    delivery_rows: int = 4_000_000,
+    delivery_rows: int = 2_000_000,
     min_deliveries: int = 2,
 ) -> LiveJob:
     """Run `make_job(stream, folder)` over `history`, in the order of `arrival_column`, and return the job.
@@ -31,11 +33,13 @@ def backfill(
     for each. New files that land there afterwards continue the same stream.
     """
     spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    total = history.count()
-    deliveries = max(min_deliveries, math.ceil(total / delivery_rows))
-    cut = assign_ranges(history, _DELIVERY, arrival_column, [arrival_column], total, deliveries)
-    cut.write.parquet(waiting, partitionBy=_DELIVERY)
-    if total == 0:
+    as_one_group = history.withColumn("source", F.lit(table))
+    sizes = measure_groups(as_one_group, ["source"])
+    if sizes.total:
+        rows_each = math.ceil(sizes.total / max(min_deliveries, math.ceil(sizes.total / delivery_rows)))
+        cut = assign_blocks(as_one_group, _DELIVERY, ["source"], [arrival_column], sizes, rows_each, _SAMPLES)
+        cut.drop("source").write.parquet(waiting, partitionBy=_DELIVERY)
+    else:
         history.write.parquet(f"{waiting}/{_DELIVERY}=0")
 
     files.make_folder(spark, inbox)

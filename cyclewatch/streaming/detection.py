@@ -27,6 +27,7 @@ from cyclewatch.operators.spikes import SpikeRule
 from cyclewatch.schema import CURRENT, MACHINE, SEGMENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.memory import MEMORY_SCHEMA, Columns, Limits, Memory, advance
+from cyclewatch.streaming.sinks import LiveJob, append_job, upsert_job
 
 _RESULT_TYPES = {
     SEQ: "bigint",
@@ -119,23 +120,35 @@ def track_readings(
     return tracked.select(SEQ, SERIES, *(decoded.get(name, F.col(name)).alias(name) for name in columns))
 
 
-def track_totals(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """An update stream of each motor's totals: readings, spikes, drifts, either, and readings out of order."""
+def spike_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Append every finite reading with its spike statistics and flag."""
+    return append_job(track_readings(readings, ["inrush_mask", "z", "cycle_baseline", "spike_flag"], settings), folder)
 
-    def emit(memory: Memory, _: Columns | None) -> Columns:
-        return {name: np.array([getattr(memory, name)]) for name in _TOTALS}
 
-    return _with_memory(readings, settings, dict.fromkeys(_TOTALS, "bigint"), emit, "update")
+def drift_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Append every finite reading with its baseline, its excess and its drift flag."""
+    return append_job(track_readings(readings, ["ewma", "cusum_pos", "drift_flag"], settings), folder)
 
 
-def track_events(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stream of gap, shutdown, spike and drift events, in the layout of the event log."""
+def event_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Append gap, shutdown, spike and drift events, in the layout of the batch event log."""
     machine = [MACHINE] if MACHINE in readings.columns else []
     columns = [TIME, *machine, counter_column(settings), SEGMENT, *READING_EVENTS]
-    return reading_events(track_readings(readings, columns, settings, only_if_any=list(READING_EVENTS)), settings)
+    flagged = track_readings(readings, columns, settings, only_if_any=list(READING_EVENTS))
+    return append_job(reading_events(flagged, settings), folder)
 
 
-def track_alerts(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The readings at which smoothed risk, from spikes and drift alone, rises to the alert threshold."""
+def alert_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Append the readings at which smoothed risk, from spikes and drift alone, rises to the threshold."""
     columns = [TIME, counter_column(settings), "risk_smoothed"]
-    return track_readings(readings, columns, settings, only_if_any=["alert_starts"])
+    return append_job(track_readings(readings, columns, settings, only_if_any=["alert_starts"]), folder)
+
+
+def totals_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Keep each motor's totals current: readings, spikes, drifts, either flag, and readings out of order."""
+
+    def emit(memory: Memory, _: Columns | None) -> Columns:
+        return {name: np.array([getattr(memory, name)]) for name in _TOTALS}
+
+    totals = _with_memory(readings, settings, dict.fromkeys(_TOTALS, "bigint"), emit, "update")
+    return upsert_job(totals, folder, [SERIES], growing_state=False)
