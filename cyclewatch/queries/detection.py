@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import flag
 from cyclewatch.operators import drift, reports, shape, spikes
 from cyclewatch.operators.audit import estimate_percentiles
 from cyclewatch.operators.per_motor import detect_per_motor
 from cyclewatch.operators.prepare import as_single_series, prepare_readings
 from cyclewatch.ordering import Ordered
-from cyclewatch.plans.detectors import DropoutDetector, SpikeDetector
+from cyclewatch.plans.composed import Stage, run_stages
+from cyclewatch.plans.detectors import Detector, DropoutDetector, SpikeDetector
 from cyclewatch.plans.run import flag_readings, prepare_and_flag
 from cyclewatch.queries.plant import PLANT, plant_signal
 from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SEQ, SERIES, TIME
@@ -80,6 +82,27 @@ def custom_detector_dropout(spark: SparkSession, folder: str) -> DataFrame:
     return detected.select(SEQ, SERIES, "run_length", "dropout_flag", "severity")
 
 
+class _UndervoltageDetector(Detector):
+    """Flags a supply more than a tenth below 400 V, on lines whose loggers record it."""
+
+    flag_column = "undervoltage_flag"
+    required_columns = ("voltage",)
+
+    def detect(self, readings: DataFrame) -> DataFrame:
+        return readings.withColumn(self.flag_column, flag(F.col("voltage") < 360))
+
+
+def composed_detection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A run assembled from named stages: spikes, a user's voltage detector, drift, and a model to fit.
+
+    These loggers record no voltage, so that stage is reported as failed while the others still run.
+    """
+    stages = [Stage("spike", {"spike": {"z_threshold": 2.5}}), "undervoltage", "drift", "current_deviation"]
+    run = run_stages(read_table(spark, folder, "readings"), stages, own_stages={"undervoltage": _UndervoltageDetector})
+    model_score = F.col("current_deviation_score").alias("model_score")
+    return run.readings.select(SEQ, SERIES, "spike_flag", "ewma", "drift_flag", model_score)
+
+
 def configured_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Spikes and drift across the fleet, each motor judged by its own hand-kept settings."""
     detected = detect_per_motor(plant_signal(spark, folder), read_table(spark, folder, "motor_settings"), DEFAULTS)

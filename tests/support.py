@@ -45,13 +45,17 @@ def columns_of(frame: DataFrame, *order: str) -> dict[str, list]:
     return frame.toArrow().sort_by([(name, "ascending") for name in order or ["seq"]]).to_pydict()
 
 
-@functools.cache
-def stated_in_sql(name: str, folder: str) -> pa.Table:
-    """What the SQL statement of an analysis gives on the tables in `folder`."""
+def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
             connection.read_parquet(table_path(folder, table)).create_view(table)
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+@functools.cache
+def stated_in_sql(name: str, folder: str) -> pa.Table:
+    """What the SQL statement of an analysis gives on the tables in `folder`."""
+    return run_sql(sql.statement(name), folder)
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
