@@ -30,6 +30,11 @@ def flag(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def shared_key(name: str, never_null: str) -> Column:
+    """The same key for all rows. A plain literal would be folded away, leaving joins on it without a key."""
+    return F.when(F.col(never_null).isNotNull(), name)
+
+
 def whole_division(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division; `/` would go through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

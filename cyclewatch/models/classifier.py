@@ -41,7 +41,7 @@ def predict_faults(
     labelled = cycles.join(latest_findings(inspections), [SERIES, CYCLE], "left").withColumn("split", split)
     labelled = store(labelled, "labelled-cycles").withColumn("features", array_to_vector("values"))
 
-    training = labelled.where(F.col("split") == "train").select("features", F.col("faulty").cast("double").alias("label"))
+    training = labelled.where(F.col("split") == "train").selectExpr("features", "double(faulty) AS label")
     examples, faults = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < faults < examples:
         model = (classifier or LogisticRegression(regParam=1e-4)).fit(training)

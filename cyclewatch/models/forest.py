@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cyclewatch.functions.scalars import shared_key
 from cyclewatch.models import trees
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.scaling import FeatureScaler
@@ -126,7 +127,7 @@ class FleetIsolationForest(IsolationForest):
     group = "fleet"
 
     def _grouped(self, table: DataFrame) -> DataFrame:
-        return table.withColumn(self.group, F.lit("all"))
+        return table.withColumn(self.group, shared_key("all", SERIES))
 
     def _in_drawing_order(self, vectors: DataFrame) -> Ordered:
         spread = vectors.withColumn("spread", F.xxhash64(SERIES, SEGMENT))

@@ -17,6 +17,10 @@ from pyspark import cloudpickle
 LEAF = -1
 _POINTS_PER_WALK = 256
 
+# Standardised features this close are equal but for the order in which Spark summed them. Cutting
+# between them would make the trees depend on how the readings were partitioned.
+_NOISE = 1e-12
+
 
 class Forest(NamedTuple):
     """The nodes of all trees, one tree after the other; tree `t` has `offsets[t]` to `offsets[t + 1]`."""
@@ -86,7 +90,7 @@ def _choose_splits(
         tried, counts = priority.argmax(axis=1), sizes[nodes]
         values, starts = points[members, np.repeat(tried, counts)], np.cumsum(counts) - counts
         low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        varies = low < high
+        varies = high - low > _NOISE
         feature[nodes[varies]] = tried[varies]
         cut[nodes] = np.minimum(low + (high - low) * random.random(len(nodes)), np.nextafter(high, low))
         priority[np.arange(len(nodes)), tried] = -1

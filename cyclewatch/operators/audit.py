@@ -53,7 +53,7 @@ def estimate_gap_percentiles(signal: Ordered) -> DataFrame:
     """Estimate gap percentiles in one pass, per series and, with a null series, for the whole fleet."""
     gaps = with_gaps(signal).rows.where(F.col("dt_diff").isNotNull())
     estimates = estimate_percentiles(gaps.rollup(SERIES), "dt_diff", GAP_PERCENTS)
-    return estimates.select(SERIES, "p", F.col("n_values").alias("n_gaps"), F.col("estimate").alias("gap_sec"))
+    return estimates.where("n_values > 0").selectExpr(SERIES, "p", "n_values AS n_gaps", "estimate AS gap_sec")
 
 
 def reading_audit(readings: DataFrame) -> DataFrame:

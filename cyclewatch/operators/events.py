@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def reading_events(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         )
         for name, (anomaly_type, severity, notes) in READING_EVENTS.items()
     ]
-    flagged = readings.where(functools.reduce(lambda left, right: left | right, raised.values()))
+    flagged = readings.where(functools.reduce(operator.or_, raised.values()))
     events = flagged.drop("anomaly_type", "severity", "notes").select("*", F.inline(F.array(*kinds)))
     return _as_log(events.where("raised"), settings)
 
@@ -89,7 +90,10 @@ def cycle_events(readings: DataFrame, *graded: DataFrame, settings: Settings = D
 
 
 def event_log(
-    readings: DataFrame, shapes: DataFrame | None = None, summary: DataFrame | None = None, settings: Settings = DEFAULTS
+    readings: DataFrame,
+    shapes: DataFrame | None = None,
+    summary: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """All reading and cycle events. Detectors whose results are absent are left out."""
     events = reading_events(readings, settings)

@@ -44,28 +44,22 @@ def summarize_cycles(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def risk_score(columns: Collection[str], settings: Settings) -> Column:
+def _risk_score(columns: Collection[str], settings: Settings) -> Column:
     """The weighted sum of the detector results among `columns`. With the override, a spike gives 1."""
     weights = settings.risk.weights
-    risk = F.lit(0.0)
-    for name, weight in (("spike_flag", weights.spike), ("drift_flag", weights.drift), ("dropout_flag", weights.dropout)):
-        if name in columns:
-            risk += weight * flag(F.col(name)).cast("double")
-    if "shape_sev" in columns:
-        risk += weights.shape * severity_weight(F.col("shape_sev"))
-    if "model_weight" in columns:
-        risk += weights.model * F.col("model_weight")
+    shares = {
+        "spike_flag": weights.spike * flag(F.col("spike_flag")).cast("double"),
+        "drift_flag": weights.drift * flag(F.col("drift_flag")).cast("double"),
+        "dropout_flag": weights.dropout * flag(F.col("dropout_flag")).cast("double"),
+        "shape_sev": weights.shape * severity_weight(F.col("shape_sev")),
+        "model_weight": weights.model * F.col("model_weight"),
+    }
+    risk = sum((share for source, share in shares.items() if source in columns), F.lit(0.0))
     if settings.risk.spike_override and "spike_flag" in columns:
         return F.when(F.col("spike_flag"), 1.0).otherwise(risk)
     return risk
 
 
-def smoothing_rows(settings: Settings) -> tuple[int, int]:
-    """The readings over which risk is averaged, and how many of them the average needs."""
-    span = settings.samples(settings.risk.smoothing_sec)
-    return span, max(2, span // 2)
-
-
 @series_operator
 def fuse_risk(
     signal: Ordered, shapes: DataFrame | None = None, scores: DataFrame | None = None, settings: Settings = DEFAULTS
@@ -84,13 +78,13 @@ def fuse_risk(
         weighted = scores.select(SERIES, SEGMENT, F.col("score").alias("model_score"), weight)
         signal = signal.attach(weighted, [SERIES, SEGMENT])
         signal = signal.with_columns({"model_weight": F.coalesce("model_weight", F.lit(0.0))})
-    span, needed = smoothing_rows(settings)
+    span = settings.samples(settings.risk.smoothing_sec)
 
     def smooth(rows: DataFrame, trailing: Trailing) -> DataFrame:
-        has_enough = F.least(F.col(POSITION) + 1, F.lit(span)) >= needed
+        has_enough = F.least(F.col(POSITION) + 1, F.lit(span)) >= max(2, span // 2)
         return rows.withColumn("risk_smoothed", F.when(has_enough, F.avg("risk").over(trailing(span))))
 
-    return signal.numbered().with_columns({"risk": risk_score(signal.columns, settings)}).sliding(span - 1, smooth)
+    return signal.numbered().with_columns({"risk": _risk_score(signal.columns, settings)}).sliding(span - 1, smooth)
 
 
 def strong_votes() -> Column:

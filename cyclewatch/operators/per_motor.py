@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from cyclewatch.functions.scalars import is_finite
 from cyclewatch.operators.drift import DriftRule, apply_drift_rule, with_shutdowns
 from cyclewatch.operators.prepare import CycleProgress
 from cyclewatch.operators.spikes import SpikeRule, apply_spike_rule
-from cyclewatch.ordering import Ordered, series_operator
+from cyclewatch.ordering import Ordered, helper_column, series_operator
 from cyclewatch.schema import SERIES
 from cyclewatch.settings import DEFAULTS, Z_THRESHOLD_RANGE, Settings
+from cyclewatch.workspace import store
 
 
 def z_threshold_allowed(value: Column) -> Column:
@@ -34,29 +36,26 @@ def _setting(path: str, default: float, allowed: Callable[[Column], Column] = is
     return F.when(is_finite(value) & allowed(value), value).otherwise(float(default))
 
 
-def _resolved_limits(settings: Settings, longest_series: int) -> dict[str, tuple[Column, float | bool]]:
-    """For each limit: its value for a row of motor settings, and its value for a motor without one."""
+def _limits(settings: Settings, longest_series: int) -> dict[str, Column]:
+    """The fields of `SpikeRule` and `DriftRule` for a row of motor settings, which may be all null."""
     spike, drift = settings.spike, settings.drift
     sampling_sec = _setting("sampling_sec", settings.sampling_sec, _positive)
+    window = spike.window_sec / sampling_sec
+    duration = _setting("spike.min_duration_sec", spike.min_duration_sec, _positive) / sampling_sec
+    z_threshold = _setting("spike.z_threshold", spike.z_threshold, z_threshold_allowed)
 
-    def rows(seconds: Column) -> Column:
-        # Spans beyond twice the longest series can never be half filled, so they all behave alike.
-        return F.greatest(F.lit(1), F.ceil(F.least(seconds / sampling_sec, F.lit(2.0 * longest_series + 2))))
-
-    def plain(path: str, default: float, *allowed: Callable[[Column], Column]) -> tuple[Column, float]:
-        return _setting(path, default, *allowed), float(default)
-
-    duration_sec = _setting("spike.min_duration_sec", spike.min_duration_sec, _positive)
+    # A span that no series can fill gives no z or no spike. So do these stand-ins, without its cost.
+    window_can_fill, duration_can_fill = window <= 2 * longest_series + 1, duration <= longest_series
     return {
-        "inrush_mask_sec": plain("inrush_mask_sec", settings.inrush_mask_sec),
-        "z_threshold": plain("spike.z_threshold", spike.z_threshold, z_threshold_allowed),
-        "pct_over_baseline": plain("spike.pct_over_baseline", spike.pct_over_baseline),
-        "window_rows": (rows(F.lit(spike.window_sec)), settings.samples(spike.window_sec)),
-        "duration_rows": (rows(duration_sec), settings.samples(spike.min_duration_sec)),
-        "ewma_alpha": plain("drift.ewma_alpha", drift.ewma_alpha, ewma_alpha_allowed),
-        "cusum_k": plain("drift.cusum_k", drift.cusum_k),
-        "cusum_h": plain("drift.cusum_h", drift.cusum_h),
-        "reset_on_shutdown": (F.col("drift.reset_on_shutdown"), drift.reset_on_shutdown),
+        "inrush_mask_sec": _setting("inrush_mask_sec", settings.inrush_mask_sec),
+        "z_threshold": F.when(duration_can_fill, z_threshold).otherwise(math.inf),
+        "pct_over_baseline": _setting("spike.pct_over_baseline", spike.pct_over_baseline),
+        "window_rows": F.greatest(F.lit(1), F.when(window_can_fill, F.ceil(window))),
+        "duration_rows": F.greatest(F.lit(1), F.when(duration_can_fill, F.ceil(duration))),
+        "ewma_alpha": _setting("drift.ewma_alpha", drift.ewma_alpha, ewma_alpha_allowed),
+        "cusum_k": _setting("drift.cusum_k", drift.cusum_k),
+        "cusum_h": _setting("drift.cusum_h", drift.cusum_h),
+        "reset_on_shutdown": F.coalesce("drift.reset_on_shutdown", F.lit(drift.reset_on_shutdown)),
     }
 
 
@@ -65,14 +64,14 @@ def detect_per_motor(signal: Ordered, motor_settings: DataFrame, settings: Setti
     """Run `detect_spikes` and `detect_drift` with each motor's row of `motor_settings`.
 
     `settings` stands in for motors without a row and for values that are missing or out of range.
-    The limits travel with the readings as columns, so the plan is the same for any number of motors.
+    The limits travel with the readings as a column, so the plan is the same for any number of motors.
     """
-    limits = _resolved_limits(settings, signal.sizes.longest)
-    per_motor = motor_settings.select(SERIES, *(value.alias(f"own_{name}") for name, (value, _) in limits.items()))
-    own = {name: F.coalesce(F.col(f"own_{name}"), F.lit(default)) for name, (_, default) in limits.items()}
+    own = helper_column("limits")
+    limits = F.struct(*(value.alias(name) for name, value in _limits(settings, signal.sizes.longest).items()))
+    motors = signal.rows.select(SERIES).distinct().join(motor_settings, SERIES, "left")
+    per_motor = store(motors.select(SERIES, limits.alias(own)), "motor-limits")
 
     signal = CycleProgress(settings.cycle_column).with_history(with_shutdowns(signal, settings))
-    signal = signal.stored_if_cut("numbered").attach(per_motor, [SERIES])
-    signal = apply_spike_rule(signal, SpikeRule(*(own[name] for name in SpikeRule._fields)), settings.cycle_column)
-    signal = apply_drift_rule(signal, DriftRule(*(own[name] for name in DriftRule._fields)), settings)
-    return signal.drop(*(f"own_{name}" for name in limits))
+    signal = signal.stored_if_cut("placed").attach(per_motor, [SERIES])
+    spike_rule, drift_rule = (rule(*(F.col(own)[name] for name in rule._fields)) for rule in (SpikeRule, DriftRule))
+    return apply_drift_rule(apply_spike_rule(signal, spike_rule, settings.cycle_column), drift_rule, settings).drop(own)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.scalars import finite_or_null, flag, is_finite, seconds_between
+from cyclewatch.functions.scalars import finite_or_null, flag, is_finite, seconds_between, shared_key
 from cyclewatch.ordering import (
     POSITION,
     Ordered,
@@ -23,7 +23,7 @@ from cyclewatch.ordering import (
     running_sum,
     series_operator,
 )
-from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SERIES, TIME, require_columns
+from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 
 _ALL_FINITE = helper_column("all_finite")
@@ -32,7 +32,7 @@ _OPENS_SEGMENT = helper_column("opens_segment")
 
 def as_single_series(readings: DataFrame, name: str = "signal") -> DataFrame:
     """Treat a whole table as one signal, for data that has no series key."""
-    return readings.withColumn(SERIES, F.lit(name))
+    return readings.withColumn(SERIES, shared_key(name, SEQ))
 
 
 def counter_column(settings: Settings) -> str:

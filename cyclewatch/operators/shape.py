@@ -75,13 +75,24 @@ def _compare_with_templates(
     return ordered.sliding(span - 1, compute).frame.where(F.col("n_cycles") >= settings.shape.min_template_cycles)
 
 
-def shape_templates(cycles: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:
-    """Give each resampled cycle its `template`: the mean curve of the `n_cycles` latest, its own included.
+def _resampled(signal: Ordered, settings: Settings) -> tuple[DataFrame, GroupSizes]:
+    """The resampled cycles and a bound on their number per series; they may fit where readings do not."""
+    cycles = normalize_cycles(signal, settings)
+    if not signal.is_cut:
+        return cycles, signal.sizes
+    cycles = store(cycles, "resampled")
+    return cycles, measure_groups(cycles, [SERIES])
+
+
+@series_operator
+def shape_templates(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per cycle with its `template`: the mean curve of the `n_cycles` latest, its own included.
 
     Cycles follow each other by ascending cycle number. Those with too few before them are left out.
     """
+    cycles, sizes = _resampled(signal, settings)
     template = StructField("template", ArrayType(DoubleType()))
-    return _compare_with_templates(cycles, template, lambda _, templates: curves.to_lists(templates), settings, bound)
+    return _compare_with_templates(cycles, template, lambda _, templates: curves.to_lists(templates), settings, sizes)
 
 
 def score_shapes(cycles: DataFrame, settings: Settings = DEFAULTS, bound: GroupSizes | None = None) -> DataFrame:
@@ -108,10 +119,6 @@ def detect_shape(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
 
     The thresholds are relative, so a fixed share of cycles is flagged even on a healthy motor.
     """
-    cycles = normalize_cycles(signal, settings)
-    sizes = signal.sizes
-    if signal.is_cut:
-        cycles = store(cycles, "resampled")
-        sizes = measure_groups(cycles, [SERIES])
+    cycles, sizes = _resampled(signal, settings)
     scores = score_shapes(cycles, settings, sizes)
     return grade_shapes(scores if sizes.fits else store(scores, "shape-scores"), settings, sizes)

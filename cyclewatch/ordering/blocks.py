@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from cyclewatch.ordering.scans import whole
 from cyclewatch.workspace import store
 
-# Session setting: the most rows of one group that a single task may take. Unset, the limit is an
-# even share of the table per core, kept within this range.
+# Session setting: the most rows of one group that a single task may take. Unset, the limit is a
+# share of the table, kept within a range: below it cutting costs more than it saves, and above it
+# the values of a group strain a task's memory.
 MAX_GROUP_ROWS = "spark.cyclewatch.maxGroupRows"
-_DEFAULT_LIMIT_RANGE = (100_000, 1_000_000)
+_DEFAULT_SHARE = 0.2
+_DEFAULT_LIMIT_RANGE = (50_000, 2_000_000)
 
 # Hashing loads cores evenly from about this many groups or blocks each.
 _PIECES_PER_CORE = 32
@@ -46,7 +48,7 @@ class GroupSizes(NamedTuple):
     def block_rows(self) -> int:
         """Rows per block. The square root keeps a group's list of blocks as short as a block."""
         even_share = self.total // (self.cores * _PIECES_PER_CORE)
-        return max(1, min(even_share, self.limit // 2), math.isqrt(self.longest))
+        return max(1, min(even_share, self.limit // 4), math.isqrt(self.longest))
 
     @property
     def hash_unevenly(self) -> bool:
@@ -59,10 +61,9 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups of `rows`. This reads only the key columns and combines counts map-side."""
     total, longest = rows.groupBy(*keys).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     low, high = _DEFAULT_LIMIT_RANGE
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or min(high, max(low, total // cores)))
-    return GroupSizes(total, longest, limit, cores)
+    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or min(high, max(low, total * _DEFAULT_SHARE)))
+    return GroupSizes(total, longest, limit, spark.sparkContext.defaultParallelism)
 
 
 def assign_blocks(
@@ -85,7 +86,8 @@ def assign_blocks(
     stride = max(1, block_rows // samples_per_block)
     most_blocks = math.ceil(sizes.longest / block_rows)
 
-    sample = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0).select(*keys, F.col(order[0]).alias("cut"))
+    is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0
+    sample = rows.where(is_sampled).select(*keys, F.col(order[0]).alias("cut"))
     in_order = Window.partitionBy(*keys).orderBy("cut")
     sampled = F.count("*").over(whole(in_order))
     blocks = F.least(F.round(sampled * stride / block_rows).cast("long"), F.lit(most_blocks))

@@ -143,8 +143,14 @@ class Ordered:
             *within,
             *(scan.carry(F.col(name), blocks).alias(carried[name]) for name, scan in scans.items()),
         )
-        merged = {name: scan.merge(F.col(carried[name]), local[name], window) for name, scan in scans.items()}
-        return self.with_carries(carries, within).for_windows().with_columns(merged).drop(*carried.values())
+        needs_carry = {name: helper_column(f"needs_carry_{name}") for name in scans}
+        local |= {needs_carry[name]: scan.needs_carry(window) for name, scan in scans.items()}
+        merged = {
+            name: F.when(F.col(needs_carry[name]), scan.merge(F.col(carried[name]), F.col(name))).otherwise(F.col(name))
+            for name, scan in scans.items()
+        }
+        completed = self.for_windows().with_columns(local).with_carries(carries, within).with_columns(merged)
+        return completed.drop(*carried.values(), *needs_carry.values())
 
     def summarize_blocks(self, within: Sequence[str], summaries: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
         """One row per block. Each summary is an aggregate that is given the order as one column."""

@@ -68,12 +68,12 @@ def _describe_by_rank(rows: DataFrame, keys: Sequence[str], column: str, levels:
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(place - F.floor(place)))
 
     mean = F.try_divide(F.col("total"), size)
-    count = F.sum(copies)
+    count, squares = F.sum(copies), F.sum(copies * (value - mean) * (value - mean))
     occurring = F.when(copies > 0, value)
     return ranked.rows.groupBy(*keys).agg(
         count.alias("n_values"),
         F.max(mean).alias("mean"),
-        F.when(count > 1, F.sqrt(F.try_divide(F.sum(copies * (value - mean) * (value - mean)), count - 1))).alias("std"),
+        F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1))).alias("std"),
         F.min(occurring).alias("min"),
         *(interpolated(level).alias(name) for name, level in levels.items()),
         F.max(occurring).alias("max"),

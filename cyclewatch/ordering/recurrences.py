@@ -37,12 +37,13 @@ def decayed_sum(ordered: Ordered, name: str, value: Column, decay: Column) -> Or
     )
     if ordered.is_cut:
         opening = F.coalesce(F.when(at == F.col(_START), F.col(_CARRY)), F.lit(0.0))
-        weighted = weighted.with_carries(_decayed_carries(weighted, fading)).with_columns({_PART: F.col(_PART) + opening})
+        weighted = weighted.with_carries(_decayed_carries(weighted, fading))
+        weighted = weighted.with_columns({_PART: F.col(_PART) + opening}).drop(_CARRY, _START)
 
     in_stripe = F.sum(_PART).over(so_far(ordered.window([_STRIPE])))
     stripe_before = F.sum(_PART).over(Window.partitionBy(*ordered.partition).orderBy(_STRIPE).rangeBetween(-1, -1))
     total = in_stripe + F.coalesce(stripe_before, F.lit(0.0)) * fading
-    return weighted.for_windows().with_columns({name: total / F.col(_WEIGHT)}).drop(_CARRY, _PART, _STRIPE, _WEIGHT, _START)
+    return weighted.for_windows().with_columns({name: total / F.col(_WEIGHT)}).drop(_PART, _STRIPE, _WEIGHT)
 
 
 def _decayed_carries(weighted: Ordered, fading: Column) -> DataFrame:

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 
 class Scan(NamedTuple):
-    """One window function, in four parts.
+    """One window function, in parts.
 
     `local(window, order)` is its value within a block. `summary(order)` aggregates a block.
     `carry(summary, window over blocks)` is null where other blocks add nothing.
-    `merge(carry, local value, window)` is its value within the whole group.
+    `merge(carry, local value)` is its value within the whole group, in the rows where
+    `needs_carry(window)` holds; in the others the local value is right already.
     """
 
     local: Callable[[WindowSpec, Column], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
+    needs_carry: Callable[[WindowSpec], Column] = lambda _: F.lit(True)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -39,7 +41,7 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _add(carry: Column, local: Column, _: WindowSpec) -> Column:
+def _add(carry: Column, local: Column) -> Column:
     return local + F.coalesce(carry, F.lit(0))
 
 
@@ -49,7 +51,8 @@ def previous(value: Column) -> Scan:
         local=lambda window, _: F.lag(value).over(window),
         summary=lambda order: F.max_by(value, order),
         carry=lambda summary, blocks: F.lag(summary).over(blocks),
-        merge=lambda carry, local, window: F.when(F.row_number().over(window) == 1, carry).otherwise(local),
+        merge=lambda carry, _: carry,
+        needs_carry=lambda window: F.row_number().over(window) == 1,
     )
 
 
@@ -63,7 +66,8 @@ def previous_where(condition: Column, value: Column) -> Scan:
         local=lambda window, order: latest(order).over(before(window)),
         summary=lambda order: F.when(F.bool_or(condition), F.struct(latest(order).alias("value"))),
         carry=lambda summary, blocks: F.last(summary, ignorenulls=True).over(before(blocks)),
-        merge=lambda carry, local, window: F.when(F.max(condition).over(before(window)), local).otherwise(carry["value"]),
+        merge=lambda carry, _: carry["value"],
+        needs_carry=lambda window: F.count_if(condition).over(before(window)) == 0,
     )
 
 
@@ -73,7 +77,7 @@ def first_value(value: Column) -> Scan:
         local=lambda window, _: F.first(value).over(so_far(window)),
         summary=lambda order: F.min_by(value, order),
         carry=lambda summary, blocks: F.first(F.struct(summary.alias("value"))).over(before(blocks)),
-        merge=lambda carry, local, _: F.when(carry.isNull(), local).otherwise(carry["value"]),
+        merge=lambda carry, local: F.when(carry.isNull(), local).otherwise(carry["value"]),
     )
 
 
@@ -103,7 +107,7 @@ def running_max(value: Column) -> Scan:
         local=lambda window, _: F.max(value).over(so_far(window)),
         summary=lambda _: F.max(value),
         carry=lambda summary, blocks: F.max(summary).over(before(blocks)),
-        merge=lambda carry, local, _: F.greatest(carry, local),
+        merge=lambda carry, local: F.greatest(carry, local),
     )
 
 
@@ -117,5 +121,5 @@ def group_total(value: Column) -> Scan:
         local=lambda window, _: F.sum(value).over(whole(window)),
         summary=lambda _: F.sum(value),
         carry=total_if_cut,
-        merge=lambda carry, local, _: F.coalesce(carry, local),
+        merge=lambda carry, local: F.coalesce(carry, local),
     )

@@ -10,7 +10,6 @@ from cyclewatch.operators.prepare import prepare_readings
 from cyclewatch.queries.plant import PLANT, plant_signal
 from cyclewatch.schema import CURRENT, CYCLE, MACHINE, SERIES, TIME
 from cyclewatch.sources.tables import read_table
-from cyclewatch.workspace import store
 
 
 def segment_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +40,8 @@ def per_cycle_custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 def cycle_traces(spark: SparkSession, folder: str) -> DataFrame:
     """The raw trace of every cycle that an engineer asked to see."""
-    return cycles.cycle_traces(read_table(spark, folder, "readings"), read_table(spark, folder, "cycle_requests"), PLANT)
+    requests = read_table(spark, folder, "cycle_requests")
+    return cycles.cycle_traces(read_table(spark, folder, "readings"), requests, PLANT)
 
 
 def cycle_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +71,6 @@ def normalize_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def shape_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle's template, a row per point: the mean shape of its motor's last 20 cycles."""
-    signal = plant_signal(spark, folder)
-    resampled = shape.normalize_cycles(signal, PLANT)
-    templated = shape.shape_templates(store(resampled, "resampled") if signal.is_cut else resampled, PLANT, signal.sizes)
+    templated = shape.shape_templates(plant_signal(spark, folder), PLANT)
     points = templated.select(SERIES, CYCLE, "n_cycles", F.posexplode_outer("template").alias("pos", "template"))
     return points.select(SERIES, CYCLE, "pos", "n_cycles", "template")

@@ -66,7 +66,8 @@ def validate_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that is wrong with each motor's readings and settings, listed before a run."""
-    return validation.validation_report(read_table(spark, folder, "readings"), read_table(spark, folder, "motor_settings"))
+    motor_settings = read_table(spark, folder, "motor_settings")
+    return validation.validation_report(read_table(spark, folder, "readings"), motor_settings)
 
 
 def processor_chain_repair(spark: SparkSession, folder: str) -> DataFrame:

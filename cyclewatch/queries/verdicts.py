@@ -39,7 +39,7 @@ def save_reports(spark: SparkSession, folder: str) -> DataFrame:
         "anomaly_report": (run.report.schema, "fused_severity"),
     }
     saved = [
-        read_csv(spark, paths[name], schema).select(SERIES, F.lit(name).alias("report"), CYCLE, F.col(grade).alias("grade"))
+        read_csv(spark, paths[name], schema).selectExpr(SERIES, f"'{name}' AS report", CYCLE, f"{grade} AS grade")
         for name, (schema, grade) in layouts.items()
     ]
     counts = (

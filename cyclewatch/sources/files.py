@@ -40,3 +40,10 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder with its content. Only for folders that this application made."""
     system, location = _resolve(spark, folder)
     system.delete(location, True)
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Make a new folder that Hadoop deletes when the application ends."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

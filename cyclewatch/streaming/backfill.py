@@ -6,8 +6,8 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import shared_key
 from cyclewatch.ordering.blocks import assign_blocks, measure_groups
 from cyclewatch.sources import files
 from cyclewatch.streaming.sinks import LiveJob
@@ -33,7 +33,7 @@ def backfill(
     for each. New files that land there afterwards continue the same stream.
     """
     spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    as_one_group = history.withColumn("source", F.lit(table))
+    as_one_group = history.withColumn("source", shared_key(table, arrival_column))
     sizes = measure_groups(as_one_group, ["source"])
     if sizes.total:
         rows_each = math.ceil(sizes.total / max(min_deliveries, math.ceil(sizes.total / delivery_rows)))

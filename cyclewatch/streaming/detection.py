@@ -89,7 +89,8 @@ def _with_memory(
 
     types = {SERIES: readings.schema[SERIES].dataType.simpleString(), **types}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    return inputs.groupBy(SERIES).applyInPandasWithState(update, schema, MEMORY_SCHEMA, mode, GroupStateTimeout.NoTimeout)
+    per_motor = inputs.groupBy(SERIES)
+    return per_motor.applyInPandasWithState(update, schema, MEMORY_SCHEMA, mode, GroupStateTimeout.NoTimeout)
 
 
 def track_readings(

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.sources import files
 
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("workspace", default=None)
+_own_folders: dict[str, str] = {}
 
 
 @functools.cache
@@ -33,17 +34,22 @@ def _local_folder() -> str:
     return f"file://{folder}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return f"{configured.rstrip('/')}/cyclewatch-{spark.sparkContext.applicationId}"
-    if spark.sparkContext.master.startswith("local"):
-        return _local_folder()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+def _own_folder(spark: SparkSession) -> str:
+    """This process's own folder on shared storage, which goes when the process ends."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.startswith("local"):
+            return _local_folder()
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    if shared not in _own_folders:
+        _own_folders[shared] = folder = f"{shared.rstrip('/')}/cyclewatch-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
+    return _own_folders[shared]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the workspace."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -169,9 +169,10 @@ def _some_time(chance: random.Random, minutes: int) -> datetime | None:
 
 def tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
+    senders = ["heat", "", None]
     severities = ["info", "warn", "warn", "critical", "CRITICAL", "warn ", "", None]
     notices = [
-        (at, *_named_cycle(chance), _some_time(chance, 7), chance.choice(["heat", "", None]), chance.choice(severities), "{}")
+        (at, *_named_cycle(chance), _some_time(chance, 7), chance.choice(senders), chance.choice(severities), "{}")
         for at in range(250)
     ]
     rows = {

@@ -100,9 +100,10 @@ def test_a_reversed_cycle_is_critical_and_a_flat_one_scores_zero(any_layout):
 def test_templates_run_on_across_blocks_and_arrow_batches(any_layout):
     curves = np.random.default_rng(4).normal(size=(70, 6)).cumsum(axis=1)
     expected = [np.corrcoef(curves[at], curves[max(0, at - 19) : at + 1].mean(axis=0))[0, 1] for at in range(4, 70)]
+    settings = DEFAULTS.updated({"shape": {"normalize_points": 6}})
     any_layout.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        shapes = detect_shape(_cycles(any_layout, curves.tolist()), DEFAULTS.updated({"shape": {"normalize_points": 6}}))
+        shapes = detect_shape(_cycles(any_layout, curves.tolist()), settings)
         scores = columns_of(shapes, "cycle_counter")["shape_corr"]
     finally:
         any_layout.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

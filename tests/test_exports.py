@@ -60,7 +60,8 @@ def test_each_file_has_its_own_header(spark, tmp_path, caplog):
 
 def test_other_dialects_and_reader_options(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.dat").write_text("datetime|mc|cycle_counter|current\n31.12.2023 23:59|'a|''b'|1|2\nsoon||1|3\n")
+    lines = ["datetime|mc|cycle_counter|current", "31.12.2023 23:59|'a|''b'|1|2", "soon||1|3"]
+    (tmp_path / "in" / "a.dat").write_text("\n".join(lines))
     (tmp_path / "in" / "ignored.csv").write_text("datetime|cycle_counter|current\n|1|9\n")
     result = transform_exports(
         spark,

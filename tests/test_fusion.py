@@ -95,9 +95,9 @@ def test_ten_drifting_readings_reach_the_alert_threshold_exactly(any_layout):
 
 
 def test_alerts_beyond_the_budget_are_folded(spark):
-    minutes = [50, 40, 30, 20, 10, 5, 59, 60, None]
-    rows = [("motor", None if at is None else START + timedelta(minutes=at), seq, seq / 10) for seq, at in enumerate(minutes)]
-    alerts = spark.createDataFrame(rows, "series_id string, start_time timestamp_ntz, start_seq bigint, peak_risk double")
+    times = [*(START + timedelta(minutes=at) for at in (50, 40, 30, 20, 10, 5, 59, 60)), None]
+    schema = "series_id string, start_time timestamp_ntz, start_seq bigint, peak_risk double"
+    alerts = spark.createDataFrame([("motor", time, seq, seq / 10) for seq, time in enumerate(times)], schema)
     result = columns_of(apply_alert_budget(alerts), "start_seq")
     assert result["start_seq"] == [0, 1, 2, 3, 4, 5, 7, 8]
     assert result["kind"] == ["aggregate"] + ["alert"] * 7

@@ -82,7 +82,8 @@ def test_report_log_risk_and_counts_rest_on_the_same_scores(forest_results):
 
     counts = forest_results["run_summary"].set_index("series_id")
     assert counts.loc["dead"].sum() == 0
-    assert {name: counts[f"n_{name}"].sum() for name in ("info", "warn", "critical")} == dict(cycles["fused_severity"].value_counts())
+    for severity, count in cycles["fused_severity"].value_counts().items():
+        assert counts[f"n_{severity}"].sum() == count
 
 
 def test_exports_get_the_verdicts_of_their_readings(spark, odd_tables):

@@ -88,7 +88,8 @@ def test_trees_of_tiny_and_uniform_motors(spark):
     assert scores.select("score", "severity").distinct().collect() == [(0, "critical")]
 
     described = model.describe_trees().toPandas()
-    assert described.groupby("series_id")["n_samples"].agg(["size", "max"]).to_numpy().tolist() == [[200, 9], [200, 1], [200, 256]]
+    tree_counts = described.groupby(["series_id", "n_samples"]).size().to_dict()
+    assert tree_counts == {("same", 9): 200, ("single", 1): 200, ("usual", 256): 200}
     assert set(described[described["series_id"] != "usual"]["n_nodes"]) == {1}
     assert described["depth"].max() == 8
     assert described["n_leaves"].between(described["depth"] + 1, 2 ** described["depth"]).all()
@@ -158,7 +159,8 @@ def test_the_plant_forests_agree_with_the_textbook_and_with_their_profile(spark,
 def test_shape_clusters_have_converged(spark, sample_tables):
     result = analyses.cycle_shape_clusters(spark, sample_tables)
     clusters = result.toPandas().sort_values(["series_id", "cycle_counter"])
-    points = stated_in_sql("normalize_cycles", sample_tables).to_pandas().sort_values(["series_id", "cycle_counter", "pos"])
+    points = stated_in_sql("normalize_cycles", sample_tables).to_pandas()
+    points = points.sort_values(["series_id", "cycle_counter", "pos"])
     shapes, labels = curves.standardize(points["y"].to_numpy().reshape(-1, 100)), clusters["cluster_id"].to_numpy()
 
     assert set(labels) == set(range(8))
@@ -171,8 +173,8 @@ def test_shape_clusters_have_converged(spark, sample_tables):
 
 
 def test_few_distinct_shapes_get_a_cluster_each(spark):
-    cycles = spark.createDataFrame(enumerate([[1.0, 1.0], [5.0, 5.0], [0.0, 1.0], [0.0, 1.0], [1.0, 0.0]]), ["seq", "points"])
-    clusters = columns_of(cluster_shapes(cycles))
+    points = [[1.0, 1.0], [5.0, 5.0], [0.0, 1.0], [0.0, 1.0], [1.0, 0.0]]
+    clusters = columns_of(cluster_shapes(spark.createDataFrame(enumerate(points), ["seq", "points"])))
     assert (clusters["cluster_id"], clusters["cluster_size"]) == ([1, 1, 0, 0, 2], [2, 2, 2, 2, 1])
     assert clusters["distance"] == pytest.approx([0] * 5)
 

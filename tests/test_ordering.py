@@ -99,7 +99,7 @@ def test_floored_sum(ordered):
 
 
 def test_attach_keeps_every_row_once(ordered):
-    lookup = ordered.rows.sparkSession.createDataFrame([("a", 1, "hit")], "series_id string, maybe bigint, label string")
+    lookup = ordered.rows.sparkSession.createDataFrame([("a", 1, "hit")], ["series_id", "maybe", "label"])
     labels = _in_order(ordered.attach(lookup, ["series_id", "maybe"]))["label"]
     assert labels == ["hit" if (row[0], row[4]) == ("a", 1) else None for row in ROWS]
 

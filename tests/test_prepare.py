@@ -114,9 +114,10 @@ def test_absent_columns_are_named(spark):
 
 
 def test_feature_faults_join_the_report(spark):
-    features = spark.createDataFrame([("motor", math.nan, math.inf, "a")], "series_id string, a double, b double, c string")
+    features = spark.createDataFrame([("motor", math.nan, math.inf, "a")], ["series_id", "a", "b", "c"])
     readings = series(spark, [1, 2])
-    assert validation_report(readings, None, features, ["a", "b"]).first()["errors"] == "missing_features,infinite_features"
+    report = validation_report(readings, None, features, ["a", "b"])
+    assert report.first()["errors"] == "missing_features,infinite_features"
     with pytest.raises(ValidationError, match=r"(?s)d is absent.*c is not numeric.*8 features are expected"):
         validate_features(features, readings, ["a", "b", "c", "d"], expected_count=8)
 

@@ -37,15 +37,14 @@ def test_bad_settings_are_refused(changes):
         DEFAULTS.updated(changes)
 
 
-def _cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+def test_tables_go_below_the_shared_folder_of_the_session(spark):
+    assert new_folder(spark, "table").startswith(f"{spark.sparkContext.getCheckpointDir()}/cyclewatch-")
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    assert new_folder(_cluster_session({"spark.checkpoint.dir": "/shared/"}), "x").startswith("/shared/cyclewatch-app-1/x-")
+    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(_cluster_session({}), "x")
+        new_folder(on_cluster, "table")
 
 
 def test_a_temporary_workspace_deletes_only_its_own_tables(spark):

@@ -104,9 +104,8 @@ def test_snapshots_keep_an_upsert_table_whole(spark, tmp_path):
 
 def test_live_scores_equal_those_of_the_saved_model(spark, odd_tables):
     keys = ["series_id", "cycle_segment_id"]
-    streamed, later = concurrently(
-        spark, partial(live.stream_model_scoring, spark, odd_tables), partial(models.iforest_score_later, spark, odd_tables)
-    )
+    analyses = (live.stream_model_scoring, models.iforest_score_later)
+    streamed, later = concurrently(spark, *(partial(analysis, spark, odd_tables) for analysis in analyses))
     closed = later.join(spark.createDataFrame(stated_in_sql("last_segments", odd_tables)), keys, "left_anti")
     assert closed.where("if_score IS NOT NULL").count() > 0
     assert later.where("(n_history = 0) != (if_score IS NULL)").isEmpty()
