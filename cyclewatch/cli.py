@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from cyclewatch.functions.csv_fields import CsvDialect
 from cyclewatch.operators.validation import require_valid
 from cyclewatch.plans import jobs
 from cyclewatch.session import local_session
@@ -23,20 +24,27 @@ def _print_paths(paths: Mapping[str, str]) -> None:
         print(f"{name}: {path}")
 
 
+def _dialect(arguments: argparse.Namespace) -> CsvDialect:
+    return CsvDialect(delimiter=arguments.delimiter, time_format=arguments.time_format)
+
+
 def _detect(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Run all four detectors over a Parquet table of readings and save the reports."""
-    _print_paths(jobs.run_detection(spark.read.parquet(arguments.readings), arguments.output, settings).paths)
+    saved = jobs.run_detection(spark.read.parquet(arguments.readings), arguments.output, settings, statistics=())
+    _print_paths(saved.paths)
 
 
 def _detect_exports(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Run all four detectors over CSV exports, each a signal of its own, and save the reports."""
-    _print_paths(jobs.run_detection_on_exports(spark, arguments.exports, arguments.output, settings).paths)
+    saved = jobs.run_detection_on_exports(spark, arguments.exports, arguments.output, settings, _dialect(arguments))
+    _print_paths(saved.paths)
 
 
 def _preprocess(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Audit CSV exports and save them as a Parquet table of segmented readings."""
     path = f"{arguments.output}/readings"
-    jobs.preprocess_exports(spark, arguments.exports, arguments.output, settings).write.parquet(path, mode="overwrite")
+    prepared = jobs.preprocess_exports(spark, arguments.exports, arguments.output, settings, _dialect(arguments))
+    prepared.write.parquet(path, mode="overwrite")
     _print_paths({"readings": path})
 
 
@@ -70,8 +78,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("detect", _detect, "readings", "output")
-    command("detect-exports", _detect_exports, "exports", "output")
-    command("preprocess", _preprocess, "exports", "output")
+    for name, run in (("detect-exports", _detect_exports), ("preprocess", _preprocess)):
+        on_exports = command(name, run, "exports", "output")
+        on_exports.add_argument("--delimiter", default=",")
+        on_exports.add_argument("--time-format", help="Spark datetime pattern, if not yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     command("validate", _validate, "readings").add_argument("--motor-settings", help="Parquet table to check as well")
     watch = command("watch", _watch, "inbox", "output")
     watch.add_argument("--job", choices=LIVE_JOBS, required=True)

@@ -54,9 +54,10 @@ def trailing_means(curves: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def standardize(curves: np.ndarray) -> np.ndarray:
-    """`(value - mean) / (sample deviation + EPSILON)` along each curve; exact zeros for a flat one."""
+    """`(value - mean) / (sample deviation + EPSILON)` along each curve; zeros if it is flat or overflows."""
     shifted = curves - curves[:, :1]
-    return (shifted - shifted.mean(axis=1, keepdims=True)) / (shifted.std(axis=1, ddof=1, keepdims=True) + EPSILON)
+    scaled = (shifted - shifted.mean(axis=1, keepdims=True)) / (shifted.std(axis=1, ddof=1, keepdims=True) + EPSILON)
+    return np.where(np.isfinite(scaled), scaled, 0.0)
 
 
 def damped_correlation(curves: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -15,9 +15,12 @@ from cyclewatch.workspace import store
 # which standardising would blow up to a full deviation.
 _NOISE = 1e-13
 
+# A value beyond this counts as missing. Its square would overflow and spoil the whole motor's scale.
+_LARGEST = 1e140
+
 
 def _known(feature: str) -> str:
-    return f"if(abs(double(`{feature}`)) < double('inf'), double(`{feature}`), NULL)"
+    return f"if(abs(double(`{feature}`)) < {_LARGEST}, double(`{feature}`), NULL)"
 
 
 @dataclass(frozen=True)
@@ -34,17 +37,15 @@ class FeatureScaler:
     @classmethod
     def fit(cls, table: DataFrame, features: Sequence[str]) -> FeatureScaler:
         require_columns(table.columns, [SERIES, *features], "Scaling features")
-        values = [_known(feature) for feature in features]
-        centers = [f"nvl(avg({value}), 0)" for value in values]
-        scales = [
-            f"""if(max({value}) - min({value}) > {_NOISE} * max(abs({value})),
-                   sqrt(var_pop({value}) * count({value}) / count(*)), 0)"""
-            for value in values
-        ]
-        statistics = table.groupBy(SERIES).agg(
-            F.array(*map(F.expr, centers)).alias("centers"), F.array(*map(F.expr, scales)).alias("scales")
+        values = {f"x{index}": _known(feature) for index, feature in enumerate(features)}
+        known = table.selectExpr(SERIES, *(f"{value} AS {x}" for x, value in values.items()))
+        centers = ", ".join(f"nvl(avg({x}), 0)" for x in values)
+        scales = ", ".join(
+            f"if(max({x}) - min({x}) > {_NOISE} * abs(max({x})), sqrt(var_pop({x}) * count({x}) / count(*)), 0)"
+            for x in values
         )
-        return cls(tuple(features), statistics)
+        statistics = F.expr(f"array({centers}) AS centers"), F.expr(f"array({scales}) AS scales")
+        return cls(tuple(features), known.groupBy(SERIES).agg(*statistics))
 
     def stored(self) -> FeatureScaler:
         """Compute the statistics now, so that using them no longer reads the training table."""

@@ -21,11 +21,15 @@ GAP_LIMITS_SEC = (5, 30, 60, 300, 600, 1800, 3600)
 _SKETCH_ACCURACY = 10_000
 
 
+def _gaps(signal: Ordered) -> DataFrame:
+    return (signal if "dt_diff" in signal.columns else with_gaps(signal)).rows
+
+
 @series_operator
 def gap_summary(signal: Ordered) -> DataFrame:
     """Describe the gaps between each series' readings exactly, whatever their currents."""
     levels = {f"p{percent}": percent / 100 for percent in GAP_PERCENTS}
-    described = describe(with_gaps(signal).rows, [SERIES], "dt_diff", levels, signal.sizes)
+    described = describe(_gaps(signal), [SERIES], "dt_diff", levels, signal.sizes)
     return described.withColumnRenamed("n_values", "n_gaps")
 
 
@@ -36,7 +40,7 @@ def gap_exceedance(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
         F.struct(F.lit(limit).alias("threshold_sec"), F.count_if(F.col("dt_diff") > limit).alias("n_gaps"))
         for limit in dict.fromkeys([*GAP_LIMITS_SEC, settings.shutdown_threshold_sec])
     ]
-    per_series = with_gaps(signal).rows.groupBy(SERIES).agg(F.array(*counts).alias("counts"))
+    per_series = _gaps(signal).groupBy(SERIES).agg(F.array(*counts).alias("counts"))
     return per_series.select(SERIES, F.inline("counts"))
 
 
@@ -51,7 +55,7 @@ def estimate_percentiles(groups: GroupedData, column: str, percents: Sequence[in
 @series_operator
 def estimate_gap_percentiles(signal: Ordered) -> DataFrame:
     """Estimate gap percentiles in one pass, per series and, with a null series, for the whole fleet."""
-    gaps = with_gaps(signal).rows.where(F.col("dt_diff").isNotNull())
+    gaps = _gaps(signal).where(F.col("dt_diff").isNotNull())
     estimates = estimate_percentiles(gaps.rollup(SERIES), "dt_diff", GAP_PERCENTS)
     return estimates.where("n_values > 0").selectExpr(SERIES, "p", "n_values AS n_gaps", "estimate AS gap_sec")
 

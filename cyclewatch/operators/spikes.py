@@ -71,7 +71,10 @@ def mask_inrush(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
 
 
 def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFrame:
-    """Add `z`: the current against the mean and sample deviation of its window, once that is half full."""
+    """Add `z`: the current against the mean and sample deviation of its window, once that is half full.
+
+    It is null too if the window overflows a double: Spark would rank NaN above every limit.
+    """
     window = trailing(width)
     recent, total, squares = (helper_column(name) for name in ("recent", "total", "squares"))
     if isinstance(width, Column) or width > _WIDEST_UNROLLED_WINDOW:
@@ -89,7 +92,7 @@ def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFra
     needed = F.greatest(F.lit(2), whole_division(F.lit(width), 2))
     z = F.when(deviation == 0, 0.0).otherwise(above_mean / (deviation + EPSILON))
     half_full = F.least(F.col(POSITION) + 1, F.lit(width)) >= needed
-    return rows.withColumn("z", F.when(half_full, z)).drop(recent, total, squares)
+    return rows.withColumn("z", F.when(half_full, F.nanvl(z, F.lit(None)))).drop(recent, total, squares)
 
 
 def _with_statistics(rows: DataFrame, trailing: Trailing, progress: CycleProgress, rule: SpikeRule) -> DataFrame:

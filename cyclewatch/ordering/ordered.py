@@ -130,6 +130,7 @@ class Ordered:
 
     def scan(self, scans: Mapping[str, Scan], within: Sequence[str] = ()) -> Ordered:
         """Add a column per scan, computed over each group or over its subgroups `within`."""
+        within = [name for name in within if name not in self.keys]
         window = self.window(within)
         local = {name: scan.local(window, self._order_key()) for name, scan in scans.items()}
         if not self.is_cut:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cyclewatch.functions.csv_fields import CsvDialect
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.operators import audit
-from cyclewatch.operators.prepare import prepare_readings
+from cyclewatch.operators.prepare import prepare_readings, with_gaps
 from cyclewatch.ordering import Ordered
 from cyclewatch.plans.run import DetectionRun
 from cyclewatch.settings import DEFAULTS, Settings
@@ -38,19 +38,24 @@ def save_reports(run: DetectionRun, output_folder: str) -> dict[str, str]:
 
 def audit_tables(signal: Ordered, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """What the raw readings were like: their gaps, and their zero and missing currents."""
+    gaps = with_gaps(signal).select("dt_diff").stored("gaps")
     return {
-        "gap_summary": audit.gap_summary(signal),
-        "gap_exceedance": audit.gap_exceedance(signal, settings),
+        "gap_summary": audit.gap_summary(gaps),
+        "gap_exceedance": audit.gap_exceedance(gaps, settings),
         "reading_audit": audit.reading_audit(signal.rows),
         "missing_readings": audit.missing_readings(signal.rows),
     }
 
 
 def run_detection(
-    readings: DataFrame | Ordered, output_folder: str, settings: Settings = DEFAULTS, model: AnomalyModel | None = None
+    readings: DataFrame | Ordered,
+    output_folder: str,
+    settings: Settings = DEFAULTS,
+    model: AnomalyModel | None = None,
+    statistics: Sequence[str] | None = None,
 ) -> SavedRun:
-    """Run all detectors over a table of readings. Saves the reports, the input's audit and `run_summary`."""
-    run = DetectionRun(readings, settings, model)
+    """Make a `DetectionRun` of the readings, and save its reports, the input's audit and `run_summary`."""
+    run = DetectionRun(readings, settings, model, statistics)
     spark = run.input.rows.sparkSession
 
     def save_results() -> dict[str, str]:

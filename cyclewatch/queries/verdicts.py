@@ -24,7 +24,8 @@ _RISK_COLUMNS = ("spike_flag", "drift_flag", "shape_sev", "model_score", "model_
 
 def fleet_detection_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four detectors over every motor, save the reports, and return the saved cycle summary."""
-    run, paths = jobs.run_detection(plant_signal(spark, folder, MACHINE), new_folder(spark, "reports"), PLANT)
+    output = new_folder(spark, "reports")
+    run, paths = jobs.run_detection(plant_signal(spark, folder, MACHINE), output, PLANT, statistics=())
     summary = read_csv(spark, paths["cycle_summary"], run.verdicts.schema)
     return summary.select(SERIES, CYCLE, *SUMMARY_COLUMNS, "fused_severity")
 

@@ -25,7 +25,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv(table: DataFrame, output_folder: str, name: str) -> str:
     """Write `table` to `<output_folder>/<name>`, replacing an earlier version, and return that path."""
-    path = f"{output_folder}/{name}"
+    path = f"{output_folder.rstrip('/')}/{name}"
     table.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT).csv(path, mode="overwrite")
     return path
 

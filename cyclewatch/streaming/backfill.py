@@ -14,7 +14,21 @@ from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.streaming.sources import stream_table
 
 _DELIVERY = "delivery"
-_SAMPLES = 100
+_SAMPLES_PER_DELIVERY = 100
+
+# Even a short history comes in two parts, so a job has resumed from its checkpoint before it goes live.
+_MIN_DELIVERIES = 2
+
+
+def _cut_into_deliveries(history: DataFrame, arrival_column: str, delivery_rows: int, folder: str) -> None:
+    as_one_group = history.withColumn("source", shared_key("history", arrival_column))
+    sizes = measure_groups(as_one_group, ["source"])
+    if sizes.total == 0:
+        history.write.parquet(f"{folder}/{_DELIVERY}=0")
+        return
+    rows_each = math.ceil(sizes.total / max(_MIN_DELIVERIES, math.ceil(sizes.total / delivery_rows)))
+    cut = assign_blocks(as_one_group, _DELIVERY, ["source"], [arrival_column], sizes, rows_each, _SAMPLES_PER_DELIVERY)
+    cut.drop("source").write.parquet(folder, partitionBy=_DELIVERY)
 
 
 def backfill(
@@ -24,28 +38,24 @@ def backfill(
     make_job: Callable[[DataFrame, str], LiveJob],
     folder: str,
     delivery_rows: int = 2_000_000,
-    min_deliveries: int = 2,
 ) -> LiveJob:
-    """Run `make_job(stream, folder)` over `history`, in the order of `arrival_column`, and return the job.
+    """Run `make_job(stream, folder)` over `history`, rows of `table`, by `arrival_column`. Returns the job.
 
     A stored table has no order that a stream could follow. One pass therefore cuts it into
     deliveries, which then land in `<folder>/inbox` one by one; the job resumes from its checkpoint
-    for each. New files that land there afterwards continue the same stream.
+    for each. If interrupted after that pass, the same call goes on with the deliveries that are
+    left. New files that land in the inbox afterwards continue the same stream.
     """
     spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    as_one_group = history.withColumn("source", shared_key(table, arrival_column))
-    sizes = measure_groups(as_one_group, ["source"])
-    if sizes.total:
-        rows_each = math.ceil(sizes.total / max(min_deliveries, math.ceil(sizes.total / delivery_rows)))
-        cut = assign_blocks(as_one_group, _DELIVERY, ["source"], [arrival_column], sizes, rows_each, _SAMPLES)
-        cut.drop("source").write.parquet(waiting, partitionBy=_DELIVERY)
-    else:
-        history.write.parquet(f"{waiting}/{_DELIVERY}=0")
-
-    files.make_folder(spark, inbox)
+    if not files.exists(spark, inbox):
+        _cut_into_deliveries(history, arrival_column, delivery_rows, waiting)
+        files.make_folder(spark, inbox)
+
     job = make_job(stream_table(spark, inbox, table, batch_bytes=None), folder)
+    if files.child_names(spark, inbox):
+        job.catch_up()
     names = [name for name in files.child_names(spark, waiting) if name.startswith(_DELIVERY)]
-    for number in sorted(int(name.split("=")[1]) for name in names):
+    for number in sorted(int(name.removeprefix(f"{_DELIVERY}=")) for name in names):
         files.rename(spark, f"{waiting}/{_DELIVERY}={number}", f"{inbox}/{_DELIVERY}-{number}")
         job.catch_up()
     return job

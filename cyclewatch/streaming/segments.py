@@ -24,29 +24,29 @@ from cyclewatch.ordering import Ordered
 from cyclewatch.schema import CURRENT, SEGMENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.detection import track_readings
-from cyclewatch.streaming.sinks import BATCH, BatchTable, LiveJob, per_batch_job
+from cyclewatch.streaming.sinks import BatchTable, CarriedTable, LiveJob, per_batch_job
 from cyclewatch.workspace import store
 
 _OPEN = "segment_is_open"
 _SEGMENT_KEYS = [SERIES, SEGMENT]
 
 
-def _closed_readings(batch: DataFrame, batch_id: int, segmented: BatchTable, open_segments: BatchTable) -> DataFrame:
+def _closed_readings(batch: DataFrame, batch_id: int, segmented: BatchTable, open_segments: CarriedTable) -> DataFrame:
     """Store a batch, and return all readings, from any batch, of the segments that it closes.
 
     `open_segments` has one row per motor: its open segment, and the batch in which that began.
     """
     arrived = segmented.write(batch, batch_id, partition_by=[_OPEN])
     opened = arrived.where(_OPEN).select(*_SEGMENT_KEYS, F.lit(batch_id).cast("long").alias("since"))
-    was_open = open_segments.read_batch(batch_id - 1, opened.schema)
+    was_open = open_segments.received_by(batch_id, opened.schema)
     newest = F.min_by("since", F.struct(-F.col(SEGMENT), "since")).alias("since")
     still_open = was_open.unionByName(opened).groupBy(SERIES).agg(F.max(SEGMENT).alias(SEGMENT), newest)
-    closing = was_open.join(open_segments.write(still_open, batch_id), _SEGMENT_KEYS, "left_anti")
+    closing = was_open.join(open_segments.hand_on(still_open, batch_id), _SEGMENT_KEYS, "left_anti")
 
     closed = arrived.where(~F.col(_OPEN))
     if (oldest := closing.agg(F.min("since")).first()[0]) is not None:
-        waiting = segmented.read_with_batches().where(F.col(_OPEN) & F.col(BATCH).between(oldest, batch_id - 1))
-        closed = closed.unionByName(waiting.drop(BATCH).join(closing, _SEGMENT_KEYS, "left_semi"))
+        waiting = segmented.read_batches(range(oldest, batch_id)).where(_OPEN).select(*closed.columns)
+        closed = closed.unionByName(waiting.join(closing, _SEGMENT_KEYS, "left_semi"))
     return closed.drop(_OPEN)
 
 
@@ -57,14 +57,18 @@ def closed_segment_job(
     settings: Settings = DEFAULTS,
     extra_columns: Sequence[str] = (),
 ) -> LiveJob:
-    """Append `process(readings of the segments that a batch closes, batch_id)` to the job's table."""
+    """Append `process(closed, batch_id)` to the job's table, which exists from the first batch on.
+
+    `closed` holds the readings of the segments that the batch closes, each segment a group of its own.
+    """
     columns = [TIME, counter_column(settings), CURRENT, SEGMENT, *extra_columns, _OPEN]
     tracked = track_readings(readings, columns, settings)
     segmented = BatchTable(readings.sparkSession, f"{folder}/segmented_readings", tracked.schema)
-    open_segments = BatchTable(readings.sparkSession, f"{folder}/open_segments")
+    open_segments = CarriedTable(readings.sparkSession, f"{folder}/open_segments")
 
     def process_closed(batch: DataFrame, batch_id: int) -> DataFrame:
-        return process(Ordered.of(_closed_readings(batch, batch_id, segmented, open_segments)), batch_id)
+        closed = _closed_readings(batch, batch_id, segmented, open_segments)
+        return process(Ordered.of(closed, _SEGMENT_KEYS), batch_id)
 
     return per_batch_job(tracked, folder, process_closed)
 
@@ -87,18 +91,18 @@ def scoring_job(readings: DataFrame, folder: str, model: AnomalyModel, only: Col
     return closed_segment_job(readings, folder, score, model.settings)
 
 
-def _with_recent(new: DataFrame, history: BatchTable, batch_id: int, segments: int) -> DataFrame:
+def _with_recent(new: DataFrame, history: CarriedTable, batch_id: int, segments: int) -> DataFrame:
     """`new`, marked `is_new`, with each motor's latest `segments` rows from earlier batches."""
     new = new.withColumn("is_new", F.lit(True))
     age = F.row_number().over(Window.partitionBy(SERIES).orderBy(F.desc(SEGMENT)))
-    earlier = history.read_batch(batch_id - 1, new.schema).withColumn("age", age).where(F.col("age") <= segments)
-    return history.write(new.unionByName(earlier.drop("age").withColumn("is_new", F.lit(False))), batch_id)
+    earlier = history.received_by(batch_id, new.schema).withColumn("age", age).where(F.col("age") <= segments)
+    return history.hand_on(new.unionByName(earlier.drop("age").withColumn("is_new", F.lit(False))), batch_id)
 
 
 def _shape_scores(closed: Ordered, batch_id: int, folder: str, settings: Settings) -> DataFrame:
     by_segment = replace(settings, cycle_column=SEGMENT)
     resampled = normalize_cycles(closed, by_segment, constant_columns=[counter_column(settings)])
-    history = BatchTable(resampled.sparkSession, f"{folder}/recent_shapes")
+    history = CarriedTable(resampled.sparkSession, f"{folder}/recent_shapes")
     recent = _with_recent(resampled, history, batch_id, settings.shape.template_window_cycles - 1)
     return score_shapes(recent, by_segment).where("is_new").drop("is_new")
 
@@ -129,7 +133,7 @@ def verdict_job(
         shapes = _shape_scores(closed, batch_id, folder, settings).select(*_SEGMENT_KEYS, "shape_corr")
         new = flags.join(features, _SEGMENT_KEYS, "left").join(shapes, _SEGMENT_KEYS, "left")
 
-        history = _with_recent(new, BatchTable(new.sparkSession, f"{folder}/training"), batch_id, training_segments)
+        history = _with_recent(new, CarriedTable(new.sparkSession, f"{folder}/training"), batch_id, training_segments)
         active = history.join(history.where("is_new").select(SERIES).distinct(), SERIES, "left_semi")
         scores = IsolationForest(settings).fit_predict(active.where(F.col("length").isNotNull()))
         graded = grade_shapes(active, settings).where("is_new").select(*flags.columns, "shape_corr", "shape_severity")

@@ -19,43 +19,69 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """Parquet with a folder per micro-batch. A replayed batch replaces its folder, so it counts once."""
+    """Parquet with a folder per micro-batch. A replayed batch replaces its folder, so it counts once.
+
+    With a `schema`, the table can be read before it has any rows.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType | None = None
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.folder}/{BATCH}={batch_id}"
-
     def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store one batch's rows and return a frame that reads them."""
-        rows.write.parquet(self.path(batch_id), mode="overwrite", partitionBy=list(partition_by))
-        return self.read_batch(batch_id, rows.schema)
-
-    def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of one batch; none for the batch before the first."""
-        if batch_id < 0:
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(batch_id))
-
-    def read_with_batches(self) -> DataFrame:
-        """All rows, each with its `batch_id`."""
-        if self.schema is None:
-            return self.spark.read.parquet(self.folder)
-        schema = StructType(list(self.schema)).add(BATCH, "long")
-        if not files.exists(self.spark, self.folder):
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.folder)
+        rows.write.parquet(self._path(batch_id), mode="overwrite", partitionBy=list(partition_by))
+        return self.spark.read.schema(rows.schema).parquet(self._path(batch_id))
+
+    def batch_ids(self) -> list[int]:
+        names = files.child_names(self.spark, self.folder)
+        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(BATCH))
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its `batch_id`. The other folders are not even listed."""
+        reader = self.spark.read.option("basePath", self.folder)
+        if self.schema is not None:
+            schema = StructType(list(self.schema)).add(BATCH, "long")
+            if not batch_ids:
+                return _no_rows(self.spark, schema)
+            reader = reader.schema(schema)
+        elif not batch_ids:
+            raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
+        return reader.parquet(*map(self._path, batch_ids))
 
     def read(self) -> DataFrame:
-        return self.read_with_batches().drop(BATCH)
+        return self.read_batches(self.batch_ids()).drop(BATCH)
 
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/{BATCH}={batch_id}"
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+@dataclass(frozen=True)
+class CarriedTable:
+    """A table that each batch hands on to the next.
+
+    Batches write to two folders in turn. A replayed batch thus still finds what it started from, and
+    old versions do not pile up.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def received_by(self, batch_id: int, schema: StructType) -> DataFrame:
+        if batch_id == 0:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{(batch_id - 1) % 2}")
+
+    def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the version that the next batch receives, and return a frame that reads it."""
+        rows.write.parquet(f"{self.folder}/{batch_id % 2}", mode="overwrite")
+        return self.received_by(batch_id + 1, rows.schema)
 
 
 @dataclass(frozen=True)
@@ -72,19 +98,15 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            since_snapshot = F.col(BATCH).between(batch_id - self.snapshot_every, batch_id - 1)
-            earlier = self.versions.read_with_batches().where(since_snapshot)
+            earlier = self.versions.read_batches(range(batch_id - self.snapshot_every, batch_id))
             changed = self._latest(changed.withColumn(BATCH, F.lit(batch_id)).unionByName(earlier))
         self.versions.write(changed, batch_id)
 
     def read(self) -> DataFrame:
-        return self._latest(self.versions.read_with_batches().where(F.col(BATCH) >= self._last_snapshot()))
-
-    def _last_snapshot(self) -> int:
-        """The newest snapshot that is certainly complete, because a later batch exists."""
-        names = files.child_names(self.versions.spark, self.versions.folder)
-        newest = max((int(name.split("=")[1]) for name in names if name.startswith(BATCH)), default=0)
-        return max(newest - 1, 0) // self.snapshot_every * self.snapshot_every
+        batch_ids = self.versions.batch_ids()
+        # A snapshot is certainly complete once a later batch exists.
+        snapshot = max((batch_id for batch_id in batch_ids[:-1] if batch_id % self.snapshot_every == 0), default=0)
+        return self._latest(self.versions.read_batches([batch_id for batch_id in batch_ids if batch_id >= snapshot]))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
@@ -142,10 +164,7 @@ def upsert_job(stream: DataFrame, folder: str, keys: Sequence[str], growing_stat
 def per_batch_job(
     stream: DataFrame, folder: str, process: Callable[[DataFrame, int], DataFrame], schema: StructType | None = None
 ) -> LiveJob:
-    """Append `process(batch, batch_id)`, which may use any batch operator, to `<folder>/table`.
-
-    With a `schema`, the table can be read before the first batch.
-    """
+    """Append `process(batch, batch_id)`, which may use any batch operator, to `<folder>/table`."""
     table = BatchTable(stream.sparkSession, f"{folder}/table", schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:

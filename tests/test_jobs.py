@@ -116,6 +116,15 @@ def test_a_run_honours_its_settings(spark, changes):
     assert run.events.where("anomaly_type = 'iforest'").count() > 0
 
 
+def test_a_current_too_large_to_square_spoils_nothing_else(spark):
+    currents = np.random.default_rng(6).uniform(3, 4, 400)
+    currents[[95, 215, 216]] = 1e200, 1.7e308, -1.7e308
+    run = DetectionRun(series(spark, currents, [at // 40 for at in range(400)]), PLANT, CentroidDistance(PLANT))
+    assert run.readings.where("spike_flag").isEmpty()
+    assert np.isfinite(run.shapes.toPandas()["shape_corr"]).all()
+    assert np.isfinite(run.scores.toPandas()["score"]).all()
+
+
 class Overload(Detector):
     def detect(self, readings):
         return readings.withColumn(self.flag_column, F.col("current") > 15)

@@ -38,7 +38,8 @@ def test_bad_settings_are_refused(changes):
 
 
 def test_tables_go_below_the_shared_folder_of_the_session(spark):
-    assert new_folder(spark, "table").startswith(f"{spark.sparkContext.getCheckpointDir()}/cyclewatch-")
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert new_folder(spark, "table").startswith(f"{shared.rstrip('/')}/cyclewatch-")
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cyclewatch import Detector, Exports
 from cyclewatch.queries import live, models
 from cyclewatch.queries.plant import PLANT
+from cyclewatch.sources.tables import read_table
+from cyclewatch.streaming.backfill import backfill
+from cyclewatch.streaming.detection import drift_job
 from cyclewatch.streaming.exports import chunk_detection_job
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.streaming.sinks import BatchTable, UpsertTable
@@ -94,6 +97,21 @@ def test_readings_out_of_order_are_counted_not_dropped(spark, tmp_path):
     assert (totals["n_readings"], totals["n_out_of_order"]) == (4, 1)
 
 
+def test_a_job_goes_live_with_the_state_of_its_backfill(spark, odd_tables, tmp_path):
+    older, newer = _cut(sorted(made_up_plant.tables()["readings"]), 3_000)
+    history = read_table(spark, odd_tables, "readings").where(F.col("seq") <= older[-1][0])
+    for _ in range(2):
+        backfill(history, "readings", "seq", drift_job, str(tmp_path), delivery_rows=1_000)
+    assert len(list((tmp_path / "inbox").iterdir())) == 3
+
+    made_up_plant.write_rows("readings", newer, tmp_path / "inbox" / "today.parquet")
+    job = open_job(spark, "drift", str(tmp_path / "inbox"), str(tmp_path))
+    query = job.start("1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(job.read(), stated_in_sql("stream_drift_detection", odd_tables))
+
+
 def test_snapshots_keep_an_upsert_table_whole(spark, tmp_path):
     table, expected = UpsertTable(BatchTable(spark, str(tmp_path)), ["key"], snapshot_every=2), {}
     for batch_id, key in enumerate("abacdb"):
