@@ -84,7 +84,7 @@ def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFra
         # generated code. Summing distances from the newest value keeps those from cancelling.
         distances = [f"nvl({CURRENT} - get({recent}, {index}), 0)" for index in range(width)]
         sums = {total: " + ".join(distances), squares: " + ".join(f"{each} * {each}" for each in distances)}
-        rows = rows.withColumn(recent, F.collect_list(CURRENT).over(window))
+        rows = rows.withColumn(recent, F.collect_list(F.col(CURRENT).cast("double")).over(window))
         rows = rows.withColumns({name: F.expr(formula) for name, formula in sums.items()})
         above_mean = F.col(total) / F.size(recent)
         deviation = F.sqrt(F.try_divide(F.col(squares) - F.col(total) * above_mean, F.size(recent) - 1))
@@ -144,19 +144,19 @@ def sweep_spike_limits(
         # A run passes every limit below its lowest z, so one number per duration serves all limits.
         eligible_z = F.when(rule._replace(z_threshold=-math.inf).is_candidate(), F.col("z")).otherwise(-math.inf)
         lowest = {
-            f"lowest_z_{rows}": F.when(F.col(POSITION) >= rows - 1, F.min(eligible_z).over(trailing(rows)))
-            for rows in durations
+            f"lowest_z_{span}": F.when(F.col(POSITION) >= span - 1, F.min(eligible_z).over(trailing(span)))
+            for span in durations
         }
         return _with_statistics(rows, trailing, progress, rule).withColumns(lowest)
 
     measured = progress.with_history(signal).numbered().sliding(rule.window_rows + durations[-1] - 2, compute).rows
-    grid = [(float(limit), rows) for limit in z_thresholds for rows in durations]
+    grid = [(float(limit), span) for limit in z_thresholds for span in durations]
     per_cycle = measured.groupBy(SERIES, settings.cycle_column).agg(
-        F.array(*(F.count_if(F.col(f"lowest_z_{rows}") > limit) for limit, rows in grid)).alias("hits")
+        F.array(*(F.count_if(F.col(f"lowest_z_{span}") > limit) for limit, span in grid)).alias("hits")
     )
     cells = F.arrays_zip(
         F.lit([limit for limit, _ in grid]).alias("z_threshold"),
-        F.lit([rows for _, rows in grid]).alias("min_rows"),
+        F.lit([span for _, span in grid]).alias("min_rows"),
         "hits",
     )
     return (

@@ -87,7 +87,7 @@ def assign_blocks(
     most_blocks = math.ceil(sizes.longest / block_rows)
 
     is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0
-    sample = rows.where(is_sampled).select(*keys, F.col(order[0]).alias("cut"))
+    sample = rows.where(is_sampled).dropDuplicates([*keys, *order]).select(*keys, F.col(order[0]).alias("cut"))
     in_order = Window.partitionBy(*keys).orderBy("cut")
     sampled = F.count("*").over(whole(in_order))
     blocks = F.least(F.round(sampled * stride / block_rows).cast("long"), F.lit(most_blocks))

@@ -7,9 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.models.forest import IsolationForest
-from cyclewatch.queries.models import FOREST_NAMES
-from cyclewatch.queries.plant import PLANT, is_history, plant_features
+from cyclewatch.queries.plant import FOREST_NAMES, PLANT, forest_of_history, is_history, plant_features
 from cyclewatch.schema import CYCLE, SEGMENT, SEQ, SERIES
 from cyclewatch.sources.tables import read_table
 from cyclewatch.streaming import aggregates, detection, segments
@@ -66,10 +64,8 @@ def stream_shape_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Finished segments scored live by forests that were trained on each motor's history and saved."""
-    features, bound = plant_features(spark, folder)
-    saved = new_folder(spark, "forest")
-    IsolationForest(PLANT).fit(features.where(is_history()), bound).save(saved)
-    make_job = partial(segments.scoring_job, model=IsolationForest.load(spark, saved), only=~is_history())
+    model = forest_of_history(*plant_features(spark, folder))
+    make_job = partial(segments.scoring_job, model=model, only=~is_history())
     scores = _on_readings(spark, folder, make_job).select(SERIES, SEGMENT, CYCLE, "score", "severity")
     return scores.withColumnsRenamed(FOREST_NAMES)
 

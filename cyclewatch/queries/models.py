@@ -13,13 +13,19 @@ from cyclewatch.models.scaling import FeatureScaler
 from cyclewatch.operators.fusion import summarize_cycles
 from cyclewatch.operators.reports import score_profile
 from cyclewatch.operators.shape import normalize_cycles
-from cyclewatch.queries.plant import HISTORY_ENDS, PLANT, is_history, plant_features, plant_signal
+from cyclewatch.queries.plant import (
+    FOREST_NAMES,
+    HISTORY_ENDS,
+    PLANT,
+    forest_of_history,
+    is_history,
+    plant_features,
+    plant_signal,
+)
 from cyclewatch.schema import CYCLE, SEGMENT, SERIES
 from cyclewatch.sources.tables import read_table
 from cyclewatch.workspace import new_folder
 
-FOREST_NAMES = {"score": "if_score", "severity": "if_severity"}
-
 
 def _scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     features, _ = plant_features(spark, folder)
@@ -56,9 +62,7 @@ def iforest_profile(spark: SparkSession, folder: str) -> DataFrame:
 def iforest_score_later(spark: SparkSession, folder: str) -> DataFrame:
     """Train on each motor's history, save the model, and score the newer segments with the reloaded one."""
     features, bound = plant_features(spark, folder)
-    saved = new_folder(spark, "forest")
-    IsolationForest(PLANT).fit(features.where(is_history()), bound).save(saved)
-    scores = IsolationForest.load(spark, saved).predict(features.where(~is_history()))
+    scores = forest_of_history(features, bound).predict(features.where(~is_history()))
     n_history = F.coalesce("n_training", F.lit(0)).alias("n_history")
     graded = scores.select(SERIES, SEGMENT, n_history, "score", "warn_thr", "crit_thr", "severity")
     return graded.withColumnsRenamed(FOREST_NAMES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag, wall_clock
 from cyclewatch.models.distance import CentroidDistance
+from cyclewatch.models.forest import IsolationForest
 from cyclewatch.operators.features import segment_features
 from cyclewatch.operators.prepare import prepare_readings
 from cyclewatch.ordering import GroupSizes, Ordered
@@ -17,7 +18,7 @@ from cyclewatch.plans.run import DetectionRun
 from cyclewatch.schema import CURRENT, CYCLE, SEQ, SERIES, TIME
 from cyclewatch.settings import Settings, SpikeSettings
 from cyclewatch.sources.tables import read_table
-from cyclewatch.workspace import store
+from cyclewatch.workspace import new_folder, store
 
 # The default z limit of 5 cannot be reached in a window of 20 readings.
 PLANT = Settings(spike=SpikeSettings(z_threshold=2.5))
@@ -25,6 +26,9 @@ PLANT = Settings(spike=SpikeSettings(z_threshold=2.5))
 # Models that are judged on later data learn from what happened before this moment.
 HISTORY_ENDS = datetime(2024, 1, 1)
 
+# What a model's results are called when the model is an Isolation Forest.
+FOREST_NAMES = {"score": "if_score", "severity": "if_severity"}
+
 
 def plant_signal(spark: SparkSession, folder: str, *extra_columns: str) -> Ordered:
     """The readings, narrowed to what the detectors need and `extra_columns`."""
@@ -42,6 +46,13 @@ def is_history() -> Column:
     return flag(F.col("start_time") < wall_clock(HISTORY_ENDS))
 
 
+def forest_of_history(features: DataFrame, bound: GroupSizes) -> IsolationForest:
+    """Forests trained on the segments of the history, saved, and loaded again as a later job would."""
+    saved = new_folder(features.sparkSession, "forest")
+    IsolationForest(PLANT).fit(features.where(is_history()), bound).save(saved)
+    return IsolationForest.load(features.sparkSession, saved)
+
+
 def forest_run(spark: SparkSession, folder: str, *extra_columns: str) -> DetectionRun:
     """A full run with an Isolation Forest per motor."""
     return DetectionRun(plant_signal(spark, folder, *extra_columns), PLANT, statistics=())

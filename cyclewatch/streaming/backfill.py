@@ -45,6 +45,8 @@ def backfill(
     deliveries, which then land in `<folder>/inbox` one by one; the job resumes from its checkpoint
     for each. If interrupted after that pass, the same call goes on with the deliveries that are
     left. New files that land in the inbox afterwards continue the same stream.
+
+    Deliveries run one after the other, so this suits the recent past. Judge an archive in batch.
     """
     spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
     if not files.exists(spark, inbox):

@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.sources import files
 
+# Sequence numbers, times and positions rise steadily. Stored as differences rather than through
+# dictionaries, which only texts keep, they take under half the space and are written faster.
+_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("workspace", default=None)
 _own_folders: dict[str, str] = {}
 
@@ -68,7 +72,8 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` now and return a frame that reads the result."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path)
+    texts = {f"parquet.enable.dictionary#{name}": "true" for name, data_type in frame.dtypes if data_type == "string"}
+    frame.write.options(**_ENCODING, **texts).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
