@@ -1,7 +1,7 @@
 """Arithmetic on resampled cycles, a batch at a time: each row of a matrix is one cycle's curve.
 
 Spark evaluates functions over arrays element by element, outside generated code. These steps touch
-thousands of elements per cycle, and run over ten times faster in NumPy.
+thousands of elements per cycle, and run many times faster in NumPy.
 """
 
 from __future__ import annotations
