@@ -67,11 +67,15 @@ def detect_per_motor(signal: Ordered, motor_settings: DataFrame, settings: Setti
     The limits travel with the readings as a column, so the plan is the same for any number of motors.
     """
     own = helper_column("limits")
-    limits = F.struct(*(value.alias(name) for name, value in _limits(settings, signal.sizes.longest).items()))
+    limits = _limits(settings, signal.sizes.longest)
+    together = F.struct(*(value.alias(name) for name, value in limits.items()))
     motors = signal.rows.select(SERIES).distinct().join(motor_settings, SERIES, "left")
-    per_motor = store(motors.select(SERIES, limits.alias(own)), "motor-limits")
+    per_motor = store(motors.select(SERIES, together.alias(own)), "motor-limits")
+
+    widest_window = per_motor.agg(F.max(F.col(own)["window_rows"])).first()[0] or 1
+    fields = {name: F.col(own)[name] for name in limits} | {"widest_window": widest_window}
+    spike_rule, drift_rule = (rule(*(fields[name] for name in rule._fields)) for rule in (SpikeRule, DriftRule))
 
     signal = CycleProgress(settings.cycle_column).with_history(with_shutdowns(signal, settings))
     signal = signal.stored_if_cut("placed").attach(per_motor, [SERIES])
-    spike_rule, drift_rule = (rule(*(F.col(own)[name] for name in rule._fields)) for rule in (SpikeRule, DriftRule))
     return apply_drift_rule(apply_spike_rule(signal, spike_rule, settings.cycle_column), drift_rule, settings).drop(own)

@@ -23,13 +23,17 @@ _WIDEST_UNROLLED_WINDOW = 40
 
 
 class SpikeRule(NamedTuple):
-    """The detector's limits. Each is a constant, or a column if it differs from motor to motor."""
+    """The detector's limits. Each is a constant, or a column if it differs from motor to motor.
+
+    `widest_window` is the largest `window_rows` of any motor.
+    """
 
     inrush_mask_sec: float | Column
     z_threshold: float | Column
     pct_over_baseline: float | Column
     window_rows: int | Column
     duration_rows: int | Column
+    widest_window: int
 
     @classmethod
     def of(cls, settings: Settings) -> SpikeRule:
@@ -44,8 +48,14 @@ class SpikeRule(NamedTuple):
                 highest_z,
                 window_rows,
             )
-        duration_rows = settings.samples(spike.min_duration_sec)
-        return cls(settings.inrush_mask_sec, spike.z_threshold, spike.pct_over_baseline, window_rows, duration_rows)
+        return cls(
+            inrush_mask_sec=settings.inrush_mask_sec,
+            z_threshold=spike.z_threshold,
+            pct_over_baseline=spike.pct_over_baseline,
+            window_rows=window_rows,
+            duration_rows=settings.samples(spike.min_duration_sec),
+            widest_window=window_rows,
+        )
 
     def is_candidate(self) -> Column:
         steep = (F.col("z") > self.z_threshold) & (F.col("pct_over_baseline") > self.pct_over_baseline)
@@ -70,19 +80,19 @@ def mask_inrush(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     return progress.with_history(signal).with_columns(_inrush_columns(progress, settings.inrush_mask_sec))
 
 
-def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFrame:
+def _with_z(rows: DataFrame, trailing: Trailing, rule: SpikeRule) -> DataFrame:
     """Add `z`: the current against the mean and sample deviation of its window, once that is half full.
 
     It is null too if the window overflows a double: Spark would rank NaN above every limit.
     """
-    window = trailing(width)
+    width, window = rule.window_rows, trailing(rule.window_rows)
     recent, total, squares = (helper_column(name) for name in ("recent", "total", "squares"))
-    if isinstance(width, Column) or width > _WIDEST_UNROLLED_WINDOW:
+    if rule.widest_window > _WIDEST_UNROLLED_WINDOW:
         above_mean, deviation = F.col(CURRENT) - F.avg(CURRENT).over(window), F.stddev_samp(CURRENT).over(window)
     else:
         # Spark restarts a sliding `stddev` at every row, which costs far more than plain sums in
         # generated code. Summing distances from the newest value keeps those from cancelling.
-        distances = [f"nvl({CURRENT} - get({recent}, {index}), 0)" for index in range(width)]
+        distances = [f"nvl({CURRENT} - get({recent}, {index}), 0)" for index in range(rule.widest_window)]
         sums = {total: " + ".join(distances), squares: " + ".join(f"{each} * {each}" for each in distances)}
         rows = rows.withColumn(recent, F.collect_list(F.col(CURRENT).cast("double")).over(window))
         rows = rows.withColumns({name: F.expr(formula) for name, formula in sums.items()})
@@ -97,7 +107,7 @@ def _with_z(rows: DataFrame, trailing: Trailing, width: int | Column) -> DataFra
 
 def _with_statistics(rows: DataFrame, trailing: Trailing, progress: CycleProgress, rule: SpikeRule) -> DataFrame:
     baseline = F.col(progress.baseline)
-    return _with_z(rows, trailing, rule.window_rows).withColumns(
+    return _with_z(rows, trailing, rule).withColumns(
         {
             **_inrush_columns(progress, rule.inrush_mask_sec),
             "cycle_baseline": baseline,

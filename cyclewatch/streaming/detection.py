@@ -43,10 +43,15 @@ _TOTALS = ("n_readings", "n_spikes", "n_drifts", "total_anomalies", "n_out_of_or
 
 
 def _limits(settings: Settings) -> Limits:
+    spike = SpikeRule.of(settings)
     return Limits(
         medium_gap_range_sec=settings.medium_gap_range_sec,
         shutdown_sec=settings.shutdown_threshold_sec,
-        **SpikeRule.of(settings)._asdict(),
+        inrush_mask_sec=spike.inrush_mask_sec,
+        z_threshold=spike.z_threshold,
+        pct_over_baseline=spike.pct_over_baseline,
+        window_rows=spike.window_rows,
+        duration_rows=spike.duration_rows,
         **DriftRule.of(settings)._asdict(),
         spike_weight=settings.risk.weights.spike,
         drift_weight=settings.risk.weights.drift,

@@ -156,6 +156,21 @@ def test_the_plant_forests_agree_with_the_textbook_and_with_their_profile(spark,
     assert (profile[["n_critical", "n_warn", "n_normal"]].sum(axis=1) == scores.groupby("series_id").size()).all()
 
 
+def test_every_motor_with_a_segment_gets_its_trees(spark, odd_tables):
+    described = analyses.iforest_fit(spark, odd_tables).toPandas()
+    segments = stated_in_sql("model_inputs", odd_tables).to_pandas().groupby("series_id").size()
+    tree_counts = described.groupby(["series_id", "n_segments"])["tree_id"].nunique().to_dict()
+    assert tree_counts == dict.fromkeys(segments.items(), 200)
+
+
+def test_the_fleet_forest_agrees_with_the_textbook(spark, sample_tables):
+    inputs = stated_in_sql("model_inputs", sample_tables).to_pandas()
+    scored = analyses.fleet_iforest(spark, sample_tables).toPandas().merge(inputs, on=KEYS, how="outer")
+    raw = _textbook_scores(scored[FEATURES].to_numpy(), scored[FEATURES].to_numpy())
+    np.testing.assert_allclose(scored["if_score"], raw - np.quantile(raw, 0.01), atol=0.06)
+    assert (scored["if_severity"] == "critical").mean() == pytest.approx(0.1, abs=0.005)
+
+
 def test_shape_clusters_have_converged(spark, sample_tables):
     result = analyses.cycle_shape_clusters(spark, sample_tables)
     clusters = result.toPandas().sort_values(["series_id", "cycle_counter"])

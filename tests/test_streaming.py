@@ -132,14 +132,16 @@ def test_live_scores_equal_those_of_the_saved_model(spark, odd_tables):
 
 def test_live_verdicts_cover_every_closed_cycle(spark, odd_tables, tmp_path):
     keys = ["series_id", "cycle_counter"]
-    deliveries = _cut(sorted(made_up_plant.tables()["readings"]), 1_800)
-    verdicts = _run_with_crashes(spark, "verdicts", deliveries, tmp_path).toPandas().set_index(keys).sort_index()
     closed = stated_in_sql("stream_segment_features", odd_tables).to_pandas()
-    assert verdicts["n_segments"].to_dict() == closed.groupby(keys).size().to_dict()
-
-    votes = verdicts[["model_severity", "shape_severity"]].notna().assign(spike=verdicts["spike_any"])
-    assert votes.any().all()
-    assert ((verdicts["fused_severity"] == "critical") == (votes.sum(axis=1) >= 2)).all()
+    deliveries = _cut(sorted(made_up_plant.tables()["readings"]), 1_800)
+    with_crashes = partial(_run_with_crashes, spark, "verdicts", deliveries, tmp_path)
+    for result in concurrently(spark, with_crashes, partial(live.stream_verdicts_with_refit, spark, odd_tables)):
+        verdicts = result.toPandas().set_index(keys)
+        assert verdicts["n_segments"].to_dict() == closed.groupby(keys).size().to_dict()
+
+        votes = verdicts[["model_severity", "shape_severity"]].notna().assign(spike=verdicts["spike_any"])
+        assert votes.any().all()
+        assert ((verdicts["fused_severity"] == "critical") == (votes.sum(axis=1) >= 2)).all()
 
 
 def _land(inbox: Path, name: str, currents: list[object], header: str = "datetime,cycle_counter,current") -> None:
