@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions import curves
+from cyclewatch.session import fixed_partitions
 from cyclewatch.workspace import store
 
 _log = logging.getLogger(__name__)
@@ -35,10 +36,9 @@ def cluster_shapes(cycles: DataFrame, clusters: int = 8, seed: int = 42) -> Data
         return curves.to_lists(curves.standardize(curves.to_matrix(points, len(points[0]))))
 
     shapes = store(cycles.withColumn("shape", standardize("points")).drop("points"), "shapes")
-    spark = shapes.sparkSession
 
     # Equal shapes are fitted once, with a weight. The fixed layout makes seeded starts repeatable.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(shapes.sparkSession)
     distinct = shapes.groupBy("shape").count().repartition(partitions, "shape").sortWithinPartitions("shape").persist()
     try:
         few = distinct.select("shape").take(clusters + 1)

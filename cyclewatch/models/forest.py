@@ -25,6 +25,7 @@ from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.scaling import FeatureScaler
 from cyclewatch.ordering import GroupSizes, Ordered, group_total, measure_groups, position, with_quantiles
 from cyclewatch.schema import SEGMENT, SERIES, require_columns
+from cyclewatch.session import fixed_partitions
 from cyclewatch.settings import DEFAULTS, ModelSettings
 from cyclewatch.workspace import concurrently, store
 
@@ -160,9 +161,7 @@ def _drawn_only(numbered: DataFrame, group: str, model: ModelSettings) -> DataFr
 
 def _spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Fix the partition count. These rows are few but costly, and adaptive execution would merge them."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def _grow_forests(drawn: DataFrame, group: str, model: ModelSettings) -> DataFrame:

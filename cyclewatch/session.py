@@ -1,14 +1,17 @@
-"""A session for one machine. On a cluster, use the session that `spark-submit` configures."""
+"""Spark sessions and their parallelism."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+    """A session for one machine. On a cluster, use the session that `spark-submit` configures."""
     settings = {
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": cores,
+        SHUFFLE_PARTITIONS: cores,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
@@ -18,3 +21,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("cyclewatch").config(map=settings).getOrCreate()
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution cannot resize: as configured, or one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cyclewatch.session import SHUFFLE_PARTITIONS, fixed_partitions
 from cyclewatch.sources import files
 from cyclewatch.workspace import temporary_workspace
 
@@ -134,13 +135,18 @@ class LiveJob:
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        if not self.growing_state or self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+        # A query reads these from the session as it starts, and its checkpoint keeps them for good.
+        wanted = {SHUFFLE_PARTITIONS: fixed_partitions(self.spark)}
+        if self.growing_state:
+            wanted[_STATE_STORE] = _STATE_ON_DISK
+        unset = [key for key in wanted if self.spark.conf.get(key, None) is None]
         try:
+            for key in unset:
+                self.spark.conf.set(key, wanted[key])
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                self.spark.conf.unset(key)
 
 
 def _checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
