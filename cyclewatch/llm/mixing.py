@@ -50,30 +50,6 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: float) -> DataF
         level, known_full = max(level, (total * share - (spent or 0.0)) / open_weight), count
 
 
-def plan_mix(
-    documents: DataFrame,
-    weights: DataFrame,
-    size: Column | None = None,
-    share: float = 1.0,
-    max_repeats: float = 3.0,
-    seed: int = 0,
-) -> DataFrame:
-    """How often the mix takes each document: `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.
-
-    `weights` (`source`, `weight`) share out `share` of the total size, which is in words unless `size`
-    says otherwise. No target exceeds `max_repeats` times its source's size. The result depends only on
-    the rows and the seed, and a source of any size is spread over many tasks.
-
-    The null source is a source like any other. One with no positive weight, or of size 0, gets nothing;
-    of several weights the greatest counts. A null text has size 0, and a long one is counted whole. Rows
-    equal in id, source and size, null included, are each a document and each get a row. Other columns are
-    not read; an empty table gives an empty plan.
-    """
-    return _draw(_measured(documents, size), weights, share, max_repeats, seed).select(
-        "doc_id", "group.source", "size", "source_size", "target", "copies"
-    )
-
-
 def _group() -> Column:
     """The source inside a struct, so that the null source joins like any other."""
     return F.struct(F.col("source").alias("source")).alias("group")
@@ -114,6 +90,30 @@ def _draw(measured: DataFrame, weights: DataFrame, share: float, max_repeats: fl
     return skew_join(counted, sources, ["group"], ["before"]).withColumn("copies", whole + F.least(crossed, F.lit(1)))
 
 
+def plan_mix(
+    documents: DataFrame,
+    weights: DataFrame,
+    size: Column | None = None,
+    share: float = 1.0,
+    max_repeats: float = 3.0,
+    seed: int = 0,
+) -> DataFrame:
+    """How often the mix takes each document: `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.
+
+    `weights` (`source`, `weight`) share out `share` of the total size, which is in words unless `size`
+    says otherwise. No target exceeds `max_repeats` times its source's size. The result depends only on
+    the rows and the seed, and a source of any size is spread over many tasks.
+
+    The null source is a source like any other. One with no positive weight, or of size 0, gets nothing;
+    of several weights the greatest counts. A null text has size 0, and a long one is counted whole. Rows
+    equal in id, source and size, null included, are each a document and each get a row. Other columns are
+    not read; an empty table gives an empty plan.
+    """
+    return _draw(_measured(documents, size), weights, share, max_repeats, seed).select(
+        "doc_id", "group.source", "size", "source_size", "target", "copies"
+    )
+
+
 def mix_sources(
     documents: DataFrame,
     weights: DataFrame,
@@ -127,14 +127,11 @@ def mix_sources(
     Texts are shuffled once, before they are repeated. Rows that are equal in all columns pool their
     copies and are numbered through. An input column named `copy` is replaced.
     """
-    content = F.xxhash64(*(F.struct(F.isnull(value), value.cast("string")) for value in _values(documents)))
+    values = [F.struct("*")[name] for name in documents.columns]
+    content = F.xxhash64(*(F.struct(F.isnull(value), value.cast("string")) for value in values))
     drawn = _draw(_measured(documents, size, content.alias("content")), weights, share, max_repeats, seed)
     key = F.struct(F.col("doc_id").alias("doc_id"), "content").alias("key")
     taken = drawn.where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"))
     rows = packed(documents, doc_id=F.col("doc_id"), content=content).select(key, "row").join(taken, "key")
     repeated = rows.dropDuplicates(["key"]).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return unpacked(repeated, copy=F.col("copy"))
-
-
-def _values(frame: DataFrame) -> list[Column]:
-    return [F.struct("*")[name] for name in frame.columns]

@@ -8,6 +8,7 @@ therefore never makes a document toxic, and as weights are not negative, padding
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,15 +27,15 @@ from cyclewatch.llm.characters import (
     structs,
     text_function,
 )
-from cyclewatch.llm.frames import packed, unpacked
+from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.training import MAX_CHARACTERS, MAX_EXAMPLES, fit_lasso, labelled_sample, sigmoid, softplus
 
 _SENTENCE_ENDS = ".!?\n…。！？"
-_STEM_LENGTHS = (5,)
+_STEM_LENGTHS = (4, 5)
+_NO_TERM = 0
+_LEAST_DOCUMENTS = 3
 # The logit of a sentence before its words count. Below zero, words in one sentence reinforce each other.
 _RESTING_LOGIT = -3.0
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
 _REFIT_PENALTY = 0.02
 _SCORES = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
@@ -51,7 +52,8 @@ class ToxicityModel:
 def _terms(characters: Characters) -> tuple[Runs, np.ndarray]:
     """The words, and one row of hashes for each: the word's and its stems'."""
     words = characters.runs(characters.mapped(lambda letter: is_letter_or_mark(letter) or letter.isdigit()))
-    return words, np.column_stack(words.hashes(lower_case, _STEM_LENGTHS)).view(np.int64)
+    terms = np.column_stack(words.hashes(lower_case, _STEM_LENGTHS)).view(np.int64)
+    return words, np.where((words.ends - words.starts)[:, None] >= [1, *_STEM_LENGTHS], terms, _NO_TERM)
 
 
 def _mentions(characters: Characters, vocabulary: np.ndarray) -> tuple[Runs, np.ndarray, np.ndarray]:
@@ -72,17 +74,22 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
 
 
 def _candidate_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> np.ndarray:
-    """The terms that toxic documents use significantly more often than clean ones, and at least twice as often."""
+    """The terms that toxic documents use at least twice as often as clean ones, and not by chance.
 
-    def all_terms(characters: Characters) -> pa.Array:
+    Among m terms, chance alone rarely lifts a G statistic above 2 ln m (Foster and George, 1994).
+    """
+
+    def distinct_terms(characters: Characters) -> pa.Array:
         words, terms = _terms(characters)
-        return lists(owners_of(words.offsets * terms.shape[1]), len(characters), terms.ravel())
+        own = np.split(terms.ravel(), words.offsets[1:-1] * terms.shape[1])
+        return pa.array([pc.unique(pa.array(used[used != _NO_TERM])).to_numpy() for used in own], pa.list_(pa.int64()))
 
     def surprise(seen: Column, margin: Column, documents: int) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen * (toxic + clean) / (margin * documents))).otherwise(0.0)
 
-    used = F.explode(F.array_distinct(text_function(all_terms, "array<bigint>")("text"))).alias("term")
+    used = F.explode(text_function(distinct_terms, "array<bigint>")("text")).alias("term")
     counts = sample.select("label", used).groupBy("term").agg(F.sum("label").alias("bad"), F.count("*").alias("all"))
+    counts = store(counts.where(F.col("all") >= _LEAST_DOCUMENTS), "term-counts")
     bad, using = F.col("bad"), F.col("all")
     good, others = using - bad, toxic + clean - using
     statistic = (
@@ -91,7 +98,7 @@ def _candidate_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int)
         + surprise(toxic - bad, others, toxic)
         + surprise(clean - good, others, clean)
     )
-    leaning = counts.where((bad * clean >= 2 * good * toxic) & (statistic >= _SIGNIFICANT))
+    leaning = counts.where((bad * clean >= 2 * good * toxic) & (statistic >= 2 * math.log(1 + counts.count())))
     return leaning.orderBy(statistic.desc(), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy()
 
 
