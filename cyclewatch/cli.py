@@ -7,25 +7,41 @@ import json
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cyclewatch.functions.csv_fields import CsvDialect
-from cyclewatch.operators.validation import require_valid
+from cyclewatch.operators.validation import ValidationError, require_valid
 from cyclewatch.plans import jobs
 from cyclewatch.session import local_session
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.workspace import temporary_workspace
 
+_CSV_OPTIONS = {
+    "delimiter": {"help": "if not a comma"},
+    "quote": {"help": "if not a double quote"},
+    "encoding": {"help": "if not UTF-8"},
+    "decimal": {"help": "the decimal mark, if not a point"},
+    "time_format": {"help": "Spark datetime pattern, if not yyyy-MM-dd HH:mm:ss[.SSSSSS]"},
+    "null_markers": {"nargs": "+", "help": "fields that mean null"},
+    "skip_lines": {"type": int, "help": "lines before the header"},
+    "multi_line": {"action": "store_const", "const": True, "help": "quoted fields may span lines"},
+    "name_pattern": {"help": "regular expression whose first group finds a signal's name in its path"},
+}
+
 
 def _print_paths(paths: Mapping[str, str]) -> None:
     for name, path in paths.items():
         print(f"{name}: {path}")
 
 
-def _dialect(arguments: argparse.Namespace) -> CsvDialect:
-    return CsvDialect(delimiter=arguments.delimiter, time_format=arguments.time_format)
+def _csv_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    """The reader options and extra columns that the command line gives."""
+    options = {name: value for name in _CSV_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if extras := [column.partition(":") for column in arguments.extra_columns]:
+        options["extra_columns"] = {name: data_type or "string" for name, _, data_type in extras}
+    return options
 
 
 def _detect(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
@@ -36,14 +52,15 @@ def _detect(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
 
 def _detect_exports(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Run all four detectors over CSV exports, each a signal of its own, and save the reports."""
-    saved = jobs.run_detection_on_exports(spark, arguments.exports, arguments.output, settings, _dialect(arguments))
+    options = _csv_options(arguments)
+    saved = jobs.run_detection_on_exports(spark, arguments.exports, arguments.output, settings, **options)
     _print_paths(saved.paths)
 
 
 def _preprocess(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Audit CSV exports and save them as a Parquet table of segmented readings."""
     path = f"{arguments.output}/readings"
-    prepared = jobs.preprocess_exports(spark, arguments.exports, arguments.output, settings, _dialect(arguments))
+    prepared = jobs.preprocess_exports(spark, arguments.exports, arguments.output, settings, **_csv_options(arguments))
     prepared.write.parquet(path, mode="overwrite")
     _print_paths({"readings": path})
 
@@ -51,17 +68,22 @@ def _preprocess(spark: SparkSession, arguments: argparse.Namespace, settings: Se
 def _validate(spark: SparkSession, arguments: argparse.Namespace, _: Settings) -> None:
     """Check a Parquet table of readings, list every failure, and exit with 1 if there is any."""
     motor_settings = spark.read.parquet(arguments.motor_settings) if arguments.motor_settings else None
-    require_valid(spark.read.parquet(arguments.readings), motor_settings)
+    try:
+        require_valid(spark.read.parquet(arguments.readings), motor_settings)
+    except ValidationError as error:
+        for failure in error.remaining_failures():
+            print(failure, file=sys.stderr)
+        raise
     print("All checks passed.")
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Run a live job on the files that land in a folder, resuming where it last stopped."""
-    job = open_job(spark, arguments.job, arguments.inbox, arguments.output, settings)
+    job = open_job(spark, arguments.job, arguments.inbox, arguments.output, settings, **_csv_options(arguments))
     if arguments.once:
         job.catch_up()
     else:
-        job.start().awaitTermination()
+        job.start(arguments.interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,14 +100,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("detect", _detect, "readings", "output")
-    for name, run in (("detect-exports", _detect_exports), ("preprocess", _preprocess)):
-        on_exports = command(name, run, "exports", "output")
-        on_exports.add_argument("--delimiter", default=",")
-        on_exports.add_argument("--time-format", help="Spark datetime pattern, if not yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    on_exports = [
+        command("detect-exports", _detect_exports, "exports", "output"),
+        command("preprocess", _preprocess, "exports", "output"),
+    ]
     command("validate", _validate, "readings").add_argument("--motor-settings", help="Parquet table to check as well")
     watch = command("watch", _watch, "inbox", "output")
     watch.add_argument("--job", choices=LIVE_JOBS, required=True)
     watch.add_argument("--once", action="store_true", help="stop when all that has landed is processed")
+    watch.add_argument("--interval", default="10 seconds", help="how often to look for new files")
+    for reading_csv in (*on_exports, watch):
+        for name, meaning in _CSV_OPTIONS.items():
+            reading_csv.add_argument(f"--{name.replace('_', '-')}", **meaning)
+        reading_csv.add_argument("--extra-columns", nargs="+", default=[], metavar="NAME[:TYPE]")
     return parser
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from cyclewatch.functions.scalars import EPSILON
+from cyclewatch.functions.scalars import EPSILON, HUGE, SHRINK
 
 
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -38,26 +38,29 @@ def resample(cycles: pa.ListArray, points: int) -> np.ndarray:
     origin = np.cumsum(last + 1) - (last + 1)
     axis = index + np.repeat(origin, counts)
     order = np.argsort(axis, kind="stable")
-    axis, value = axis[order], value[order]
+    axis, half = axis[order], value[order] / 2
     below, remainder = np.divmod(last[:, None] * np.arange(points), points - 1)
     left = np.searchsorted(axis, origin[:, None] + below)
-    return value[left] + (value[left + (remainder > 0)] - value[left]) * (remainder / (points - 1))
+    return 2 * (half[left] + (half[left + (remainder > 0)] - half[left]) * (remainder / (points - 1)))
 
 
 def trailing_means(curves: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each of the last `len(counts)` curves, the mean of its count of curves that end with it."""
-    totals = np.zeros((len(counts), curves.shape[1]))
+    # Dividing by a power of two first is exact and keeps the totals from overflowing.
+    unit = 2.0 ** int(counts.max(initial=0)).bit_length()
+    curves, totals = curves / unit, np.zeros((len(counts), curves.shape[1]))
     for lag in range(counts.max(initial=0)):
         lagged = curves[len(curves) - len(counts) - lag : len(curves) - lag]
         np.add(totals, lagged, out=totals, where=(lag < counts)[:, None])
-    return totals / counts[:, None]
+    return totals / counts[:, None] * unit
 
 
 def standardize(curves: np.ndarray) -> np.ndarray:
-    """`(value - mean) / (sample deviation + EPSILON)` along each curve; zeros if it is flat or overflows."""
-    shifted = curves - curves[:, :1]
-    scaled = (shifted - shifted.mean(axis=1, keepdims=True)) / (shifted.std(axis=1, ddof=1, keepdims=True) + EPSILON)
-    return np.where(np.isfinite(scaled), scaled, 0.0)
+    """`(value - mean) / (sample deviation + EPSILON)` along each curve; zeros if it is flat."""
+    scale = np.where(np.abs(curves).max(axis=1, keepdims=True) > HUGE, SHRINK, 1.0)
+    shifted = curves * scale - curves[:, :1] * scale
+    deviation = shifted.std(axis=1, ddof=1, keepdims=True)
+    return (shifted - shifted.mean(axis=1, keepdims=True)) / (deviation + EPSILON * scale)
 
 
 def damped_correlation(curves: np.ndarray, others: np.ndarray) -> np.ndarray:

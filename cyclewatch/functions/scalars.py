@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # Added to divisors so that flat signals give a score of zero rather than an error.
 EPSILON = 1e-6
 
+# Sums of squares may overflow beyond `HUGE`. Multiplied by `SHRINK`, which is exact, any double is safe.
+HUGE = 1e140
+SHRINK = 2.0**-560
+
 
 def is_finite(value: Column) -> Column:
     """True for a real number, and never null. Spark sorts NaN above infinity, so NaN fails too."""

@@ -1,27 +1,77 @@
-"""Families of cycle shapes. Several machines feed one motor, and a single template blurs their curves."""
+"""Families of cycle shapes. Several machines feed one motor, and a single template blurs their curves.
+
+MLlib's k-means draws its starts per partition, so its clusters change with the size of the Spark
+cluster. Here the starts come from a bounded sample that is a function of the shapes alone, and Lloyd's
+steps then run over all cycles until they have provably settled.
+"""
 
 from __future__ import annotations
 
-import logging
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions import curves
-from cyclewatch.session import fixed_partitions
 from cyclewatch.workspace import store
 
-_log = logging.getLogger(__name__)
+_STARTING_SAMPLE = 10_000
+_MOST_STEPS = 1_000
+
+# The share of cycles that may be nearer to another cluster's mean than to their own.
+_UNSETTLED_SHARE = 0.005
+
+
+class _Clusters(NamedTuple):
+    """Shapes belong to the nearest of `centres`; `means` and `sizes` describe the clusters that gives."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+
+
+def _distances(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.linalg.norm(shapes - centre, axis=1) for centre in centres])
+
+
+def _tally(shapes: np.ndarray, centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Per centre: how many shapes it draws, how many of them it draws away from their `earlier` one, their sum."""
+    distances = _distances(shapes, centres)
+    to_own = distances[np.arange(len(shapes)), _distances(shapes, earlier).argmin(axis=1)]
+    rows = np.column_stack([np.ones(len(shapes)), to_own > distances.min(axis=1) + 1e-9, shapes])
+    nearest = distances.argmin(axis=1)
+    return np.stack([rows[nearest == cluster].sum(axis=0) for cluster in range(len(centres))])
+
+
+def _settle(tally: Callable[..., np.ndarray], centres: np.ndarray, sample: np.ndarray) -> _Clusters:
+    """Move the centres to their means until few shapes would change sides. An empty cluster starts afresh."""
+    latest = None
+    for _ in range(_MOST_STEPS):
+        sizes, moved, sums = np.split(tally(centres, latest.centres if latest else centres), [1, 2], axis=1)
+        if latest and moved.sum() <= _UNSETTLED_SHARE * sizes.sum():
+            return latest
+        if sizes.all():
+            latest = _Clusters(centres, sums / sizes, sizes.ravel().astype(np.int64))
+            centres = latest.means
+        else:
+            latest, centres = None, centres.copy()
+            centres[sizes.argmin()] = sample[_distances(sample, centres).min(axis=1).argmax()]
+    raise RuntimeError(f"The shape clusters did not settle in {_MOST_STEPS} steps.")
 
-_ATTEMPTS = 5
-_MAX_ITERATIONS = 200
 
-# Shapes have a length of about sqrt(points), so a centre that moves less than this has settled.
-_SETTLED_SHIFT = 0.01
+def _spread_starts(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """k-means++: each start is drawn by its squared distance from those before it."""
+    random, starts = np.random.default_rng(seed), sample[:1]
+    while len(starts) < clusters:
+        squares = _distances(sample, starts).min(axis=1) ** 2
+        starts = np.vstack([starts, random.choice(sample, p=squares / squares.sum())])
+    return starts
 
 
 def cluster_shapes(cycles: DataFrame, clusters: int = 8, seed: int = 42) -> DataFrame:
@@ -31,45 +81,40 @@ def cluster_shapes(cycles: DataFrame, clusters: int = 8, seed: int = 42) -> Data
     mean shape of its cluster. If there are no more distinct shapes than clusters, each is a cluster.
     """
 
+    def matrix(lists: pa.Array) -> np.ndarray:
+        return curves.to_matrix(lists, len(lists[0]))
+
     @F.arrow_udf("array<double>")
     def standardize(points: pa.Array) -> pa.Array:
-        return curves.to_lists(curves.standardize(curves.to_matrix(points, len(points[0]))))
+        return curves.to_lists(curves.standardize(matrix(points)))
 
     shapes = store(cycles.withColumn("shape", standardize("points")).drop("points"), "shapes")
 
-    # Equal shapes are fitted once, with a weight. The fixed layout makes seeded starts repeatable.
-    partitions = fixed_partitions(shapes.sparkSession)
-    distinct = shapes.groupBy("shape").count().repartition(partitions, "shape").sortWithinPartitions("shape").persist()
-    try:
-        few = distinct.select("shape").take(clusters + 1)
-        if len(few) <= clusters:
-            known = F.lit(sorted(row["shape"] for row in few)).cast("array<array<double>>")
-            assigned = shapes.withColumn("cluster_id", F.array_position(known, F.col("shape")).cast("int") - 1)
-        else:
-            assigned = _assign_by_k_means(shapes, distinct, clusters, seed)
-    finally:
-        distinct.unpersist()
-
-    centres = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(array_to_vector("shape"))).alias("centre")
-    )
-    placed = assigned.join(F.broadcast(centres), "cluster_id")
-    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
-    return placed.select(*shapes.drop("shape").columns, "cluster_id", "cluster_size", distance)
-
-
-def _assign_by_k_means(shapes: DataFrame, distinct: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Fit, starting afresh if a start leaves a cluster empty, and label every shape."""
-    k_means = KMeans(
-        k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, weightCol="count", predictionCol="cluster_id"
-    )
-    features = array_to_vector("shape")
-    for attempt in range(_ATTEMPTS):
-        k_means.setParams(seed=seed + attempt, initSteps=2 + attempt * clusters)
-        model = k_means.fit(distinct.withColumn("features", features))
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    else:
-        _log.warning("The shapes are too alike to fill %d clusters.", clusters)
-    return model.transform(shapes.withColumn("features", features)).drop("features")
+    def tally_all(centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                cells = _tally(matrix(batch["shape"]), centres, earlier).ravel()
+                yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+        cells = shapes.select("shape").mapInArrow(tally_batches, "cell bigint, value double")
+        totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        return totals["value"].to_numpy().reshape(len(centres), -1)
+
+    drawn = shapes.select("shape").distinct().orderBy(F.xxhash64("shape")).limit(_STARTING_SAMPLE).toArrow()
+    found = None
+    if len(drawn):
+        sample = matrix(drawn["shape"].combine_chunks())
+        starts = np.unique(sample, axis=0) if len(sample) <= clusters else _spread_starts(sample, clusters, seed)
+        found = _settle(tally_all, _settle(partial(_tally, sample), starts, sample).centres, sample)
+
+    @F.arrow_udf("cluster_id int, cluster_size bigint, distance double")
+    def place(shape: pa.Array) -> pa.Array:
+        own = _distances(matrix(shape), found.centres).argmin(axis=1)
+        fields = [own.astype(np.int32), found.sizes[own], np.linalg.norm(matrix(shape) - found.means[own], axis=1)]
+        return pa.StructArray.from_arrays(fields, ["cluster_id", "cluster_size", "distance"])
+
+    return shapes.withColumn("shape", place("shape")).select("*", "shape.*").drop("shape")
+
+
+# Tasks receive this code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

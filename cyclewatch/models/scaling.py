@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import HUGE, SHRINK
+from cyclewatch.ordering.ordered import attach
 from cyclewatch.schema import SERIES, require_columns
 from cyclewatch.workspace import store
 
@@ -15,20 +17,23 @@ from cyclewatch.workspace import store
 # which standardising would blow up to a full deviation.
 _NOISE = 1e-13
 
-# A value beyond this counts as missing. Its square would overflow and spoil the whole motor's scale.
-_LARGEST = 1e140
-
 
 def _known(feature: str) -> str:
-    return f"if(abs(double(`{feature}`)) < {_LARGEST}, double(`{feature}`), NULL)"
+    return f"if(abs(double(`{feature}`)) < double('inf'), double(`{feature}`), NULL)"
+
+
+def _without_overflow(statistic: str, x: str) -> str:
+    """An aggregate that grows in proportion to `x`, taken of shrunken values where any is huge."""
+    plain, shrunken = statistic.format(x), statistic.format(f"{x} * {SHRINK}d")
+    return f"if(max(abs({x})) < {HUGE}d, {plain}, {shrunken} / {SHRINK}d)"
 
 
 @dataclass(frozen=True)
 class FeatureScaler:
     """`statistics` holds, per motor, the `centers` and `scales` of `features`, in their order.
 
-    A missing value is filled with the motor's mean, and the scale is the population deviation after
-    filling. A feature that does not vary has scale 0 and is standardised to 0.
+    A value that is null or not finite is filled with the motor's mean, and the scale is the population
+    deviation after filling. A feature that does not vary has scale 0 and is standardised to 0.
     """
 
     features: tuple[str, ...]
@@ -39,9 +44,10 @@ class FeatureScaler:
         require_columns(table.columns, [SERIES, *features], "Scaling features")
         values = {f"x{index}": _known(feature) for index, feature in enumerate(features)}
         known = table.selectExpr(SERIES, *(f"{value} AS {x}" for x, value in values.items()))
-        centers = ", ".join(f"nvl(avg({x}), 0)" for x in values)
+        centers = ", ".join(f"nvl({_without_overflow('avg({})', x)}, 0)" for x in values)
         scales = ", ".join(
-            f"if(max({x}) - min({x}) > {_NOISE} * abs(max({x})), sqrt(var_pop({x}) * count({x}) / count(*)), 0)"
+            f"if(max({x}) - min({x}) > {_NOISE} * abs(max({x})), "
+            f"{_without_overflow('stddev_pop({})', x)} * sqrt(count({x}) / count(*)), 0)"
             for x in values
         )
         statistics = F.expr(f"array({centers}) AS centers"), F.expr(f"array({scales}) AS scales")
@@ -55,11 +61,11 @@ class FeatureScaler:
         """Add the standardised features as one array; null for a motor that was not fitted."""
         require_columns(table.columns, [SERIES, *self.features], "Scaling features")
         scaled = [
-            F.expr(f"nvl(try_divide({_known(feature)} - centers[{index}], scales[{index}]), 0)")
+            F.expr(f"nvl(try_divide({_known(feature)} / 2 - centers[{index}] / 2, scales[{index}] / 2), 0)")
             for index, feature in enumerate(self.features)
         ]
         vector = F.when(F.col("centers").isNotNull(), F.array(*scaled))
-        return table.join(self.statistics, SERIES, "left").select(*table.columns, vector.alias(name))
+        return attach(table, self.statistics, [SERIES]).select(*table.columns, vector.alias(name))
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace each feature by its standardised value."""

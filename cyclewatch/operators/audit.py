@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import is_finite
@@ -12,6 +12,7 @@ from cyclewatch.operators.prepare import counter_column, with_gaps
 from cyclewatch.ordering import Ordered, describe, series_operator
 from cyclewatch.schema import CURRENT, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
+from cyclewatch.workspace import store
 
 # The percentiles by which gaps are described, and the limits in seconds above which they are counted.
 GAP_PERCENTS = (50, 75, 90, 95, 99)
@@ -25,23 +26,55 @@ def _gaps(signal: Ordered) -> DataFrame:
     return (signal if "dt_diff" in signal.columns else with_gaps(signal)).rows
 
 
-@series_operator
-def gap_summary(signal: Ordered) -> DataFrame:
-    """Describe the gaps between each series' readings exactly, whatever their currents."""
+def _described_gaps(signal: Ordered, *besides: Column) -> DataFrame:
     levels = {f"p{percent}": percent / 100 for percent in GAP_PERCENTS}
-    described = describe(_gaps(signal), [SERIES], "dt_diff", levels, signal.sizes)
+    described = describe(_gaps(signal), [SERIES], "dt_diff", levels, signal.sizes, besides)
     return described.withColumnRenamed("n_values", "n_gaps")
 
 
-@series_operator
-def gap_exceedance(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count each series' gaps strictly above several limits, the last of which is a shutdown."""
+def _exceedance_counts(settings: Settings) -> Column:
     counts = [
         F.struct(F.lit(limit).alias("threshold_sec"), F.count_if(F.col("dt_diff") > limit).alias("n_gaps"))
         for limit in dict.fromkeys([*GAP_LIMITS_SEC, settings.shutdown_threshold_sec])
     ]
-    per_series = _gaps(signal).groupBy(SERIES).agg(F.array(*counts).alias("counts"))
-    return per_series.select(SERIES, F.inline("counts"))
+    return F.array(*counts).alias("counts")
+
+
+def _reading_counts() -> dict[str, Column]:
+    kept = is_finite(F.col(CURRENT))
+    counts = {
+        "n_readings": F.count("*"),
+        "n_zero": F.count_if(F.col(CURRENT) == 0),
+        "n_missing": F.count_if(~kept),
+        "n_kept": F.count_if(kept),
+        "n_null_time": F.count_if(F.col(TIME).isNull()),
+    }
+    return {name: count.alias(name) for name, count in counts.items()}
+
+
+@series_operator
+def gap_summary(signal: Ordered) -> DataFrame:
+    """Describe the gaps between each series' readings exactly, whatever their currents."""
+    return _described_gaps(signal)
+
+
+@series_operator
+def gap_exceedance(signal: Ordered, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each series' gaps strictly above several limits, the last of which is a shutdown."""
+    return _gaps(signal).groupBy(SERIES).agg(_exceedance_counts(settings)).select(SERIES, F.inline("counts"))
+
+
+@series_operator
+def audit_tables(signal: Ordered, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """What the raw readings were like: their gaps, and their zero and missing currents, counted in one pass."""
+    counts = _reading_counts()
+    profile = store(_described_gaps(signal, _exceedance_counts(settings), *counts.values()), "audit")
+    return {
+        "gap_summary": profile.drop("counts", *counts),
+        "gap_exceedance": profile.select(SERIES, F.inline("counts")),
+        "reading_audit": profile.select(SERIES, *counts),
+        "missing_readings": missing_readings(signal.rows),
+    }
 
 
 def estimate_percentiles(groups: GroupedData, column: str, percents: Sequence[int]) -> DataFrame:
@@ -62,14 +95,7 @@ def estimate_gap_percentiles(signal: Ordered) -> DataFrame:
 
 def reading_audit(readings: DataFrame) -> DataFrame:
     """Count each series' readings: all, idle, missing, kept, and without a time."""
-    kept = is_finite(F.col(CURRENT))
-    return readings.groupBy(SERIES).agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(F.col(CURRENT) == 0).alias("n_zero"),
-        F.count_if(~kept).alias("n_missing"),
-        F.count_if(kept).alias("n_kept"),
-        F.count_if(F.col(TIME).isNull()).alias("n_null_time"),
-    )
+    return readings.groupBy(SERIES).agg(*_reading_counts().values())
 
 
 def missing_readings(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag
-from cyclewatch.operators.prepare import finite_readings, flag_gaps
+from cyclewatch.operators.prepare import finite_readings, flag_gaps, resumed
 from cyclewatch.ordering import POSITION, Ordered, helper_column, running_sum, series_operator, with_quantiles
 from cyclewatch.ordering.recurrences import decayed_sum, floored_sum
 from cyclewatch.schema import CURRENT, SERIES, TIME
@@ -58,9 +58,10 @@ def with_shutdowns(signal: Ordered, settings: Settings) -> Ordered:
 def _with_baseline(signal: Ordered, name: str, alpha: float | Column) -> Ordered:
     """The exponentially weighted mean, which starts at a series' first current and never resets."""
     current, is_first = F.col(CURRENT), F.col(POSITION) == 0
-    contribution = F.when(is_first, current).otherwise(current * alpha)
+    start = resumed(signal, lambda state: state.ewma, current)
+    contribution = F.when(is_first, start).otherwise(current * alpha)
     smoothed = decayed_sum(signal, name, contribution, 1.0 - F.lit(alpha))
-    return smoothed.with_columns({name: F.when(is_first, current).otherwise(F.col(name))})
+    return smoothed.with_columns({name: F.when(is_first, start).otherwise(F.col(name))})
 
 
 def apply_drift_rule(signal: Ordered, rule: DriftRule, settings: Settings) -> Ordered:

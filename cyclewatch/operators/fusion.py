@@ -15,8 +15,9 @@ from cyclewatch.functions.severity import CRITICAL, INFO, WARN, severity_weight,
 from cyclewatch.operators.cycles import cycle_keys
 from cyclewatch.ordering import POSITION, Ordered, series_operator
 from cyclewatch.ordering.ordered import Trailing
-from cyclewatch.schema import SEGMENT, SERIES
+from cyclewatch.schema import SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
+from cyclewatch.workspace import store
 
 SUMMARY_COLUMNS = (
     "worst_model_score",
@@ -60,23 +61,48 @@ def _risk_score(columns: Collection[str], settings: Settings) -> Column:
     return risk
 
 
+def segment_flags(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Flagged readings rolled up to their segments: the first `seq` and time, each flag, and its count.
+
+    Verdicts, cycle events and risk take this small table in place of the readings.
+    """
+    return readings.groupBy(*dict.fromkeys([SEGMENT, *cycle_keys(settings)])).agg(
+        F.min(SEQ).alias(SEQ),
+        F.min_by(TIME, SEQ).alias(TIME),
+        *(F.bool_or(f"{kind}_flag").alias(f"{kind}_flag") for kind in ("spike", "drift")),
+        *(F.count_if(f"{kind}_flag").alias(f"n_{kind}_rows") for kind in ("spike", "drift")),
+    )
+
+
 @series_operator
 def fuse_risk(
-    signal: Ordered, shapes: DataFrame | None = None, scores: DataFrame | None = None, settings: Settings = DEFAULTS
+    signal: Ordered,
+    shapes: DataFrame | None = None,
+    scores: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
+    segments: DataFrame | None = None,
 ) -> Ordered:
     """Add `risk` and its moving average `risk_smoothed` to flagged readings.
 
     `shapes`, the graded cycles, add `shape_sev`. `scores`, the graded segments, add `model_score`
-    and `model_weight`.
+    and `model_weight`. The two are merged per segment, so the readings are joined once; `segments`,
+    such as `segment_flags`, saves the pass that finds each segment's cycle.
     """
+    lookup, keys = None, cycle_keys(settings)
     if shapes is not None:
-        keys = cycle_keys(settings)
-        flagged = shapes.select(*keys, F.col("shape_severity").alias("shape_sev")).dropna(subset=["shape_sev"])
-        signal = signal.attach(flagged, keys)
+        lookup = shapes.select(*keys, F.col("shape_severity").alias("shape_sev")).dropna(subset=["shape_sev"])
     if scores is not None:
         weight = severity_weight(F.col("severity")).alias("model_weight")
         weighted = scores.select(SERIES, SEGMENT, F.col("score").alias("model_score"), weight)
-        signal = signal.attach(weighted, [SERIES, SEGMENT])
+        if lookup is not None:
+            names = list(dict.fromkeys([SEGMENT, *keys]))
+            cycles = signal.rows.select(*names).distinct() if segments is None else segments.select(*names)
+            shaped = cycles.join(lookup, keys).select(SERIES, SEGMENT, "shape_sev")
+            weighted = store(shaped.join(weighted, [SERIES, SEGMENT], "full"), "segment-grades")
+        lookup, keys = weighted, [SERIES, SEGMENT]
+    if lookup is not None:
+        signal = signal.attach(lookup, keys)
+    if scores is not None:
         signal = signal.with_columns({"model_weight": F.coalesce("model_weight", F.lit(0.0))})
     span = settings.samples(settings.risk.smoothing_sec)
 

@@ -7,6 +7,8 @@ unbroken run of one counter value, which a shutdown also ends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,11 @@ from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SEQ, SERIES, TIME, requir
 from cyclewatch.settings import DEFAULTS, Settings
 
 _ALL_FINITE = helper_column("all_finite")
-_OPENS_SEGMENT = helper_column("opens_segment")
+OPENS_SEGMENT = helper_column("opens_segment")
+
+# In a series whose beginning is left out, the first reading brings its earlier results in this column.
+RESUMED = "resumed_from"
+RESUMED_TYPES = {"ewma": "double", "cycle_baseline": "double", "cycle_began": "timestamp_ntz", "cycle_readings": "long"}
 
 
 def as_single_series(readings: DataFrame, name: str = "signal") -> DataFrame:
@@ -40,6 +46,13 @@ def counter_column(settings: Settings) -> str:
     return CYCLE if settings.cycle_column == SEGMENT else settings.cycle_column
 
 
+def resumed(signal: Ordered, earlier: Callable[[Column], Column], own: Column) -> Column:
+    """What a reading adds to a running result: its `own` part, or all that `RESUMED` says came up to it."""
+    if RESUMED not in signal.columns:
+        return own
+    return F.when(F.col(RESUMED).isNull(), own).otherwise(earlier(F.col(RESUMED)))
+
+
 def finite_readings(signal: Ordered) -> Ordered:
     """Drop readings whose current is null, NaN or infinite, unless that is already done."""
     if _ALL_FINITE in signal.columns:
@@ -108,14 +121,14 @@ def mark_boundaries(signal: Ordered, settings: Settings) -> Ordered:
     opens_segment = (cycle_start | flag(silence > settings.shutdown_threshold_sec)).cast("long")
     return (
         kept.with_columns({"dt_diff": seconds_between(kept_before, time), POSITION: F.col("kept_so_far") - 1})
-        .with_columns({**gap_flags(gap, settings), "cycle_start": cycle_start, _OPENS_SEGMENT: opens_segment})
+        .with_columns({**gap_flags(gap, settings), "cycle_start": cycle_start, OPENS_SEGMENT: opens_segment})
         .drop(*scans)
     )
 
 
 def number_segments(marked: Ordered) -> Ordered:
     """The second half of `prepare_readings`. Other operators may run between the two."""
-    return marked.scan({SEGMENT: running_sum(F.col(_OPENS_SEGMENT))}).drop(_OPENS_SEGMENT)
+    return marked.scan({SEGMENT: running_sum(F.col(OPENS_SEGMENT))}).drop(OPENS_SEGMENT)
 
 
 class CycleProgress:
@@ -123,8 +136,8 @@ class CycleProgress:
 
     def __init__(self, cycle_column: str) -> None:
         self.cycle_column = cycle_column
-        self.index, self.length, self.elapsed, self.baseline = (
-            helper_column(f"{cycle_column}_{part}") for part in ("index", "length", "elapsed", "baseline")
+        self.index, self.length, self.began, self.baseline = (
+            helper_column(f"{cycle_column}_{part}") for part in ("index", "length", "began", "baseline")
         )
 
     def with_positions(self, signal: Ordered) -> Ordered:
@@ -135,21 +148,26 @@ class CycleProgress:
         return signal.scan({self.index: position(), self.length: group_total(F.lit(1))}, [self.cycle_column])
 
     def with_history(self, signal: Ordered) -> Ordered:
-        """As `with_positions`, plus the seconds `elapsed` and the mean current so far, the `baseline`."""
+        """As `with_positions`, plus when the cycle `began` and the mean current so far, the `baseline`."""
         signal = self._checked(signal, TIME)
         if self.baseline in signal.columns:
             return signal
+
+        def total_so_far(state: Column) -> Column:
+            return F.zeroifnull(state.cycle_baseline * state.cycle_readings)
+
         scans = {
-            self.index: position(),
+            self.index: running_sum(resumed(signal, lambda state: state.cycle_readings, F.lit(1))),
             self.length: group_total(F.lit(1)),
-            self.elapsed: first_value(F.col(TIME)),
-            self.baseline: running_sum(F.col(CURRENT)),
+            self.began: first_value(resumed(signal, lambda state: state.cycle_began, F.col(TIME))),
+            self.baseline: running_sum(resumed(signal, total_so_far, F.col(CURRENT))),
         }
         in_cycle = F.col(self.cycle_column).isNotNull()
         return signal.scan(scans, [self.cycle_column]).with_columns(
             {
-                self.elapsed: F.when(in_cycle, seconds_between(F.col(self.elapsed), F.col(TIME))),
-                self.baseline: F.when(in_cycle, F.col(self.baseline) / (F.col(self.index) + 1)),
+                self.index: F.col(self.index) - 1,
+                self.began: F.when(in_cycle, F.col(self.began)),
+                self.baseline: F.when(in_cycle, F.col(self.baseline) / F.col(self.index)),
             }
         )
 

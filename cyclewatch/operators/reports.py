@@ -44,12 +44,10 @@ def _count_of(column: str, severity: str) -> Column:
     return F.count_if(F.col(column) == severity)
 
 
-def closing_counts(readings: DataFrame, shapes: DataFrame, features: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per motor: flagged readings and shapes, segments, and cycles by model severity and by verdict."""
+def closing_counts(flags: DataFrame, shapes: DataFrame, features: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per motor: flagged readings, from `segment_flags`, and shapes, segments, and cycles by severity and verdict."""
     parts = [
-        readings.groupBy(SERIES).agg(
-            F.count_if("spike_flag").alias("n_spike_rows"), F.count_if("drift_flag").alias("n_drift_rows")
-        ),
+        flags.groupBy(SERIES).agg(*(F.sum(name).alias(name) for name in ("n_spike_rows", "n_drift_rows"))),
         shapes.groupBy(SERIES).agg(F.count("shape_severity").alias("n_shape_flagged")),
         features.groupBy(SERIES).agg(F.count("*").alias("n_segments")),
         verdicts.groupBy(SERIES).agg(

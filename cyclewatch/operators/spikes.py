@@ -7,33 +7,35 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.scalars import EPSILON, flag, whole_division
+from cyclewatch.functions.scalars import EPSILON, HUGE, SHRINK, flag, seconds_between, whole_division
 from cyclewatch.operators.prepare import CycleProgress
 from cyclewatch.ordering import POSITION, Ordered, helper_column, series_operator
 from cyclewatch.ordering.ordered import Trailing
+from cyclewatch.ordering.scans import so_far
 from cyclewatch.schema import CURRENT, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 
 _log = logging.getLogger(__name__)
 
+# Up to this width, adding a window up term by term costs less than the sorts that stripes need.
 _WIDEST_UNROLLED_WINDOW = 40
 
+# The moments of a window, as distances from one of its own readings in units of `_SCALE`: the newest
+# reading's distance, and the sums of all distances and of their squares. On a flat signal all are 0.
+_SCALE, _OWN, _TOTAL, _SQUARES = map(helper_column, ("scale", "own", "total", "squares"))
 
-class SpikeRule(NamedTuple):
-    """The detector's limits. Each is a constant, or a column if it differs from motor to motor.
 
-    `widest_window` is the largest `window_rows` of any motor.
-    """
+class SpikeRule(NamedTuple):
+    """The detector's limits. Each is a constant, or a column if it differs from motor to motor."""
 
     inrush_mask_sec: float | Column
     z_threshold: float | Column
     pct_over_baseline: float | Column
     window_rows: int | Column
     duration_rows: int | Column
-    widest_window: int
 
     @classmethod
     def of(cls, settings: Settings) -> SpikeRule:
@@ -54,19 +56,19 @@ class SpikeRule(NamedTuple):
             pct_over_baseline=spike.pct_over_baseline,
             window_rows=window_rows,
             duration_rows=settings.samples(spike.min_duration_sec),
-            widest_window=window_rows,
         )
 
     def is_candidate(self) -> Column:
         steep = (F.col("z") > self.z_threshold) & (F.col("pct_over_baseline") > self.pct_over_baseline)
         return flag(steep) & ~F.col("inrush_mask")
 
-    def is_spike(self, trailing: Trailing) -> Column:
-        return F.count_if(self.is_candidate()).over(trailing(self.duration_rows)) >= self.duration_rows
+    def is_spike(self, in_order: WindowSpec) -> Column:
+        last_calm = F.max(F.when(~self.is_candidate(), F.col(POSITION))).over(so_far(in_order))
+        return F.col(POSITION) - F.coalesce(last_calm, F.lit(-1)) >= self.duration_rows
 
 
 def _inrush_columns(progress: CycleProgress, mask_sec: float | Column) -> dict[str, Column]:
-    elapsed = F.col(progress.elapsed)
+    elapsed = seconds_between(F.col(progress.began), F.col(TIME))
     return {"cycle_time_sec": elapsed, "inrush_mask": flag(elapsed <= mask_sec)}
 
 
@@ -80,34 +82,68 @@ def mask_inrush(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     return progress.with_history(signal).with_columns(_inrush_columns(progress, settings.inrush_mask_sec))
 
 
-def _with_z(rows: DataFrame, trailing: Trailing, rule: SpikeRule) -> DataFrame:
-    """Add `z`: the current against the mean and sample deviation of its window, once that is half full.
+def _unrolled_moments(rows: DataFrame, trailing: Trailing, width: int) -> DataFrame:
+    """Spark restarts a sliding `stddev` at every row, which costs far more than plain sums in generated code."""
+    recent = helper_column("recent")
+    rows = rows.withColumn(recent, F.collect_list(F.col(CURRENT).cast("double")).over(trailing(width)))
+    is_huge = F.greatest(F.array_max(recent), -F.array_min(recent)) > HUGE
+    distances = [f"nvl(get({recent}, {index}) * {_SCALE} - {CURRENT} * {_SCALE}, 0)" for index in range(width)]
+    sums = {_OWN: "0d", _TOTAL: " + ".join(distances), _SQUARES: " + ".join(f"{each} * {each}" for each in distances)}
+    scaled = rows.withColumn(_SCALE, F.when(is_huge, SHRINK).otherwise(1.0))
+    return scaled.withColumns({name: F.expr(formula) for name, formula in sums.items()}).drop(recent)
+
 
-    It is null too if the window overflows a double: Spark would rank NaN above every limit.
+def _striped_moments(signal: Ordered, width: Column) -> DataFrame:
+    """The moments at a cost that does not depend on the width.
+
+    Every `width`-th reading is an anchor, so each window holds exactly one. Running sums go forward from
+    each anchor and backward from it, and a window adds those at its two ends.
     """
-    width, window = rule.window_rows, trailing(rule.window_rows)
-    recent, total, squares = (helper_column(name) for name in ("recent", "total", "squares"))
-    if rule.widest_window > _WIDEST_UNROLLED_WINDOW:
-        above_mean, deviation = F.col(CURRENT) - F.avg(CURRENT).over(window), F.stddev_samp(CURRENT).over(window)
+    at, current = F.col(POSITION), F.col(CURRENT).cast("double")
+    anchor, forward, backward, scales = *map(helper_column, ("anchor", "forward", "backward")), (1.0, SHRINK)
+
+    def with_sums(rows: DataFrame, name: str, stripe: Column, order: Column) -> DataFrame:
+        window = so_far(Window.partitionBy(*signal.partition, name).orderBy(order))
+        distances = [current * scale - F.col(anchor) * scale for scale in scales]
+        sums = [F.sum(term).over(window) for distance in distances for term in (distance, distance * distance)]
+        anchored = rows.withColumn(name, stripe).withColumn(anchor, F.first(current).over(window))
+        return anchored.withColumn(name, F.array(*sums))
+
+    rows = with_sums(signal.rows, backward, whole_division(at + width - 1, width), at.desc())
+    one_width_apart = Window.partitionBy(*signal.partition, at % F.greatest(width - 1, F.lit(1))).orderBy(at)
+    rows = rows.withColumn(backward, F.lag(backward).over(one_width_apart))
+    rows = with_sums(rows, forward, whole_division(at, width), at)
+
+    both_ways = (F.col(forward)[index] + F.zeroifnull(F.col(backward)[index]) for index in range(2 * len(scales)))
+    total, squares, small_total, small_squares = both_ways
+    in_range = squares < HUGE * HUGE
+    scale = F.when(in_range, 1.0).otherwise(SHRINK)
+    moments = {
+        _SCALE: scale,
+        _OWN: current * scale - F.col(anchor) * scale,
+        _TOTAL: F.when(in_range, total).otherwise(small_total),
+        _SQUARES: F.when(in_range, squares).otherwise(small_squares),
+    }
+    return rows.withColumns(moments).drop(anchor, forward, backward)
+
+
+def _with_z(signal: Ordered, trailing: Trailing, width: int | Column) -> DataFrame:
+    """Add `z`: the current against the mean and sample deviation of its window, once that is half full."""
+    if isinstance(width, int) and width <= _WIDEST_UNROLLED_WINDOW:
+        rows = _unrolled_moments(signal.rows, trailing, width)
     else:
-        # Spark restarts a sliding `stddev` at every row, which costs far more than plain sums in
-        # generated code. Summing distances from the newest value keeps those from cancelling.
-        distances = [f"nvl({CURRENT} - get({recent}, {index}), 0)" for index in range(rule.widest_window)]
-        sums = {total: " + ".join(distances), squares: " + ".join(f"{each} * {each}" for each in distances)}
-        rows = rows.withColumn(recent, F.collect_list(F.col(CURRENT).cast("double")).over(window))
-        rows = rows.withColumns({name: F.expr(formula) for name, formula in sums.items()})
-        above_mean = F.col(total) / F.size(recent)
-        deviation = F.sqrt(F.try_divide(F.col(squares) - F.col(total) * above_mean, F.size(recent) - 1))
-
-    needed = F.greatest(F.lit(2), whole_division(F.lit(width), 2))
-    z = F.when(deviation == 0, 0.0).otherwise(above_mean / (deviation + EPSILON))
-    half_full = F.least(F.col(POSITION) + 1, F.lit(width)) >= needed
-    return rows.withColumn("z", F.when(half_full, F.nanvl(z, F.lit(None)))).drop(recent, total, squares)
-
-
-def _with_statistics(rows: DataFrame, trailing: Trailing, progress: CycleProgress, rule: SpikeRule) -> DataFrame:
+        rows = _striped_moments(signal, F.lit(width))
+    count = F.least(F.col(POSITION) + 1, F.lit(width))
+    mean = F.col(_TOTAL) / count
+    deviation = F.sqrt(F.greatest(F.try_divide(F.col(_SQUARES) - F.col(_TOTAL) * mean, count - 1), F.lit(0.0)))
+    z = (F.col(_OWN) - mean) / (deviation + EPSILON * F.col(_SCALE))
+    half_full = count >= F.greatest(F.lit(2), whole_division(F.lit(width), 2))
+    return rows.withColumn("z", F.when(half_full, z)).drop(_SCALE, _OWN, _TOTAL, _SQUARES)
+
+
+def _with_statistics(signal: Ordered, trailing: Trailing, progress: CycleProgress, rule: SpikeRule) -> DataFrame:
     baseline = F.col(progress.baseline)
-    return _with_z(rows, trailing, rule).withColumns(
+    return _with_z(signal, trailing, rule.window_rows).withColumns(
         {
             **_inrush_columns(progress, rule.inrush_mask_sec),
             "cycle_baseline": baseline,
@@ -122,7 +158,8 @@ def apply_spike_rule(signal: Ordered, rule: SpikeRule, cycle_column: str) -> Ord
     progress = CycleProgress(cycle_column)
 
     def compute(rows: DataFrame, trailing: Trailing) -> DataFrame:
-        return _with_statistics(rows, trailing, progress, rule).withColumn("spike_flag", rule.is_spike(trailing))
+        measured = _with_statistics(signal.with_rows(rows), trailing, progress, rule)
+        return measured.withColumn("spike_flag", rule.is_spike(signal.window()))
 
     return progress.with_history(signal).numbered().sliding(rule.window_rows + rule.duration_rows - 2, compute)
 
@@ -157,7 +194,7 @@ def sweep_spike_limits(
             f"lowest_z_{span}": F.when(F.col(POSITION) >= span - 1, F.min(eligible_z).over(trailing(span)))
             for span in durations
         }
-        return _with_statistics(rows, trailing, progress, rule).withColumns(lowest)
+        return _with_statistics(signal.with_rows(rows), trailing, progress, rule).withColumns(lowest)
 
     measured = progress.with_history(signal).numbered().sliding(rule.window_rows + durations[-1] - 2, compute).rows
     grid = [(float(limit), span) for limit in z_thresholds for span in durations]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cyclewatch.operators.per_motor import ewma_alpha_allowed, z_threshold_allow
 from cyclewatch.ordering import Ordered, previous
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME, absent_columns, require_columns
 from cyclewatch.settings import DEFAULTS, MAX_WEIGHT_SUM
+from cyclewatch.workspace import store
 
 # Plausible currents in amperes, both ends included, and the largest tolerable share of missing ones.
 PLAUSIBLE_CURRENT = (0, 1000)
@@ -27,11 +29,22 @@ _SERIES_NAMED_IN_ERRORS = 1_000
 
 
 class ValidationError(ValueError):
-    """The input is unfit for a run. `failures` lists the reasons."""
+    """The input is unfit for a run.
 
-    def __init__(self, failures: Sequence[str]) -> None:
+    `failures` holds the lines of the message. `invalid_series` is a stored table of every motor that
+    failed, with its `errors`; it is None if a table could not be checked at all.
+    """
+
+    def __init__(self, failures: Sequence[str], invalid_series: DataFrame | None = None) -> None:
         super().__init__("The input failed validation:" + "".join(f"\n  {failure}" for failure in failures))
-        self.failures = list(failures)
+        self.failures, self.invalid_series = list(failures), invalid_series
+
+    def remaining_failures(self) -> Iterator[str]:
+        """A line for each motor that the message has no room for, fetched a partition at a time."""
+        if self.invalid_series is not None:
+            rest = self.invalid_series.orderBy(SERIES).toLocalIterator()
+            for series, errors in itertools.islice(rest, _SERIES_NAMED_IN_ERRORS, None):
+                yield f"{series}: {errors}"
 
 
 def _offender_counts(readings: DataFrame) -> DataFrame:
@@ -190,17 +203,17 @@ def require_valid(
 ) -> None:
     """Stop a run with one `ValidationError` that lists every failed check of `validation_report`.
 
-    Each check is given with the number of motors that fail it, followed by the motors themselves,
-    of which the message names the first thousand.
+    The error carries all failing motors as a table. Its message gives each check with the number of
+    motors that fail it, and then as many of the motors as a message can hold.
     """
-    invalid = validation_report(readings, motor_settings, feature_table, features).where(~F.col("is_valid")).persist()
-    try:
-        checks = invalid.select(F.explode(F.split("errors", ",")).alias("check")).groupBy("check").count()
-        failures = ["there are no readings"] if readings.isEmpty() else []
-        failures += [f"{check} fails for {count} series" for check, count in sorted(checks.collect())]
-        named = invalid.orderBy(SERIES).select(SERIES, "errors").take(_SERIES_NAMED_IN_ERRORS)
-        failures += [f"{series}: {errors}" for series, errors in named]
-    finally:
-        invalid.unpersist()
+    report = validation_report(readings, motor_settings, feature_table, features)
+    invalid = store(report.where(~F.col("is_valid")).select(SERIES, "errors"), "invalid-series")
+    checks = invalid.select(F.explode(F.split("errors", ",")).alias("check")).groupBy("check").count()
+    failures = ["there are no readings"] if readings.isEmpty() else []
+    failures += [f"{check} fails for {count} series" for check, count in sorted(checks.collect())]
+    named = invalid.orderBy(SERIES).take(_SERIES_NAMED_IN_ERRORS)
+    failures += [f"{series}: {errors}" for series, errors in named]
+    if unnamed := invalid.count() - len(named):
+        failures.append(f"and {unnamed} more series, which are all in the error's table `invalid_series`")
     if failures:
-        raise ValidationError(failures)
+        raise ValidationError(failures, invalid)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -25,8 +25,13 @@ _PIECES_PER_CORE = 32
 # Below this many rows an uneven load costs less than avoiding it.
 _WORTH_BALANCING = 500_000
 
+# The most cut points that are ever broadcast.
 _MAX_CUTS = 200_000
 
+# With this many sampled rows each, no range grows to this many times the size it was meant to have.
+_SAMPLES_PER_BLOCK = 20
+_COARSE_SLACK = 4
+
 
 class GroupSizes(NamedTuple):
     """The rows of a table and of its longest group, what one task may take, and the cores at hand.
@@ -67,27 +72,40 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
 
 
 def assign_blocks(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes
+) -> DataFrame:
+    """Add `name`, which numbers each group's ranges of about `sizes.block_rows` rows in order.
+
+    If that takes more cut points than may be broadcast, the groups are first cut coarsely. The points
+    within each coarse range are then rows of a table that is joined like any other.
+    """
+    coarse_rows = math.ceil(sizes.total / _MAX_CUTS)
+    if coarse_rows <= sizes.block_rows:
+        return _cut(rows, name, keys, order, sizes.block_rows, math.ceil(sizes.longest / sizes.block_rows), F.broadcast)
+    coarse, most_fine = f"{name}_coarse", _COARSE_SLACK * math.ceil(coarse_rows / sizes.block_rows)
+    rows = _cut(rows, coarse, keys, order, coarse_rows, math.ceil(sizes.longest / coarse_rows), F.broadcast)
+    rows = _cut(rows, name, [*keys, coarse], order, sizes.block_rows, most_fine, lambda cuts: cuts)
+    return rows.withColumn(name, F.col(coarse) * most_fine + F.col(name)).drop(coarse)
+
+
+def _cut(
     rows: DataFrame,
     name: str,
     keys: Sequence[str],
     order: Sequence[str],
-    sizes: GroupSizes,
     block_rows: int,
-    samples_per_block: int = 20,
+    most_blocks: int,
+    deliver: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add `name`, which numbers each group's ranges of about `block_rows` rows in order.
+    """Number each group's blocks by cut points of its own, taken from a sample of its first order column.
 
-    Each group has its own cut points, taken from a sample of its first order column, so holes and
-    bursts do no harm and short groups stay whole. They are stored, so a retried task puts every row
-    into the same block again. Blocks grow if there would be more than `_MAX_CUTS` cuts in all, which
-    bounds both the sample and the table of cuts that is broadcast.
+    Holes and bursts thus do no harm and short groups stay whole. The points are stored, so a retried
+    task puts every row into the same block again.
     """
-    block_rows = max(block_rows, math.ceil(sizes.total / _MAX_CUTS))
-    stride = max(1, block_rows // samples_per_block)
-    most_blocks = math.ceil(sizes.longest / block_rows)
-
+    stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
     is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0
-    sample = rows.where(is_sampled).dropDuplicates([*keys, *order]).select(*keys, F.col(order[0]).alias("cut"))
+    sample = rows.where(is_sampled).select(*keys, *order).repartition(*keys).distinct()
+    sample = sample.select(*keys, F.col(order[0]).alias("cut"))
     in_order = Window.partitionBy(*keys).orderBy("cut")
     sampled = F.count("*").over(whole(in_order))
     blocks = F.least(F.round(sampled * stride / block_rows).cast("long"), F.lit(most_blocks))
@@ -96,7 +114,7 @@ def assign_blocks(
     cuts = store(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("cut")).alias(f"{name}_cuts")), "cuts")
 
     # A binary search for the number of cuts at or below the row, unrolled to stay in generated code.
-    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(name, F.lit(0))
+    searched = rows.join(deliver(cuts), list(keys), "left").withColumn(name, F.lit(0))
     for step in (2**power for power in reversed(range(most_blocks.bit_length()))):
         further = f"get({name}_cuts, {name} + {step - 1}) <= `{order[0]}`"
         searched = searched.withColumn(name, F.expr(f"{name} + if({further}, {step}, 0)"))

@@ -65,7 +65,7 @@ class Ordered:
             return cls(rows, tuple(keys), tuple(order), bound._replace(is_exact=False))
         sizes = measure_groups(rows, keys)
         if not sizes.fits:
-            rows = assign_blocks(rows, BLOCK, keys, order, sizes, sizes.block_rows)
+            rows = assign_blocks(rows, BLOCK, keys, order, sizes)
         return cls(rows, tuple(keys), tuple(order), sizes)
 
     @property
@@ -184,9 +184,10 @@ class Ordered:
             source = source.for_windows()
             return source.with_rows(compute(source.rows, self._trailing))
 
-        # Recut by position, and copy each row into every later block that reaches back to it.
-        own_block = whole_division(F.col(POSITION), self.sizes.block_rows)
-        last_block = whole_division(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)), self.sizes.block_rows)
+        # Recut by position into blocks no shorter than the reach, so that a row is copied into one more at most.
+        block_rows = F.greatest(F.lit(reach), F.lit(self.sizes.block_rows))
+        own_block = whole_division(F.col(POSITION), block_rows)
+        last_block = whole_division(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)), block_rows)
         overlapping = source.with_columns({BLOCK: F.explode(F.sequence(own_block, last_block))}).for_windows()
         return overlapping.with_rows(compute(overlapping.rows, self._trailing).where(F.col(BLOCK) == own_block))
 
@@ -197,11 +198,15 @@ class Ordered:
         return Window.partitionBy(*self.partition).orderBy(F.col(POSITION) / (count - 0.5)).rangeBetween(-1, 0)
 
     def attach(self, lookup: DataFrame, on: Sequence[str]) -> Ordered:
-        """Left-join a table with one row per value of `on`. Blocks salt the join for hot values."""
-        if not self.is_cut:
-            return self.with_rows(self.rows.join(lookup, list(on), "left"))
-        per_block = self.rows.select(*on, BLOCK).distinct().join(lookup, list(on))
-        return self.with_rows(self.rows.join(store(per_block, "lookup"), [*on, BLOCK], "left"))
+        return self.with_rows(attach(self.rows, lookup, on))
+
+
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per value of `on`. If the rows are cut, their blocks salt the join."""
+    if BLOCK not in rows.columns:
+        return rows.join(lookup, list(on), "left")
+    per_block = rows.select(*on, BLOCK).distinct().join(lookup, list(on))
+    return rows.join(store(per_block, "lookup"), [*on, BLOCK], "left")
 
 
 def series_operator(operator: Callable[..., Any]) -> Callable[..., Any]:

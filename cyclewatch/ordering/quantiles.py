@@ -29,15 +29,21 @@ def _percentiles(column: str, levels: Levels) -> Column:
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], column: str, levels: Levels, bound: GroupSizes | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    levels: Levels,
+    bound: GroupSizes | None = None,
+    besides: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: `n_values`, `mean`, sample `std`, `min`, a column per named level, and `max`.
 
     Nulls are left out; a group of nothing but nulls has a count of 0. `bound` is a known upper
-    bound on the group sizes, which saves measuring them if it fits.
+    bound on the group sizes, which saves measuring them if it fits. `besides` are further aggregates.
     """
     if not _fits(rows, keys, bound):
-        return _describe_by_rank(rows, keys, column, levels)
+        described = _describe_by_rank(rows, keys, column, levels)
+        return described.join(rows.groupBy(*keys).agg(*besides), list(keys)) if besides else described
     percentiles = _percentiles(column, levels)
     return rows.groupBy(*keys).agg(
         F.count(column).alias("n_values"),
@@ -46,6 +52,7 @@ def describe(
         F.min(column).cast("double").alias("min"),
         *(percentiles[index].alias(name) for index, name in enumerate(levels)),
         F.max(column).cast("double").alias("max"),
+        *besides,
     )
 
 

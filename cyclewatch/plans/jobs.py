@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 from cyclewatch.functions.csv_fields import CsvDialect
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.operators import audit
-from cyclewatch.operators.prepare import prepare_readings, with_gaps
+from cyclewatch.operators.prepare import counter_column, prepare_readings
 from cyclewatch.ordering import Ordered
 from cyclewatch.plans.run import DetectionRun
+from cyclewatch.schema import CYCLE
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.sources.csv_tables import read_csv, write_csv, write_csv_tables
-from cyclewatch.sources.exports import Exports
+from cyclewatch.sources.exports import Exports, ExtraColumns
 from cyclewatch.workspace import concurrently
 
 
@@ -36,17 +37,6 @@ def save_reports(run: DetectionRun, output_folder: str) -> dict[str, str]:
     return write_csv_tables(tables, output_folder)
 
 
-def audit_tables(signal: Ordered, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """What the raw readings were like: their gaps, and their zero and missing currents."""
-    gaps = with_gaps(signal).select("dt_diff").stored("gaps")
-    return {
-        "gap_summary": audit.gap_summary(gaps),
-        "gap_exceedance": audit.gap_exceedance(gaps, settings),
-        "reading_audit": audit.reading_audit(signal.rows),
-        "missing_readings": audit.missing_readings(signal.rows),
-    }
-
-
 def run_detection(
     readings: DataFrame | Ordered,
     output_folder: str,
@@ -55,20 +45,15 @@ def run_detection(
     statistics: Sequence[str] | None = None,
 ) -> SavedRun:
     """Make a `DetectionRun` of the readings, and save its reports, the input's audit and `run_summary`."""
-    run = DetectionRun(readings, settings, model, statistics)
-    spark = run.input.rows.sparkSession
-
-    def save_results() -> dict[str, str]:
-        counts = run.closing_counts
-        reports, summary = concurrently(
-            spark, lambda: save_reports(run, output_folder), lambda: write_csv(counts, output_folder, "run_summary")
-        )
-        return reports | {"run_summary": summary}
-
-    results, audits = concurrently(
-        spark, save_results, lambda: write_csv_tables(audit_tables(run.input, settings), output_folder)
+    run = DetectionRun(readings, settings, model, statistics, audited=True)
+    spark = run.signal.rows.sparkSession
+    _, audits = concurrently(spark, lambda: run.verdicts, lambda: write_csv_tables(run.audit, output_folder))
+    reports, summary = concurrently(
+        spark,
+        lambda: save_reports(run, output_folder),
+        lambda: write_csv(run.closing_counts, output_folder, "run_summary"),
     )
-    return SavedRun(run, results | audits)
+    return SavedRun(run, reports | {"run_summary": summary} | audits)
 
 
 def run_detection_on_exports(
@@ -77,10 +62,16 @@ def run_detection_on_exports(
     output_folder: str,
     settings: Settings = DEFAULTS,
     dialect: CsvDialect = CsvDialect(),
+    extra_columns: ExtraColumns = (),
+    **reader_options: Any,
 ) -> SavedRun:
-    """`run_detection` on CSV exports, each file a series. Unusable files are listed in `rejected_files`."""
-    exports = Exports.read(spark, input_path, dialect)
-    run, paths = run_detection(exports.signal().stored("records"), output_folder, settings)
+    """`run_detection` on CSV exports, each file a series. Unusable files are listed in `rejected_files`.
+
+    The files' cycle column is that of `settings`. `extra_columns` reach the run's readings and risk as
+    the fields of the column `extra`.
+    """
+    exports = Exports.read(spark, input_path, dialect, counter_column(settings), **reader_options)
+    run, paths = run_detection(exports.signal(extra_columns).stored("records"), output_folder, settings)
     return SavedRun(run, paths | {"rejected_files": write_csv(exports.rejected, output_folder, "rejected_files")})
 
 
@@ -90,14 +81,15 @@ def preprocess_exports(
     output_folder: str,
     settings: Settings = DEFAULTS,
     dialect: CsvDialect = CsvDialect(),
+    extra_columns: ExtraColumns = (),
+    **reader_options: Any,
 ) -> DataFrame:
     """Return CSV exports as prepared readings, and save their audit, segment counts and rejected files."""
-    exports = Exports.read(spark, input_path, dialect)
-    records = exports.signal().stored("records")
-    prepared = prepare_readings(records, settings).frame
-    segments = audit.for_every_series(audit.segment_counts(prepared, settings), records.rows)
-    reports = audit_tables(records, settings) | {"segment_counts": segments, "rejected_files": exports.rejected}
-    write_csv_tables(reports, output_folder)
+    exports = Exports.read(spark, input_path, dialect, counter_column(settings), **reader_options)
+    records = exports.signal(extra_columns).stored("records")
+    prepared, audits = prepare_readings(records, settings).frame, audit.audit_tables(records, settings)
+    segments = audit.for_every_series(audit.segment_counts(prepared, settings), audits["reading_audit"])
+    write_csv_tables(audits | {"segment_counts": segments, "rejected_files": exports.rejected}, output_folder)
     return prepared
 
 
@@ -124,8 +116,15 @@ def transform_exports(
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     dialect: CsvDialect = CsvDialect(),
-    **reader_options: str,
+    cycle_column: str = CYCLE,
+    extra_columns: ExtraColumns = (),
+    **reader_options: Any,
 ) -> DataFrame:
-    """Apply a pandas function to CSV exports batch by batch, save all as `transformed`, and read it back."""
-    records = Exports.read(spark, input_path, dialect, **reader_options).records()
-    return read_csv(spark, write_csv(map_batches(records, function, schema), output_folder, "transformed"), schema)
+    """Apply a pandas function to CSV exports batch by batch, save all as `transformed`, and read it back.
+
+    Unusable files are listed in `rejected_files`.
+    """
+    exports = Exports.read(spark, input_path, dialect, cycle_column, **reader_options)
+    transformed = map_batches(exports.records(extra_columns), function, schema)
+    paths = write_csv_tables({"transformed": transformed, "rejected_files": exports.rejected}, output_folder)
+    return read_csv(spark, paths["transformed"], schema)

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import is_finite
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.forest import IsolationForest
 from cyclewatch.operators import events, fusion, reports
-from cyclewatch.operators.audit import for_every_series
+from cyclewatch.operators.audit import audit_tables, for_every_series
 from cyclewatch.operators.drift import detect_drift, tune_drift, with_shutdowns
+from cyclewatch.operators.dropout import detect_dropouts
 from cyclewatch.operators.features import segment_features
-from cyclewatch.operators.prepare import CycleProgress, counter_column, mark_boundaries, number_segments
+from cyclewatch.operators.prepare import CycleProgress, counter_column, mark_boundaries, number_segments, with_gaps
 from cyclewatch.operators.shape import detect_shape
 from cyclewatch.operators.spikes import detect_spikes
 from cyclewatch.ordering import Ordered, series_operator
@@ -21,11 +24,13 @@ from cyclewatch.schema import CURRENT, MACHINE, SEGMENT, SEQ, SERIES, TIME, requ
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import concurrently, store
 
+_LOGGED_GAP = "gap_as_logged"
+
 
 def _with_spikes(signal: Ordered, settings: Settings) -> Ordered:
     progress = CycleProgress(settings.cycle_column)
     placed = progress.with_history(signal).stored_if_cut("placed")
-    return detect_spikes(placed, settings).drop(progress.elapsed, progress.baseline)
+    return detect_spikes(placed, settings).drop(progress.began, progress.baseline)
 
 
 @series_operator
@@ -53,6 +58,7 @@ class DetectionRun:
     `model` scores the segments: an Isolation Forest per motor unless another is given. It is fitted
     to this run's segments unless it is fitted already. `statistics` names the per-reading numbers,
     such as `z` or `ewma`, to keep besides the flags; by default all are kept, and all input columns.
+    An `audited` run stores what `audit` needs in the same pass, which saves shuffling the input again.
     """
 
     def __init__(
@@ -61,22 +67,46 @@ class DetectionRun:
         settings: Settings = DEFAULTS,
         model: AnomalyModel | None = None,
         statistics: Sequence[str] | None = None,
+        audited: bool = False,
     ) -> None:
         require_columns(readings.columns, [SERIES, SEQ, TIME, counter_column(settings), CURRENT], "A detection run")
         self.input = readings if isinstance(readings, Ordered) else Ordered.of(readings)
         self.settings = settings
         self.model = model or IsolationForest(settings)
-        self._statistics = statistics
+        self._statistics, self._audited = statistics, audited
 
     @cached_property
-    def signal(self) -> Ordered:
-        """`readings` in the form that operators pass to each other."""
-        flagged = prepare_and_flag(self.input, self.settings)
+    def _first_pass(self) -> Ordered:
+        source = self.input
+        if self._audited:
+            source = with_gaps(source).with_columns({_LOGGED_GAP: F.col("dt_diff")}).drop("dt_diff")
+        flagged = prepare_and_flag(source, self.settings)
+        if self.settings.risk.weights.dropout > 0:
+            flagged = detect_dropouts(flagged, self.settings)
         if self._statistics is not None:
-            needed = [TIME, MACHINE, counter_column(self.settings), CURRENT, SEGMENT, *events.READING_EVENTS]
+            inputs = [TIME, MACHINE, counter_column(self.settings), CURRENT, _LOGGED_GAP]
+            needed = [*inputs, SEGMENT, *events.READING_EVENTS, "dropout_flag"]
             flagged = flagged.select(*(name for name in needed if name in flagged.columns), *self._statistics)
+        if self._audited:
+            missing = source.frame.where(~is_finite(F.col(CURRENT)))
+            missing = missing.select(*(name for name in missing.columns if name in flagged.columns))
+            flagged = flagged.with_rows(flagged.rows.unionByName(missing, allowMissingColumns=True))
         return flagged.stored("flagged-readings")
 
+    @cached_property
+    def signal(self) -> Ordered:
+        """`readings` in the form that operators pass to each other."""
+        stored = self._first_pass
+        if not self._audited:
+            return stored
+        return stored.with_rows(stored.rows.where(is_finite(F.col(CURRENT))).drop(_LOGGED_GAP))
+
+    @cached_property
+    def audit(self) -> dict[str, DataFrame]:
+        """The `audit_tables` of the input."""
+        raw = self._first_pass.with_columns({"dt_diff": F.col(_LOGGED_GAP)}) if self._audited else with_gaps(self.input)
+        return audit_tables(raw, self.settings)
+
     @property
     def readings(self) -> DataFrame:
         """The prepared readings with their spike and drift results."""
@@ -103,20 +133,24 @@ class DetectionRun:
         """The model's results per cycle."""
         return fusion.summarize_cycles(self.scores, self.settings)
 
+    @cached_property
+    def _flags(self) -> DataFrame:
+        return store(fusion.segment_flags(self.readings, self.settings), "segment-flags")
+
     def _grade_side_by_side(self) -> None:
-        concurrently(self.signal.rows.sparkSession, lambda: self.shapes, lambda: self.scores)
+        concurrently(self.signal.rows.sparkSession, lambda: self.scores, lambda: self.shapes, lambda: self._flags)
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """`summary` with the other detectors' votes and `fused_severity`."""
         self._grade_side_by_side()
-        return fusion.fuse_verdicts(self.readings, self.shapes, self.summary, self.settings)
+        return store(fusion.fuse_verdicts(self._flags, self.shapes, self.summary, self.settings), "verdicts")
 
     @cached_property
     def risk_signal(self) -> Ordered:
         """`risk` in the form that operators pass to each other."""
         self._grade_side_by_side()
-        return fusion.fuse_risk(self.signal, self.shapes, self.scores, self.settings)
+        return fusion.fuse_risk(self.signal, self.shapes, self.scores, self.settings, self._flags)
 
     @property
     def risk(self) -> DataFrame:
@@ -125,17 +159,19 @@ class DetectionRun:
 
     @cached_property
     def tuned_drift(self) -> DataFrame:
-        return tune_drift(self.signal, self.summary, self.settings)
+        """`tune_drift` of the summary's cycles. Statistics that the run did not keep are computed again."""
+        kept = {"ewma", "cusum_pos"} <= set(self.signal.columns)
+        signal = self.signal if kept else detect_drift(self.signal, self.settings)
+        return tune_drift(signal, self.summary, self.settings)
 
     @cached_property
     def cycle_events(self) -> DataFrame:
         self._grade_side_by_side()
-        return events.cycle_events(self.readings, self.shapes, self.summary, settings=self.settings)
+        return events.cycle_events(self._flags, self.shapes, self.summary, settings=self.settings)
 
     @cached_property
     def events(self) -> DataFrame:
-        self._grade_side_by_side()
-        return events.event_log(self.readings, self.shapes, self.summary, self.settings)
+        return events.reading_events(self.readings, self.settings).unionByName(self.cycle_events)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -145,5 +181,5 @@ class DetectionRun:
     def closing_counts(self) -> DataFrame:
         """One row of counts for every series of the input."""
         verdicts = self.verdicts
-        counts = reports.closing_counts(self.readings, self.shapes, self.features, verdicts)
-        return for_every_series(counts, self.input.rows)
+        counts = reports.closing_counts(self._flags, self.shapes, self.features, verdicts)
+        return for_every_series(counts, self.audit["reading_audit"] if self._audited else self.input.rows)

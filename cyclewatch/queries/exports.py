@@ -5,14 +5,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.operators.audit import reading_audit
+from cyclewatch.operators.audit import for_every_series, reading_audit
 from cyclewatch.operators.fusion import SUMMARY_COLUMNS, VOTE_COLUMNS
 from cyclewatch.operators.validation import PLAUSIBLE_CURRENT
 from cyclewatch.plans import jobs
 from cyclewatch.queries.plant import PLANT
 from cyclewatch.schema import CYCLE, SERIES
 from cyclewatch.sources.csv_tables import read_csv
-from cyclewatch.sources.exports import AS_FILES, Exports
+from cyclewatch.sources.exports import AS_FILES, AS_SERIES, Exports
 from cyclewatch.sources.tables import table_path
 from cyclewatch.workspace import new_folder
 
@@ -26,8 +26,9 @@ def load_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable export's zero, missing and untimed readings, counted, to spot a failing logger."""
-    records = Exports.read(spark, table_path(folder, "export_lines")).signal()
-    return reading_audit(records.rows).withColumnsRenamed(AS_FILES)
+    exports = Exports.read(spark, table_path(folder, "export_lines"))
+    usable = exports.accepted.withColumnsRenamed(AS_SERIES)
+    return for_every_series(reading_audit(exports.signal().rows), usable).withColumnsRenamed(AS_FILES)
 
 
 def preprocess_csv_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.queries.plant import FOREST_NAMES, PLANT, forest_of_history, is_history, plant_features
-from cyclewatch.schema import CYCLE, SEGMENT, SEQ, SERIES
+from cyclewatch.schema import CURRENT, CYCLE, MACHINE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.sources.tables import read_table
-from cyclewatch.streaming import aggregates, detection, segments
+from cyclewatch.streaming import aggregates, detection, late, segments
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.workspace import new_folder
@@ -18,8 +18,9 @@ from cyclewatch.workspace import new_folder
 _MakeJob = Callable[[DataFrame, str], LiveJob]
 
 
-def _on_readings(spark: SparkSession, folder: str, make_job: _MakeJob) -> DataFrame:
-    return backfill(read_table(spark, folder, "readings"), "readings", SEQ, make_job, new_folder(spark, "live")).read()
+def _on_readings(spark: SparkSession, folder: str, make_job: _MakeJob, *extra_columns: str) -> DataFrame:
+    readings = read_table(spark, folder, "readings").select(SEQ, SERIES, TIME, *extra_columns, CYCLE, CURRENT)
+    return backfill(readings, "readings", SEQ, make_job, new_folder(spark, "live")).read()
 
 
 def _on_notices(spark: SparkSession, folder: str, make_job: _MakeJob) -> DataFrame:
@@ -37,9 +38,15 @@ def stream_drift_detection(spark: SparkSession, folder: str) -> DataFrame:
     return _on_readings(spark, folder, partial(detection.drift_job, settings=PLANT))
 
 
+def stream_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spike and drift results of a feed that delivers late and twice, corrected as the late readings come."""
+    feed, make_job = read_table(spark, folder, "reading_feed"), partial(late.late_readings_job, settings=PLANT)
+    return backfill(feed, "reading_feed", late.ARRIVAL, make_job, new_folder(spark, "live")).read()
+
+
 def stream_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """Gap, shutdown, spike and drift events appended to the log as readings arrive."""
-    return _on_readings(spark, folder, partial(detection.event_job, settings=PLANT))
+    return _on_readings(spark, folder, partial(detection.event_job, settings=PLANT), MACHINE)
 
 
 def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ TABLE_SCHEMAS = {
         "seq bigint, series_id string, datetime timestamp_ntz, mc string, cycle_counter bigint, "
         "date date, current double"
     ),
+    "reading_feed": (
+        "arrival_no bigint, seq bigint, series_id string, datetime timestamp_ntz, mc string, cycle_counter bigint, "
+        "date date, current double"
+    ),
     "export_lines": "file_id bigint, line_no bigint, line_text string",
     "motor_settings": (
         "series_id string, sampling_sec double, cycle_boundary string, inrush_mask_sec double, "

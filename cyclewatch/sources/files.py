@@ -30,6 +30,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.create(location).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):

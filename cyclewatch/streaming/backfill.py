@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclewatch.functions.scalars import shared_key
-from cyclewatch.ordering.blocks import assign_blocks, measure_groups
 from cyclewatch.sources import files
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.streaming.sources import stream_table
 
 _DELIVERY = "delivery"
-_SAMPLES_PER_DELIVERY = 100
 
-# Even a short history comes in two parts, so a job has resumed from its checkpoint before it goes live.
-_MIN_DELIVERIES = 2
 
-
-def _cut_into_deliveries(history: DataFrame, arrival_column: str, delivery_rows: int, folder: str) -> None:
-    as_one_group = history.withColumn("source", shared_key("history", arrival_column))
-    sizes = measure_groups(as_one_group, ["source"])
-    if sizes.total == 0:
+def _cut_into_deliveries(history: DataFrame, arrival_column: str, deliveries: int, folder: str) -> None:
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = history.agg(F.percentile_approx(arrival_column, shares, 100 * deliveries)).first()[0]
+    if starts is None:
         history.write.parquet(f"{folder}/{_DELIVERY}=0")
         return
-    rows_each = math.ceil(sizes.total / max(_MIN_DELIVERIES, math.ceil(sizes.total / delivery_rows)))
-    cut = assign_blocks(as_one_group, _DELIVERY, ["source"], [arrival_column], sizes, rows_each, _SAMPLES_PER_DELIVERY)
-    cut.drop("source").write.parquet(folder, partitionBy=_DELIVERY)
+    delivery = sum(((F.col(arrival_column) > start).cast("int") for start in starts[1:]), F.lit(0))
+    history.withColumn(_DELIVERY, delivery).write.parquet(folder, partitionBy=_DELIVERY)
 
 
 def backfill(
@@ -37,20 +30,21 @@ def backfill(
     arrival_column: str,
     make_job: Callable[[DataFrame, str], LiveJob],
     folder: str,
-    delivery_rows: int = 2_000_000,
+    deliveries: int = 2,
 ) -> LiveJob:
     """Run `make_job(stream, folder)` over `history`, rows of `table`, by `arrival_column`. Returns the job.
 
     A stored table has no order that a stream could follow. One pass therefore cuts it into
-    deliveries, which then land in `<folder>/inbox` one by one; the job resumes from its checkpoint
+    `deliveries`, which then land in `<folder>/inbox` one by one; the job resumes from its checkpoint
     for each. If interrupted after that pass, the same call goes on with the deliveries that are
     left. New files that land in the inbox afterwards continue the same stream.
 
-    Deliveries run one after the other, so this suits the recent past. Judge an archive in batch.
+    A delivery of any size is one micro-batch that the whole cluster works on, so a longer history needs
+    no more of them. With two, a job has resumed from its checkpoint once before it goes live.
     """
     spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
     if not files.exists(spark, inbox):
-        _cut_into_deliveries(history, arrival_column, delivery_rows, waiting)
+        _cut_into_deliveries(history, arrival_column, deliveries, waiting)
         files.make_folder(spark, inbox)
 
     job = make_job(stream_table(spark, inbox, table, batch_bytes=None), folder)

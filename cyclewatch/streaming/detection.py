@@ -1,160 +1,81 @@
-"""Live spike and drift detection, with per-motor state that lasts across batches and restarts.
-
-Each motor's readings must arrive in `seq` order from batch to batch; within a batch any order will
-do. One that arrives after a later one is judged where it arrives and counted as out of order. State
-never expires, because a silence of days is itself an event. Only the running cycle is remembered,
-so a counter value that returns starts a new baseline and inrush mask, unlike in a batch run.
-"""
+"""Live spike and drift detection on readings that arrive in order. See `tracking` for how it resumes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import astuple
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cyclewatch.functions.scalars import EPSILON, epoch_seconds, wall_clock
-from cyclewatch.operators.alerts import alarm_level
-from cyclewatch.operators.drift import DriftRule
 from cyclewatch.operators.events import READING_EVENTS, reading_events
 from cyclewatch.operators.prepare import counter_column
-from cyclewatch.operators.spikes import SpikeRule
-from cyclewatch.schema import CURRENT, MACHINE, SEGMENT, SEQ, SERIES, TIME, require_columns
+from cyclewatch.ordering import Ordered
+from cyclewatch.schema import MACHINE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.memory import MEMORY_SCHEMA, Columns, Limits, Memory, advance
-from cyclewatch.streaming.sinks import LiveJob, append_job, upsert_job
-
-_RESULT_TYPES = {
-    SEQ: "bigint",
-    MACHINE: "string",
-    CURRENT: "double",
-    SEGMENT: "bigint",
-    **dict.fromkeys(["micros", "counter"], "bigint"),
-    **dict.fromkeys(["z", "cycle_baseline", "ewma", "cusum_pos", "risk_smoothed"], "double"),
-    **dict.fromkeys(["has_time", "has_counter", "cycle_start", "segment_is_open", "inrush_mask"], "boolean"),
-    **dict.fromkeys([*READING_EVENTS, "alert_starts"], "boolean"),
-}
-_TOTALS = ("n_readings", "n_spikes", "n_drifts", "total_anomalies", "n_out_of_order")
-
-
-def _limits(settings: Settings) -> Limits:
-    spike = SpikeRule.of(settings)
-    return Limits(
-        medium_gap_range_sec=settings.medium_gap_range_sec,
-        shutdown_sec=settings.shutdown_threshold_sec,
-        inrush_mask_sec=spike.inrush_mask_sec,
-        z_threshold=spike.z_threshold,
-        pct_over_baseline=spike.pct_over_baseline,
-        window_rows=spike.window_rows,
-        duration_rows=spike.duration_rows,
-        **DriftRule.of(settings)._asdict(),
-        spike_weight=settings.risk.weights.spike,
-        drift_weight=settings.risk.weights.drift,
-        spike_override=settings.risk.spike_override,
-        smoothing_rows=settings.samples(settings.risk.smoothing_sec),
-        alarm_level=alarm_level(settings),
-        epsilon=EPSILON,
-    )
-
-
-def _with_memory(
+from cyclewatch.streaming.sinks import CarriedTable, LiveJob, keyed_job, per_batch_job
+from cyclewatch.streaming.tracking import Tracker
+
+SPIKE_COLUMNS = ("inrush_mask", "z", "cycle_baseline", "spike_flag")
+DRIFT_COLUMNS = ("ewma", "cusum_pos", "drift_flag")
+
+
+def _tracking_job(
     readings: DataFrame,
+    folder: str,
+    columns: Sequence[str],
     settings: Settings,
-    types: dict[str, str],
-    emit: Callable[[Memory, Columns | None], Columns | None],
-    mode: str,
-) -> DataFrame:
-    """Advance each motor's memory by each batch, and return the columns of `types` that `emit` gives."""
-    counter, limits = counter_column(settings), _limits(settings)
-    require_columns(readings.columns, [SERIES, SEQ, TIME, counter, CURRENT], "Live detection")
-
-    # pandas would turn integers with nulls into floats, and cannot hold times far from the present.
-    inputs = readings.select(
-        SERIES,
-        SEQ,
-        F.coalesce((epoch_seconds(F.col(TIME)) * 1_000_000).cast("long"), F.lit(0)).alias("micros"),
-        F.col(TIME).isNotNull().alias("has_time"),
-        F.coalesce(F.col(counter).cast("long"), F.lit(0)).alias("counter"),
-        F.col(counter).isNotNull().alias("has_counter"),
-        F.col(CURRENT).cast("double"),
-        *([MACHINE] if MACHINE in types else []),
-    )
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        memory = Memory(*state.get) if state.exists else Memory()
-        emitted = emit(memory, advance(memory, pd.concat(batches), limits))
-        state.update(astuple(memory))
-        if emitted is not None:
-            yield pd.DataFrame({SERIES: key[0], **emitted})
-
-    types = {SERIES: readings.schema[SERIES].dataType.simpleString(), **types}
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    per_motor = inputs.groupBy(SERIES)
-    return per_motor.applyInPandasWithState(update, schema, MEMORY_SCHEMA, mode, GroupStateTimeout.NoTimeout)
-
-
-def track_readings(
-    readings: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS, only_if_any: Sequence[str] = ()
-) -> DataFrame:
-    """The stream of finite readings, with `seq`, `series_id` and the chosen `columns`.
-
-    On offer are the time, machine, counter and current, and `medium_gap`, `shutdown_break`,
-    `cycle_start`, `cycle_segment_id`, `segment_is_open` (at the end of the batch), `inrush_mask`, `z`,
-    `cycle_baseline`, `spike_flag`, `ewma`, `cusum_pos`, `drift_flag`, `risk_smoothed` and
-    `alert_starts`. `only_if_any` keeps only readings that have one of these flags.
-    """
-    counter = counter_column(settings)
-    encoded = {TIME: ("micros", "has_time"), counter: ("counter", "has_counter")}
-    wanted = [part for name in (SEQ, *columns) for part in encoded.get(name, (name,))]
-
-    def emit(_: Memory, rows: Columns | None) -> Columns | None:
-        if rows is None:
-            return None
-        chosen = np.any([rows[name] for name in only_if_any], axis=0) if only_if_any else slice(None)
-        return {name: rows[name][chosen] for name in wanted}
-
-    tracked = _with_memory(readings, settings, {name: _RESULT_TYPES[name] for name in wanted}, emit, "append")
-    decoded = {
-        TIME: F.when(F.col("has_time"), F.timestamp_add("MICROSECOND", "micros", wall_clock(datetime(1970, 1, 1)))),
-        counter: F.when(F.col("has_counter"), F.col("counter")),
-    }
-    return tracked.select(SEQ, SERIES, *(decoded.get(name, F.col(name)).alias(name) for name in columns))
+    emit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> LiveJob:
+    tracker = Tracker(readings, folder, columns, settings)
+    return per_batch_job(readings, folder, lambda batch, batch_id: emit(tracker.advance(batch, batch_id)))
 
 
 def spike_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append every finite reading with its spike statistics and flag."""
-    return append_job(track_readings(readings, ["inrush_mask", "z", "cycle_baseline", "spike_flag"], settings), folder)
+    return _tracking_job(readings, folder, SPIKE_COLUMNS, settings)
 
 
 def drift_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append every finite reading with its baseline, its excess and its drift flag."""
-    return append_job(track_readings(readings, ["ewma", "cusum_pos", "drift_flag"], settings), folder)
+    return _tracking_job(readings, folder, DRIFT_COLUMNS, settings)
 
 
 def event_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append gap, shutdown, spike and drift events, in the layout of the batch event log."""
     machine = [MACHINE] if MACHINE in readings.columns else []
     columns = [TIME, *machine, counter_column(settings), SEGMENT, *READING_EVENTS]
-    flagged = track_readings(readings, columns, settings, only_if_any=list(READING_EVENTS))
-    return append_job(reading_events(flagged, settings), folder)
+    return _tracking_job(readings, folder, columns, settings, lambda flagged: reading_events(flagged, settings))
 
 
 def alert_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append the readings at which smoothed risk, from spikes and drift alone, rises to the threshold."""
-    columns = [TIME, counter_column(settings), "risk_smoothed"]
-    return append_job(track_readings(readings, columns, settings, only_if_any=["alert_starts"]), folder)
 
+    def onsets(judged: DataFrame) -> DataFrame:
+        return judged.where("alert_starts").drop("alert_starts")
 
-def totals_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep each motor's totals current: readings, spikes, drifts, either flag, and readings out of order."""
+    columns = [TIME, counter_column(settings), "risk_smoothed", "alert_starts"]
+    return _tracking_job(readings, folder, columns, settings, onsets)
 
-    def emit(memory: Memory, _: Columns | None) -> Columns:
-        return {name: np.array([getattr(memory, name)]) for name in _TOTALS}
 
-    totals = _with_memory(readings, settings, dict.fromkeys(_TOTALS, "bigint"), emit, "update")
-    return upsert_job(totals, folder, [SERIES], growing_state=False)
+def totals_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Keep each motor's totals current: readings, spikes, drifts, either flag, and readings out of order."""
+    tracker = Tracker(readings, folder, ["spike_flag", "drift_flag"], settings)
+    totals, highest = (CarriedTable(readings.sparkSession, f"{folder}/{name}") for name in ("totals", "highest_seq"))
+
+    def add_up(batch: DataFrame, batch_id: int) -> DataFrame:
+        numbers = batch.select(SERIES, F.col(SEQ).alias("highest"))
+        before = highest.received_by(batch_id, numbers.schema)
+        highest.hand_on(before.union(numbers).groupBy(SERIES).agg(F.max("highest").alias("highest")), batch_id)
+        per_motor = Ordered.of(batch).attach(before, [SERIES]).rows.groupBy(SERIES)
+        arrived = per_motor.agg(
+            F.count("*").alias("n_readings"), F.count_if(F.col(SEQ) <= F.col("highest")).alias("n_out_of_order")
+        )
+        per_motor = tracker.advance(batch, batch_id).groupBy(SERIES)
+        flagged = per_motor.agg(
+            F.count_if("spike_flag").alias("n_spikes"),
+            F.count_if("drift_flag").alias("n_drifts"),
+            F.count_if(F.col("spike_flag") | F.col("drift_flag")).alias("total_anomalies"),
+        )
+        return totals.add(arrived.join(flagged, SERIES, "left").fillna(0), [SERIES], batch_id)
+
+    return keyed_job(readings, folder, [SERIES], add_up)

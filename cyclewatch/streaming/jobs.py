@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from cyclewatch.operators.prepare import counter_column
 from cyclewatch.plans.detectors import SpikeDetector
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming import aggregates, detection, exports, segments
+from cyclewatch.streaming import aggregates, detection, exports, late, segments
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.streaming.sources import stream_exports, stream_table
 
@@ -20,7 +21,7 @@ class JobKind(NamedTuple):
     """What lands in a job's inbox, and the function that makes the job."""
 
     source: str
-    make: Callable[[DataFrame, str, Settings], LiveJob]
+    make: Callable[[Any, str, Settings], LiveJob]
 
 
 LIVE_JOBS = {
@@ -32,16 +33,27 @@ LIVE_JOBS = {
     "features": JobKind("readings", segments.feature_job),
     "shapes": JobKind("readings", segments.shape_job),
     "verdicts": JobKind("readings", segments.verdict_job),
+    "late-readings": JobKind("reading_feed", late.late_readings_job),
     "cycle-stats": JobKind("readings", aggregates.cycle_stats_job),
     "cycle-severity": JobKind("detector_notices", lambda notices, job, _: aggregates.cycle_severity_job(notices, job)),
     "alert-budget": JobKind("detector_notices", aggregates.alert_budget_job),
-    "ingest": JobKind(_CSV, lambda lines, job, _: exports.ingest_job(lines, job)),
-    "chunks": JobKind(_CSV, lambda lines, job, limits: exports.chunk_detection_job(lines, job, SpikeDetector(limits))),
+    "ingest": JobKind(_CSV, lambda stream, job, _: exports.ingest_job(stream, job)),
+    "chunks": JobKind(_CSV, lambda files, job, limits: exports.chunk_detection_job(files, job, SpikeDetector(limits))),
 }
 
 
-def open_job(spark: SparkSession, name: str, inbox: str, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
-    """The job `name` on the files that land in `inbox`. It keeps its table and checkpoint in `folder`."""
+def open_job(
+    spark: SparkSession, name: str, inbox: str, folder: str, settings: Settings = DEFAULTS, **csv_options: Any
+) -> LiveJob:
+    """The job `name` on the files that land in `inbox`. It keeps its table and checkpoint in `folder`.
+
+    For the jobs on CSV exports, `csv_options` go to `stream_exports`: a dialect, extra columns, reader options.
+    """
     source, make = LIVE_JOBS[name]
-    stream = stream_exports(spark, inbox) if source == _CSV else stream_table(spark, inbox, source)
+    if source == _CSV:
+        stream = stream_exports(spark, inbox, cycle_column=counter_column(settings), **csv_options)
+    elif csv_options:
+        raise ValueError(f"The job {name} reads Parquet files and takes no CSV options.")
+    else:
+        stream = stream_table(spark, inbox, source)
     return make(stream, folder, settings)

@@ -1,6 +1,6 @@
 """Live jobs on whole segments. A segment closes when its motor's next one begins, never by waiting.
 
-An open segment can be of any length, so its readings wait in a table rather than in stream state.
+An open segment can be of any length, so its readings wait in a table that each batch hands on.
 When it closes they are handed, with the rest of the batch, to the ordinary batch operators.
 """
 
@@ -17,37 +17,36 @@ from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.forest import IsolationForest
 from cyclewatch.operators.cycles import cycle_keys
 from cyclewatch.operators.features import segment_features
-from cyclewatch.operators.fusion import fuse_verdicts, summarize_cycles
+from cyclewatch.operators.fusion import fuse_verdicts, segment_flags, summarize_cycles
 from cyclewatch.operators.prepare import counter_column
 from cyclewatch.operators.shape import grade_shapes, normalize_cycles, score_shapes
 from cyclewatch.ordering import Ordered
 from cyclewatch.schema import CURRENT, SEGMENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.detection import track_readings
-from cyclewatch.streaming.sinks import BatchTable, CarriedTable, LiveJob, per_batch_job
+from cyclewatch.streaming.sinks import BatchTable, CarriedTable, LiveJob, UpsertTable, keyed_job, per_batch_job
+from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.workspace import store
 
 _OPEN = "segment_is_open"
 _SEGMENT_KEYS = [SERIES, SEGMENT]
 
 
-def _closed_readings(batch: DataFrame, batch_id: int, segmented: BatchTable, open_segments: CarriedTable) -> DataFrame:
-    """Store a batch, and return all readings, from any batch, of the segments that it closes.
+def _closing_segments(
+    readings: DataFrame, folder: str, settings: Settings, extra_columns: Sequence[str] = ()
+) -> Callable[[DataFrame, int], Ordered]:
+    """A function that gives all readings of the segments that a batch closes, each segment a group of its own."""
+    tracker = Tracker(readings, folder, [TIME, counter_column(settings), CURRENT, SEGMENT, *extra_columns], settings)
+    open_segments = CarriedTable(readings.sparkSession, f"{folder}/open_segments")
 
-    `open_segments` has one row per motor: its open segment, and the batch in which that began.
-    """
-    arrived = segmented.write(batch, batch_id, partition_by=[_OPEN])
-    opened = arrived.where(_OPEN).select(*_SEGMENT_KEYS, F.lit(batch_id).cast("long").alias("since"))
-    was_open = open_segments.received_by(batch_id, opened.schema)
-    newest = F.min_by("since", F.struct(-F.col(SEGMENT), "since")).alias("since")
-    still_open = was_open.unionByName(opened).groupBy(SERIES).agg(F.max(SEGMENT).alias(SEGMENT), newest)
-    closing = was_open.join(open_segments.hand_on(still_open, batch_id), _SEGMENT_KEYS, "left_anti")
+    def close(batch: DataFrame, batch_id: int) -> Ordered:
+        arrived = tracker.advance(batch, batch_id)
+        rows = arrived.unionByName(open_segments.received_by(batch_id, arrived.schema))
+        newest = store(rows.groupBy(SERIES).agg(F.max(SEGMENT).alias(SEGMENT), F.lit(True).alias(_OPEN)), "newest")
+        segments = Ordered.of(rows, _SEGMENT_KEYS).attach(newest, _SEGMENT_KEYS)
+        open_segments.hand_on(segments.frame.where(_OPEN).select(*rows.columns), batch_id)
+        return segments.where(F.col(_OPEN).isNull()).drop(_OPEN)
 
-    closed = arrived.where(~F.col(_OPEN))
-    if (oldest := closing.agg(F.min("since")).first()[0]) is not None:
-        waiting = segmented.read_batches(range(oldest, batch_id)).where(_OPEN).select(*closed.columns)
-        closed = closed.unionByName(waiting.join(closing, _SEGMENT_KEYS, "left_semi"))
-    return closed.drop(_OPEN)
+    return close
 
 
 def closed_segment_job(
@@ -61,16 +60,8 @@ def closed_segment_job(
 
     `closed` holds the readings of the segments that the batch closes, each segment a group of its own.
     """
-    columns = [TIME, counter_column(settings), CURRENT, SEGMENT, *extra_columns, _OPEN]
-    tracked = track_readings(readings, columns, settings)
-    segmented = BatchTable(readings.sparkSession, f"{folder}/segmented_readings", tracked.schema)
-    open_segments = CarriedTable(readings.sparkSession, f"{folder}/open_segments")
-
-    def process_closed(batch: DataFrame, batch_id: int) -> DataFrame:
-        closed = _closed_readings(batch, batch_id, segmented, open_segments)
-        return process(Ordered.of(closed, _SEGMENT_KEYS), batch_id)
-
-    return per_batch_job(tracked, folder, process_closed)
+    close = _closing_segments(readings, folder, settings, extra_columns)
+    return per_batch_job(readings, folder, lambda batch, batch_id: process(close(batch, batch_id), batch_id))
 
 
 def feature_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
@@ -114,37 +105,30 @@ def shape_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -
     )
 
 
-def verdict_job(
-    readings: DataFrame, folder: str, settings: Settings = DEFAULTS, training_segments: int = 5_000
-) -> LiveJob:
-    """Keep a four-detector verdict per cycle, while the models follow the motors as they age.
+def verdict_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
+    """Keep a four-detector verdict per cycle current, while the models follow the motors as they age.
 
-    Whenever a motor closes segments, its forest and its score and shape thresholds are fitted anew,
-    to those segments and to up to `training_segments` before them. The new segments are graded once,
-    and their votes are appended. A cycle's verdict fuses the votes of all its closed segments, so it
-    can rise when its counter value returns, but a later refit never withdraws it.
+    The features, shape score and flags of every closed segment are kept. Whenever a motor closes
+    segments, its forest and its score and shape thresholds are fitted anew to all of them, and its
+    cycles are graded again and upserted. The table thus depends on the readings so far, and not on how
+    they were cut into batches. A batch costs as much as the segments of its motors, so let it run rarely.
     """
+    close = _closing_segments(readings, folder, settings, ["spike_flag", "drift_flag"])
+    history = UpsertTable(BatchTable(readings.sparkSession, f"{folder}/segments"), _SEGMENT_KEYS)
 
-    def vote(closed: Ordered, batch_id: int) -> DataFrame:
-        flags = closed.rows.groupBy(*_SEGMENT_KEYS, counter_column(settings)).agg(
-            F.bool_or("spike_flag").alias("spike_flag"), F.bool_or("drift_flag").alias("drift_flag")
-        )
+    def regrade(batch: DataFrame, batch_id: int) -> DataFrame:
+        closed = close(batch, batch_id)
         features = segment_features(closed, settings).drop(counter_column(settings))
         shapes = _shape_scores(closed, batch_id, folder, settings).select(*_SEGMENT_KEYS, "shape_corr")
-        new = flags.join(features, _SEGMENT_KEYS, "left").join(shapes, _SEGMENT_KEYS, "left")
-
-        history = _with_recent(new, CarriedTable(new.sparkSession, f"{folder}/training"), batch_id, training_segments)
-        active = history.join(history.where("is_new").select(SERIES).distinct(), SERIES, "left_semi")
-        scores = IsolationForest(settings).fit_predict(active.where(F.col("length").isNotNull()))
-        graded = grade_shapes(active, settings).where("is_new").select(*flags.columns, "shape_corr", "shape_severity")
-        return graded.join(scores.select(*_SEGMENT_KEYS, "score", "severity"), _SEGMENT_KEYS, "left")
-
-    votes = closed_segment_job(readings, folder, vote, settings, ["spike_flag", "drift_flag"])
+        new = segment_flags(closed.rows, settings).join(features, _SEGMENT_KEYS, "left")
+        new = store(new.join(shapes, _SEGMENT_KEYS, "left"), "closed-segments")
+        history.upsert(new, batch_id)
 
-    def verdicts() -> DataFrame:
-        segments = votes.read()
+        active = new.select(SERIES).distinct()
+        segments = store(history.versions_before(batch_id + 1).join(active, SERIES), "active-segments")
+        scores = IsolationForest(settings).fit_predict(segments.where(F.col("length").isNotNull()))
         worst_shape = worst_severity(F.col("shape_severity")).alias("shape_severity")
-        summary = summarize_cycles(segments.where(F.col("score").isNotNull()), settings)
-        return fuse_verdicts(segments, segments.groupBy(*cycle_keys(settings)).agg(worst_shape), summary, settings)
+        graded = grade_shapes(segments, settings).groupBy(*cycle_keys(settings)).agg(worst_shape)
+        return fuse_verdicts(segments, graded, summarize_cycles(scores, settings), settings)
 
-    return replace(votes, read=verdicts)
+    return keyed_job(readings, folder, cycle_keys(settings), regrade)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from cyclewatch.sources import files
 from cyclewatch.workspace import temporary_workspace
 
 BATCH = "batch_id"
+_COMMITTED = "_COMMITTED"
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+Process = Callable[[DataFrame, int], DataFrame]
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -28,21 +31,32 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class BatchTable:
     """Parquet with a folder per micro-batch. A replayed batch replaces its folder, so it counts once.
 
-    With a `schema`, the table can be read before it has any rows.
+    Readers see a batch only once it is complete. With a `schema`, they can read before there is any.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | None = None
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return a frame that reads them."""
-        rows.write.parquet(self._path(batch_id), mode="overwrite", partitionBy=list(partition_by))
+        rows.write.parquet(self._path(batch_id), mode="overwrite")
+        files.make_file(self.spark, f"{self._path(batch_id)}/{_COMMITTED}")
+        self._written.add(batch_id)
         return self.spark.read.schema(rows.schema).parquet(self._path(batch_id))
 
     def batch_ids(self) -> list[int]:
+        """The complete batches. They are written in turn, so only the last can be unfinished."""
         names = files.child_names(self.spark, self.folder)
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(BATCH))
+        found = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(BATCH))
+        return found if found and files.exists(self.spark, f"{self._path(found[-1])}/{_COMMITTED}") else found[:-1]
+
+    def discard_before(self, batch_id: int) -> None:
+        """Delete the earlier batches that this very object wrote. Those of an earlier run stay."""
+        for own in sorted(own for own in self._written if own < batch_id):
+            files.remove(self.spark, self._path(own))
+            self._written.remove(own)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its `batch_id`. The other folders are not even listed."""
@@ -84,13 +98,20 @@ class CarriedTable:
         rows.write.parquet(f"{self.folder}/{batch_id % 2}", mode="overwrite")
         return self.received_by(batch_id + 1, rows.schema)
 
+    def add(self, counts: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Add a batch's `counts` to those carried so far, and return the totals of every key."""
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+        both = counts.unionByName(self.received_by(batch_id, counts.schema))
+        return self.hand_on(both.groupBy(*keys).agg(*sums), batch_id)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table that a stream keeps current.
 
     A batch writes only the rows that it changed, and readers take each key's latest. Every
-    `snapshot_every` batches the whole table is written, so readers skip all that came before.
+    `snapshot_every` batches the whole table is written, so readers skip all that came before, and
+    what the snapshot before it had replaced is deleted.
     """
 
     versions: BatchTable
@@ -98,18 +119,23 @@ class UpsertTable:
     snapshot_every: int = 100
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self.versions.read_batches(range(batch_id - self.snapshot_every, batch_id))
-            changed = self._latest(changed.withColumn(BATCH, F.lit(batch_id)).unionByName(earlier))
+        is_snapshot = batch_id > 0 and batch_id % self.snapshot_every == 0
+        if is_snapshot:
+            newest = changed.withColumn(BATCH, F.lit(batch_id))
+            changed = self.latest(newest.unionByName(self.versions_before(batch_id)))
         self.versions.write(changed, batch_id)
+        if is_snapshot:
+            self.versions.discard_before(batch_id - self.snapshot_every)
+
+    def versions_before(self, batch_id: int) -> DataFrame:
+        """All versions of the rows, each with its `batch_id`, from the last snapshot before this batch on."""
+        snapshot = max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
+        return self.versions.read_batches(range(snapshot, batch_id))
 
     def read(self) -> DataFrame:
-        batch_ids = self.versions.batch_ids()
-        # A snapshot is certainly complete once a later batch exists.
-        snapshot = max((batch_id for batch_id in batch_ids[:-1] if batch_id % self.snapshot_every == 0), default=0)
-        return self._latest(self.versions.read_batches([batch_id for batch_id in batch_ids if batch_id >= snapshot]))
+        return self.latest(self.versions_before(max(self.versions.batch_ids(), default=-1) + 1))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", BATCH)
 
@@ -153,28 +179,32 @@ def _checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def append_job(stream: DataFrame, folder: str) -> LiveJob:
-    """Append a stream to `<folder>/table`, exactly once."""
-    spark, table = stream.sparkSession, f"{folder}/table"
-    writer = _checkpointed(stream, folder).format("parquet").option("path", table)
-    return LiveJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(table))
-
-
-def upsert_job(stream: DataFrame, folder: str, keys: Sequence[str], growing_state: bool = True) -> LiveJob:
+def upsert_job(stream: DataFrame, folder: str, keys: Sequence[str]) -> LiveJob:
     """Keep `<folder>/table` equal to a streaming aggregate, writing only the rows that change."""
     table = UpsertTable(BatchTable(stream.sparkSession, f"{folder}/table", stream.schema), keys)
     writer = _checkpointed(stream, folder).outputMode("update").foreachBatch(table.upsert)
-    return LiveJob(stream.sparkSession, writer, table.read, growing_state)
+    return LiveJob(stream.sparkSession, writer, table.read, growing_state=True)
 
 
-def per_batch_job(
-    stream: DataFrame, folder: str, process: Callable[[DataFrame, int], DataFrame], schema: StructType | None = None
-) -> LiveJob:
+def _for_each_batch(
+    stream: DataFrame, folder: str, process: Process, write: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(stream.sparkSession):
+            write(process(batch, batch_id), batch_id)
+
+    return _checkpointed(stream, folder).foreachBatch(handle)
+
+
+def per_batch_job(stream: DataFrame, folder: str, process: Process, schema: StructType | None = None) -> LiveJob:
     """Append `process(batch, batch_id)`, which may use any batch operator, to `<folder>/table`."""
     table = BatchTable(stream.sparkSession, f"{folder}/table", schema)
+    return LiveJob(table.spark, _for_each_batch(stream, folder, process, table.write), table.read)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with temporary_workspace(table.spark):
-            table.write(process(batch, batch_id), batch_id)
 
-    return LiveJob(table.spark, _checkpointed(stream, folder).foreachBatch(append), table.read)
+def keyed_job(
+    stream: DataFrame, folder: str, keys: Sequence[str], process: Process, schema: StructType | None = None
+) -> LiveJob:
+    """Like `per_batch_job`, but a row replaces the earlier one with its `keys`."""
+    table = UpsertTable(BatchTable(stream.sparkSession, f"{folder}/table", schema), keys)
+    return LiveJob(stream.sparkSession, _for_each_batch(stream, folder, process, table.upsert), table.read)

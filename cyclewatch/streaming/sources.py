@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.schema import TABLE_SCHEMAS
-from cyclewatch.sources.exports import locate_lines
+from cyclewatch.functions.csv_fields import CsvDialect
+from cyclewatch.schema import CYCLE, TABLE_SCHEMAS
+from cyclewatch.sources.exports import ExtraColumns, locate_lines
 
-# One task sorts a motor's share of a batch in memory, so batches must be bounded.
-DEFAULT_BATCH_BYTES = 64 * 2**20
+# Results appear batch by batch, so a backlog is worked off in batches of about this size.
+DEFAULT_BATCH_BYTES = 2**30
 
 
 def stream_table(
@@ -24,6 +28,31 @@ def stream_table(
     return reader.parquet(inbox)
 
 
-def stream_exports(spark: SparkSession, inbox: str, files_per_batch: int = 1_000, **options: str) -> DataFrame:
-    """The lines of CSV exports. A file must appear in the inbox whole, and is never split over batches."""
-    return locate_lines(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **options).text(inbox))
+@dataclass(frozen=True)
+class ExportStream:
+    """The lines of CSV exports as they land, and how to read them."""
+
+    lines: DataFrame
+    dialect: CsvDialect
+    cycle_column: str
+    extra_columns: ExtraColumns
+
+
+def stream_exports(
+    spark: SparkSession,
+    inbox: str,
+    dialect: CsvDialect = CsvDialect(),
+    cycle_column: str = CYCLE,
+    extra_columns: ExtraColumns = (),
+    files_per_batch: int | None = 1_000,
+    **options: Any,
+) -> ExportStream:
+    """CSV exports, with the `options` of `Exports.read`. A file must appear in the inbox whole.
+
+    With `files_per_batch` None, a batch takes all new files, which exports in several parts need.
+    """
+    dialect, file_options = dialect.with_options(options)
+    if files_per_batch:
+        file_options["maxFilesPerTrigger"] = files_per_batch
+    lines = locate_lines(spark.readStream.options(**file_options), inbox, dialect)
+    return ExportStream(lines, dialect, cycle_column, extra_columns)

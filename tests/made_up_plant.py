@@ -58,6 +58,7 @@ SCHEMAS = {
         {"inspection_id": _INT, "series_id": _TEXT, "cycle_counter": _INT, "inspected_at": _TIME, "faulty": pa.bool_()}
     ),
 }
+SCHEMAS["reading_feed"] = SCHEMAS["readings"].insert(0, pa.field("arrival_no", _INT))
 
 _START = datetime(2023, 12, 27, 23, 50)
 _MACHINES = ["MC1", "MC1", "MC1", "mc1", " MC1 ", "", None, 'Süd, "2"']
@@ -113,6 +114,18 @@ def _readings(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def _feed(readings: list[tuple], chance: random.Random) -> list[tuple]:
+    """The readings as a bad link delivers them: some late, a backlog and the first ones very late, some twice."""
+    due = []
+    for turn, reading in enumerate(readings):
+        is_backlog = turn < 15 or 900 <= turn < 1_000
+        delay = 2_000 if is_backlog else chance.choice([3, 40, 3_000]) if chance.random() < 0.03 else 0
+        due.append((turn + delay, reading))
+        if chance.random() < 0.03:
+            due.append((turn + chance.choice([1, 2_500]), (*reading[:-1], chance.choice([reading[-1], None, 99.0]))))
+    return [(3 * arrival, *reading) for arrival, (_, reading) in enumerate(sorted(due, key=lambda pair: pair[0]))]
+
+
 def _export_lines(chance: random.Random) -> list[tuple]:
     def text(value: object) -> str:
         return "" if value is None else '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value)
@@ -188,7 +201,7 @@ def tables() -> dict[str, list[tuple]]:
     }
     for table in rows.values():
         chance.shuffle(table)
-    return rows
+    return rows | {"reading_feed": _feed(sorted(rows["readings"]), chance)}
 
 
 def write_rows(name: str, rows: list[tuple], path: Path) -> None:

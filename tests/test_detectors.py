@@ -108,3 +108,19 @@ def test_templates_run_on_across_blocks_and_arrow_batches(any_layout):
     finally:
         any_layout.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     np.testing.assert_allclose(scores, np.array(expected) * 5 / 6, atol=1e-4)
+
+
+@pytest.mark.parametrize("width", [41, 150])
+def test_wide_windows_match_a_row_by_row_z_also_where_they_are_flat_or_huge(any_layout, width):
+    currents = np.random.default_rng(8).normal(1e6, 1, 900)
+    currents[200:400], currents[600] = 1e6 + 0.1, 1e200
+    settings = DEFAULTS.updated({"sampling_sec": 1.0, "spike": {"window_sec": float(width)}})
+    found = columns_of(detect_spikes(series(any_layout, currents), settings))["z"]
+    for at, z in enumerate(found):
+        window = currents[max(0, at - width + 1) : at + 1] - currents[at]
+        unit = max(1.0, np.abs(window).max())
+        if len(window) < width // 2:
+            assert z is None
+        else:
+            assert z == pytest.approx(-(window / unit).mean() / ((window / unit).std(ddof=1) + 1e-6 / unit), abs=1e-9)
+    assert set(found[200 + width - 1 : 400]) == {0}

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from cyclewatch import CsvDialect, Exports, transform_exports
+from cyclewatch import DEFAULTS, CsvDialect, Exports, preprocess_exports, run_detection_on_exports, transform_exports
+from cyclewatch.queries.notes import count_note_lines
 from cyclewatch.sources.csv_tables import read_csv, write_csv
 from tests.made_up_plant import ODD_LINES
 from tests.support import assert_same_rows, columns_of
@@ -85,3 +89,49 @@ def test_saved_tables_read_back_exactly(spark, tmp_path):
         }
     )
     assert_same_rows(read_csv(spark, write_csv(table, str(tmp_path), "table"), table.schema), table)
+
+
+def test_another_plants_files_pass_through_the_batch_jobs(spark, tmp_path):
+    lines = ["Prüfstand", "", "seq;datetime;mc;batch;current;voltage;z"]
+    lines += [f"{90 - at};n.v.;{'Prüf €' if at else 'n.v.'};7,0;{at},5;-999;own" for at in range(6)]
+    (tmp_path / "a.csv").write_text("\n".join(lines), "cp1252")
+    path, settings = str(tmp_path / "a.csv"), DEFAULTS.updated({"cycle_column": "batch"})
+    options = {"sep": ";", "decimal": ",", "encoding": "cp1252", "skiprows": 2, "na_values": ["n.v.", "-999"]}
+    extras = {"seq": "bigint", "voltage": "double", "z": "string", "record_no": "string"}
+
+    records = columns_of(Exports.read(spark, path, cycle_column="batch", **options).records(extras), "record_no")
+    assert (records["seq"], records["current"]) == ([90, 89, 88, 87, 86, 85], [0.5, 1.5, 2.5, 3.5, 4.5, 5.5])
+    assert (records["mc"], records["batch"]) == ([None, *["Prüf €"] * 5], [7] * 6)
+    assert records["voltage"] == records["source_record_no"] == [None] * 6
+
+    prepared = preprocess_exports(spark, path, str(tmp_path / "audit"), settings, extra_columns=extras, **options)
+    run, _ = run_detection_on_exports(spark, path, str(tmp_path / "out"), settings, extra_columns=extras, **options)
+    for readings in (prepared, run.risk):
+        assert columns_of(readings)["extra"][1] == {"seq": 89, "voltage": None, "z": "own", "record_no": None}
+    assert columns_of(run.verdicts, "batch")["batch"] == [7]
+
+
+@pytest.mark.parametrize("options", [{"seperator": ";"}, {"encoding": "UTF-16"}, {"encoding": "?"}, {"decimal": ""}])
+def test_an_option_that_cannot_be_honoured_raises(spark, tmp_path, options):
+    with pytest.raises(ValueError):
+        Exports.read(spark, str(tmp_path), **options)
+
+
+def test_quoted_fields_span_lines_and_splits(any_layout, tmp_path):
+    chance = random.Random(1)
+    pieces = ["\n", "\n\n", '"', '""', ",", '",', " ", "点", "\r\n", "text"]
+    notes = ["".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(300)]
+    with (tmp_path / "a.csv").open("w", encoding="utf-8", newline="") as file:
+        rows = [["note", "datetime", "cycle_counter", "current", "mc"], *([note, "", 1, 2, note] for note in notes)]
+        csv.writer(file).writerows(rows[:100])
+        file.write('5" pipe,,1,2,\r\n')
+        csv.writer(file).writerows(rows[100:])
+    notes.insert(99, '5" pipe')
+    any_layout.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    try:
+        saved = count_note_lines(any_layout, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+    finally:
+        any_layout.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = columns_of(saved, "record_no")
+    assert records["note"] == [note or None for note in notes]
+    assert records["note_lines"] == [note.count("\n") + bool(note) for note in notes]

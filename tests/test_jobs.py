@@ -7,13 +7,15 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from cyclewatch import DetectionRun, Detector, Stage, run_detection, run_stages
+from cyclewatch import DetectionRun, Detector, Stage, require_valid, run_detection, run_stages
 from cyclewatch.cli import main
 from cyclewatch.models.distance import CentroidDistance, CurrentDeviation
+from cyclewatch.operators.validation import ValidationError
 from cyclewatch.plans.detectors import DriftDetector
 from cyclewatch.queries import events, exports, models, verdicts
 from cyclewatch.queries.plant import PLANT
@@ -22,6 +24,7 @@ from cyclewatch.sources.csv_tables import read_csv
 from cyclewatch.sources.exports import AS_SERIES
 from cyclewatch.sources.tables import read_table, table_path
 from cyclewatch.workspace import concurrently
+from tests import made_up_plant
 from tests.support import assert_same_rows, columns_of, series, stated_in_sql
 
 CYCLE_KEYS = ["series_id", "cycle_counter"]
@@ -86,13 +89,20 @@ def test_report_log_risk_and_counts_rest_on_the_same_scores(forest_results):
         assert counts[f"n_{severity}"].sum() == count
 
 
-def test_exports_get_the_verdicts_of_their_readings(spark, odd_tables):
+def test_exports_get_the_verdicts_of_their_readings(spark, odd_tables, tmp_path):
     result = exports.csv_to_reports(spark, odd_tables).withColumnsRenamed(AS_SERIES)
     run = DetectionRun(exports.load_csv_exports(spark, odd_tables).withColumnsRenamed(AS_SERIES), PLANT)
     expected = run.verdicts.join(run.report.select(*CYCLE_KEYS, "report_rank"), CYCLE_KEYS, "left")
     assert result.where("report_rank = 1").count() > 0
     assert_same_rows(result, expected.select(*result.columns))
 
+    # The votes that need no forest, from SQL alone: the lines parsed by it stand in for the readings.
+    folder = made_up_plant.write_tables(tmp_path, empty=True)
+    parsed = stated_in_sql("load_csv_exports", odd_tables).rename_columns(AS_SERIES)
+    pq.write_table(parsed, table_path(folder, "readings"))
+    votes = [*CYCLE_KEYS, "shape_severity", "spike_any", "drift_any_raw"]
+    assert_same_rows(result.select(*votes), stated_in_sql("custom_model_verdicts", folder).select(votes))
+
 
 def test_a_rerun_replaces_the_reports_and_nothing_else(spark, odd_tables, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
@@ -100,6 +110,8 @@ def test_a_rerun_replaces_the_reports_and_nothing_else(spark, odd_tables, tmp_pa
     assert {"event_log", "cycle_summary", "anomaly_report", "run_summary", "gap_summary", "reading_audit"} <= set(paths)
     assert_same_rows(read_csv(spark, paths["event_log"], run.events.schema), run.events)
     assert_same_rows(run.tuned_drift, stated_in_sql("drift_tuning", odd_tables))
+    for name, table in run.audit.items():
+        assert_same_rows(read_csv(spark, paths[name], table.schema), stated_in_sql(name, odd_tables))
 
     assert run_detection(series(spark, [1, 2]), str(tmp_path)).paths == paths
     assert read_csv(spark, paths["event_log"], run.events.schema).isEmpty()
@@ -123,6 +135,38 @@ def test_a_current_too_large_to_square_spoils_nothing_else(spark):
     assert run.readings.where("spike_flag").isEmpty()
     assert np.isfinite(run.shapes.toPandas()["shape_corr"]).all()
     assert np.isfinite(run.scores.toPandas()["score"]).all()
+    assert columns_of(run.readings)["z"][95] == pytest.approx(19 / 20**0.5)
+    assert columns_of(run.shapes, "cycle_counter")["shape_corr"][1] == pytest.approx(0.99)
+
+
+@pytest.mark.parametrize("current", [1e150, 1e300])
+def test_the_segment_with_an_enormous_current_is_the_critical_one(spark, current):
+    currents = np.random.default_rng(6).uniform(3, 4, 400)
+    currents[95] = current
+    run = DetectionRun(series(spark, currents, [at // 40 for at in range(400)]), PLANT, CentroidDistance(PLANT))
+    assert [row["cycle_counter"] for row in run.scores.where("severity = 'critical'").collect()] == [2]
+
+
+def test_tuned_drift_does_not_depend_on_the_statistics_kept(spark, odd_tables):
+    run = DetectionRun(read_table(spark, odd_tables, "readings"), PLANT, CentroidDistance(PLANT), statistics=())
+    assert_same_rows(run.tuned_drift, stated_in_sql("drift_tuning", odd_tables))
+
+
+def test_dropouts_add_risk_once_they_have_a_weight(spark):
+    settings = PLANT.updated({"risk": {"weights": {"dropout": 0.4, "model": 0, "shape": 0}}})
+    run = DetectionRun(series(spark, [3, 0, 0, 0, 0, 3]), settings, CentroidDistance(settings), statistics=())
+    assert columns_of(run.risk)["risk"] == [0, 0, 0, 0, 0.4, 0]
+
+
+def test_the_strict_gate_reports_every_failing_motor(spark):
+    readings = spark.range(1_200).selectExpr(
+        "id AS seq", "format_string('m%04d', id) AS series_id", "timestamp_ntz '2024' AS datetime", "-1d AS current"
+    )
+    with pytest.raises(ValidationError, match="negative_current fails for 1200 series") as raised:
+        require_valid(readings)
+    listed = [line for line in (*raised.value.failures, *raised.value.remaining_failures()) if line.startswith("m")]
+    assert listed == [f"m{at:04}: negative_current" for at in range(1_200)]
+    assert raised.value.invalid_series.count() == 1_200
 
 
 class Overload(Detector):

@@ -184,7 +184,11 @@ def test_shape_clusters_have_converged(spark, sample_tables):
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
     np.testing.assert_allclose(clusters["distance"], distances[np.arange(len(labels)), labels], atol=1e-7)
     assert (clusters["cluster_size"] == np.bincount(labels)[labels]).all()
-    assert_same_rows(analyses.cycle_shape_clusters(spark, sample_tables), result)
+    for partitions in (4, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        assert_same_rows(analyses.cycle_shape_clusters(session, sample_tables), result)
 
 
 def test_few_distinct_shapes_get_a_cluster_each(spark):
@@ -213,3 +217,23 @@ def test_the_classifier_learns_from_earlier_findings_only(spark):
     later_ones_flipped = inspections.withColumn("faulty", F.col("faulty") != (F.col("inspection_id") >= 400))
     assert predict(later_ones_flipped)["fault_probability"] == pytest.approx(result["fault_probability"])
     assert len(set(predict(inspections.where("faulty"))["fault_probability"])) == 1
+
+
+def test_the_plants_classifier_ranks_as_well_as_a_logistic_regression_by_hand(spark, sample_tables):
+    keys = ["series_id", "cycle_counter"]
+    result = analyses.fault_classifier(spark, sample_tables).toPandas().set_index(keys)
+    features = stated_in_sql("model_inputs", sample_tables).to_pandas()
+    cycles = stated_in_sql("segment_features", sample_tables).select([*keys, "cycle_segment_id"]).to_pandas()
+    means = features.merge(cycles).drop(columns="cycle_segment_id").groupby(keys).mean()
+    design, faulty = means.assign(one=1.0).loc[result.index].to_numpy(), result["faulty"].eq(True).to_numpy()
+    train, test = (result["split"].eq(split).to_numpy() for split in ("train", "test"))
+    assert len(result) == len(means)
+
+    weights = np.zeros(design.shape[1])
+    for _ in range(5_000):
+        weights += 0.3 * (faulty[train] - 1 / (1 + np.exp(-design[train] @ weights))) @ design[train] / train.sum()
+
+    def area_under_curve(scores: np.ndarray) -> float:
+        return (scores[test & faulty][:, None] > scores[test & ~faulty]).mean()
+
+    assert area_under_curve(result["fault_probability"].to_numpy()) >= area_under_curve(design @ weights) - 0.05

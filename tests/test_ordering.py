@@ -128,3 +128,12 @@ def test_a_hot_group_is_cut_evenly_and_short_groups_stay_whole(spark):
     blocks = ordered.rows.groupBy(*ordered.partition).count().toPandas()
     assert blocks["count"].max() <= 2_000
     assert blocks[blocks["series_id"] >= 0]["series_id"].is_unique
+
+
+def test_blocks_keep_their_size_when_their_cuts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("cyclewatch.ordering.blocks._MAX_CUTS", 3)
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, 1_000)
+    ordered = Ordered.of(session.range(30_000).selectExpr("string(id DIV 25000) AS series_id", "id AS seq"))
+    assert ordered.rows.groupBy(*ordered.partition).count().agg(F.max("count")).first()[0] <= 1_000
+    assert ordered.scan({"at": ordering.position()}).rows.where("at != seq % 25000").isEmpty()

@@ -7,23 +7,29 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch import Detector, Exports
+from cyclewatch import DetectionRun, Detector, Exports
+from cyclewatch.ordering import MAX_GROUP_ROWS
+from cyclewatch.plans.detectors import OverloadDetector, SpikeDetector
 from cyclewatch.queries import live, models
 from cyclewatch.queries.plant import PLANT
 from cyclewatch.sources.tables import read_table
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.detection import drift_job
-from cyclewatch.streaming.exports import chunk_detection_job
+from cyclewatch.streaming.exports import chunk_detection_job, record_detection_job, rejected_files
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
+from cyclewatch.streaming.late import late_counts
+from cyclewatch.streaming.segments import verdict_job
 from cyclewatch.streaming.sinks import BatchTable, UpsertTable
 from cyclewatch.streaming.sources import stream_exports
+from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.workspace import concurrently
 from tests import made_up_plant
-from tests.support import START, assert_same_rows, columns_of, stated_in_sql
+from tests.support import START, assert_same_rows, columns_of, series, stated_in_sql
 
 
 def _forget_last_commit(folder: Path) -> None:
@@ -101,7 +107,7 @@ def test_a_job_goes_live_with_the_state_of_its_backfill(spark, odd_tables, tmp_p
     older, newer = _cut(sorted(made_up_plant.tables()["readings"]), 3_000)
     history = read_table(spark, odd_tables, "readings").where(F.col("seq") <= older[-1][0])
     for _ in range(2):
-        backfill(history, "readings", "seq", drift_job, str(tmp_path), delivery_rows=1_000)
+        backfill(history, "readings", "seq", drift_job, str(tmp_path), deliveries=3)
     assert len(list((tmp_path / "inbox").iterdir())) == 3
 
     made_up_plant.write_rows("readings", newer, tmp_path / "inbox" / "today.parquet")
@@ -118,6 +124,16 @@ def test_snapshots_keep_an_upsert_table_whole(spark, tmp_path):
         table.upsert(spark.sql(f"SELECT '{key}' AS key, {batch_id} AS value"), batch_id)
         expected[key] = batch_id
         assert dict(table.read().collect()) == expected
+    assert table.versions.batch_ids() == [2, 3, 4, 5]
+
+
+def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    table.write(spark.range(1), 0)
+    spark.range(5, 6).write.parquet(str(tmp_path / "batch_id=1"))
+    assert table.read().collect() == [(0,)]
+    BatchTable(spark, str(tmp_path)).discard_before(9)
+    assert table.batch_ids() == [0]
 
 
 def test_live_scores_equal_those_of_the_saved_model(spark, odd_tables):
@@ -182,3 +198,70 @@ def test_a_failing_chunk_is_recorded_and_the_others_go_on(spark, tmp_path):
     assert "DIVIDE_BY_ZERO" in chunks["error"][1]
     assert "cycle_counter, current" in chunks["error"][4]
     assert columns_of(spark.read.parquet(str(folder / "readings")))["record_no"] == [1, 2, 5, 6, 7]
+
+
+def test_the_spike_detector_judges_each_chunk_alone(spark, tmp_path):
+    # Of three double spikes, one straddles two chunks and one comes before its chunk's window is half full.
+    _land(tmp_path / "inbox", "a.csv", [100 if at in (30, 31, 49, 50, 103, 104, 140, 141) else 10 for at in range(160)])
+    job = chunk_detection_job(stream_exports(spark, str(tmp_path / "inbox")), str(tmp_path), SpikeDetector(PLANT), 50)
+    job.catch_up()
+    chunks = columns_of(job.read(), "chunk_no")
+    assert chunks["chunk_size"] == [50, 50, 50, 10]
+    assert (chunks["anomalies"], chunks["total_anomalies"]) == ([1, 0, 1, 0], [1, 1, 2, 2])
+
+
+def test_a_live_detector_sees_the_extra_columns_of_another_dialect(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("seq;datetime;mc;batch;current;voltage\n70;;Prüf;1;10,5;400\n9;;;1;-;1", "latin-1")
+    (inbox / "b.csv").write_text("datetime;batch;current\n;1;2")
+    options = {"sep": ";", "decimal": ",", "encoding": "latin-1", "name_pattern": r"(\w+)\.csv"}
+    extras = {"seq": "bigint", "voltage": "double"}
+    stream = stream_exports(spark, str(inbox), cycle_column="batch", extra_columns=extras, **options)
+    job = record_detection_job(stream, folder, OverloadDetector())
+    job.catch_up()
+
+    rows = job.read().orderBy("record_no").select("file_id", "record_no", "seq", "mc", "power", "anomaly_flag")
+    assert rows.collect() == [("a", 1, 70, "Prüf", 4200, True), ("a", 2, 9, None, None, False)]
+    assert rejected_files(spark, folder).collect() == [("b", "The header lacks required columns: voltage")]
+    with pytest.raises(ValueError, match="Unknown reader options: seperator"):
+        open_job(spark, "ingest", str(inbox), folder, seperator=";")
+
+
+def test_late_and_repeated_readings_correct_the_table_across_restarts(spark, odd_tables, tmp_path):
+    deliveries = _cut(made_up_plant.tables()["reading_feed"], 1_200, 2_400)
+    expected = stated_in_sql("stream_late_readings", odd_tables)
+    assert_same_rows(_run_with_crashes(spark, "late-readings", deliveries, tmp_path), expected)
+
+    seen, late = {}, {}
+    for _, seq, motor, *_ in itertools.chain(*deliveries):
+        known = seen.setdefault(motor, set())
+        late[motor] = late.get(motor, 0) + (seq not in known and seq < max(known, default=seq))
+        known.add(seq)
+    counts = late_counts(spark, str(tmp_path / "late-readings" / "job"))
+    assert set(counts.collect()) == {(motor, len(seen[motor]), late[motor]) for motor in seen}
+
+
+def test_a_motor_that_fills_a_batch_is_judged_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, 400)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    batch = series(session, np.random.default_rng(3).uniform(1, 2, 4_000))
+    judged = Tracker(batch, str(tmp_path), ["z", "ewma"], PLANT).advance(batch, 0)
+    per_task = [count for _, count in judged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 4_000
+    assert max(per_task) < 1_500
+
+
+def test_live_verdicts_do_not_depend_on_the_cuts_and_rest_on_all_segments(spark, tmp_path):
+    currents = np.random.default_rng(4).uniform(3, 4, 5 * 5_300)
+    history = series(spark, currents, [at // 5 for at in range(len(currents))])
+
+    def verdicts(deliveries: int) -> DataFrame:
+        return backfill(history, "readings", "seq", verdict_job, str(tmp_path / str(deliveries)), deliveries).read()
+
+    whole, *cut = concurrently(spark, *(partial(verdicts, deliveries) for deliveries in (1, 2, 5)))
+    assert whole.count() == 5_299
+    assert_same_rows(whole, DetectionRun(history.where("cycle_counter < 5299")).verdicts)
+    for result in cut:
+        assert_same_rows(result, whole)
