@@ -61,3 +61,8 @@ def risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The risk alerts held to five per motor and hour, with the excess folded into one aggregate."""
     return alerts.apply_alert_budget(risk_alerts(spark, folder), PLANT)
+
+
+def alert_corroboration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each risk alert with what the motor's line-side monitors reported within a minute of it."""
+    return alerts.corroborate_alerts(risk_alerts(spark, folder), read_table(spark, folder, "detector_notices"))

@@ -13,6 +13,7 @@ from cyclewatch.models.scaling import FeatureScaler
 from cyclewatch.operators.fusion import summarize_cycles
 from cyclewatch.operators.reports import score_profile
 from cyclewatch.operators.shape import normalize_cycles
+from cyclewatch.operators.shift import feature_shift
 from cyclewatch.queries.plant import (
     FOREST_NAMES,
     HISTORY_ENDS,
@@ -68,6 +69,12 @@ def iforest_score_later(spark: SparkSession, folder: str) -> DataFrame:
     return graded.withColumnsRenamed(FOREST_NAMES)
 
 
+def feature_shift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which motors' saved models need retraining: how far each feature has moved since the training history."""
+    features, bound = plant_features(spark, folder)
+    return feature_shift(features, is_history(), PLANT, bound)
+
+
 def fleet_iforest(spark: SparkSession, folder: str) -> DataFrame:
     """Every segment scored by one forest for all motors, so that scores compare across the fleet."""
     scores = FleetIsolationForest(PLANT).fit_predict(*plant_features(spark, folder))

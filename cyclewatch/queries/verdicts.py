@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.severity import CRITICAL
-from cyclewatch.operators import evaluation, reports
+from cyclewatch.operators import calibration, evaluation, reports
 from cyclewatch.operators.cycles import cycle_diagnostics
 from cyclewatch.operators.fusion import SUMMARY_COLUMNS, VOTE_COLUMNS, revote_with_tuned_drift
 from cyclewatch.plans import jobs
@@ -129,6 +129,14 @@ def detector_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_detectors(distance_run(spark, folder).verdicts, read_table(spark, folder, "inspections"))
 
 
+def limit_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each detector's number separates the cycles that technicians found faulty, and its best limit."""
+    run = distance_run(spark, folder, statistics=["inrush_mask", "z", "cusum_pos"])
+    risk = run.risk
+    measures = calibration.cycle_measures(run.summary, run.shapes, risk)
+    return calibration.calibrate_limits(measures, read_table(spark, folder, "inspections"))
+
+
 def verdict_group_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each motor's critical, warn and info cycles compared by length and current, as a sanity check."""
     diagnostics = cycle_diagnostics(read_table(spark, folder, "readings"), PLANT)
