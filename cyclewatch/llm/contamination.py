@@ -9,6 +9,7 @@ within the budget is missed.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,19 +33,21 @@ _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 class Tolerance:
     """What counts as a leak.
 
-    Items are cut into half-overlapping passages of between `passage_length` characters and twice as
-    many; a shorter item is one passage, and one under `least_length` is no evidence. A passage may differ
-    from the document by `error_rate` edits per character. Every other passage tiles the item, so an
-    item that occurs whole at that rate is always found. `gram_length` changes only the speed.
+    Items are cut into passages of `passage_length` characters that start every `stride` characters and
+    at the item's end, so a quotation as long as both together always holds one. A shorter item is one
+    passage, and one under `least_length` is no evidence. A passage may differ from the document by
+    `error_rate` edits per character. `gram_length` changes only the speed.
     """
 
     error_rate: float = 0.1
     passage_length: int = 80
+    stride: int = 20
     least_length: int = 30
     gram_length: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 0.5 or min(self.passage_length, self.least_length, self.gram_length) < 1:
+        lengths = (self.passage_length, self.stride, self.least_length, self.gram_length)
+        if not 0 <= self.error_rate < 0.5 or min(lengths) < 1:
             raise ValueError("The error rate must be at least 0 and under 0.5, and lengths must be positive")
 
 
@@ -76,7 +79,7 @@ class _GramIndex:
         self.codes, self.starts = np.concatenate([passage.codes for passage in passages]), offsets_of(self.lengths)
 
         grams = ranges(self.starts[:-1], self.lengths - q + 1)
-        self.bits = min(24, (16 * len(grams)).bit_length())
+        self.bits = min(23, (16 * len(grams)).bit_length())
         slots = self._slots(self.codes)[grams]
         grams = grams[np.argsort(slots, kind="stable")]
         self.passage = owners_of(self.starts)[grams]
@@ -151,13 +154,15 @@ class _Search:
         """One for each q, since a short passage needs shorter q-grams for its bound to be positive."""
         folded, limits = _Folded(Characters([text for _, text in self.items])), self.tolerance
         by_gram_length: dict[int, list[_Passage]] = {}
-        for item, (start, length) in enumerate(zip(folded.offsets, np.diff(folded.offsets) - 1)):
-            halves = 2 * max(length // limits.passage_length, 1) if length >= limits.least_length else 1
-            cuts = start + np.arange(halves + 1) * length // halves
-            for first, beyond in zip(cuts, cuts[2:]):
-                budget = int((beyond - first) * limits.error_rate + 1e-9)
-                q = min(limits.gram_length, int(beyond - first) // (budget + 1))
-                by_gram_length.setdefault(q, []).append(_Passage(item, folded.codes[first:beyond], budget))
+        for item, (start, beyond) in enumerate(itertools.pairwise(folded.offsets.tolist())):
+            codes = folded.codes[start : max(start, beyond - 1)]
+            if len(codes) < limits.least_length:
+                continue
+            length = min(len(codes), limits.passage_length)
+            budget, last = int(length * limits.error_rate + 1e-9), len(codes) - length
+            passages = by_gram_length.setdefault(min(limits.gram_length, length // (budget + 1)), [])
+            for first in (*range(0, last, limits.stride), last):
+                passages.append(_Passage(item, codes[first : first + length], budget))
         return [_GramIndex(passages, q) for q, passages in by_gram_length.items()]
 
     def __call__(self, characters: Characters) -> pa.Array:
@@ -190,7 +195,7 @@ def _shards(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple[in
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), max_characters: int = 2_000_000
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), max_characters: int = 1_000_000
 ) -> DataFrame:
     """Add `leaks`, the places where the `text` holds a passage of `benchmark` (`item_id`, `text`).
 

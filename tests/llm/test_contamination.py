@@ -33,6 +33,11 @@ def _fewest_edits(passage: str, text: str) -> int:
     return costs.min()
 
 
+def _closest_passage(item: str, text: str) -> int:
+    passages = [item[-80:], *(item[start : start + 80] for start in range(0, len(item) - 80, 20))]
+    return min(_fewest_edits(passage, text) for passage in passages)
+
+
 def _edited(chance: random.Random, text: str, edits: int) -> str:
     characters, kinds = list(text), chance.choice([[""], ["#"], ["{}#"], ["", "#", "{}#"]])
     for at in chance.sample(range(len(text)), edits):
@@ -54,18 +59,18 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, monkeypatch,
     benchmark = table(spark, _ITEMS, enumerate(items))
     rows = rows_of(find_contamination(documents(spark, texts), benchmark, Tolerance(error_rate)))
     for text, row in zip(texts, rows):
-        distances = {at: _fewest_edits(item, text) for at, item in enumerate(items)}
-        expected = {at: edits for at, edits in distances.items() if edits <= len(items[at]) * error_rate + 1e-9}
+        distances = {at: _closest_passage(item, text) for at, item in enumerate(items)}
+        expected = {at: edits for at, edits in distances.items() if edits <= len(items[at][:80]) * error_rate + 1e-9}
         assert {leak["item_id"]: leak["edits"] for leak in row["leaks"]} == expected
         for leak in row["leaks"]:
-            assert _fewest_edits(items[leak["item_id"]], f"~{text[leak['start'] : leak['end']]}~") <= leak["edits"]
+            assert _closest_passage(items[leak["item_id"]], f"~{text[leak['start'] : leak['end']]}~") <= leak["edits"]
     assert 40 < sum(bool(row["leaks"]) for row in rows) < 140
 
 
 def test_parts_of_items_case_spacing_and_odd_rows(spark):
     chance = random.Random(8)
     item, other, filler = prose(chance, 12), prose(chance, 3), "😀 " + prose(chance, 30_000)
-    texts = [None, "", filler, f"{filler} {item}", item.upper().replace(" ", " \n\t"), item[100:330], item[:60], other]
+    texts = [None, "", filler, f"{filler} {item}", item.upper().replace(" ", " \n\t"), item[107:207], item[:60], other]
     texts += [item[: len(item) // 2 - 20][-50:], item[len(item) // 2 - 20 :][:50], "a" * 5_000]
     items = [(1, item), (1, item), (2, None), (3, ""), (4, filler[2:20]), (None, other), (5, "a" * 90)]
     corpus = with_clashing_columns(documents(spark, texts)).withColumn("leaks", F.lit(1))

@@ -52,7 +52,7 @@ def test_nine_in_ten_true_neighbours_are_found(database):
     recall, error = database.sql(f"""
         SELECT count(found.score) / count(*), max(abs(found.score - exact.score))
         FROM ({sql.EXACT_NEIGHBOURS}) exact LEFT JOIN embedding_neighbours found USING (query_id, vec_id)
-    """).fetchone()
+    """).fetchall()[0]
     assert recall >= 0.9
     assert error < 1e-14
 
@@ -81,6 +81,6 @@ def test_every_page_stays_and_loses_its_markup(database):
     pages, removed, with_markup = database.sql("""
         SELECT count(*), sum(removed_lines), count(*) FILTER (regexp_matches(text, '</?[a-z]+>'))
         FROM pages_without_boilerplate
-    """).fetchone()
+    """).fetchall()[0]
     assert (pages, with_markup) == (len(database.table("pages")), 0)
     assert removed > 0
