@@ -101,8 +101,13 @@ def aggregate_cycles(
     readings: DataFrame,
     aggregates: Mapping[str, CycleAggregate | Callable[[np.ndarray], float]],
     settings: Settings = DEFAULTS,
+    max_gathered_rows: int = 2_000_000,
 ) -> DataFrame:
-    """One row per cycle with a column per user aggregate."""
+    """One row per cycle with a column per user aggregate.
+
+    A function without a `distributed` form needs a whole cycle in one task. If a cycle has more than
+    `max_gathered_rows` readings, that raises rather than exhaust an executor's memory.
+    """
     wanted = {
         name: aggregate if isinstance(aggregate, CycleAggregate) else CycleAggregate(aggregate)
         for name, aggregate in aggregates.items()
@@ -119,6 +124,8 @@ def aggregate_cycles(
     for name, aggregate in wanted.items():
         if aggregate.distributed:
             columns.append(aggregate.distributed(long_rows, keys).withColumnRenamed("value", name))
+        elif sizes.longest > max_gathered_rows:
+            raise ValueError(f"{name} needs a distributed form: a cycle has {sizes.longest} readings.")
         else:
             _log.warning("%s has no distributed form, so a cycle of %d readings goes to one task.", name, sizes.longest)
             columns.append(_apply_to_whole_cycles(long_rows, keys, {name: aggregate}))

@@ -66,3 +66,6 @@ def test_user_aggregates_see_the_currents_in_order(any_layout):
     readings = series(any_layout, [4, 1, 9, 2, 7], cycles=[1, 1, 2, 1, 1]).orderBy(F.desc("seq"))
     aggregates = {"change": lambda currents: currents[-1] - currents[0], "mad": MEDIAN_ABSOLUTE_DEVIATION}
     assert sorted(aggregate_cycles(readings, aggregates).collect()) == [("motor", 1, 3, 1.5), ("motor", 2, 0, 0)]
+    if any_layout.conf.get("spark.cyclewatch.maxGroupRows", None):
+        with pytest.raises(ValueError, match="change needs a distributed form"):
+            aggregate_cycles(readings, aggregates, max_gathered_rows=3)
