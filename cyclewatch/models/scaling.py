@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import HUGE, SHRINK
@@ -18,14 +18,15 @@ from cyclewatch.workspace import store
 _NOISE = 1e-13
 
 
-def _known(feature: str) -> str:
-    return f"if(abs(double(`{feature}`)) < double('inf'), double(`{feature}`), NULL)"
+def _known(features: Sequence[str]) -> Column:
+    """The features as one array, null where they are not finite."""
+    values = (f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
 
 
-def _without_overflow(statistic: str, x: str) -> str:
+def _without_overflow(statistic: Callable[[Column], Column], x: Column) -> Column:
     """An aggregate that grows in proportion to `x`, taken of shrunken values where any is huge."""
-    plain, shrunken = statistic.format(x), statistic.format(f"{x} * {SHRINK}d")
-    return f"if(max(abs({x})) < {HUGE}d, {plain}, {shrunken} / {SHRINK}d)"
+    return F.when(F.max(F.abs(x)) < HUGE, statistic(x)).otherwise(statistic(x * SHRINK) / SHRINK)
 
 
 @dataclass(frozen=True)
@@ -42,16 +43,17 @@ class FeatureScaler:
     @classmethod
     def fit(cls, table: DataFrame, features: Sequence[str]) -> FeatureScaler:
         require_columns(table.columns, [SERIES, *features], "Scaling features")
-        values = {f"x{index}": _known(feature) for index, feature in enumerate(features)}
-        known = table.selectExpr(SERIES, *(f"{value} AS {x}" for x, value in values.items()))
-        centers = ", ".join(f"nvl({_without_overflow('avg({})', x)}, 0)" for x in values)
-        scales = ", ".join(
-            f"if(max({x}) - min({x}) > {_NOISE} * abs(max({x})), "
-            f"{_without_overflow('stddev_pop({})', x)} * sqrt(count({x}) / count(*)), 0)"
-            for x in values
+        x = F.col("x")
+        scale = _without_overflow(F.stddev_pop, x) * F.sqrt(F.count(x) / F.count("*"))
+        varies = F.max(x) - F.min(x) > _NOISE * F.abs(F.max(x))
+        # One row per feature keeps the aggregate small. Planning one for all features takes longer than running it.
+        per_feature = table.select(SERIES, F.posexplode(_known(features)).alias("index", "x")).groupBy(SERIES, "index")
+        described = per_feature.agg(
+            F.zeroifnull(_without_overflow(F.avg, x)).alias("center"), F.when(varies, scale).otherwise(0).alias("scale")
         )
-        statistics = F.expr(f"array({centers}) AS centers"), F.expr(f"array({scales}) AS scales")
-        return cls(tuple(features), known.groupBy(SERIES).agg(*statistics))
+        in_order = F.sort_array(F.collect_list(F.struct("index", "center", "scale")))
+        statistics = described.groupBy(SERIES).agg(in_order.center.alias("centers"), in_order.scale.alias("scales"))
+        return cls(tuple(features), statistics)
 
     def stored(self) -> FeatureScaler:
         """Compute the statistics now, so that using them no longer reads the training table."""
@@ -60,12 +62,10 @@ class FeatureScaler:
     def with_vector(self, table: DataFrame, name: str) -> DataFrame:
         """Add the standardised features as one array; null for a motor that was not fitted."""
         require_columns(table.columns, [SERIES, *self.features], "Scaling features")
-        scaled = [
-            F.expr(f"nvl(try_divide({_known(feature)} / 2 - centers[{index}] / 2, scales[{index}] / 2), 0)")
-            for index, feature in enumerate(self.features)
-        ]
-        vector = F.when(F.col("centers").isNotNull(), F.array(*scaled))
-        return attach(table, self.statistics, [SERIES]).select(*table.columns, vector.alias(name))
+        halved = "nvl(try_divide(unscaled[{0}] / 2 - centers[{0}] / 2, scales[{0}] / 2), 0)"
+        scaled = F.expr(f"array({', '.join(map(halved.format, range(len(self.features))))})")
+        joined = attach(table, self.statistics, [SERIES]).withColumn("unscaled", _known(self.features))
+        return joined.select(*table.columns, F.when(F.col("centers").isNotNull(), scaled).alias(name))
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace each feature by its standardised value."""
