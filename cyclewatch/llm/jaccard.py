@@ -30,6 +30,11 @@ from cyclewatch.llm.tiles import LEFT, RIGHT, map_tiles, rows_on
 _SETS_PER_PART = 512
 _SHINGLES_PER_PART = 1 << 20
 _BITS_PER_SHINGLE = 4
+_CELL = ["block", "band"]
+
+# Up to this many sets in a cell, comparing all their pairs costs less than a second pass.
+_CROWD = 10_000
+_SETS_PER_LOT = 100
 
 
 def bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -84,6 +89,10 @@ def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _components(pairs: DataFrame) -> DataFrame:
+    return connected_components(pairs).withColumnRenamed("node", "id")
+
+
 class JaccardJoin:
     """The links between `documents` (`doc_id`, `text`) whose similarity is `threshold` or more.
 
@@ -123,8 +132,11 @@ class JaccardJoin:
         placed = skew_join(rarest, leaders.where("count > 1"), ["shingle"], ["id"], counted="count")
         return placed.groupBy("id", "size").agg(F.collect_set("block").alias("blocks"))
 
-    def _map_tiles(self, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-        """Bands grow by the factor 1 / threshold, so a set's larger partners are in its band or the next."""
+    def _cells(self) -> DataFrame:
+        """Each class in the size bands of its blocks.
+
+        Bands grow by the factor 1 / threshold, so a set's larger partners are in its band or the next.
+        """
         band = F.floor(F.log("size") / (1e-6 - math.log(self._threshold)))
         bands = F.array(
             F.struct(band.alias("band"), F.lit(LEFT | RIGHT).alias("sides")),
@@ -132,9 +144,27 @@ class JaccardJoin:
         )
         load = F.greatest(F.col("size") / _SHINGLES_PER_PART, F.lit(1 / _SETS_PER_PART)).alias("load")
         members = self._blocks.select("id", "size", F.explode("blocks").alias("block"))
-        entries = members.select("id", "block", load, F.inline(bands))
+        return members.select("id", "block", load, F.lit(0).alias("lot"), F.inline(bands))
+
+    def _map_tiles(
+        self, cells: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    ) -> DataFrame:
         payloads = self._blocks.join(self._classes.select("id", "copies", "shingles"), "id")
-        return map_tiles(entries, payloads, ["block", "band"], ["id"], compare, schema)
+        return map_tiles(cells, payloads, [*_CELL, "lot"], ["id"], compare, schema)
+
+    def _linked(self, cells: DataFrame) -> DataFrame:
+        """For each linked class of each tile: its number of `links` there, and a `root` that it is connected to."""
+        threshold = self._threshold
+
+        def compare(tile: pa.RecordBatch) -> pa.RecordBatch:
+            tile = tile.sort_by("id")
+            ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+            first, second, _ = _links(tile, threshold)
+            links = np.bincount(np.r_[first, second], copies[np.r_[second, first]], len(ids)).astype(np.int64)
+            columns = [ids, ids[_roots(len(ids), first, second)], links]
+            return pa.record_batch([column[links > 0] for column in columns], ["id", "root", "links"])
+
+        return store(self._map_tiles(cells, compare, "id bigint, root bigint, links bigint"), "linked")
 
     def _per_document(self, classes: DataFrame) -> DataFrame:
         """Every document with the columns of its class, which are null where it had no need of one."""
@@ -157,30 +187,19 @@ class JaccardJoin:
             columns = [ends.min(axis=0), ends.max(axis=0), links[2] / (sizes.sum(axis=0) - links[2])]
             return pa.record_batch(columns, ["class_id", "other_class_id", "similarity"])
 
-        return self._map_tiles(compare, "class_id bigint, other_class_id bigint, similarity double")
+        return self._map_tiles(self._cells(), compare, "class_id bigint, other_class_id bigint, similarity double")
 
     def groups(self) -> DataFrame:
         """`doc_id`, `n_shingles`, `component_id` (the smallest id reachable by links) and `n_links`.
 
-        No pair leaves its tile: a tile reports one row for each linked set, with its count of links and
-        one set that stands for all it is connected to there.
+        No pair leaves its tile. Counting links still means comparing every pair of a crowd of near copies,
+        in many tasks; `components` avoids that.
         """
-        threshold = self._threshold
-
-        def compare(tile: pa.RecordBatch) -> pa.RecordBatch:
-            tile = tile.sort_by("id")
-            ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-            first, second, _ = _links(tile, threshold)
-            links = np.bincount(np.r_[first, second], copies[np.r_[second, first]], len(ids)).astype(np.int64)
-            columns = [ids, ids[_roots(len(ids), first, second)], links]
-            return pa.record_batch([column[links > 0] for column in columns], ["id", "root", "links"])
-
-        linked = store(self._map_tiles(compare, "id bigint, root bigint, links bigint"), "linked")
-        components = connected_components(linked.select("id", "root")).withColumnRenamed("node", "id")
+        linked = self._linked(self._cells())
         classes = (
             self._classes.select("digest", "id", "copies")
             .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-            .join(components, "id", "left")
+            .join(_components(linked.select("id", "root")), "id", "left")
         )
         return self._per_document(classes).select(
             "doc_id",
@@ -189,10 +208,48 @@ class JaccardJoin:
             (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
         )
 
+    def components(self) -> DataFrame:
+        """`doc_id` and the `component_id` of `groups`, at a cost that is linear in a well-connected crowd."""
+        cells = self._cells()
+        sizes = cells.groupBy(*_CELL).agg(F.count("*").alias("rows"))
+        crowds = sizes.where(F.col("rows") > _CROWD)
+        if crowds.count():
+            components = self._connect_crowds(cells, store(crowds, "crowds"))
+        else:
+            components = _components(self._linked(cells).select("id", "root"))
+        members = self._per_document(self._classes.select("digest", "id").join(components, "id", "left"))
+        return members.select("doc_id", F.coalesce("component", "id", "doc_id").alias("component_id"))
+
+    def _connect_crowds(self, cells: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The components, found without comparing all pairs of the crowded cells.
+
+        Each member of such a cell is first compared within two small lots, which connects most of them.
+        Two members of the largest component so found can add nothing, so only the pairs with an outsider
+        are compared after that.
+        """
+        cells = store(skew_join(cells, crowds, _CELL, ["id"], "left", "rows"), "cells")
+        lots = F.ceil(2 * F.col("rows") / min(_SETS_PER_LOT, _SETS_PER_PART))
+        drawn = F.array(*(F.zeroifnull(F.pmod(F.xxhash64(F.lit(draw), "id"), lots)) for draw in range(2)))
+        found = self._linked(cells.withColumn("lot", F.explode(F.array_distinct(drawn))))
+        components = _components(found.select("id", "root"))
+
+        crowded = cells.where("rows IS NOT NULL").drop("rows", "lot").join(components, "id", "left")
+        crowded = store(crowded.withColumn("component", F.coalesce("component", "id")), "crowded")
+        shares = crowded.groupBy(*_CELL, "component").count().groupBy(*_CELL)
+        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+        leading = shares.agg(largest, F.sum("count").alias("rows"))
+        crowded = skew_join(crowded, leading, _CELL, ["id"], counted="rows")
+        # Lot 0 sets the outsiders against everyone, and lot 1 the others against the outsiders.
+        is_outsider = F.col("component") != F.col("largest")
+        allowed = F.when(is_outsider, F.lit([LEFT | RIGHT, RIGHT])).otherwise(F.lit([RIGHT, LEFT]))
+        rest = crowded.select("*", F.posexplode(allowed).alias("lot", "allowed"))
+        rest = store(rest.withColumn("sides", F.expr("sides & allowed")).where("sides != 0"), "outsiders")
+        return _components(components.union(self._linked(rest).select("id", "root")))
+
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep of each group of `JaccardJoin` the one row with the smallest id. Rows without an id all stay."""
-    groups = JaccardJoin(documents, threshold, width).groups()
+    groups = JaccardJoin(documents, threshold, width).components()
     keepers = store(groups.where("doc_id = component_id").select("doc_id"), "keepers")
     kept = packed(documents, doc_id=F.col("doc_id").cast("long")).join(keepers, "doc_id", "left_semi")
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))

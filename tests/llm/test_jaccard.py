@@ -43,6 +43,7 @@ def _corpus() -> list[str | None]:
 @pytest.mark.parametrize(("threshold", "width", "sets_per_part"), [(0.75, 5, 512), (0.5, 2, 3)])
 def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, threshold, width, sets_per_part):
     monkeypatch.setattr(jaccard, "_SETS_PER_PART", sets_per_part)
+    monkeypatch.setattr(jaccard, "_CROWD", sets_per_part)
     texts = _corpus()
     sets = [_shingles(text, width) for text in texts]
     links = {}
@@ -60,6 +61,7 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, threshold, widt
     groups = rows_of(join.groups())
     assert [row["n_shingles"] for row in groups] == list(map(len, sets))
     assert [row["component_id"] for row in groups] == component
+    assert [row["component_id"] for row in rows_of(join.components())] == component
     assert [row["n_links"] for row in groups] == [sum(own in pair for pair in links) for own in range(len(sets))]
 
     classes = [row["class_id"] for row in rows_of(join.membership())]
