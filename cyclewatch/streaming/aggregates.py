@@ -1,21 +1,72 @@
 """Tables that stay current under input which arrives in any order, however late.
 
-There is no watermark, because backlogs and resent notices turn up after months. State therefore
-grows with the number of keys, and is kept on disk.
+There is no watermark, because backlogs and resent notices turn up after months, and no state store
+either. A batch is summarised by itself, and its summaries are merged with the stored rows of their keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import clock_hour
-from cyclewatch.functions.severity import CRITICAL, WARN, worst_severity
+from cyclewatch.functions.severity import CRITICAL, WARN, severity_rank, worst_severity
 from cyclewatch.operators.cycles import cycle_keys, per_cycle_stats
-from cyclewatch.operators.events import highest_ranked_severity
 from cyclewatch.schema import CURRENT, CYCLE, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import LiveJob, upsert_job
+from cyclewatch.streaming.sinks import BatchTable, LiveJob, Process, UpsertTable, keyed_job, keyed_table
+from cyclewatch.workspace import store
+
+_NOTICE = "notice_id"
+
+
+def _merging_job(
+    stream: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    merged: Sequence[Column],
+    hidden: Sequence[str] = (),
+    admit: Process = lambda batch, _: batch,
+) -> LiveJob:
+    """Keep one row per key: the aggregates `merged` over its stored row and its summary in each batch.
+
+    `admit` picks the rows of a batch that count. `hidden` columns only serve merging; readers do not see them.
+    """
+    schema = summarize(stream).groupBy(*keys).agg(*merged).schema
+    table = keyed_table(stream.sparkSession, folder, keys, schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
+        summaries = store(summarize(admit(batch, batch_id)), "summaries")
+        stored = table.latest(table.versions_around(summaries, batch_id).join(summaries, list(keys), "left_semi"))
+        return summaries.unionByName(stored).groupBy(*keys).agg(*merged)
+
+    return replace(keyed_job(stream, folder, keys, merge, schema), read=lambda: table.read().drop(*hidden))
+
+
+def _once_each(notices: DataFrame, folder: str) -> Process:
+    """Admit each notice in the first batch that brings it. The ids seen so far are a table of their own."""
+    ids = BatchTable(notices.sparkSession, f"{folder}/seen_notices", notices.select(_NOTICE).schema)
+    seen = UpsertTable(ids, [_NOTICE])
+
+    def admit(batch: DataFrame, batch_id: int) -> DataFrame:
+        fresh = batch.dropDuplicates([_NOTICE]).join(seen.versions_around(batch, batch_id), _NOTICE, "left_anti")
+        fresh = store(fresh, "fresh-notices")
+        seen.upsert(fresh.select(_NOTICE), batch_id)
+        return fresh
+
+    return admit
+
+
+def _pooled_deviation() -> Column:
+    """Aggregate: the sample deviation of one or two summaries together (Chan, Golub and LeVeque, 1979)."""
+    count, deviation = F.col("n_readings"), F.zeroifnull("std")
+    apart = F.when(F.max("max") > F.min("min"), F.max("mean") - F.min("mean")).otherwise(0.0)
+    squares = F.sum(deviation * deviation * (count - 1)) + apart * apart * F.min(count) * F.max(count) / F.sum(count)
+    return F.sqrt(F.try_divide(squares, F.sum(count) - 1))
 
 
 def cycle_stats_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
@@ -25,39 +76,63 @@ def cycle_stats_job(readings: DataFrame, folder: str, settings: Settings = DEFAU
         **{name: (CURRENT, name) for name in ("mean", "std", "min", "max")},
         "first_time": (TIME, lambda time: F.min_by(time, SEQ)),
         "last_current": (CURRENT, "last"),
+        "first_seq": (SEQ, "min"),
+        "last_seq": (SEQ, "max"),
     }
-    return upsert_job(per_cycle_stats(readings, statistics, settings), folder, cycle_keys(settings))
+    merged = [
+        F.sum("n_readings").alias("n_readings"),
+        (F.sum(F.col("mean") * F.col("n_readings")) / F.sum("n_readings")).alias("mean"),
+        _pooled_deviation().alias("std"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.min_by("first_time", "first_seq").alias("first_time"),
+        F.max_by("last_current", "last_seq").alias("last_current"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+    ]
 
+    def summarize(batch: DataFrame) -> DataFrame:
+        return per_cycle_stats(batch, statistics, settings)
 
-def _once_each(notices: DataFrame) -> DataFrame:
-    return notices.select("notice_id", SERIES, CYCLE, TIME, "severity").dropDuplicates(["notice_id"])
+    return _merging_job(readings, folder, cycle_keys(settings), summarize, merged, ["first_seq", "last_seq"])
 
 
 def cycle_severity_job(notices: DataFrame, folder: str) -> LiveJob:
     """Keep each cycle's number of notices, worst severity and latest time current."""
-    keys = [SERIES, CYCLE]
-    per_cycle = (
-        _once_each(notices.dropna(subset=keys))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_events"),
-            highest_ranked_severity("notice_id").alias("overall_severity"),
-            F.max(TIME).alias("last_time"),
-        )
+    keys, severity = [SERIES, CYCLE], F.col("overall_severity")
+    placed = notices.dropna(subset=keys).select(
+        *keys, _NOTICE, F.col("severity").alias("overall_severity"), F.col(TIME).alias("last_time")
     )
-    return upsert_job(per_cycle, folder, keys)
+    precedence = F.struct(-severity_rank(severity), _NOTICE)
+    merged = [
+        F.sum("n_events").alias("n_events"),
+        F.min_by(severity, precedence).alias("overall_severity"),
+        F.max("last_time").alias("last_time"),
+        F.min_by(_NOTICE, precedence).alias(_NOTICE),
+    ]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("n_events", F.lit(1)).groupBy(*keys).agg(*merged)
+
+    return _merging_job(placed, folder, keys, summarize, merged, [_NOTICE], _once_each(placed, folder))
 
 
 def alert_budget_job(notices: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Keep, per motor and clock hour, how many alerts fit the budget and how many are held for an aggregate."""
-    alerts = _once_each(notices.where(F.col("severity").isin(WARN, CRITICAL)).dropna(subset=[SERIES, TIME]))
-    count = F.count("*")
+    keys, hour = [SERIES, "hour_start"], clock_hour(F.col(TIME)).alias("hour_start")
+    alerts = notices.where(F.col("severity").isin(WARN, CRITICAL)).dropna(subset=[SERIES, TIME])
+    alerts = alerts.select(SERIES, hour, _NOTICE, F.col("severity").alias("worst_severity"))
+    count = F.sum("n_alerts")
     sent = F.least(count, F.lit(settings.risk.max_alerts_per_hour))
-    per_hour = alerts.groupBy(SERIES, clock_hour(F.col(TIME)).alias("hour_start")).agg(
+    merged = [
         count.alias("n_alerts"),
         sent.alias("n_sent"),
         (count - sent).alias("n_held"),
         (count > sent).alias("over_budget"),
-        worst_severity(F.col("severity")).alias("worst_severity"),
-    )
-    return upsert_job(per_hour, folder, [SERIES, "hour_start"])
+        worst_severity(F.col("worst_severity")).alias("worst_severity"),
+    ]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("n_alerts", F.lit(1)).groupBy(*keys).agg(*merged)
+
+    return _merging_job(alerts, folder, keys, summarize, merged, admit=_once_each(alerts, folder))

@@ -17,9 +17,6 @@ from cyclewatch.workspace import temporary_workspace
 BATCH = "batch_id"
 _COMMITTED = "_COMMITTED"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 Process = Callable[[DataFrame, int], DataFrame]
 
 
@@ -132,6 +129,15 @@ class UpsertTable:
         snapshot = max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
         return self.versions.read_batches(range(snapshot, batch_id))
 
+    def versions_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """`versions_before`, within the range that the last key has in `rows`. Parquet skips what lies outside."""
+        key = self.keys[-1]
+        versions = self.versions_before(batch_id)
+        # As text, a time without a zone comes back untouched by the local one.
+        ends = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"))
+        low, high = (F.lit(end).cast(versions.schema[key].dataType) for end in ends.first())
+        return versions.where(F.col(key).between(low, high))
+
     def read(self) -> DataFrame:
         return self.latest(self.versions_before(max(self.versions.batch_ids(), default=-1) + 1))
 
@@ -142,15 +148,11 @@ class UpsertTable:
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A stream with its sink and checkpoint. `read()` gives the table as it stands.
-
-    A job with `growing_state` keeps it in RocksDB, off the heap, unless the session names a store.
-    """
+    """A stream with its sink and checkpoint. `read()` gives the table as it stands."""
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    growing_state: bool = False
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Run until stopped, resuming from the checkpoint."""
@@ -161,29 +163,14 @@ class LiveJob:
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A query reads these from the session as it starts, and its checkpoint keeps them for good.
-        wanted = {SHUFFLE_PARTITIONS: fixed_partitions(self.spark)}
-        if self.growing_state:
-            wanted[_STATE_STORE] = _STATE_ON_DISK
-        unset = [key for key in wanted if self.spark.conf.get(key, None) is None]
+        # A query reads the setting from the session as it starts, and its checkpoint keeps it for good.
+        if self.spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+            return writer.start()
+        self.spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(self.spark))
         try:
-            for key in unset:
-                self.spark.conf.set(key, wanted[key])
             return writer.start()
         finally:
-            for key in unset:
-                self.spark.conf.unset(key)
-
-
-def _checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-
-
-def upsert_job(stream: DataFrame, folder: str, keys: Sequence[str]) -> LiveJob:
-    """Keep `<folder>/table` equal to a streaming aggregate, writing only the rows that change."""
-    table = UpsertTable(BatchTable(stream.sparkSession, f"{folder}/table", stream.schema), keys)
-    writer = _checkpointed(stream, folder).outputMode("update").foreachBatch(table.upsert)
-    return LiveJob(stream.sparkSession, writer, table.read, growing_state=True)
+            self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def _for_each_batch(
@@ -193,7 +180,7 @@ def _for_each_batch(
         with temporary_workspace(stream.sparkSession):
             write(process(batch, batch_id), batch_id)
 
-    return _checkpointed(stream, folder).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
 
 
 def per_batch_job(stream: DataFrame, folder: str, process: Process, schema: StructType | None = None) -> LiveJob:
@@ -202,9 +189,14 @@ def per_batch_job(stream: DataFrame, folder: str, process: Process, schema: Stru
     return LiveJob(table.spark, _for_each_batch(stream, folder, process, table.write), table.read)
 
 
+def keyed_table(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | None) -> UpsertTable:
+    """The table that the `keyed_job` in `folder` writes."""
+    return UpsertTable(BatchTable(spark, f"{folder}/table", schema), keys)
+
+
 def keyed_job(
     stream: DataFrame, folder: str, keys: Sequence[str], process: Process, schema: StructType | None = None
 ) -> LiveJob:
     """Like `per_batch_job`, but a row replaces the earlier one with its `keys`."""
-    table = UpsertTable(BatchTable(stream.sparkSession, f"{folder}/table", schema), keys)
+    table = keyed_table(stream.sparkSession, folder, keys, schema)
     return LiveJob(stream.sparkSession, _for_each_batch(stream, folder, process, table.upsert), table.read)

@@ -90,6 +90,27 @@ def test_upsert_jobs_take_input_in_any_order(spark, odd_tables, tmp_path, table,
     _assert_jobs_match_sql(spark, statements, _cut(made_up_plant.tables()[table], 100, 200), tmp_path, odd_tables)
 
 
+def test_late_readings_merge_into_stored_cycles_without_a_state_store(spark, tmp_path):
+    currents = {1: [1e6 + x for x in (0.1, 0.4, 0.2, 0.9, 0.3, 0.7, 0.5)], 2: [1e30 / 3] * 7, 3: [4.0]}
+    samples = [(cycle, x) for cycle, own in currents.items() for x in own]
+    rows = [(seq, "motor", START, None, cycle, None, x) for seq, (cycle, x) in enumerate(samples)]
+    deliveries = [rows[3:10], rows[:1] + rows[10:], [(99, "motor", START, None, 1, None, None)], rows[1:3]]
+    stats = columns_of(_run_with_crashes(spark, "cycle-stats", deliveries, tmp_path), "cycle_counter")
+    assert stats["n_readings"] == [7, 7, 1]
+    assert stats["std"] == [pytest.approx(np.std(currents[1], ddof=1)), 0, None]
+    assert stats["last_current"] == [own[-1] for own in currents.values()]
+    assert not (tmp_path / "cycle-stats" / "job" / "checkpoint" / "state").exists()
+
+
+def test_a_batch_reads_only_the_stored_range_of_its_keys(spark, tmp_path):
+    table = UpsertTable(BatchTable(spark, str(tmp_path), spark.range(0).schema), ["id"])
+    table.upsert(spark.range(100), 0)
+    around = table.versions_around(spark.range(40, 43, 2), 1)
+    assert columns_of(around, "id")["id"] == [40, 41, 42]
+    assert "GreaterThanOrEqual(id,40)" in around._jdf.queryExecution().executedPlan().toString()
+    assert table.versions_around(spark.range(0), 1).isEmpty()
+
+
 def test_a_spike_is_found_across_a_restart_between_its_readings(spark, tmp_path):
     currents = [100.0 if at in (40, 41) else 10.0 for at in range(60)]
     rows = [(at, "motor", START + timedelta(seconds=at / 2), None, 1, None, x) for at, x in enumerate(currents)]
