@@ -34,6 +34,39 @@ JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
 
+PAGES_WITHOUT_BOILERPLATE = r"""
+WITH marked_up AS (
+    SELECT page_id,
+        lower(regexp_extract(trim(url), '^(?:[^/]*//)?(?:[^/?#]*@)?([^/?#:]*)', 1)) AS authority,
+        regexp_replace(
+            regexp_replace(html, '(?is)<script\b.*?(</script>|$)|<style\b.*?(</style>|$)|<!--.*?(-->|$)', '', 'g'),
+            '(?i)</?(title|p|div|br|li|ul|ol|nav|h[1-6]|header|footer|article|section|aside|table|tr|pre)\b[^<>]*>',
+            chr(10), 'g'
+        ) AS body
+    FROM pages
+), sites AS (
+    SELECT page_id, body, nullif(regexp_replace(authority, '^www\.|\.$', '', 'g'), '') AS host,
+        count(*) OVER (PARTITION BY host) AS host_pages,
+        string_split(regexp_replace(body, '<[^<>]*>', '', 'g'), chr(10)) AS lines
+    FROM marked_up
+), lines AS (
+    SELECT page_id, host, host_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS nth FROM sites
+), counted AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13) || chr(160)) AS bare,
+        count(DISTINCT page_id) OVER (PARTITION BY host, bare) AS line_pages
+    FROM lines
+    WHERE line <> ''
+), judged AS (
+    SELECT page_id, line, nth, bare <> '' AND line_pages >= 5 AND 50 * line_pages > host_pages AS repeated FROM counted
+)
+SELECT page_id, host,
+    if(body IS NULL, NULL, coalesce(string_agg(line, chr(10) ORDER BY nth) FILTER (NOT repeated), '')) AS text,
+    (count(*) FILTER (repeated))::INTEGER AS removed_lines
+FROM sites
+LEFT JOIN judged USING (page_id)
+GROUP BY page_id, host, body
+"""
+
 # The part of the mix that involves no draw.
 MIX_TARGETS = r"""
 WITH sized AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -41,7 +42,12 @@ def database(spark, sample_tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [("near_duplicate_groups", sql.NEAR_DUPLICATE_GROUPS), ("source_mix", sql.MIX_TARGETS)]
+    ("query", "statement"),
+    [
+        ("near_duplicate_groups", sql.NEAR_DUPLICATE_GROUPS),
+        ("source_mix", sql.MIX_TARGETS),
+        ("pages_without_boilerplate", sql.PAGES_WITHOUT_BOILERPLATE),
+    ],
 )
 def test_equals_its_sql(database, query, statement):
     expected = database.sql(statement).to_arrow_table()
@@ -78,9 +84,17 @@ def test_held_out_accuracy(database, hits, least):
 
 
 def test_every_page_stays_and_loses_its_markup(database):
-    pages, removed, with_markup = database.sql("""
-        SELECT count(*), sum(removed_lines), count(*) FILTER (regexp_matches(text, '</?[a-z]+>'))
-        FROM pages_without_boilerplate
+    pages, with_markup = database.sql("""
+        SELECT count(*), count(*) FILTER (regexp_matches(text, '</?[a-z]+>')) FROM pages_without_boilerplate
     """).fetchall()[0]
     assert (pages, with_markup) == (len(database.table("pages")), 0)
-    assert removed > 0
+
+
+def test_sites_with_enough_pages_lose_exactly_their_repeated_lines(spark, sample_tables):
+    folder = str(Path(sample_tables).with_name("sf0.1"))
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(folder, "pages")).create_view("pages")
+        expected = connection.sql(sql.PAGES_WITHOUT_BOILERPLATE).to_arrow_table()
+    cleaned = queries.pages_without_boilerplate(spark, folder).toArrow()
+    assert sum(cleaned["removed_lines"].to_pylist()) > 0
+    assert_same_rows(cleaned, expected)
