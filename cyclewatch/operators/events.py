@@ -102,15 +102,15 @@ def event_log(
     return events
 
 
-def highest_ranked_severity(order: str) -> Column:
-    """Aggregate: the severity, verbatim, of a group's worst event; among equals the first by `order`."""
-    return F.min_by("severity", F.struct(-severity_rank(F.col("severity")), order))
+def precedence(severity: str, order: str) -> Column:
+    """Lowest for a group's worst event, and among equals for the first by `order`."""
+    return F.struct(-severity_rank(F.col(severity)), order)
 
 
 def overall_cycle_severity(events: DataFrame, order: str = SEQ, cycle_column: str = CYCLE) -> DataFrame:
     """The `overall_severity` of each cycle that has events. Unknown severities rank below info."""
-    keys = [SERIES, cycle_column]
-    return events.dropna(subset=keys).groupBy(*keys).agg(highest_ranked_severity(order).alias("overall_severity"))
+    keys, worst = [SERIES, cycle_column], F.min_by("severity", precedence("severity", order))
+    return events.dropna(subset=keys).groupBy(*keys).agg(worst.alias("overall_severity"))
 
 
 def event_counts(events: DataFrame, type_column: str = "anomaly_type") -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import clock_hour
-from cyclewatch.functions.severity import CRITICAL, WARN, severity_rank, worst_severity
+from cyclewatch.functions.severity import CRITICAL, WARN, worst_severity
 from cyclewatch.operators.cycles import cycle_keys, per_cycle_stats
+from cyclewatch.operators.events import precedence
 from cyclewatch.schema import CURRENT, CYCLE, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.sinks import BatchTable, LiveJob, Process, UpsertTable, keyed_job, keyed_table
@@ -99,16 +100,15 @@ def cycle_stats_job(readings: DataFrame, folder: str, settings: Settings = DEFAU
 
 def cycle_severity_job(notices: DataFrame, folder: str) -> LiveJob:
     """Keep each cycle's number of notices, worst severity and latest time current."""
-    keys, severity = [SERIES, CYCLE], F.col("overall_severity")
+    keys, worst_first = [SERIES, CYCLE], precedence("overall_severity", _NOTICE)
     placed = notices.dropna(subset=keys).select(
         *keys, _NOTICE, F.col("severity").alias("overall_severity"), F.col(TIME).alias("last_time")
     )
-    precedence = F.struct(-severity_rank(severity), _NOTICE)
     merged = [
         F.sum("n_events").alias("n_events"),
-        F.min_by(severity, precedence).alias("overall_severity"),
+        F.min_by("overall_severity", worst_first).alias("overall_severity"),
         F.max("last_time").alias("last_time"),
-        F.min_by(_NOTICE, precedence).alias(_NOTICE),
+        F.min_by(_NOTICE, worst_first).alias(_NOTICE),
     ]
 
     def summarize(batch: DataFrame) -> DataFrame:
