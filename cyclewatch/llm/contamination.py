@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.characters import Characters, lower_case, offsets_of, owners_of, portions, ranges, text_function
 from cyclewatch.llm.frames import packed, store, unpacked
+from cyclewatch.llm.skew import skew_join
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _ARROW_MATCHES = pa.list_(pa.struct({name: pa.int64() for name in ("item_id", "start", "end", "edits")}))
@@ -194,6 +195,20 @@ def _shards(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple[in
     yield shard
 
 
+def _leaks_by_digest(documents: DataFrame, digest: Column, searches: Iterator[Column]) -> DataFrame | None:
+    """The `further` leaks of each text that has any, in the order of `searches`; None without searches."""
+    found = []
+    for number, leaks in enumerate(searches):
+        # Exploding drops the clean texts. A filter on the leaks would search each text twice.
+        hits = documents.select("text", F.posexplode(leaks).alias("place", "leak"))
+        hits = hits.select(digest.alias("digest"), F.struct(F.lit(number), "place", "leak").alias("hit"))
+        found.append(store(hits.distinct(), "leaks"))
+    if not found:
+        return None
+    in_order = F.sort_array(F.collect_list("hit"))["leak"]
+    return functools.reduce(DataFrame.union, found).groupBy("digest").agg(in_order.alias("further"))
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), max_characters: int = 1_000_000
 ) -> DataFrame:
@@ -203,15 +218,18 @@ def find_contamination(
     one leak, `text[start:end]` in code points, with the `edits` of the closest of them.
 
     Documents are searched whole, row by row and without a shuffle, so repeated rows repeat and other
-    columns may be null. Tasks get at most `max_characters` of the benchmark at once, or one longer item;
-    a larger benchmark takes several passes. Null and empty texts have no leaks. Null items are ignored,
-    repeated ones count once, and a null `item_id` is reported as null. An input column named `leaks` is
-    replaced; an empty table stays empty, and an empty benchmark finds nothing.
+    columns may be null. Tasks get at most `max_characters` of the benchmark at once, or one longer item.
+    A larger benchmark takes further passes, which store only their leaks; one join hands those back.
+
+    Null and empty texts have no leaks. Null items are ignored, repeated ones count once, and a null
+    `item_id` is reported as null. An input column named `leaks` is replaced; an empty table stays empty,
+    and an empty benchmark finds nothing.
     """
-    searched = packed(documents, leaks=F.array().cast(_MATCHES))
-    for number, items in enumerate(_shards(benchmark, max_characters)):
-        if number:
-            searched = store(searched, "searched")
-        search = text_function(_Search(items, tolerance), _MATCHES)
-        searched = searched.withColumn("leaks", F.concat("leaks", search("row.text")))
-    return unpacked(searched, leaks=F.col("leaks"))
+    shards, digest = _shards(benchmark, max_characters), F.unhex(F.sha2("text", 256))
+    searches = (text_function(_Search(items, tolerance), _MATCHES)("text") for items in shards)
+    searched = packed(documents, leaks=next(searches), digest=digest, content=F.xxhash64(F.struct("*").cast("string")))
+    further = _leaks_by_digest(documents, digest, searches)
+    if further is None:
+        return unpacked(searched, leaks=F.col("leaks"))
+    searched = skew_join(searched, further, ["digest"], ["content"], "left")
+    return unpacked(searched, leaks=F.coalesce(F.concat("leaks", "further"), "leaks"))

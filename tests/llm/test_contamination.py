@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm import contamination
 from cyclewatch.llm.contamination import Tolerance, find_contamination
+from cyclewatch.llm.frames import store
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -82,6 +83,23 @@ def test_parts_of_items_case_spacing_and_odd_rows(spark):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_benchmark_in_several_passes_gives_the_same_leaks_and_no_text_is_stored(spark, monkeypatch):
+    chance, stored_types = random.Random(9), []
+    items = [prose(chance, 4) for _ in range(4)]
+    texts = [None, "", *(f" {prose(chance, 3)} ".join(chance.choices(items, k=at % 5)) for at in range(30))]
+    corpus, benchmark = documents(spark, texts + [texts[-1]] * 200), table(spark, _ITEMS, enumerate(items))
+
+    def recording_store(frame, label):
+        stored_types.append(frame.schema.simpleString())
+        return store(frame, label)
+
+    monkeypatch.setattr(contamination, "store", recording_store)
+    in_one_pass = rows_of(find_contamination(corpus, benchmark))
+    assert rows_of(find_contamination(corpus, benchmark, max_characters=1)) == in_one_pass
+    assert max(len(row["leaks"]) for row in in_one_pass) == 4
+    assert len(stored_types) == 3 and not any("string" in types for types in stored_types)
+
+
 def test_empty_tables_and_the_absence_of_a_shuffle(spark):
     searched = find_contamination(documents(spark, ["text"]), table(spark, _ITEMS, []))
     assert rows_of(searched) == [{"doc_id": 0, "text": "text", "leaks": []}]
