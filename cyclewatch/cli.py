@@ -15,6 +15,7 @@ from cyclewatch.operators.validation import ValidationError, require_valid
 from cyclewatch.plans import jobs
 from cyclewatch.session import local_session
 from cyclewatch.settings import DEFAULTS, Settings
+from cyclewatch.sources import files
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.workspace import temporary_workspace
 
@@ -59,9 +60,9 @@ def _detect_exports(spark: SparkSession, arguments: argparse.Namespace, settings
 
 def _preprocess(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     """Audit CSV exports and save them as a Parquet table of segmented readings."""
-    path = f"{arguments.output}/readings"
     prepared = jobs.preprocess_exports(spark, arguments.exports, arguments.output, settings, **_csv_options(arguments))
-    prepared.write.parquet(path, mode="overwrite")
+    path = files.set_aside(spark, arguments.output, "readings")
+    prepared.write.parquet(path)
     _print_paths({"readings": path})
 
 

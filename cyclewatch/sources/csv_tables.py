@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cyclewatch.sources import files
 from cyclewatch.workspace import concurrently
 
 # Standard quoting, and no trimming or truncating: Spark's defaults lose outer spaces and microseconds.
@@ -24,9 +25,9 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(table: DataFrame, output_folder: str, name: str) -> str:
-    """Write `table` to `<output_folder>/<name>`, replacing an earlier version, and return that path."""
-    path = f"{output_folder.rstrip('/')}/{name}"
-    table.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT).csv(path, mode="overwrite")
+    """Write `table` to `<output_folder>/<name>`, setting an earlier version aside, and return that path."""
+    path = files.set_aside(table.sparkSession, output_folder, name)
+    table.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT).csv(path)
     return path
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,6 +44,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def set_aside(spark: SparkSession, folder: str, name: str) -> str:
+    """Free the path `<folder>/<name>` and return it. What stood there is kept, dated, in `<folder>/_replaced`."""
+    folder = folder.rstrip("/")
+    path = f"{folder}/{name}"
+    if exists(spark, path):
+        make_folder(spark, f"{folder}/{REPLACED}")
+        rename(spark, path, f"{folder}/{REPLACED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    return path
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder with its content. Only for folders that this application made."""
     system, location = _resolve(spark, folder)

@@ -38,7 +38,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return a frame that reads them."""
-        rows.write.parquet(self._path(batch_id), mode="overwrite")
+        rows.write.parquet(files.set_aside(self.spark, self.folder, f"{BATCH}={batch_id}"))
         files.make_file(self.spark, f"{self._path(batch_id)}/{_COMMITTED}")
         self._written.add(batch_id)
         return self.spark.read.schema(rows.schema).parquet(self._path(batch_id))
@@ -79,11 +79,13 @@ class CarriedTable:
     """A table that each batch hands on to the next.
 
     Batches write to two folders in turn. A replayed batch thus still finds what it started from, and
-    old versions do not pile up.
+    old versions do not pile up: an object deletes those that it wrote, and sets the last two of an
+    earlier run aside.
     """
 
     spark: SparkSession
     folder: str
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def received_by(self, batch_id: int, schema: StructType) -> DataFrame:
         if batch_id == 0:
@@ -92,7 +94,11 @@ class CarriedTable:
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the version that the next batch receives, and return a frame that reads it."""
-        rows.write.parquet(f"{self.folder}/{batch_id % 2}", mode="overwrite")
+        turn = batch_id % 2
+        if turn in self._written:
+            files.remove(self.spark, f"{self.folder}/{turn}")
+        rows.write.parquet(files.set_aside(self.spark, self.folder, str(turn)))
+        self._written.add(turn)
         return self.received_by(batch_id + 1, rows.schema)
 
     def add(self, counts: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:

@@ -91,6 +91,16 @@ def test_saved_tables_read_back_exactly(spark, tmp_path):
     assert_same_rows(read_csv(spark, write_csv(table, str(tmp_path), "table"), table.schema), table)
 
 
+def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path), "table")
+    (tmp_path / "table" / "_remarks.txt").write_text("checked")
+    path = write_csv(spark.range(5, 7), f"{tmp_path}/", "table")
+    assert_same_rows(read_csv(spark, path, "id bigint"), spark.range(5, 7))
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert_same_rows(read_csv(spark, str(earlier), "id bigint"), spark.range(3))
+    assert (earlier / "_remarks.txt").read_text() == "checked"
+
+
 def test_another_plants_files_pass_through_the_batch_jobs(spark, tmp_path):
     lines = ["Prüfstand", "", "seq;datetime;mc;batch;current;voltage;z"]
     lines += [f"{90 - at};n.v.;{'Prüf €' if at else 'n.v.'};7,0;{at},5;-999;own" for at in range(6)]

@@ -24,7 +24,7 @@ from cyclewatch.streaming.exports import chunk_detection_job, record_detection_j
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.streaming.late import late_counts
 from cyclewatch.streaming.segments import verdict_job
-from cyclewatch.streaming.sinks import BatchTable, UpsertTable
+from cyclewatch.streaming.sinks import BatchTable, CarriedTable, UpsertTable
 from cyclewatch.streaming.sources import stream_exports
 from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.workspace import concurrently
@@ -157,6 +157,14 @@ def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):
     assert table.batch_ids() == [0]
 
 
+def test_a_restart_sets_carried_versions_aside_and_then_reuses_its_own(spark, tmp_path):
+    first_run, second_run = CarriedTable(spark, str(tmp_path)), CarriedTable(spark, str(tmp_path))
+    for batch_id, table in enumerate([first_run] * 3 + [second_run] * 4):
+        totals = table.add(spark.range(1).withColumn("seen", F.lit(1).cast("long")), ["id"], batch_id)
+    assert totals.first().seen == 7
+    assert len(list((tmp_path / "_replaced").iterdir())) == 2
+
+
 def test_live_scores_equal_those_of_the_saved_model(spark, odd_tables):
     keys = ["series_id", "cycle_segment_id"]
     analyses = (live.stream_model_scoring, models.iforest_score_later)
