@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", java_options: str = "") -> SparkSession:
     """A session for one machine. On a cluster, use the session that `spark-submit` configures."""
     settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": java_options,
         SHUFFLE_PARTITIONS: cores,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": False,
