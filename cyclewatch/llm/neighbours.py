@@ -90,8 +90,13 @@ class HashTables:
         return self.buckets(directions) + np.take_along_axis(moves @ self.perturbations, likeliest, axis=2)
 
 
-def _usable(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """`id`, `vector` and `side` of the rows that take part: queries on the left, the others on the right."""
+def _usable(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """`id`, `vector` and `side` of the rows that take part: queries on the left, the others on the right.
+
+    Equal vectors share their buckets and tie for every query, and ties go to the smaller id. Their first
+    `k` + 1 ids therefore stand for all of them, one being spare for a query that is among them. Spark
+    picks these in each task before the shuffle, so a crowd of copies fills neither a task nor a bucket.
+    """
     finite = F.forall("vector", lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
 
     def sound(frame: DataFrame, side: int) -> DataFrame:
@@ -100,9 +105,10 @@ def _usable(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         return rows.withColumn("side", F.lit(side))
 
     rows = sound(queries, LEFT).union(sound(vectors, RIGHT)).groupBy("id", "side").agg(F.max("vector").alias("vector"))
-    rows = store(rows.withColumn("dimension", F.size("vector")), "vectors")
-    dimension = rows.where(F.col("side") == RIGHT).agg(F.mode("dimension", deterministic=True)).first()[0]
-    return rows.where(F.col("dimension") == dimension).drop("dimension")
+    dimension = sound(vectors, RIGHT).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
+    rows = rows.where(F.size("vector") == dimension).withColumn("asker", F.when(F.col("side") == LEFT, F.col("id")))
+    copy = F.row_number().over(Window.partitionBy("vector", "asker").orderBy("id"))
+    return store(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("asker", "copy"), "vectors")
 
 
 def _ranked(entries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
@@ -162,7 +168,7 @@ def _tuned_tables(
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """What `nearest_neighbours` approximates, by comparing blocks of the queries with blocks of all vectors."""
-    rows = _usable(vectors, queries)
+    rows = _usable(vectors, queries, k)
     return _scan(rows.where(F.col("side") == LEFT), rows, k)
 
 
@@ -178,16 +184,17 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and the exact cosine as `score` of the `k` nearest vectors found.
 
-    Both inputs have `vec_id` and `embedding`; other columns are not read. Every vector is indexed. The
-    slot width and the number of projections are fitted to reach `recall` on at most `sample_size`
-    queries. A query whose probes find fewer than `k` vectors is compared with all of them.
+    Both inputs have `vec_id` and `embedding`; other columns are not read. Every vector is indexed, one
+    with many copies under the only `k` + 1 of their ids that can be returned. The slot width and the
+    number of projections are fitted to reach `recall` on at most `sample_size` queries. A query whose
+    probes find fewer than `k` vectors is compared with all of them.
 
     A vector is not a neighbour of the query with its id, and ties go to the smaller id. Vectors take no
     part if they or their id are null, if they are empty or zero, hold a null or non-finite number, or
     differ from the most common length. Of rows that share an id, the greatest vector counts. An empty
     input gives an empty result.
     """
-    rows = _usable(vectors, queries)
+    rows = _usable(vectors, queries, k)
     hashing = _tuned_tables(rows, k, recall, tables, probes, sample_size, seed)
     asked = rows.where(F.col("side") == LEFT)
     if hashing is None:

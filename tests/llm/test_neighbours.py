@@ -44,6 +44,17 @@ def test_exact_search_breaks_ties_by_id_across_tiles(spark, monkeypatch):
     assert [row["vec_id"] for row in found] == expected.ravel().tolist()
 
 
+def test_a_crowd_of_copies_is_searched_as_its_first_ids_and_loses_no_result(spark):
+    matrix = np.random.default_rng(10).normal(size=(900, 7))
+    matrix[::3] = matrix[0]
+    vectors = table(spark, _VECTORS, enumerate(matrix))
+    copies = vectors.where("vec_id % 3 = 0")
+    found = rows_of(nearest_neighbours(vectors, copies), "query_id", "rank")
+    expected = np.argsort(-_cosines(matrix).round(12), kind="stable")[::3, :5]
+    assert [row["vec_id"] for row in found] == expected.ravel().tolist()
+    assert neighbours._usable(copies, copies, k=5).count() == 300 + 6
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e300]), (22, [-1e-300, 0.0]), (23, [2.0, 2.0])]
