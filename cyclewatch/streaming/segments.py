@@ -90,19 +90,22 @@ def _with_recent(new: DataFrame, history: CarriedTable, batch_id: int, segments:
     return history.hand_on(new.unionByName(earlier.drop("age").withColumn("is_new", F.lit(False))), batch_id)
 
 
-def _shape_scores(closed: Ordered, batch_id: int, folder: str, settings: Settings) -> DataFrame:
+def _shape_scorer(readings: DataFrame, folder: str, settings: Settings) -> Callable[[Ordered, int], DataFrame]:
+    """A function that scores the shapes of a batch's closed segments against those that came before."""
     by_segment = replace(settings, cycle_column=SEGMENT)
-    resampled = normalize_cycles(closed, by_segment, constant_columns=[counter_column(settings)])
-    history = CarriedTable(resampled.sparkSession, f"{folder}/recent_shapes")
-    recent = _with_recent(resampled, history, batch_id, settings.shape.template_window_cycles - 1)
-    return score_shapes(recent, by_segment).where("is_new").drop("is_new")
+    history = CarriedTable(readings.sparkSession, f"{folder}/recent_shapes")
+
+    def score(closed: Ordered, batch_id: int) -> DataFrame:
+        resampled = normalize_cycles(closed, by_segment, constant_columns=[counter_column(settings)])
+        recent = _with_recent(resampled, history, batch_id, settings.shape.template_window_cycles - 1)
+        return score_shapes(recent, by_segment).where("is_new").drop("is_new")
+
+    return score
 
 
 def shape_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append each closed segment's `shape_corr` with the template of its motor's latest segments."""
-    return closed_segment_job(
-        readings, folder, lambda closed, batch_id: _shape_scores(closed, batch_id, folder, settings), settings
-    )
+    return closed_segment_job(readings, folder, _shape_scorer(readings, folder, settings), settings)
 
 
 def verdict_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
@@ -114,12 +117,13 @@ def verdict_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS)
     they were cut into batches. A batch costs as much as the segments of its motors, so let it run rarely.
     """
     close = _closing_segments(readings, folder, settings, ["spike_flag", "drift_flag"])
+    shape_scores = _shape_scorer(readings, folder, settings)
     history = UpsertTable(BatchTable(readings.sparkSession, f"{folder}/segments"), _SEGMENT_KEYS)
 
     def regrade(batch: DataFrame, batch_id: int) -> DataFrame:
         closed = close(batch, batch_id)
         features = segment_features(closed, settings).drop(counter_column(settings))
-        shapes = _shape_scores(closed, batch_id, folder, settings).select(*_SEGMENT_KEYS, "shape_corr")
+        shapes = shape_scores(closed, batch_id).select(*_SEGMENT_KEYS, "shape_corr")
         new = segment_flags(closed.rows, settings).join(features, _SEGMENT_KEYS, "left")
         new = store(new.join(shapes, _SEGMENT_KEYS, "left"), "closed-segments")
         history.upsert(new, batch_id)

@@ -23,7 +23,7 @@ from cyclewatch.streaming.detection import drift_job
 from cyclewatch.streaming.exports import chunk_detection_job, record_detection_job, rejected_files
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.streaming.late import late_counts
-from cyclewatch.streaming.segments import verdict_job
+from cyclewatch.streaming.segments import shape_job, verdict_job
 from cyclewatch.streaming.sinks import BatchTable, CarriedTable, UpsertTable
 from cyclewatch.streaming.sources import stream_exports
 from cyclewatch.streaming.tracking import Tracker
@@ -165,6 +165,16 @@ def test_a_restart_sets_carried_versions_aside_and_then_reuses_its_own(spark, tm
     assert len(list((tmp_path / "_replaced").iterdir())) == 2
 
 
+def test_a_running_job_piles_up_no_carried_versions_and_a_replay_counts_once(spark, odd_tables, tmp_path):
+    history = read_table(spark, odd_tables, "readings")
+    job = backfill(history, "readings", "seq", partial(shape_job, settings=PLANT), str(tmp_path))
+    _forget_last_commit(tmp_path)
+    job.catch_up()
+    assert [folder.parent.name for folder in tmp_path.rglob("_replaced")] == ["table"]
+    expected = stated_in_sql("stream_shape_scores", odd_tables)
+    assert_same_rows(job.read().select(*expected.column_names), expected)
+
+
 def test_live_scores_equal_those_of_the_saved_model(spark, odd_tables):
     keys = ["series_id", "cycle_segment_id"]
     analyses = (live.stream_model_scoring, models.iforest_score_later)
