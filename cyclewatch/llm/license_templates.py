@@ -51,6 +51,19 @@ PHRASES = [
     (RIGHTS_RESERVED, "All rights reserved"),
 ]
 
+# The standard GNU headers differ in a word or two, so only their whole grant tells them apart.
+_GNU_GRANT = (
+    "free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+GRANTS = [
+    ("AGPL-3.0", _GNU_GRANT.format("Affero General", "3")),
+    ("GPL-2.0", _GNU_GRANT.format("General", "2")),
+    ("GPL-3.0", _GNU_GRANT.format("General", "3")),
+    ("LGPL-2.1", _GNU_GRANT.format("Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU_GRANT.format("Lesser General", "3")),
+]
+
 
 def common_licenses(spark: SparkSession) -> DataFrame:
     """`license` and `text` of each licence's names, its SPDX tag and its phrases."""
@@ -59,6 +72,7 @@ def common_licenses(spark: SparkSession) -> DataFrame:
         *((license_id, f"Licensed under the {names[0]}") for license_id, names in NAMES.items()),
         *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES),
         *PHRASES,
+        *GRANTS,
     ]
     rows = [F.struct(F.lit(license_id).alias("license"), F.lit(text).alias("text")) for license_id, text in templates]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

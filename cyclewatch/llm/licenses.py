@@ -7,9 +7,6 @@ holds a licence file, which is a join on paths.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,42 +16,42 @@ from cyclewatch.llm.skew import skew_join
 
 UNRECOGNISED = "NOASSERTION"
 
-# A line with one of these belongs to the file's legal header.
-_CUES = (
-    "cc by",
-    "cc-by",
-    "cc0",
-    "copyright",
-    "creative commons",
-    "endorse",
-    "free software",
-    "licen",
-    "permission",
-    "public domain",
-    "rights reserved",
-)
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache))?$"
+_LINE_COMMENTS = r"(?m)^[ \t]*+(//|--|[#;%!*'])[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+"
+_BLOCK_COMMENT = r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|\'{3}).*?(?:\1|\z)'
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_BREAK = r"(?<=[.!?])\s[^\p{L}\p{N}.!?]*+(?=\p{L})"
 _MOST_BROADCAST_POSTINGS = 1_000_000
+_WORD_COUNT_SHARE = 0.02
+
 
+def _words(lowered: Column) -> Column:
+    spelled = F.replace(lowered, F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
 
-def _has_cue(lowered: Column) -> Column:
-    return functools.reduce(operator.or_, (lowered.contains(cue) for cue in _CUES))
 
+def _passages(lowered: Column, is_license_file: Column, cues: list[str]) -> Column:
+    """What may state a licence: a licence file and then its paragraphs in order, or any part of a file with a cue."""
+    literals = [F.lit(cue) for cue in cues]
 
-def _passages(lowered: Column, is_license_file: Column) -> Column:
-    """What may state a licence: a licence file and each of its paragraphs, or a header and each of its lines."""
-    paragraphs, header = F.split(lowered, r"\n[ \t\r]*\n"), F.filter(F.split(lowered, "\n"), _has_cue)
+    def has_cue(text: Column) -> Column:
+        return F.exists(_words(text), lambda word: word.isin(literals))
 
-    def with_whole(parts: Column) -> Column:
-        return F.when(F.size(parts) > 0, F.array_distinct(F.array_prepend(parts, F.array_join(parts, "\n"))))
+    def pieces(texts: Column, separator: str) -> Column:
+        return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
 
-    return F.transform(F.array(F.when(is_license_file, paragraphs).otherwise(header)), with_whole)[0]
+    whole = F.array(lowered)
+    comments = (F.regexp_extract_all(lowered, F.lit(comment), 0) for comment in (_LINE_COMMENTS, _BLOCK_COMMENT))
+    blocks = F.concat(whole, *comments)
+    paragraphs = pieces(blocks, _PARAGRAPH_BREAK)
+    parts = F.concat(blocks, paragraphs, pieces(paragraphs, _SENTENCE_BREAK), F.split(lowered, "\n"))
+    of_license_file = F.array_distinct(F.concat(whole, F.split(lowered, _PARAGRAPH_BREAK)))
+    return F.when(is_license_file, of_license_file).when(has_cue(lowered), F.filter(F.array_distinct(parts), has_cue))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency `tf` of each `term` of the lower-case `text`: its words and pairs of words."""
-    spelled = F.replace("text", F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
+    words = _words(F.col("text"))
 
     def with_pairs(own: Column) -> Column:
         pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.concat(first, F.lit(" "), second))
@@ -81,9 +78,34 @@ def _inverted(templates: DataFrame) -> DataFrame:
     return store(weighted.groupBy("term", "idf").agg(postings), "license-terms")
 
 
-def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _is_evidence(shared_terms: Column, heaviest: Column) -> Column:
+    """One shared word, such as the German "mit", names no licence, unless it is the whole template."""
+    return (shared_terms > 1) | (F.round(heaviest, 9) == 1)
+
+
+def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str]:
+    """Words of which a passage must hold one to come within `min_similarity` of any template.
+
+    A cosine is at most the norm of the template's weights on the shared terms. Each template therefore
+    spares its commonest words for as long as the terms made of them alone stay under the limit. This holds
+    for any order of the words, so counting them in a sample of `files` changes only the speed.
+    """
+    sample = files.select("text").sample(_WORD_COUNT_SHARE, seed=0)
+    counts = sample.select(F.explode(_words(F.lower("text"))).alias("word")).groupBy("word").count()
+    words = index.withColumn("word", F.explode(F.split("term", " "))).join(counts, "word", "left")
+    rarity = F.struct(-F.zeroifnull("count"), F.length("word"), "word")
+    terms = words.groupBy("term").agg(F.max(rarity).alias("rarest"), F.first("postings").alias("postings"))
+    commoner = Window.partitionBy("license", "template").orderBy("rarest")
+    weight = F.col("template_weight")
+    is_close = F.sqrt(F.sum(weight * weight).over(commoner)) >= min_similarity - 1e-6
+    is_cue = is_close & _is_evidence(F.count("*").over(commoner), F.max(weight).over(commoner))
+    marked = terms.select("rarest", F.inline("postings")).select("rarest.word", is_cue.alias("is_cue"))
+    cues = marked.where("is_cue").select("word").distinct()
+    return sorted(word for (word,) in cues.collect())
+
+
+def _best_matches(notices: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The `license` and `similarity` of the template closest to any passage of each distinct `notice`."""
-    index = _inverted(templates)
     passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
     counts = _term_counts(passages, "notice", "passage")
     if (index.agg(F.sum(F.size("postings"))).first()[0] or 0) <= _MOST_BROADCAST_POSTINGS:
@@ -95,8 +117,11 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
     cosines = (
         weighted.select("notice", "passage", "weight", F.inline("postings"))
         .groupBy("notice", "passage", "license", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(
+            F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"),
+            _is_evidence(F.count("*"), F.max("template_weight")).alias("is_evidence"),
+        )
+        .where(F.col("is_evidence") & (F.col("similarity") >= min_similarity))
     )
     return cosines.groupBy("notice").agg(F.min_by(F.struct("license", "similarity"), _preference()).alias("own"))
 
@@ -123,7 +148,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     """Replace the `text` of `files` (`repo`, `path`, `text`) by `license`, `similarity`, `origin` and `license_path`.
 
     `templates` (`license`, `text`) may hold whole licences; by default they are `common_licenses`. A file's
-    header is all its lines with a legal cue, wherever they stand in a text of any length. The `origin` is
+    header is its closest line, sentence, paragraph or comment block, wherever that stands in a text of any
+    length, or the whole text. Only parts that cannot reach `min_similarity` go unscored. The `origin` is
     `header`, `license_file` or `inherited`, and `license_path` is the file that states the licence; all
     four are null where nothing does. "All rights reserved" counts only if the file names no licence. A
     licence file that matches no template, even an empty or null one, is `NOASSERTION` and still hides
@@ -133,22 +159,23 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     path inherits nothing, and one with a null or empty text has no header. Repeated rows repeat. Other
     columns pass through, unless they have the name of a result; an empty table gives an empty result.
     """
-    templates = common_licenses(files.sparkSession) if templates is None else templates
+    index = _inverted(common_licenses(files.sparkSession) if templates is None else templates)
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     above = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
+    cues = _cues(index, files.where(~is_license_file), min_similarity)
     read = packed(
         files,
         path=F.col("path"),
         folder=F.when(F.isnotnull("path"), F.struct(F.col("repo").alias("repo"), above.alias("steps"))),
         is_license_file=is_license_file,
-        passages=_passages(F.lower("text"), is_license_file),
+        passages=_passages(F.lower("text"), is_license_file, cues),
     )
     read = store(read.withColumn("row", F.col("row").dropFields("text")), "headers")
     read = read.withColumns({"notice": F.md5(F.to_json("passages")), "repo": F.col("row.repo")})
 
     notices = read.where("passages IS NOT NULL").select("notice", "passages").dropDuplicates(["notice"])
-    best = _best_matches(notices, templates, min_similarity)
+    best = _best_matches(notices, index, min_similarity)
     matched = skew_join(read.drop("passages"), best, ["notice"], ["repo", "path"], "left")
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised))

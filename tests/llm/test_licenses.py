@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -11,13 +12,31 @@ import pytest
 from cyclewatch.llm import licenses
 from cyclewatch.llm.license_templates import RIGHTS_RESERVED
 from cyclewatch.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.support import assert_clashing_columns_survive, plan_of, rows_of, table, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_survive, plan_of, prose, rows_of, table, with_clashing_columns
 
 _FILES = "at int, repo string, path string, text string"
 _GPL_HEADER = """# Copyright 2020 Ann Example. All rights reserved.
 # You can redistribute it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 3 of the License.
 print("hello")"""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+_GPL_2_HEADER = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def _commented(text: str, mark: str) -> str:
+    return "".join(f"{mark} {line}\n" for line in text.splitlines())
 
 
 def test_headers_win_and_other_files_inherit_from_the_nearest_folder(spark):
@@ -67,5 +86,42 @@ def test_similarity_is_the_tf_idf_cosine_also_where_templates_are_not_broadcast(
     assert (row["license"], row["similarity"]) == ("sharing", pytest.approx(cosine))
 
 
+def test_wrapped_notices_are_scored_whole(spark):
+    chance = random.Random(1)
+    filler = "".join(f"{prose(chance, 1)}\n" for _ in range(200))
+    cases = [
+        (f"/*{_commented(_MPL_HEADER, ' *')} */\n{filler}", "MPL-2.0"),
+        (_commented(_MPL_HEADER, "#").replace("\n", "\r\n") + filler, "MPL-2.0"),
+        (_commented(filler * 50 + _MPL_HEADER + filler, "//"), "MPL-2.0"),
+        (f"{filler}<!-- {_MPL_HEADER} -->{filler}", "MPL-2.0"),
+        (f"{filler}\n{_MPL_HEADER}\n{filler}", "MPL-2.0"),
+        (_commented(_GPL_2_HEADER, "#") + filler, "GPL-2.0"),
+        (_commented(_GPL_2_HEADER.replace("version 2", "version 3"), "--") + filler, "GPL-3.0"),
+        (_commented(_GPL_2_HEADER.replace("version 2", "version 2.1").replace("GNU", "GNU Lesser"), ";"), "LGPL-2.1"),
+    ]
+    files = [(-1, "r", "LICENSE", "MIT License"), *((at, "r", f"f{at}", text) for at, (text, _) in enumerate(cases))]
+    rows = rows_of(scan_licenses(table(spark, _FILES, files)), "at")[1:]
+    assert [(row["license"], row["origin"]) for row in rows] == [(name, "header") for _, name in cases]
+
+
+def test_one_shared_word_names_no_licence(spark):
+    cases = {"Wer kommt\nmit?": None, "Reserved.": None, "License: MIT": "MIT", "Unlicense": "Unlicense"}
+    files = table(spark, _FILES, [(at, "r", f"f{at}", text) for at, text in enumerate(cases)])
+    assert [row["license"] for row in rows_of(scan_licenses(files), "at")] == list(cases.values())
+
+
+def test_cues_follow_the_templates_and_lose_no_match(spark, monkeypatch):
+    chance = random.Random(2)
+    # Made-up licences, without a single legal word.
+    wordings = [prose(chance, 2).lower().replace(".", "").split() for _ in range(6)]
+    templates = table(spark, "license string, text string", [(own[0], " ".join(own)) for own in wordings])
+    texts = [" ".join(word for word in own if chance.random() < 0.55) for own in wordings * 30]
+    files = table(spark, _FILES, [(at, "r", f"f{at}", text) for at, text in enumerate(texts)])
+    rows = rows_of(scan_licenses(files, templates), "at")
+    assert 30 < sum(row["origin"] == "header" for row in rows) < 150
+    monkeypatch.setattr(licenses, "_cues", lambda *_: list(itertools.chain(*wordings)))
+    assert rows_of(scan_licenses(files, templates), "at") == rows
+
+
 def test_an_empty_tree_has_no_licences(spark):
     assert scan_licenses(table(spark, _FILES, [])).isEmpty()
