@@ -4,6 +4,9 @@ A passage of m characters that occurs with at most k edits shares at least m + 1
 q-grams with the document, all on k + 1 adjacent diagonals. Shared q-grams are therefore counted in
 overlapping bands of diagonals, and only the bands that reach this bound are aligned. No occurrence
 within the budget is missed.
+
+Passages start at every character of an item. Neighbouring ones are indexed as one stretch, and are
+aligned one by one only where the part that they all share fits their budget.
 """
 
 from __future__ import annotations
@@ -34,10 +37,9 @@ _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 class Tolerance:
     """What counts as a leak.
 
-    Items are cut into passages of `passage_length` characters that start every `stride` characters and
-    at the item's end, so a quotation as long as both together always holds one. A shorter item is one
-    passage, and one under `least_length` is no evidence. A passage may differ from the document by
-    `error_rate` edits per character. `gram_length` changes only the speed.
+    A passage is any `passage_length` consecutive characters of an item, or the whole item. It may differ
+    from the document by `error_rate` edits per character. An item under `least_length` is no evidence.
+    `gram_length` and `stride`, the number of passages that are indexed together, change only the speed.
     """
 
     error_rate: float = 0.1
@@ -52,12 +54,26 @@ class Tolerance:
             raise ValueError("The error rate must be at least 0 and under 0.5, and lengths must be positive")
 
 
-class _Passage(NamedTuple):
+class _Stretch(NamedTuple):
+    """A part of an item, in which every `length` consecutive codes are a passage."""
+
     item: int
     codes: np.ndarray
+    length: int
     budget: int
 
 
+def _stretches(item: int, codes: np.ndarray, limits: Tolerance) -> Iterator[_Stretch]:
+    length = min(len(codes), limits.passage_length)
+    budget, whole_budget = (int(own * limits.error_rate + 1e-9) for own in (length, len(codes)))
+    together = min(limits.stride, length)
+    for first in range(0, len(codes) - length + 1, together):
+        yield _Stretch(item, codes[first : first + length + together - 1], length, budget)
+    # With fewer edits than it takes to spoil each of its disjoint passages, the item is found through one of them.
+    if whole_budget >= (budget + 1) * (len(codes) // length):
+        yield _Stretch(item, codes, len(codes), whole_budget)
+
+
 class _Folded:
     """Texts in lower case with every run of whitespace as one space, and each character's former `places`."""
 
@@ -69,22 +85,23 @@ class _Folded:
 
 
 class _GramIndex:
-    """Where each hashed q-gram stands in the passages. A collision can only raise a band's count."""
+    """Where each hashed q-gram stands in the stretches. A collision can only raise a band's count."""
 
-    def __init__(self, passages: Sequence[_Passage], q: int) -> None:
-        self.q, self.items = q, np.array([passage.item for passage in passages])
-        self.lengths = np.array([len(passage.codes) for passage in passages])
-        self.budgets = np.array([passage.budget for passage in passages])
+    def __init__(self, stretches: Sequence[_Stretch], q: int) -> None:
+        self.q, self.items = q, np.array([stretch.item for stretch in stretches])
+        self.sizes = np.array([len(stretch.codes) for stretch in stretches])
+        self.lengths = np.array([stretch.length for stretch in stretches])
+        self.budgets = np.array([stretch.budget for stretch in stretches])
         self.bounds = self.lengths + 1 - (self.budgets + 1) * q
-        self.longest, self.width = int(self.lengths.max()), int(self.budgets.max()) + 1
-        self.codes, self.starts = np.concatenate([passage.codes for passage in passages]), offsets_of(self.lengths)
+        self.longest, self.width = int(self.sizes.max()), int(self.budgets.max()) + 1
+        self.codes, self.starts = np.concatenate([stretch.codes for stretch in stretches]), offsets_of(self.sizes)
 
-        grams = ranges(self.starts[:-1], self.lengths - q + 1)
+        grams = ranges(self.starts[:-1], self.sizes - q + 1)
         self.bits = min(23, (16 * len(grams)).bit_length())
         slots = self._slots(self.codes)[grams]
         grams = grams[np.argsort(slots, kind="stable")]
-        self.passage = owners_of(self.starts)[grams]
-        self.position = grams - self.starts[self.passage]
+        self.stretch = owners_of(self.starts)[grams]
+        self.position = grams - self.starts[self.stretch]
         self.postings = offsets_of(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
         self.occupied = np.diff(self.postings) > 0
 
@@ -96,7 +113,7 @@ class _GramIndex:
         return hashes >> np.uint32(32 - self.bits)
 
     def promising_bands(self, texts: _Folded) -> Iterator[np.ndarray]:
-        """Rows of passage, text and first diagonal, for the bands of two bins that meet the q-gram bound."""
+        """Rows of stretch, text and first diagonal, for the bands of two bins that meet the q-gram bound."""
         slots = self._slots(texts.codes)
         hits = np.flatnonzero(self.occupied.take(slots))
         first = self.postings[slots[hits]]
@@ -108,30 +125,42 @@ class _GramIndex:
             part = slice(start, np.searchsorted(hits, hits[end - 1] + self.longest + self.width))
             postings = ranges(first[part], counts[part])
             diagonal = np.repeat(hits[part] + self.longest, counts[part]) - self.position[postings]
-            pair = np.repeat(text[part] * shape[1], counts[part]) + self.passage[postings]
+            pair = np.repeat(text[part] * shape[1], counts[part]) + self.stretch[postings]
             bins, shared = np.unique(pair * shape[2] + diagonal // self.width, return_counts=True)
             shared[:-1] += np.where(np.diff(bins) == 1, shared[1:], 0)
             likely = shared >= self.bounds.min()
-            in_text, passage, lowest = np.unravel_index(bins[likely], shape)
-            bands = np.column_stack([passage, in_text, lowest * self.width - self.longest])
-            bands = bands[shared[likely] >= self.bounds[passage]]
-            for at in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
-                yield bands[at : at + _ALIGNMENTS_AT_ONCE]
-
-    def align(self, texts: _Folded, bands: np.ndarray) -> np.ndarray:
-        """Rows of text, item, start, end and edits, for the bands in which the passage fits within its budget.
+            in_text, stretch, lowest = np.unravel_index(bins[likely], shape)
+            bands = np.column_stack([stretch, in_text, lowest * self.width - self.longest])
+            yield from _few_at_once(bands[shared[likely] >= self.bounds[stretch]])
+
+    def matches(self, texts: _Folded, bands: np.ndarray) -> np.ndarray:
+        """Merged rows of text, item, start, end and edits, for the passages that fit a band within their budget."""
+        stretch = bands[:, 0]
+        lengths, budgets = self.lengths[stretch], self.budgets[stretch]
+        last = self.sizes[stretch] - lengths
+        shared_part_fits = self._align(texts, bands, last, lengths - last)[:, -1] <= budgets
+        counts = np.where(shared_part_fits, last + 1, 0)
+        passages = np.column_stack([owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts)])
+        found = []
+        for band, skipped in map(np.transpose, _few_at_once(passages)):
+            aligned = self._align(texts, bands[band], skipped, lengths[band])
+            found.append(aligned[aligned[:, -1] <= budgets[band]])
+        return _merged(found)
+
+    def _align(self, texts: _Folded, bands: np.ndarray, skipped: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Rows of text, item, start, end and edits, for `lengths` codes of each stretch after the `skipped` ones.
 
         An alignment strays less than a bin from its lowest shared q-gram, so three bins hold it. A cell
         is its number of edits times the band's width, plus the diagonal on which its path began.
         """
-        (passage, text, lowest), width = bands.T, 3 * self.width
-        origin = lowest - self.width
-        places = origin + np.arange(self.longest + width)[:, None]
+        (stretch, text, lowest), width = bands.T, 3 * self.width
+        origin = lowest - self.width + skipped
+        places = origin + np.arange(lengths.max() + width)[:, None]
         first, beyond = texts.offsets[text], texts.offsets[text + 1] - 1
         window = np.where((places >= first) & (places < beyond), texts.codes.take(places, mode="clip"), _NO_CHARACTER)
-        wanted = self.codes.take(self.starts[passage] + np.arange(self.longest)[:, None], mode="clip")
+        wanted = self.codes.take(self.starts[stretch] + skipped + np.arange(lengths.max())[:, None], mode="clip")
 
-        edit, diagonals, lengths = np.int32(width), np.arange(width, dtype=np.int32)[:, None], self.lengths[passage]
+        edit, diagonals = np.int32(width), np.arange(width, dtype=np.int32)[:, None]
         cells = np.repeat(diagonals, len(bands), axis=1)
         for row in range(lengths.max()):
             step = cells + edit * (window[row : row + width] != wanted[row])
@@ -141,7 +170,22 @@ class _GramIndex:
 
         edits, began = np.divmod(cells.min(axis=0), edit)
         start, end = np.maximum(origin + began, first), np.minimum(origin + cells.argmin(axis=0) + lengths, beyond)
-        return np.column_stack([text, self.items[passage], start, end, edits])[edits <= self.budgets[passage]]
+        return np.column_stack([text, self.items[stretch], start, end, edits])
+
+
+def _few_at_once(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[at : at + _ALIGNMENTS_AT_ONCE] for at in range(0, len(rows), _ALIGNMENTS_AT_ONCE))
+
+
+def _merged(found: Sequence[np.ndarray]) -> np.ndarray:
+    """Sorted rows of text, item, start, end and edits, with overlapping ones as one that has their fewest edits."""
+    rows = np.concatenate([np.empty((0, 5), np.int64), *found])
+    text, item, start, end, edits = rows[np.lexsort(rows.T[2::-1])].T
+    # Each pair of text and item gets a range of places of its own, so one running maximum serves them all.
+    shift = np.cumsum((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)) * (end.max(initial=0) + 1)
+    first = np.flatnonzero(start + shift > np.maximum.accumulate(np.r_[-1, end + shift])[:-1])
+    end, edits = np.maximum.reduceat(end, first), np.minimum.reduceat(edits, first)
+    return np.column_stack([text[first], item[first], start[first], end, edits])
 
 
 class _Search:
@@ -152,35 +196,32 @@ class _Search:
 
     @functools.cached_property
     def indexes(self) -> list[_GramIndex]:
-        """One for each q, since a short passage needs shorter q-grams for its bound to be positive."""
+        """One for each q, since a short passage needs shorter q-grams for its bound to be positive.
+
+        Whole items that are longer than the other passages stand apart, since they need wider bands.
+        """
         folded, limits = _Folded(Characters([text for _, text in self.items])), self.tolerance
-        by_gram_length: dict[int, list[_Passage]] = {}
+        by_kind: dict[tuple[int, bool], list[_Stretch]] = {}
         for item, (start, beyond) in enumerate(itertools.pairwise(folded.offsets.tolist())):
             codes = folded.codes[start : max(start, beyond - 1)]
             if len(codes) < limits.least_length:
                 continue
-            length = min(len(codes), limits.passage_length)
-            budget, last = int(length * limits.error_rate + 1e-9), len(codes) - length
-            passages = by_gram_length.setdefault(min(limits.gram_length, length // (budget + 1)), [])
-            for first in (*range(0, last, limits.stride), last):
-                passages.append(_Passage(item, codes[first : first + length], budget))
-        return [_GramIndex(passages, q) for q, passages in by_gram_length.items()]
+            for stretch in _stretches(item, codes, limits):
+                q = min(limits.gram_length, stretch.length // (stretch.budget + 1))
+                by_kind.setdefault((q, stretch.length > limits.passage_length), []).append(stretch)
+        return [_GramIndex(stretches, q) for (q, _), stretches in by_kind.items()]
 
     def __call__(self, characters: Characters) -> pa.Array:
         texts = _Folded(characters)
-        aligned = [index.align(texts, bands) for index in self.indexes for bands in index.promising_bands(texts)]
-        found = np.concatenate([np.empty((0, 5), np.int64), *aligned])
+        aligned = [index.matches(texts, bands) for index in self.indexes for bands in index.promising_bands(texts)]
+        found = _merged(aligned)
         origin = characters.offsets[found[:, 0]]
         found[:, 2], found[:, 3] = texts.places[found[:, 2]] - origin, texts.places[found[:, 3] - 1] + 1 - origin
 
-        spans: list[list[list[int]]] = [[] for _ in range(len(characters))]
-        for text, item, start, end, edits in sorted(found.tolist()):
-            last = spans[text][-1] if spans[text] else None
-            if last and last[0] == item and start <= last[2]:
-                last[2:] = max(last[2], end), min(last[3], edits)
-            else:
-                spans[text].append([item, start, end, edits])
-        return pa.array([[(self.items[item][0], *rest) for item, *rest in own] for own in spans], _ARROW_MATCHES)
+        leaks: list[list[tuple]] = [[] for _ in range(len(characters))]
+        for text, item, *rest in found.tolist():
+            leaks[text].append((self.items[item][0], *rest))
+        return pa.array(leaks, _ARROW_MATCHES)
 
 
 def _shards(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple[int | None, str]]]:

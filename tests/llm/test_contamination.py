@@ -24,19 +24,26 @@ from tests.llm.support import (
 _ITEMS = "item_id bigint, text string"
 
 
-def _fewest_edits(passage: str, text: str) -> int:
-    """The edit distance between the passage and the part of the text that is most like it."""
+def _fewest_edits(passages: list[str], text: str) -> int:
+    """The least edit distance between any of these equally long passages and any part of the text."""
     codes = np.array([ord(character) for character in " ".join(text.lower().split())], int)
-    columns, costs = np.arange(len(codes) + 1), np.zeros(len(codes) + 1, int)
-    for row, character in enumerate(passage.lower(), start=1):
-        costs = np.r_[row, np.minimum(costs[:-1] + (codes != ord(character)), costs[1:] + 1)]
-        costs = np.minimum.accumulate(costs - columns) + columns
+    wanted = np.array([[ord(character) for character in passage.lower()] for passage in passages])
+    columns, costs = np.arange(len(codes) + 1), np.zeros((len(passages), len(codes) + 1), int)
+    for row, characters in enumerate(wanted.T, start=1):
+        costs[:, 1:] = np.minimum(costs[:, :-1] + (codes != characters[:, None]), costs[:, 1:] + 1)
+        costs[:, 0] = row
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
     return costs.min()
 
 
-def _closest_passage(item: str, text: str) -> int:
-    passages = [item[-80:], *(item[start : start + 80] for start in range(0, len(item) - 80, 20))]
-    return min(_fewest_edits(passage, text) for passage in passages)
+def _closest_passage(item: str, text: str, error_rate: float) -> float:
+    """The edits of the closest passage within its budget, at any offset or the whole item; infinite without one."""
+    within = [np.inf]
+    for length in {len(item[:80]), len(item)}:
+        edits = _fewest_edits([item[start : start + length] for start in range(len(item) - length + 1)], text)
+        if edits <= length * error_rate + 1e-9:
+            within.append(edits)
+    return min(within)
 
 
 def _edited(chance: random.Random, text: str, edits: int) -> str:
@@ -60,14 +67,32 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, monkeypatch,
     benchmark = table(spark, _ITEMS, enumerate(items))
     rows = rows_of(find_contamination(documents(spark, texts), benchmark, Tolerance(error_rate)))
     for text, row in zip(texts, rows):
-        distances = {at: _closest_passage(item, text) for at, item in enumerate(items)}
-        expected = {at: edits for at, edits in distances.items() if edits <= len(items[at][:80]) * error_rate + 1e-9}
+        distances = {at: _closest_passage(item, text, error_rate) for at, item in enumerate(items)}
+        expected = {at: edits for at, edits in distances.items() if edits < np.inf}
         assert {leak["item_id"]: leak["edits"] for leak in row["leaks"]} == expected
         for leak in row["leaks"]:
-            assert _closest_passage(items[leak["item_id"]], f"~{text[leak['start'] : leak['end']]}~") <= leak["edits"]
+            quoted = f"~{text[leak['start'] : leak['end']]}~"
+            assert _closest_passage(items[leak["item_id"]], quoted, error_rate) <= leak["edits"]
     assert 40 < sum(bool(row["leaks"]) for row in rows) < 140
 
 
+def test_a_quotation_is_found_at_every_offset(spark):
+    item = prose(random.Random(10), 9).replace(" ", "_")[:200]
+    texts = [f"~{item[start : start + length]}~" for length in (80, 72, 71) for start in range(121)]
+    rows = rows_of(find_contamination(documents(spark, texts), table(spark, _ITEMS, [(1, item)])))
+    assert [[leak["edits"] for leak in row["leaks"]] for row in rows] == [[0]] * 121 + [[8]] * 121 + [[]] * 121
+
+
+def test_a_whole_item_has_a_budget_of_its_own(spark):
+    item = prose(random.Random(11), 9).replace(" ", "_")[:100]
+    # Made-up corruption, all of it in the part that every 80 consecutive characters of the item cover.
+    spoiled = [range(22, 80, 6)[:edits] for edits in (9, 10)] + [range(22, 77, 5)]
+    texts = ["".join("#" if at in own else letter for at, letter in enumerate(item)) for own in spoiled]
+    rows = rows_of(find_contamination(documents(spark, texts), table(spark, _ITEMS, [(1, item)])))
+    whole = {"item_id": 1, "start": 0, "end": 100}
+    assert [row["leaks"] for row in rows] == [[whole | {"edits": 9}], [whole | {"edits": 10}], []]
+
+
 def test_parts_of_items_case_spacing_and_odd_rows(spark):
     chance = random.Random(8)
     item, other, filler = prose(chance, 12), prose(chance, 3), "😀 " + prose(chance, 30_000)
