@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ NAMES = {
 # Telling phrases from the licences and their standard headers.
 PHRASES = [
     ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Apache License, Version 2.0; you may not use this file except in compliance with the License"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this"),
@@ -45,6 +48,7 @@ PHRASES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
     ("LGPL-2.1", "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
@@ -65,14 +69,21 @@ GRANTS = [
 ]
 
 
+def whole_texts() -> dict[str, str]:
+    """The licence texts that come with the library, by identifier."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+
+
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """`license` and `text` of each licence's names, its SPDX tag and its phrases."""
+    """`license` and `text` of each licence's names, its SPDX tag, its phrases and its whole text, if at hand."""
     templates = [
         *((license_id, name) for license_id, names in NAMES.items() for name in names),
         *((license_id, f"Licensed under the {names[0]}") for license_id, names in NAMES.items()),
         *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES),
         *PHRASES,
         *GRANTS,
+        *whole_texts().items(),
     ]
     rows = [F.struct(F.lit(license_id).alias("license"), F.lit(text).alias("text")) for license_id, text in templates]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.license_templates import RIGHTS_RESERVED, common_licenses
 from cyclewatch.llm.skew import skew_join
+from cyclewatch.session import fixed_partitions
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -22,20 +23,28 @@ _BLOCK_COMMENT = r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|\'{3}).*?(?:\1|\
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s[^\p{L}\p{N}.!?]*+(?=\p{L})"
 _MOST_BROADCAST_POSTINGS = 1_000_000
-_WORD_COUNT_SHARE = 0.02
+_TERM_COUNT_SHARE = 0.02
 
 
-def _words(lowered: Column) -> Column:
+def _terms(lowered: Column) -> Column:
+    """The words and pairs of words of a lower-case text."""
     spelled = F.replace(lowered, F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
+
+    def with_pairs(own: Column) -> Column:
+        pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.concat(first, F.lit(" "), second))
+        return F.concat(own, F.array_compact(pairs))
+
+    return F.transform(F.array(words), with_pairs)[0]
 
 
 def _passages(lowered: Column, is_license_file: Column, cues: list[str]) -> Column:
     """What may state a licence: a licence file and then its paragraphs in order, or any part of a file with a cue."""
-    literals = [F.lit(cue) for cue in cues]
+    # Thousands of literals are quicker to parse than to build one by one. A term holds no quote or backslash.
+    is_cue = F.expr("term -> term IN ('{}')".format("', '".join(cues)))
 
     def has_cue(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(literals))
+        return F.call_function("exists", _terms(text), is_cue)
 
     def pieces(texts: Column, separator: str) -> Column:
         return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
@@ -50,14 +59,8 @@ def _passages(lowered: Column, is_license_file: Column, cues: list[str]) -> Colu
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency `tf` of each `term` of the lower-case `text`: its words and pairs of words."""
-    words = _words(F.col("text"))
-
-    def with_pairs(own: Column) -> Column:
-        pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.concat(own, F.array_compact(pairs))
-
-    terms = texts.select(*keys, F.explode(F.transform(F.array(words), with_pairs)[0]).alias("term"))
+    """The damped frequency `tf` of each `term` of the lower-case `text`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -74,40 +77,46 @@ def _inverted(templates: DataFrame) -> DataFrame:
     using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = counts.withColumn("idf", 1 + F.log((1 + licenses) / (1 + using)))
     weighted = weighted.withColumn("template_weight", _unit_weight(F.col("idf"), "license", "template"))
-    postings = F.collect_list(F.struct("license", "template", "template_weight")).alias("postings")
+    weighted = weighted.withColumn("template_terms", F.count("*").over(Window.partitionBy("license", "template")))
+    postings = F.collect_list(F.struct("license", "template", "template_weight", "template_terms")).alias("postings")
     return store(weighted.groupBy("term", "idf").agg(postings), "license-terms")
 
 
-def _is_evidence(shared_terms: Column, heaviest: Column) -> Column:
-    """One shared word, such as the German "mit", names no licence, unless it is the whole template."""
-    return (shared_terms > 1) | (F.round(heaviest, 9) == 1)
+def _word_length() -> Column:
+    return F.when(F.col("term").contains(" "), 0).otherwise(F.length("term"))
+
+
+def _is_evidence(shared_terms: Column, shared_letters: Column, template_terms: Column) -> Column:
+    """One word, such as the German "mit", or two tiny ones occur by chance: they count only as most of a template."""
+    return ((shared_terms > 1) & (shared_letters > 4)) | (2 * shared_terms > template_terms)
 
 
 def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str]:
-    """Words of which a passage must hold one to come within `min_similarity` of any template.
+    """Terms of which a passage must hold one to come within `min_similarity` of any template.
 
     A cosine is at most the norm of the template's weights on the shared terms. Each template therefore
-    spares its commonest words for as long as the terms made of them alone stay under the limit. This holds
-    for any order of the words, so counting them in a sample of `files` changes only the speed.
+    spares its commonest terms for as long as they alone make no match. This holds for any order of the
+    terms, so counting them in a sample of `files` changes only the speed.
     """
-    sample = files.select("text").sample(_WORD_COUNT_SHARE, seed=0)
-    counts = sample.select(F.explode(_words(F.lower("text"))).alias("word")).groupBy("word").count()
-    words = index.withColumn("word", F.explode(F.split("term", " "))).join(counts, "word", "left")
-    rarity = F.struct(-F.zeroifnull("count"), F.length("word"), "word")
-    terms = words.groupBy("term").agg(F.max(rarity).alias("rarest"), F.first("postings").alias("postings"))
-    commoner = Window.partitionBy("license", "template").orderBy("rarest")
+    sample = files.select("text").sample(_TERM_COUNT_SHARE, seed=0)
+    counts = sample.select(F.explode(_terms(F.lower("text"))).alias("term")).groupBy("term").count()
+    terms = index.join(counts, "term", "left").select("term", "count", F.inline("postings"))
+    commoner = Window.partitionBy("license", "template").orderBy(F.desc_nulls_last("count"), F.length("term"), "term")
     weight = F.col("template_weight")
     is_close = F.sqrt(F.sum(weight * weight).over(commoner)) >= min_similarity - 1e-6
-    is_cue = is_close & _is_evidence(F.count("*").over(commoner), F.max(weight).over(commoner))
-    marked = terms.select("rarest", F.inline("postings")).select("rarest.word", is_cue.alias("is_cue"))
-    cues = marked.where("is_cue").select("word").distinct()
-    return sorted(word for (word,) in cues.collect())
+    shared = F.count("*").over(commoner), F.sum(_word_length()).over(commoner)
+    marked = terms.withColumn("is_cue", is_close & _is_evidence(*shared, F.col("template_terms")))
+    return sorted(term for (term,) in marked.where("is_cue").select("term").distinct().collect())
 
 
 def _best_matches(notices: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
-    """The `license` and `similarity` of the template closest to any passage of each distinct `notice`."""
-    passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
-    counts = _term_counts(passages, "notice", "passage")
+    """The `license` and `similarity` of the template closest to any passage of each distinct `notice`.
+
+    Licences mention one another, so a licence file that matches as a whole is not judged by its closest
+    paragraph. Only its title, the first paragraph to match, may be closer: it tells near twins apart.
+    """
+    passages = notices.select("notice", "is_license_file", F.posexplode("passages").alias("passage", "text"))
+    counts = _term_counts(passages, "notice", "is_license_file", "passage")
     if (index.agg(F.sum(F.size("postings"))).first()[0] or 0) <= _MOST_BROADCAST_POSTINGS:
         terms = counts.join(F.broadcast(index), "term", "left")
     else:
@@ -115,15 +124,21 @@ def _best_matches(notices: DataFrame, index: DataFrame, min_similarity: float) -
     # A term that no template has, such as a name or a year, weighs as little as one that all have.
     weighted = terms.withColumn("weight", _unit_weight(F.coalesce("idf", F.lit(1.0)), "notice", "passage"))
     cosines = (
-        weighted.select("notice", "passage", "weight", F.inline("postings"))
-        .groupBy("notice", "passage", "license", "template")
+        weighted.select("notice", "is_license_file", "passage", "term", "weight", F.inline("postings"))
+        .groupBy("notice", "is_license_file", "passage", "license", "template")
         .agg(
             F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"),
-            _is_evidence(F.count("*"), F.max("template_weight")).alias("is_evidence"),
+            _is_evidence(F.count("*"), F.sum(_word_length()), F.max("template_terms")).alias("is_evidence"),
         )
         .where(F.col("is_evidence") & (F.col("similarity") >= min_similarity))
     )
-    return cosines.groupBy("notice").agg(F.min_by(F.struct("license", "similarity"), _preference()).alias("own"))
+    match, passage = _preference("similarity"), F.col("passage")
+    declares = F.col("is_license_file") & (F.col("license") != RIGHTS_RESERVED)
+    whole = F.min(F.when(declares & (passage == 0), match))
+    title = F.min(F.when(declares & (passage > 0), F.struct(passage, match.alias("match"))))["match"]
+    best = F.when(F.isnotnull(whole), F.least(whole, title)).otherwise(F.min(match))
+    chosen = cosines.groupBy("notice").agg(best.alias("best"))
+    return chosen.select("notice", F.struct("best.license", "best.similarity").alias("own"))
 
 
 def _preference(*more: str) -> Column:
@@ -165,16 +180,20 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     above = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     cues = _cues(index, files.where(~is_license_file), min_similarity)
     read = packed(
-        files,
+        # This keeps every row. It stops Spark from scanning a local table before the cues have become a hash set.
+        files.sample(1.0, seed=0),
         path=F.col("path"),
         folder=F.when(F.isnotnull("path"), F.struct(F.col("repo").alias("repo"), above.alias("steps"))),
         is_license_file=is_license_file,
         passages=_passages(F.lower("text"), is_license_file, cues),
     )
     read = store(read.withColumn("row", F.col("row").dropFields("text")), "headers")
-    read = read.withColumns({"notice": F.md5(F.to_json("passages")), "repo": F.col("row.repo")})
+    notice = F.md5(F.concat(F.col("is_license_file").cast("string"), F.to_json("passages")))
+    read = read.withColumns({"notice": notice, "repo": F.col("row.repo")})
 
-    notices = read.where("passages IS NOT NULL").select("notice", "passages").dropDuplicates(["notice"])
+    notices = read.where("passages IS NOT NULL").select("notice", "is_license_file", "passages")
+    # A notice grows many times over as terms, so tasks that were sized by its bytes would spill.
+    notices = notices.dropDuplicates(["notice"]).repartition(fixed_partitions(files.sparkSession), "notice")
     best = _best_matches(notices, index, min_similarity)
     matched = skew_join(read.drop("passages"), best, ["notice"], ["repo", "path"], "left")
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))

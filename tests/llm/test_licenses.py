@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from cyclewatch.llm import licenses
-from cyclewatch.llm.license_templates import RIGHTS_RESERVED
+from cyclewatch.llm.license_templates import RIGHTS_RESERVED, whole_texts
 from cyclewatch.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import assert_clashing_columns_survive, plan_of, prose, rows_of, table, with_clashing_columns
 
@@ -104,8 +104,23 @@ def test_wrapped_notices_are_scored_whole(spark):
     assert [(row["license"], row["origin"]) for row in rows] == [(name, "header") for _, name in cases]
 
 
-def test_one_shared_word_names_no_licence(spark):
+def test_licence_files_are_matched_as_a_whole(spark):
+    texts, owner = whole_texts(), "Copyright 2020 Ann Example\n\nAll rights reserved.\n\n"
+    cases = [(owner + text, name) for name, text in texts.items()]
+    cases.append((texts["Apache-2.0"] + "\nThe bundled parser has its own terms:\n\nMIT License", "Apache-2.0"))
+    # A made-up stand-in for the Affero licence, whose text is nearly that of the GPL.
+    affero = texts["GPL-3.0"].replace("GNU G", "GNU Affero G").replace("29 June", "19 November")
+    cases += [(owner + affero, "AGPL-3.0"), (owner, RIGHTS_RESERVED)]
+    files = [(at, "r", f"{at}/LICENSE", text) for at, (text, _) in enumerate(cases)]
+    files += [(at, "r", f"{at}/src/main.c", "x") for at in range(len(cases))]
+    rows = rows_of(scan_licenses(table(spark, _FILES, files)), "at")
+    assert [row["license"] for row in rows] == [name for _, name in cases for _ in range(2)]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0"} <= set(texts)
+
+
+def test_words_shared_by_chance_name_no_licence(spark):
     cases = {"Wer kommt\nmit?": None, "Reserved.": None, "License: MIT": "MIT", "Unlicense": "Unlicense"}
+    cases |= {"By nd.": None, "CC BY": "CC-BY-4.0", "CC BY-ND": "CC-BY-ND-4.0", "Apache License": "Apache-2.0"}
     files = table(spark, _FILES, [(at, "r", f"f{at}", text) for at, text in enumerate(cases)])
     assert [row["license"] for row in rows_of(scan_licenses(files), "at")] == list(cases.values())
 
@@ -119,7 +134,7 @@ def test_cues_follow_the_templates_and_lose_no_match(spark, monkeypatch):
     files = table(spark, _FILES, [(at, "r", f"f{at}", text) for at, text in enumerate(texts)])
     rows = rows_of(scan_licenses(files, templates), "at")
     assert 30 < sum(row["origin"] == "header" for row in rows) < 150
-    monkeypatch.setattr(licenses, "_cues", lambda *_: list(itertools.chain(*wordings)))
+    monkeypatch.setattr(licenses, "_cues", lambda index, *_: [row["term"] for row in index.collect()])
     assert rows_of(scan_licenses(files, templates), "at") == rows
 
 
