@@ -12,6 +12,7 @@ from cyclewatch.llm.language import identify_languages, train_languages
 from cyclewatch.llm.mixing import cyclic_weights, plan_mix
 from cyclewatch.llm.neighbours import nearest_neighbours
 from cyclewatch.llm.quality import score_quality, train_quality
+from cyclewatch.llm.substrings import remove_repeated_substrings
 from cyclewatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from cyclewatch.llm.urls import host_of
 from cyclewatch.sources.tables import table_path
@@ -102,3 +103,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language_score").alias("score"),
         F.col("language_spans").alias("spans"),
     )
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    cleaned = remove_repeated_substrings(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
