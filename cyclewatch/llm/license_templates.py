@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Words that any licence's name or tag may have, and that therefore name none.
+GENERIC_WORDS = "identifier international license licensed public software spdx the under v version".split()
+
 # The names by which a notice or a title refers to each licence.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -24,12 +27,15 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -62,8 +68,10 @@ _GNU_GRANT = (
 )
 GRANTS = [
     ("AGPL-3.0", _GNU_GRANT.format("Affero General", "3")),
+    ("GPL-1.0", _GNU_GRANT.format("General", "1")),
     ("GPL-2.0", _GNU_GRANT.format("General", "2")),
     ("GPL-3.0", _GNU_GRANT.format("General", "3")),
+    ("LGPL-2.0", _GNU_GRANT.format("Library General", "2")),
     ("LGPL-2.1", _GNU_GRANT.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_GRANT.format("Lesser General", "3")),
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.frames import packed, store, unpacked
-from cyclewatch.llm.license_templates import RIGHTS_RESERVED, common_licenses
+from cyclewatch.llm.license_templates import GENERIC_WORDS, RIGHTS_RESERVED, common_licenses
 from cyclewatch.llm.skew import skew_join
 from cyclewatch.session import fixed_partitions
 
@@ -22,6 +22,17 @@ _LINE_COMMENTS = r"(?m)^[ \t]*+(//|--|[#;%!*'])[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+"
 _BLOCK_COMMENT = r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|\'{3}).*?(?:\1|\z)'
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s[^\p{L}\p{N}.!?]*+(?=\p{L})"
+_VERSION = r"(?:(?:\bversion|\bv\.?)\s*|\b(?=\d\.\d))(\d\d?(?:\.[1-9])?)(?:\.0)?(?!\.?\d)"
+
+# An SPDX tag and its expression, and the parts of an expression that leave the licence itself as it is.
+_TAG = "spdx-license-identifier:"
+_EXPRESSION = _TAG + r"[ \t]*+([(]*+\w[\w.+-]*+(?:[ \t)]++(?:and|or|with)[ \t(]++[\w.+-]++)*+)"
+_QUALIFIER = r"[ \t)]+with[ \t(]+[\w.+-]+|-only\b|-or-later\b"
+
+# How the passages of a notice count: as a licence file, as prose, or as the operands of a tag's operator.
+_AS_FILE, _AS_PROSE, _OPERATORS = "file", "prose", ("AND", "OR")
+
+_MOST_INLINED_CUES = 100_000
 _MOST_BROADCAST_POSTINGS = 1_000_000
 _TERM_COUNT_SHARE = 0.02
 
@@ -38,10 +49,22 @@ def _terms(lowered: Column) -> Column:
     return F.transform(F.array(words), with_pairs)[0]
 
 
-def _passages(lowered: Column, is_license_file: Column, cues: list[str]) -> Column:
-    """What may state a licence: a licence file and then its paragraphs in order, or any part of a file with a cue."""
+def _declared(lowered: Column) -> Column:
+    """The expressions of all SPDX tags in a text as one; empty if it has none."""
+    expressions = F.array_join(F.regexp_extract_all(lowered, F.lit(_EXPRESSION), 1), " and ")
+    return F.when(lowered.contains(_TAG), F.regexp_replace(expressions, _QUALIFIER, "")).otherwise("")
+
+
+def _kind(declared: Column, is_license_file: Column) -> Column:
+    """An expression that mixes operators is read as its stricter one."""
+    operator = F.when(declared.rlike(r"[ \t)]and[ \t(]"), "AND").otherwise("OR")
+    return F.when(is_license_file, _AS_FILE).when(declared != "", operator).otherwise(_AS_PROSE)
+
+
+def _passages(lowered: Column, declared: Column, is_license_file: Column, cues: list[str] | None) -> Column:
+    """What may state a licence: a licence file and then its paragraphs, a tag per operand, or any part with a cue."""
     # Thousands of literals are quicker to parse than to build one by one. A term holds no quote or backslash.
-    is_cue = F.expr("term -> term IN ('{}')".format("', '".join(cues)))
+    is_cue = F.expr("term -> true" if cues is None else "term -> term IN ('{}')".format("', '".join(cues)))
 
     def has_cue(text: Column) -> Column:
         return F.call_function("exists", _terms(text), is_cue)
@@ -55,13 +78,39 @@ def _passages(lowered: Column, is_license_file: Column, cues: list[str]) -> Colu
     paragraphs = pieces(blocks, _PARAGRAPH_BREAK)
     parts = F.concat(blocks, paragraphs, pieces(paragraphs, _SENTENCE_BREAK), F.split(lowered, "\n"))
     of_license_file = F.array_distinct(F.concat(whole, F.split(lowered, _PARAGRAPH_BREAK)))
-    return F.when(is_license_file, of_license_file).when(has_cue(lowered), F.filter(F.array_distinct(parts), has_cue))
+    tags = F.transform(F.split(declared, r"[ \t)]+(?:and|or)[ \t(]+"), lambda operand: F.concat(F.lit(_TAG), operand))
+    return (
+        F.when(is_license_file, of_license_file)
+        .when(declared != "", tags)
+        .when(has_cue(lowered), F.filter(F.array_distinct(parts), has_cue))
+    )
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency `tf` of each `term` of the lower-case `text`."""
-    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    """The damped frequency `tf` of each `term` of the lower-case `text`, counted within its row."""
+
+    def counted(terms: Column) -> Column:
+        firsts = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at - 1)), at))
+
+        def entry(first: Column, following: Column) -> Column:
+            count = F.coalesce(following, F.size(terms)) - first
+            return F.struct(terms[first].alias("term"), (1 + F.log(count)).alias("tf"))
+
+        def entries(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, 2, F.size(own)), entry)
+
+        return F.transform(F.array(F.array_compact(firsts)), entries)[0]
+
+    return texts.select(*keys, F.inline(F.transform(F.array(F.sort_array(_terms(F.col("text")))), counted)[0]))
+
+
+def _versions() -> Column:
+    """The version numbers that `text` states, without a closing ".0"."""
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(_VERSION), 1))
+
+
+def _is_name() -> Column:
+    return F.col("term").rlike(r"^\p{L}[^ ]*$") & ~F.col("term").isin(GENERIC_WORDS)
 
 
 def _unit_weight(idf: Column, *keys: str) -> Column:
@@ -69,17 +118,16 @@ def _unit_weight(idf: Column, *keys: str) -> Column:
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
 
 
-def _inverted(templates: DataFrame) -> DataFrame:
+def _inverted(texts: DataFrame) -> DataFrame:
     """Each `term` with its `idf` among the licences, and its weight in each template as `postings`."""
-    texts = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
     licenses = texts.select("license").distinct().count()
-    counts = _term_counts(texts.withColumn("template", F.xxhash64("text")), "license", "template")
+    counts = _term_counts(texts, "license", "template")
     using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = counts.withColumn("idf", 1 + F.log((1 + licenses) / (1 + using)))
     weighted = weighted.withColumn("template_weight", _unit_weight(F.col("idf"), "license", "template"))
     weighted = weighted.withColumn("template_terms", F.count("*").over(Window.partitionBy("license", "template")))
     postings = F.collect_list(F.struct("license", "template", "template_weight", "template_terms")).alias("postings")
-    return store(weighted.groupBy("term", "idf").agg(postings), "license-terms")
+    return store(weighted.groupBy("term", "idf").agg(postings).withColumn("is_name", _is_name()), "license-terms")
 
 
 def _word_length() -> Column:
@@ -91,12 +139,13 @@ def _is_evidence(shared_terms: Column, shared_letters: Column, template_terms: C
     return ((shared_terms > 1) & (shared_letters > 4)) | (2 * shared_terms > template_terms)
 
 
-def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str]:
+def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str] | None:
     """Terms of which a passage must hold one to come within `min_similarity` of any template.
 
     A cosine is at most the norm of the template's weights on the shared terms. Each template therefore
     spares its commonest terms for as long as they alone make no match. This holds for any order of the
-    terms, so counting them in a sample of `files` changes only the speed.
+    terms, so counting them in a sample of `files` changes only the speed. So does None, which says that
+    the cues are too many for a plan and every passage is to be scored.
     """
     sample = files.select("text").sample(_TERM_COUNT_SHARE, seed=0)
     counts = sample.select(F.explode(_terms(F.lower("text"))).alias("term")).groupBy("term").count()
@@ -106,39 +155,73 @@ def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str
     is_close = F.sqrt(F.sum(weight * weight).over(commoner)) >= min_similarity - 1e-6
     shared = F.count("*").over(commoner), F.sum(_word_length()).over(commoner)
     marked = terms.withColumn("is_cue", is_close & _is_evidence(*shared, F.col("template_terms")))
-    return sorted(term for (term,) in marked.where("is_cue").select("term").distinct().collect())
-
+    cues = marked.where("is_cue").select("term").distinct().take(_MOST_INLINED_CUES + 1)
+    return sorted(term for (term,) in cues) if len(cues) <= _MOST_INLINED_CUES else None
 
-def _best_matches(notices: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
-    """The `license` and `similarity` of the template closest to any passage of each distinct `notice`.
 
-    Licences mention one another, so a licence file that matches as a whole is not judged by its closest
-    paragraph. Only its title, the first paragraph to match, may be closer: it tells near twins apart.
-    """
-    passages = notices.select("notice", "is_license_file", F.posexplode("passages").alias("passage", "text"))
-    counts = _term_counts(passages, "notice", "is_license_file", "passage")
+def _cosines(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The `similarity` of each distinct `passage` to every `template` that it is close to and shares a name with."""
+    # A passage grows many times over as terms, so tasks that were sized by its bytes would spill.
+    texts = passages.repartition(fixed_partitions(passages.sparkSession), "passage").dropDuplicates(["passage"])
+    counts = _term_counts(texts, "passage")
     if (index.agg(F.sum(F.size("postings"))).first()[0] or 0) <= _MOST_BROADCAST_POSTINGS:
         terms = counts.join(F.broadcast(index), "term", "left")
     else:
-        terms = skew_join(counts, index, ["term"], ["notice", "passage"], "left")
+        terms = skew_join(counts, index, ["term"], ["passage"], "left")
     # A term that no template has, such as a name or a year, weighs as little as one that all have.
-    weighted = terms.withColumn("weight", _unit_weight(F.coalesce("idf", F.lit(1.0)), "notice", "passage"))
-    cosines = (
-        weighted.select("notice", "is_license_file", "passage", "term", "weight", F.inline("postings"))
-        .groupBy("notice", "is_license_file", "passage", "license", "template")
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    # Each term adds its square with its first posting only, so the sums of all templates make up the norm.
+    squares = F.sum(F.when(F.zeroifnull("nth") == 0, weight * weight))
+    products = (
+        terms.select("*", F.posexplode_outer("postings").alias("nth", "posting"))
+        .groupBy("passage", "posting.license", "posting.template")
         .agg(
-            F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"),
-            _is_evidence(F.count("*"), F.sum(_word_length()), F.max("template_terms")).alias("is_evidence"),
+            F.sum(weight * F.col("posting.template_weight")).alias("product"),
+            squares.alias("squares"),
+            _is_evidence(F.count("*"), F.sum(_word_length()), F.max("posting.template_terms")).alias("is_evidence"),
+            F.bool_or("is_name").alias("is_named"),
         )
-        .where(F.col("is_evidence") & (F.col("similarity") >= min_similarity))
     )
-    match, passage = _preference("similarity"), F.col("passage")
-    declares = F.col("is_license_file") & (F.col("license") != RIGHTS_RESERVED)
-    whole = F.min(F.when(declares & (passage == 0), match))
-    title = F.min(F.when(declares & (passage > 0), F.struct(passage, match.alias("match"))))["match"]
+    similarity = F.round(F.col("product") / F.sqrt(F.sum("squares").over(Window.partitionBy("passage"))), 9)
+    scored = products.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+    return scored.where("is_evidence AND is_named").select("passage", "license", "template", "similarity")
+
+
+def _best_matches(notices: DataFrame, templates: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The `license` and `similarity` of each distinct `notice`.
+
+    Prose goes by the template closest to any of its passages. Licences mention one another, so a licence file
+    that matches as a whole is not judged that way. Only its title, the first paragraph to match, may be closer:
+    it tells near twins apart. The operands of a tag must each match a template exactly.
+    """
+    passages = notices.select("notice", "kind", F.posexplode("passages").alias("place", "text"))
+    passages = passages.withColumn("passage", F.unhex(F.md5("text")))
+    cosines = store(_cosines(passages.select("passage", "text"), index, min_similarity), "cosines")
+    stated = templates.select("license", "template", _versions().alias("template_versions"))
+    cosines = skew_join(cosines, stated, ["license", "template"], ["passage"])
+    placed = store(passages.withColumn("versions", _versions()).drop("text").distinct(), "passages")
+    matches = skew_join(placed, cosines, ["passage"], ["notice"], "left")
+
+    is_tag, is_file = F.col("kind").isin(*_OPERATORS), F.col("kind") == _AS_FILE
+    both_stated = (F.size("versions") > 0) & (F.size("template_versions") > 0)
+    is_other_version = both_stated & ~F.arrays_overlap("versions", "template_versions")
+    is_unknown = is_other_version | is_tag & (F.zeroifnull("similarity") < 1)
+    matches = matches.where(is_tag | F.isnotnull("license"))
+    matches = matches.withColumn("license", F.when(is_unknown, UNRECOGNISED).otherwise(F.col("license")))
+
+    match, place = _preference("similarity"), F.col("place")
+    declares = is_file & (F.col("license") != RIGHTS_RESERVED)
+    whole = F.min(F.when(declares & (place == 0), match))
+    title = F.min(F.when(declares & (place > 0), F.struct(place, match.alias("match"))))["match"]
     best = F.when(F.isnotnull(whole), F.least(whole, title)).otherwise(F.min(match))
-    chosen = cosines.groupBy("notice").agg(best.alias("best"))
-    return chosen.select("notice", F.struct("best.license", "best.similarity").alias("own"))
+    operands = F.array_distinct(F.sort_array(F.collect_list(F.when(is_tag, F.struct(place, "license"))))["license"])
+    expression = F.call_function("array_join", operands, F.format_string(" %s ", "kind"))
+    found = F.when(is_tag, expression).otherwise(best["license"])
+    similarity = F.when(found != UNRECOGNISED, best["similarity"])
+    closest = F.zeroifnull("similarity") == F.max(F.zeroifnull("similarity")).over(Window.partitionBy("notice", place))
+    chosen = matches.repartition("notice").withColumn("counts", closest | ~is_tag).where("counts")
+    own = F.struct(found.alias("license"), similarity.alias("similarity")).alias("own")
+    return chosen.groupBy("notice", "kind").agg(own).drop("kind")
 
 
 def _preference(*more: str) -> Column:
@@ -170,11 +253,18 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     licence file that matches no template, even an empty or null one, is `NOASSERTION` and still hides
     those above it. Ties go to the first licence and then the first path by name.
 
+    A match must share a word that names the licence. SPDX tags go before all other text, and a compound one
+    gives its operands, as in `MIT AND GPL-3.0`. A tag without a template, like a known licence in an unknown
+    version, is `NOASSERTION` and inherits nothing.
+
     Paths use `/` or `\\`; empty and `.` steps are ignored. Null repositories are one. A file with a null
     path inherits nothing, and one with a null or empty text has no header. Repeated rows repeat. Other
     columns pass through, unless they have the name of a result; an empty table gives an empty result.
     """
-    index = _inverted(common_licenses(files.sparkSession) if templates is None else templates)
+    templates = common_licenses(files.sparkSession) if templates is None else templates
+    templates = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
+    templates = store(templates.withColumn("template", F.xxhash64("text")), "templates")
+    index, declared = _inverted(templates), _declared(F.lower("text"))
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     above = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
@@ -185,16 +275,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
         path=F.col("path"),
         folder=F.when(F.isnotnull("path"), F.struct(F.col("repo").alias("repo"), above.alias("steps"))),
         is_license_file=is_license_file,
-        passages=_passages(F.lower("text"), is_license_file, cues),
+        kind=_kind(declared, is_license_file),
+        passages=_passages(F.lower("text"), declared, is_license_file, cues),
     )
     read = store(read.withColumn("row", F.col("row").dropFields("text")), "headers")
-    notice = F.md5(F.concat(F.col("is_license_file").cast("string"), F.to_json("passages")))
+    notice = F.md5(F.concat("kind", F.to_json("passages")))
     read = read.withColumns({"notice": notice, "repo": F.col("row.repo")})
 
-    notices = read.where("passages IS NOT NULL").select("notice", "is_license_file", "passages")
-    # A notice grows many times over as terms, so tasks that were sized by its bytes would spill.
-    notices = notices.dropDuplicates(["notice"]).repartition(fixed_partitions(files.sparkSession), "notice")
-    best = _best_matches(notices, index, min_similarity)
+    notices = read.where("passages IS NOT NULL").select("notice", "kind", "passages")
+    best = _best_matches(notices, templates, index, min_similarity)
     matched = skew_join(read.drop("passages"), best, ["notice"], ["repo", "path"], "left")
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised))

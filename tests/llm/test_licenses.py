@@ -12,7 +12,15 @@ import pytest
 from cyclewatch.llm import licenses
 from cyclewatch.llm.license_templates import RIGHTS_RESERVED, whole_texts
 from cyclewatch.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.support import assert_clashing_columns_survive, plan_of, prose, rows_of, table, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    plan_of,
+    prose,
+    rows_of,
+    table,
+    with_clashing_columns,
+    words,
+)
 
 _FILES = "at int, repo string, path string, text string"
 _GPL_HEADER = """# Copyright 2020 Ann Example. All rights reserved.
@@ -138,5 +146,62 @@ def test_cues_follow_the_templates_and_lose_no_match(spark, monkeypatch):
     assert rows_of(scan_licenses(files, templates), "at") == rows
 
 
+def test_declarations_are_never_taken_for_a_similar_licence(spark):
+    tag = "// SPDX-License-Identifier: "
+    cases = {
+        tag + "BUSL-1.1": UNRECOGNISED,
+        tag + "SSPL-1.0": UNRECOGNISED,
+        tag + "MIT-0": UNRECOGNISED,
+        tag + "MIT AND GPL-3.0": "MIT AND GPL-3.0",
+        tag + "(GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": "GPL-2.0 OR BSD-3-Clause",
+        f"{tag}MIT\nint x;\n{tag}LicenseRef-Mine": f"MIT AND {UNRECOGNISED}",
+        tag + "GPL-3.0-or-later": "GPL-3.0",
+        **{tag + name: name for name in whole_texts()},
+        "Licensed under the Apache License, Version 1.1": UNRECOGNISED,
+        "Mozilla Public License, version 1.1": "MPL-1.1",
+        "Release notes\n\nVersion 2.0\n\nFaster.": None,
+    }
+    files = [(-1, "r", "LICENSE", "MIT License"), *((at, "r", f"f{at}", text) for at, text in enumerate(cases))]
+    rows = rows_of(scan_licenses(table(spark, _FILES, files).selectExpr("*", "1 AS license")), "at")[1:]
+    expected = [(name, "header") if name else ("MIT", "inherited") for name in cases.values()]
+    assert [(row["license"], row["origin"]) for row in rows] == expected
+
+
+@pytest.mark.parametrize("most_cues", [0, 100_000])
+def test_random_trees_equal_a_scan_in_plain_python(spark, monkeypatch, most_cues):
+    monkeypatch.setattr(licenses, "_MOST_INLINED_CUES", most_cues)
+    chance = random.Random(3)
+    # Made-up licences, without a single legal word.
+    wordings = {f"licence {at}": words(chance, 12) for at in range(5)}
+
+    def terms(own: list[str]) -> Counter:
+        return Counter([*own, *itertools.pairwise(own)])
+
+    def vector(own: list[str]) -> dict:
+        using = {term: sum(term in terms(wording) for wording in wordings.values()) or 5 for term in terms(own)}
+        weights = {term: (1 + math.log(n)) * (1 + math.log(6 / (1 + using[term]))) for term, n in terms(own).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def closest(own: list[str]) -> str | None:
+        mine, others = vector(own), {name: vector(wording) for name, wording in wordings.items()}
+        cosine, name = max((sum(mine[term] * others[name].get(term, 0) for term in mine), name) for name in others)
+        return name if cosine >= 0.6 else None
+
+    files = {}
+    for at in range(300):
+        path = (*chance.choices("abc", k=chance.randint(1, 5)), "LICENSE" if chance.random() < 0.08 else f"f{at}")
+        files[path] = [word for word in chance.choice(list(wordings.values())) if chance.random() < 0.55]
+
+    def by_hand(path: tuple) -> str | None:
+        above = [own for depth in range(len(path) - 1, 0, -1) if (own := (*path[:depth], "LICENSE")) in files]
+        return closest(files[path]) or (closest(files[above[0]]) or UNRECOGNISED if above else None)
+
+    rows = [(at, path[0], "/".join(path[1:]), " ".join(files[path])) for at, path in enumerate(files)]
+    templates = table(spark, "license string, text string", [(name, " ".join(wordings[name])) for name in wordings])
+    found = rows_of(scan_licenses(table(spark, _FILES, rows), templates), "at")
+    assert [row["license"] for row in found] == list(map(by_hand, files))
+    assert {"header", "license_file", "inherited"} <= {row["origin"] for row in found}
+
+
 def test_an_empty_tree_has_no_licences(spark):
     assert scan_licenses(table(spark, _FILES, [])).isEmpty()
