@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.characters import lists, structs
 from cyclewatch.llm.frames import store
+from cyclewatch.llm.vectors import padded_matrix
 
 # More than single precision can lose in an angle or a cosine.
 _SLACK = 1e-5
@@ -59,14 +60,6 @@ class Regions(NamedTuple):
         return (np.maximum(low, floors[:, None]) <= np.minimum(high, ceilings[:, None])).any(axis=0)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
-    """A row for each list, filled up with zeros."""
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
@@ -75,7 +68,7 @@ def _quantised(embeddings: pa.Array, scale: int, least_width: int = 1) -> tuple[
     """The whole-numbered vectors and which of them are usable. The others become zero."""
     values = embeddings.values.cast(pa.float64()).fill_null(math.nan)
     with np.errstate(over="ignore", invalid="ignore"):
-        vectors = np.floor(scale * _matrix(pa.ListArray.from_arrays(embeddings.offsets, values), least_width))
+        vectors = np.floor(scale * padded_matrix(pa.ListArray.from_arrays(embeddings.offsets, values), least_width))
         usable = np.linalg.norm(vectors, axis=1) < _LONGEST_NORM
     return np.where(usable[:, None], vectors, 0), usable
 
@@ -124,15 +117,15 @@ class _Tile:
 
     def __init__(self, anchors: pa.Table, rows: pa.Table) -> None:
         self.ids, self.anchor_ids = rows["vec_id"].to_numpy(), anchors["vec_id"].to_numpy()
-        self.vectors = _matrix(rows["vector"])
-        self.anchor_vectors = _matrix(anchors["vector"], self.vectors.shape[1])[:, : self.vectors.shape[1]]
+        self.vectors = padded_matrix(rows["vector"])
+        self.anchor_vectors = padded_matrix(anchors["vector"], self.vectors.shape[1])[:, : self.vectors.shape[1]]
         known = rows["label"].unique()
         self.labels, self.anchor_labels = (
             pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (rows, anchors)
         )
-        angles, norms = _matrix(rows["angles"]).T.copy(), rows["norm"].to_numpy()
+        angles, norms = padded_matrix(rows["angles"]).T.copy(), rows["norm"].to_numpy()
         self.regions = Regions(angles, angles, norms, norms)
-        self.places = list(zip(_matrix(anchors["angles"]), anchors["norm"].to_numpy())) if len(rows) else []
+        self.places = list(zip(padded_matrix(anchors["angles"]), anchors["norm"].to_numpy())) if len(rows) else []
 
     def best_first(self, anchor: int, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of those `rows` that reach `least`."""
@@ -183,7 +176,8 @@ class _Cells:
         ranges = [angles(F.min), angles(F.max), F.min("norm"), F.max("norm")]
         cells = index.groupBy("cell").agg(F.count("*"), F.count_if("is_anchor"), *ranges).toArrow()
         self.index, self.numbers = index, cells[0].to_numpy()
-        self.regions = Regions(_matrix(cells[3]).T, _matrix(cells[4]).T, cells[5].to_numpy(), cells[6].to_numpy())
+        least_angles, most_angles = padded_matrix(cells[3]).T, padded_matrix(cells[4]).T
+        self.regions = Regions(least_angles, most_angles, cells[5].to_numpy(), cells[6].to_numpy())
         self.row_parts = np.ones(references, np.int64)
         self.row_parts[self.numbers] = -(-cells[1].to_numpy() // tile_rows)
         self.anchor_parts = max(1, math.ceil(cells[2].to_numpy().sum() / tile_rows))
@@ -194,8 +188,8 @@ class _Cells:
 
         def reach(angles: pa.Array, norms: pa.Array, scores: pa.Array) -> pa.Array:
             windows = ((_floors(ceilings, percent), ceilings) for ceilings in scores.to_numpy(zero_copy_only=False))
-            met = [regions.meet(*place, *window) for *place, window in zip(_matrix(angles), norms.to_numpy(), windows)]
-            anchors, cells = np.nonzero(met)
+            places = zip(padded_matrix(angles), norms.to_numpy())
+            anchors, cells = np.nonzero([regions.meet(*place, *window) for place, window in zip(places, windows)])
             return lists(anchors, len(norms), numbers[cells])
 
         return F.arrow_udf(reach, "array<long>")("angles", "norm", "positives.positive_score")

@@ -3,13 +3,18 @@
 On unit vectors the nearest by cosine is the nearest by distance. Each table cuts several Gaussian
 projections into slots, and a vector's slots are its bucket. A neighbour that missed the query's bucket
 most likely fell just over the slot borders nearest to the query, so those buckets are probed too, in
-the order of that likelihood. The candidates of all tables are merged and ranked by their exact cosine.
+the order of that likelihood.
+
+Each vector lives in one cell, chosen by its bucket in the first table. Probes meet a directory of the buckets
+that each cell holds, so only ids move until a query knows its cells. There its candidates of all tables are
+merged, and each is scored once, by its exact cosine.
 """
 
 from __future__ import annotations
 
 import bisect
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,20 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclewatch.llm.characters import ranges
 from cyclewatch.llm.frames import store
+from cyclewatch.llm.skew import skew_join
 from cyclewatch.llm.tiles import LEFT, RIGHT, map_tiles, rows_on
+from cyclewatch.llm.vectors import padded_matrix
 
-_VECTORS_PER_PART = 1_024
+_VECTORS_PER_PART = 8_192
 _ROWS_AT_ONCE = 512
-_PAIRS_AT_ONCE = 8_192
 _MOST_PROJECTIONS = 32
 _SLOT_WIDTH_IN_DISTANCES = 2.5
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _matrix(vectors: pa.Array, least_width: int = 1) -> np.ndarray:
     """The vectors in double precision, each scaled by a power of two so that its squares stay in range."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = padded_matrix(vectors, least_width).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -38,9 +45,10 @@ def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt((matrix * matrix).sum(axis=1))
 
 
-def _directions(vectors: pa.Array) -> np.ndarray:
-    matrix = _matrix(vectors)
-    return matrix / _norms(matrix)[:, None]
+def _directions(vectors: pa.Array, dimension: int) -> np.ndarray:
+    """The first `dimension` components of the unit vectors, which are those that get hashed."""
+    matrix = _matrix(vectors, dimension)
+    return matrix[:, :dimension] / _norms(matrix)[:, None]
 
 
 def _perturbations(projections: int, count: int) -> np.ndarray:
@@ -67,8 +75,10 @@ class HashTables:
 
     def __init__(self, dimension: int, tables: int, projections: int, width: float, probes: int, seed: int) -> None:
         axes, shifts, factors = np.random.default_rng(seed).spawn(3)
+        self.dimension = dimension
         self.axes = axes.standard_normal((projections, tables, dimension)).T / width
         self.shifts = shifts.random((projections, tables)).T
+        self.marks = factors.integers(-(2**63), 2**63, (tables, 1))
         self.factors = factors.integers(-(2**63), 2**63, (projections, tables)).T
         self.probes, self.perturbations = probes, _perturbations(projections, 4 * probes).T
 
@@ -76,8 +86,9 @@ class HashTables:
         return np.tensordot(directions, self.axes, 1) + self.shifts
 
     def buckets(self, directions: np.ndarray) -> np.ndarray:
-        """The key of each unit vector's bucket, by vector and table."""
-        return (np.floor(self._places(directions)).astype(np.int64) * self.factors).sum(axis=2, keepdims=True)
+        """The key of each unit vector's bucket, by vector and table. No two tables share a key."""
+        slots = np.floor(self._places(directions)).astype(np.int64)
+        return self.marks + (slots * self.factors).sum(axis=2, keepdims=True)
 
     def probed_buckets(self, directions: np.ndarray) -> np.ndarray:
         """The keys to visit, by vector and table, ordered by the squared distances to the borders crossed."""
@@ -89,6 +100,22 @@ class HashTables:
         likeliest = np.argsort(costs, axis=2, kind="stable")[:, :, : self.probes]
         return self.buckets(directions) + np.take_along_axis(moves @ self.perturbations, likeliest, axis=2)
 
+    def keys(self, vectors: pa.Array, side: int) -> np.ndarray:
+        """A row of keys for each vector: the buckets that it probes as a query, or else those that it is in."""
+        keys_of = self.probed_buckets if side == LEFT else self.buckets
+        parts = (vectors[start : start + _ROWS_AT_ONCE] for start in range(0, len(vectors), _ROWS_AT_ONCE))
+        return np.concatenate([keys_of(_directions(part, self.dimension)).reshape(len(part), -1) for part in parts])
+
+    def candidates(self, queries: pa.Array, vectors: pa.Array) -> Iterator[np.ndarray]:
+        """For each query, the positions of the vectors in any bucket that it probes, each once."""
+        held, probed = self.keys(vectors, RIGHT), self.keys(queries, LEFT)
+        order = np.argsort(held, axis=None)
+        keys, owners = held.ravel()[order], order // held.shape[1]
+        for starts, ends in zip(np.searchsorted(keys, probed), np.searchsorted(keys, probed, side="right")):
+            is_found = np.zeros(len(vectors), bool)
+            is_found[owners[ranges(starts, ends - starts)]] = True
+            yield np.flatnonzero(is_found)
+
 
 def _usable(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """`id`, `vector` and `side` of the rows that take part: queries on the left, the others on the right.
@@ -105,41 +132,54 @@ def _usable(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return rows.withColumn("side", F.lit(side))
 
     rows = sound(queries, LEFT).union(sound(vectors, RIGHT)).groupBy("id", "side").agg(F.max("vector").alias("vector"))
-    dimension = sound(vectors, RIGHT).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    rows = rows.where(F.size("vector") == dimension).withColumn("asker", F.when(F.col("side") == LEFT, F.col("id")))
+    rows = rows.withColumn("asker", F.when(F.col("side") == LEFT, F.col("id")))
     copy = F.row_number().over(Window.partitionBy("vector", "asker").orderBy("id"))
     return store(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("asker", "copy"), "vectors")
 
 
-def _ranked(entries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """Each query's `k` nearest among the rows that share a `table` and `bucket` with it."""
+def _ranked(entries: DataFrame, rows: DataFrame, k: int, hashing: HashTables | None = None) -> DataFrame:
+    """Each query's `k` nearest among the rows that share a `cell` with it: its candidates, or all without `hashing`."""
 
     def nearest_in(tile: pa.RecordBatch) -> pa.RecordBatch:
-        ids, matrix = tile["id"].to_numpy(), _matrix(tile["vector"])
+        ids, vectors, matrix = tile["id"].to_numpy(), tile["vector"], _matrix(tile["vector"])
         norms, left, right = _norms(matrix), rows_on(tile, LEFT), rows_on(tile, RIGHT)
-        rough = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-        others = ids[left, None] != ids[right]
-        last = max(len(right) - k - 1, 0)
-        query, found = np.nonzero(others & (rough >= np.partition(rough, last, axis=1)[:, last, None] - 1e-9))
-        query, found = left[query], right[found]
-        # A matrix product rounds by position. Summed pair by pair, equal vectors tie exactly in every tile.
-        scores = np.empty(len(query))
-        for start in range(0, len(query), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            scores[part] = (matrix[query[part]] * matrix[found[part]]).sum(axis=1)
-        scores /= norms[query] * norms[found]
-        best = np.lexsort([ids[found], -scores, query])[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        return pa.record_batch({"query_id": ids[query[best]], "vec_id": ids[found[best]], "score": scores[best]})
+        is_probed = hashing and len(left) and len(right)
+        merged = hashing.candidates(vectors.take(left), vectors.take(right)) if is_probed else [slice(None)] * len(left)
+        matches = [(ids[:0], ids[:0], norms[:0])]
+        for query, candidates in zip(left, merged):
+            found = right[candidates][ids[right[candidates]] != ids[query]]
+            # A matrix product rounds by position. Summed pair by pair, equal vectors tie exactly in every tile.
+            scores = np.einsum("ij,j->i", matrix[found], matrix[query]) / (norms[found] * norms[query])
+            best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(found) > k else np.arange(len(found))
+            best = best[np.lexsort([ids[found[best]], -scores[best]])[:k]]
+            matches.append((np.full(len(best), ids[query]), ids[found[best]], scores[best]))
+        return pa.record_batch([np.concatenate(column) for column in zip(*matches)], ["query_id", "vec_id", "score"])
 
     entries = entries.withColumns({"sides": F.col("side"), "load": F.lit(1 / _VECTORS_PER_PART)})
-    matches = map_tiles(entries, rows, ["table", "bucket"], ["id", "side"], nearest_in, _MATCHES)
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    matches = map_tiles(entries, rows, ["cell"], ["id", "side"], nearest_in, _MATCHES)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _scan(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     rows = queries.unionByName(rows.where(F.col("side") == RIGHT))
-    return _ranked(rows.select("id", "side", F.lit(0).alias("table"), F.lit(0).alias("bucket")), rows, k)
+    return _ranked(rows.select("id", "side", F.lit(0).alias("cell")), rows, k)
+
+
+def _in_cells(rows: DataFrame, hashing: HashTables) -> DataFrame:
+    """The `cell` of each vector, and for each query the cells that hold a bucket which it probes."""
+    vectors, queries = (rows.where(F.col("side") == side) for side in (RIGHT, LEFT))
+    cells = math.ceil(vectors.count() / _VECTORS_PER_PART)
+
+    def with_keys(own: DataFrame, side: int) -> DataFrame:
+        keys = F.arrow_udf(lambda vectors: pa.array(list(hashing.keys(vectors, side))), "array<bigint>")
+        return own.select("id", "side", keys("vector").alias("keys"))
+
+    homes = with_keys(vectors, RIGHT).withColumn("cell", F.pmod(F.xxhash64(F.col("keys")[0]), F.lit(cells)))
+    directory = store(homes.select("cell", F.explode_outer("keys").alias("bucket")).distinct(), "directory")
+    probes = with_keys(queries, LEFT).select("id", "side", F.explode_outer("keys").alias("bucket"))
+    visits = skew_join(store(probes, "probes"), directory, ["bucket"], ["id"]).select("id", "side", "cell").distinct()
+    return store(visits.unionByName(homes.drop("keys")), "entries")
 
 
 def _tuned_tables(
@@ -153,7 +193,8 @@ def _tuned_tables(
     pairs = rows.where(F.col("side") == RIGHT).join(F.broadcast(truth), "id").toArrow()
     if not len(pairs):
         return None
-    queries, neighbours = (_directions(pairs[name].combine_chunks()) for name in ("query", "vector"))
+    dimension = int(np.median(pairs["vector"].combine_chunks().value_lengths()))
+    queries, neighbours = (_directions(pairs[name], dimension) for name in ("query", "vector"))
     width = _SLOT_WIDTH_IN_DISTANCES * max(float(np.quantile(_norms(queries - neighbours), recall)), 0.01)
 
     def tables_of(projections: int) -> HashTables:
@@ -176,8 +217,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    recall: float = 0.96,
-    tables: int = 8,
+    recall: float = 0.94,
+    tables: int = 16,
     probes: int = 32,
     sample_size: int = 200,
     seed: int = 0,
@@ -190,9 +231,9 @@ def nearest_neighbours(
     probes find fewer than `k` vectors is compared with all of them.
 
     A vector is not a neighbour of the query with its id, and ties go to the smaller id. Vectors take no
-    part if they or their id are null, if they are empty or zero, hold a null or non-finite number, or
-    differ from the most common length. Of rows that share an id, the greatest vector counts. An empty
-    input gives an empty result.
+    part if they or their id are null, if they are empty or zero, or hold a null or non-finite number. A
+    shorter vector counts as filled up with zeros. Of rows that share an id, the greatest vector counts. An
+    empty input gives an empty result.
     """
     rows = _usable(vectors, queries, k)
     hashing = _tuned_tables(rows, k, recall, tables, probes, sample_size, seed)
@@ -200,18 +241,8 @@ def nearest_neighbours(
     if hashing is None:
         return _scan(asked, rows, k)
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for side, keys_of in ((LEFT, hashing.probed_buckets), (RIGHT, hashing.buckets)):
-                own = batch.filter(pa.array(batch["side"].to_numpy() == side))
-                for part in (own[start : start + _ROWS_AT_ONCE] for start in range(0, len(own), _ROWS_AT_ONCE)):
-                    keys = keys_of(_directions(part["vector"]))
-                    row, table, _ = np.indices(keys.shape).reshape(3, -1)
-                    named = part.select(["id", "side"]).take(row)
-                    yield named.append_column("table", pa.array(table)).append_column("bucket", pa.array(keys.ravel()))
-
-    entries = store(rows.mapInArrow(enter, "id bigint, side int, table bigint, bucket bigint"), "entries")
-    found = _ranked(entries, rows, k).withColumn("found", F.count("*").over(Window.partitionBy("query_id")))
+    found = _ranked(_in_cells(rows, hashing), rows, k, hashing)
+    found = found.withColumn("found", F.count("*").over(Window.partitionBy("query_id")))
     answered = store(found.where(F.col("found") == k).drop("found"), "neighbours")
     short = store(asked.join(answered.selectExpr("query_id AS id"), "id", "left_anti"), "short-queries")
     return answered.union(_scan(short, rows, k)) if short.count() else answered

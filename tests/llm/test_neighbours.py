@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cyclewatch.llm import neighbours
@@ -56,7 +57,7 @@ def test_a_crowd_of_copies_is_searched_as_its_first_ids_and_loses_no_result(spar
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e300]), (22, [-1e-300, 0.0]), (23, [2.0, 2.0])]
     vectors = with_clashing_columns(table(spark, _VECTORS, [*enumerate(unusable), *usable, (None, [1.0, 0.0])]))
     found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id <= 20")), "rank")
@@ -64,6 +65,33 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert [row["score"] for row in found] == pytest.approx([0.5**0.5, 0.5**0.5, -1])
 
 
+def test_vectors_of_other_lengths_are_filled_up_with_zeros(spark):
+    vectors = table(spark, _VECTORS, enumerate([[1.0, 0.0], [0.0, 1.0], [2.0], [3.0, 0.0, 4.0], [-1.0, 0.0]]))
+    found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id IN (0, 3)"), k=2), "query_id", "rank")
+    assert [(row["vec_id"], round(row["score"], 9)) for row in found] == [(2, 1), (3, 0.6), (0, 0.6), (2, 0.6)]
+
+
+def test_candidates_of_all_tables_are_merged():
+    matrix = np.random.default_rng(7).normal(size=(300, 8))
+    hashing = HashTables(dimension=8, tables=6, projections=5, width=1.5, probes=4, seed=1)
+    units, vectors = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), pa.array(list(matrix))
+    hits = (hashing.probed_buckets(units[:20])[:, None] == hashing.buckets(units)).sum(axis=(2, 3))
+    assert hits.max() > 1 and hits.min() == 0
+    assert list(map(list, hashing.candidates(vectors[:20], vectors))) == [list(np.flatnonzero(own)) for own in hits]
+
+
+def test_a_query_visits_few_cells_of_clustered_vectors_and_finds_the_same(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    matrix = random.normal(size=(100, 24))[np.arange(2_000) // 20] + 0.05 * random.normal(size=(2_000, 24))
+    vectors = table(spark, _VECTORS, enumerate(matrix))
+    queries = vectors.where("vec_id % 10 = 0")
+    in_one_cell = rows_of(nearest_neighbours(vectors, queries), "query_id", "rank")
+    monkeypatch.setattr(neighbours, "_VECTORS_PER_PART", 10)
+    assert rows_of(nearest_neighbours(vectors, queries), "query_id", "rank") == in_one_cell
+    entries = neighbours._in_cells(neighbours._usable(vectors, queries, 5), HashTables(24, 16, 12, 0.3, 32, 0))
+    assert entries.count() - 2_000 < 0.1 * 200 * 200
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     nothing = table(spark, _VECTORS, [])
     found = nearest_neighbours(nothing, nothing)
