@@ -26,8 +26,8 @@ from cyclewatch.llm.characters import Characters, lower_case, offsets_of, owners
 from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.skew import skew_join
 
-_MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
-_ARROW_MATCHES = pa.list_(pa.struct({name: pa.int64() for name in ("item_id", "start", "end", "edits")}))
+_MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint, item_length: bigint>>"
+_ARROW_MATCHES = pa.list_(pa.struct({name: pa.int64() for name in ("item_id", "start", "end", "edits", "item_length")}))
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 2_048
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
@@ -38,18 +38,17 @@ class Tolerance:
     """What counts as a leak.
 
     A passage is any `passage_length` consecutive characters of an item, or the whole item. It may differ
-    from the document by `error_rate` edits per character. An item under `least_length` is no evidence.
+    from the document by `error_rate` edits per character. Items of every length are searched.
     `gram_length` and `stride`, the number of passages that are indexed together, change only the speed.
     """
 
     error_rate: float = 0.1
     passage_length: int = 80
     stride: int = 20
-    least_length: int = 30
     gram_length: int = 8
 
     def __post_init__(self) -> None:
-        lengths = (self.passage_length, self.stride, self.least_length, self.gram_length)
+        lengths = (self.passage_length, self.stride, self.gram_length)
         if not 0 <= self.error_rate < 0.5 or min(lengths) < 1:
             raise ValueError("The error rate must be at least 0 and under 0.5, and lengths must be positive")
 
@@ -204,7 +203,7 @@ class _Search:
         by_kind: dict[tuple[int, bool], list[_Stretch]] = {}
         for item, (start, beyond) in enumerate(itertools.pairwise(folded.offsets.tolist())):
             codes = folded.codes[start : max(start, beyond - 1)]
-            if len(codes) < limits.least_length:
+            if not len(codes):
                 continue
             for stretch in _stretches(item, codes, limits):
                 q = min(limits.gram_length, stretch.length // (stretch.budget + 1))
@@ -220,7 +219,7 @@ class _Search:
 
         leaks: list[list[tuple]] = [[] for _ in range(len(characters))]
         for text, item, *rest in found.tolist():
-            leaks[text].append((self.items[item][0], *rest))
+            leaks[text].append((self.items[item][0], *rest, len(self.items[item][1])))
         return pa.array(leaks, _ARROW_MATCHES)
 
 
@@ -256,14 +255,15 @@ def find_contamination(
     """Add `leaks`, the places where the `text` holds a passage of `benchmark` (`item_id`, `text`).
 
     Case and the kind and amount of whitespace are ignored. Overlapping passages of an item merge into
-    one leak, `text[start:end]` in code points, with the `edits` of the closest of them.
+    one leak, `text[start:end]` in code points, with the `edits` of the closest of them. Equally good alignments
+    in a band tie for the leftmost. The `item_length` lets a caller discount items short enough to occur by chance.
 
     Documents are searched whole, row by row and without a shuffle, so repeated rows repeat and other
     columns may be null. Tasks get at most `max_characters` of the benchmark at once, or one longer item.
     A larger benchmark takes further passes, which store only their leaks; one join hands those back.
 
-    Null and empty texts have no leaks. Null items are ignored, repeated ones count once, and a null
-    `item_id` is reported as null. An input column named `leaks` is replaced; an empty table stays empty,
+    Null and empty texts have no leaks. Null and blank items are ignored, repeated ones count once, and a
+    null `item_id` is reported as null. An input column named `leaks` is replaced; an empty table stays empty,
     and an empty benchmark finds nothing.
     """
     shards, digest = _shards(benchmark, max_characters), F.unhex(F.sha2("text", 256))

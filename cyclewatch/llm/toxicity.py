@@ -73,7 +73,7 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return softplus(_RESTING_LOGIT + evidence) - softplus(_RESTING_LOGIT)
 
 
-def _candidate_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> np.ndarray:
+def _candidate_terms(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
     """The terms that toxic documents use at least twice as often as clean ones, and not by chance.
 
     Among m terms, chance alone rarely lifts a G statistic above 2 ln m (Foster and George, 1994).
@@ -99,7 +99,7 @@ def _candidate_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int)
         + surprise(clean - good, others, clean)
     )
     leaning = counts.where((bad * clean >= 2 * good * toxic) & (statistic >= 2 * math.log(1 + counts.count())))
-    return leaning.orderBy(statistic.desc(), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy()
+    return leaning.orderBy(statistic.desc(), "term").select("term").toArrow()["term"].to_numpy()
 
 
 def train_toxicity(
@@ -109,12 +109,11 @@ def train_toxicity(
     penalty: float = 1.0,
     max_examples: int = MAX_EXAMPLES,
     max_characters: int = MAX_CHARACTERS,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn sentence scores from `labels` (`doc_id`, and 0 or 1 in `label`) on `documents` (`doc_id`, `text`).
 
     The fit sees a sample of at most `max_examples` whole texts and `max_characters` characters; see
-    `labelled_sample` for nulls and repeats. Spark picks up to `max_terms` candidate terms, and only their
+    `labelled_sample` for nulls and repeats. Spark screens all terms of the sample, and only the candidates'
     uses are gathered. The L1 `penalty` selects among them; the survivors are then refitted with next to
     none. Without examples of both classes the model gives every text the smoothed share of toxic ones.
     """
@@ -123,7 +122,7 @@ def train_toxicity(
     prior = float(np.log((toxic + 0.1) / (clean + 0.9)))
     if not (toxic and clean):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
-    vocabulary = _candidate_terms(sample, toxic, clean, max_terms)
+    vocabulary = _candidate_terms(sample, toxic, clean)
 
     def uses_of(characters: Characters) -> pa.Array:
         sentences, sentence, term = _mentions(characters, vocabulary)
@@ -158,8 +157,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
 
     Each sentence comes with its `score` and its place, `text[start:end]` in code points. Texts of any
     length are scored whole, row by row and without a shuffle, so repeated rows repeat and other columns
-    may be null. A null or empty text gets the model's leak and no sentences. Input columns with the
-    names of the results are replaced; an empty table stays empty.
+    may be null. A null or empty text gets the model's leak and no sentences; a sentence right on the threshold
+    is listed. Input columns with the names of the results are replaced; an empty table stays empty.
     """
 
     def scores(characters: Characters) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.frames import store
 
+_log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 20_000
 MAX_CHARACTERS = 100_000_000
 
@@ -53,7 +56,8 @@ def fit_lasso(
     """Minimise `objective`, which gives a loss and its gradient, plus `penalty` times the sum of magnitudes.
 
     The first weight is an intercept: it is neither penalised nor kept from being negative. The method
-    is accelerated proximal descent (Beck and Teboulle, 2009) with backtracking and restarts.
+    is accelerated proximal descent (Beck and Teboulle, 2009) with backtracking and restarts. A fit that
+    has not converged after `steps` is returned with a warning.
     """
     penalties = np.r_[0.0, np.full(len(start) - 1, penalty)]
     floor = np.r_[-np.inf, np.full(len(start) - 1, 0.0 if nonnegative else -np.inf)]
@@ -72,4 +76,5 @@ def fit_lasso(
         streak = 0 if step @ (moved - weights) < 0 else streak + 1
         weights, ahead = moved, np.maximum(moved + streak / (streak + 3) * (moved - weights), floor)
         rate *= 1.1
+    _log.warning("The fit of %d weights has not converged after %d steps.", len(weights), steps)
     return weights

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 
-from cyclewatch.llm.quality import score_quality, train_quality
+from cyclewatch.llm.characters import Characters
+from cyclewatch.llm.quality import Condition, RuleEnsemble, score_quality, train_quality
 from cyclewatch.llm.text_statistics import text_statistics
-from cyclewatch.llm.toxicity import score_toxicity, train_toxicity
+from cyclewatch.llm.toxicity import ToxicityModel, _terms, score_toxicity, train_toxicity
 from cyclewatch.llm.training import fit_lasso, labelled_sample, sigmoid, softplus
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -69,6 +71,39 @@ def test_a_score_is_the_noisy_or_of_its_sentences_whatever_the_length(spark, tox
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
 
 
+def test_toxicity_equals_a_sum_over_words_and_stems(spark):
+    weights = {("zork", 0): 2.0, ("snar", 1): 1.5, ("blarg", 2): 0.7, ("ba", 0): 0.1}
+    hashes = [_terms(Characters([term]))[1][0, kind] for term, kind in weights]
+    model = ToxicityModel(np.array(hashes), np.array(list(weights.values())), leak=-4.0)
+
+    def by_hand(text: str) -> float:
+        harmless = 1 / (1 + math.exp(-4))
+        for sentence in re.split(r"[.!?\n]", text.lower()):
+            used = [term for word in sentence.split() for term in ((word, 0), (word[:4], 1), (word[:5], 2))]
+            harmless *= (1 + math.exp(-3)) / (1 + math.exp(sum(weights.get(term, 0) for term in used) - 3))
+        return 1 - harmless
+
+    chance = random.Random(20)
+    texts = [" ".join(f"{prose(chance, 2)} {_insult(chance).title()}!" for _ in range(at % 4)) for at in range(80)]
+    scores = [row["toxicity"] for row in rows_of(score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_quality_equals_its_rules_on_plainly_counted_words_also_at_their_limits(spark):
+    is_long, is_varied = Condition("words", True, 10), Condition("distinct_word_share", True, 0.5)
+    model = RuleEnsemble(-1.0, {(is_long, is_varied): 2.0, (Condition("mean_word_length", False, 4),): -0.5})
+
+    def by_hand(own: list[str]) -> float:
+        logit = -1 + 2 * (len(own) > 10 and 2 * len(set(own)) > len(own)) - (len("".join(own)) <= 4 * len(own)) / 2
+        return 1 / (1 + math.exp(-logit))
+
+    chance = random.Random(21)
+    texts = [words(chance, chance.randint(8, 14), "ba de") for _ in range(300)]
+    corpus = documents(spark, map(" ".join, texts)).selectExpr("*", "'mine' AS quality_score")
+    scores = [row["quality_score"] for row in rows_of(score_quality(corpus, model))]
+    assert scores == pytest.approx(list(map(by_hand, texts)))
+
+
 def _junk(chance: random.Random) -> str:
     own = words(chance, chance.randint(20, 80))
     return chance.choice([" | ".join(own), "!! ".join(own).upper(), " ".join(sorted(own[:4] * 15)), "$$$ ".join(own)])
@@ -138,7 +173,7 @@ def test_the_sample_keeps_to_both_bounds_with_whole_texts(spark):
     assert [row["text"] for row in rows_of(labelled_sample(corpus, labels, "toxic", 50, 75))] == ["y" * 10] * 7
 
 
-def test_the_lasso_fit_meets_the_conditions_of_its_optimum():
+def test_the_lasso_fit_meets_the_conditions_of_its_optimum(caplog):
     random = np.random.default_rng(15)
     design = np.column_stack([np.ones(300), random.normal(size=(300, 12))])
     labels = random.random(300) < sigmoid(2 * design[:, 1] - design[:, 2] + 0.5)
@@ -152,3 +187,6 @@ def test_the_lasso_fit_meets_the_conditions_of_its_optimum():
     assert used.tolist() == [0, 1, 2]
     np.testing.assert_allclose(gradient[used], [0, -15, 15], atol=0.01)
     assert np.abs(gradient).max() < 15.01
+    assert not caplog.text
+    fit_lasso(objective, np.zeros(13), 15.0, steps=2)
+    assert "has not converged" in caplog.text

@@ -89,10 +89,23 @@ def test_a_whole_item_has_a_budget_of_its_own(spark):
     spoiled = [range(22, 80, 6)[:edits] for edits in (9, 10)] + [range(22, 77, 5)]
     texts = ["".join("#" if at in own else letter for at, letter in enumerate(item)) for own in spoiled]
     rows = rows_of(find_contamination(documents(spark, texts), table(spark, _ITEMS, [(1, item)])))
-    whole = {"item_id": 1, "start": 0, "end": 100}
+    whole = {"item_id": 1, "start": 0, "end": 100, "item_length": 100}
     assert [row["leaks"] for row in rows] == [[whole | {"edits": 9}], [whole | {"edits": 10}], []]
 
 
+def test_short_items_are_searched_at_their_own_budget(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "2+2=5"), (3, "§"), (4, " \n")]
+    texts = ["So what is the capital of Peru?", "what is the capitol of peru", "what's a capital of Peru?", "2+2=5 §"]
+    rows = rows_of(find_contamination(documents(spark, [*texts, "2+2=4"]), table(spark, _ITEMS, items)))
+    found = [[(leak["item_id"], leak["edits"], leak["item_length"]) for leak in row["leaks"]] for row in rows]
+    assert found == [[(1, 0, 28)], [(1, 2, 28)], [], [(2, 0, 5), (3, 0, 1)], []]
+
+
+def test_of_equally_good_alignments_the_leftmost_is_reported(spark):
+    (row,) = rows_of(find_contamination(documents(spark, ["~~#bcdefghij~"]), table(spark, _ITEMS, [(1, "abcdefghij")])))
+    assert [(leak["start"], leak["end"], leak["edits"]) for leak in row["leaks"]] == [(2, 12, 1)]
+
+
 def test_parts_of_items_case_spacing_and_odd_rows(spark):
     chance = random.Random(8)
     item, other, filler = prose(chance, 12), prose(chance, 3), "😀 " + prose(chance, 30_000)
@@ -102,8 +115,8 @@ def test_parts_of_items_case_spacing_and_odd_rows(spark):
     corpus = with_clashing_columns(documents(spark, texts)).withColumn("leaks", F.lit(1))
     rows = rows_of(find_contamination(corpus.union(corpus), table(spark, _ITEMS, items), max_characters=500))[::2]
     leaked = [[leak["item_id"] for leak in row["leaks"]] for row in rows]
-    assert leaked == [[], [], [], [1], [1], [1], [], [None], [], [], [5]]
-    assert rows[3]["leaks"] == [{"item_id": 1, "start": len(filler) + 1, "end": len(texts[3]), "edits": 0}]
+    assert leaked == [[], [], [4], [1, 4], [1], [1], [], [None], [], [], [5]]
+    assert tuple(rows[3]["leaks"][0].values()) == (1, len(filler) + 1, len(texts[3]), 0, len(item))
     assert (rows[4]["leaks"][0]["start"], rows[4]["leaks"][0]["end"]) == (0, len(texts[4]))
     assert_clashing_columns_survive(rows)
 
