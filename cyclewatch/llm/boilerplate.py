@@ -12,12 +12,12 @@ _PADDING = " \t\r\v\f\N{NO-BREAK SPACE}"
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: Column | str, page_id: Column | str, max_share: float = 0.02, min_pages: int = 5
+    pages: DataFrame, host: Column | str, page_id: Column | str, max_share: float = 0.08, min_pages: int = 2
 ) -> DataFrame:
     """Drop from each `text` the lines found on more than `max_share` of its host's pages; add `removed_lines`.
 
-    A line counts once per page and must be on at least `min_pages`, so that a small site keeps its
-    content. Lines are compared by a 64-bit hash, without the whitespace at their ends. Blank lines stay,
+    A line counts once per page and must be on at least `min_pages`, since what stands on one page is not
+    repeated. Lines are compared by a 64-bit hash, without the whitespace at their ends. Blank lines stay,
     and so does every character of the other lines that stay.
 
     Every row is a page and is returned, also a repeated row or one with a null id: `page_id` only helps

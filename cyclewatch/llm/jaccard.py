@@ -209,7 +209,7 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """`doc_id` and the `component_id` of `groups`, at a cost that is linear in a well-connected crowd."""
+        """`groups` without `n_links`, at a cost that is linear in a well-connected crowd."""
         cells = self._cells()
         sizes = cells.groupBy(*_CELL).agg(F.count("*").alias("rows"))
         crowds = sizes.where(F.col("rows") > _CROWD)
@@ -218,7 +218,7 @@ class JaccardJoin:
         else:
             components = _components(self._linked(cells).select("id", "root"))
         members = self._per_document(self._classes.select("digest", "id").join(components, "id", "left"))
-        return members.select("doc_id", F.coalesce("component", "id", "doc_id").alias("component_id"))
+        return members.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 
     def _connect_crowds(self, cells: DataFrame, crowds: DataFrame) -> DataFrame:
         """The components, found without comparing all pairs of the crowded cells.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ GOOD_FROM = 0.7
 _HIDDEN = r"(?is)<(?:script\b.*?(?:</script>|$)|style\b.*?(?:</style>|$)|!--.*?(?:-->|$))"
 _BREAKS = r"(?i)</?(?:title|p|div|br|li|ul|ol|nav|h[1-6]|header|footer|article|section|aside|table|tr|pre)\b[^<>]*>"
 
+# The character references that pages commonly use. The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = ("&lt;", "&gt;", "&quot;", "&#39;", "&nbsp;", "&middot;", "&copy;", "&amp;")
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings`, with all the columns that it has."""
@@ -37,6 +42,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, score: str, held_out: Column, limit: float) -> DataFrame:
+    """A score right on the `limit` is predicted as 1."""
     predicted = (F.col(score) >= limit).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
@@ -51,6 +57,8 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every web page, one line for each block of it, without what its host repeats."""
     lines = F.regexp_replace(F.regexp_replace("html", _HIDDEN, ""), _BREAKS, "\n")
     text = F.array_join(F.array_remove(F.split(F.regexp_replace(lines, "<[^<>]*>", ""), "\n"), ""), "\n")
+    for entity in _ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(html.unescape(entity)))
     pages = read_corpus(spark, folder, "pages").select("page_id", host_of("url").alias("host"), text.alias("text"))
     return remove_boilerplate(pages, host="host", page_id="page_id")
 
@@ -89,8 +97,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near copies, and its number of links."""
-    return JaccardJoin(read_corpus(spark, folder, "documents")).groups()
+    """Every document's group of near copies, and its number of shingles."""
+    return JaccardJoin(read_corpus(spark, folder, "documents")).components()
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

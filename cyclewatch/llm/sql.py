@@ -28,7 +28,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON own = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE own = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes
 JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
@@ -47,7 +47,10 @@ WITH marked_up AS (
 ), sites AS (
     SELECT page_id, body, nullif(regexp_replace(authority, '^www\.|\.$', '', 'g'), '') AS host,
         count(*) OVER (PARTITION BY host) AS host_pages,
-        string_split(regexp_replace(body, '<[^<>]*>', '', 'g'), chr(10)) AS lines
+        regexp_replace(body, '<[^<>]*>', '', 'g')
+            .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#39;', chr(39))
+            .replace('&nbsp;', chr(160)).replace('&middot;', '·').replace('&copy;', '©').replace('&amp;', '&')
+            .string_split(chr(10)) AS lines
     FROM marked_up
 ), lines AS (
     SELECT page_id, host, host_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS nth FROM sites
@@ -57,7 +60,8 @@ WITH marked_up AS (
     FROM lines
     WHERE line <> ''
 ), judged AS (
-    SELECT page_id, line, nth, bare <> '' AND line_pages >= 5 AND 50 * line_pages > host_pages AS repeated FROM counted
+    SELECT page_id, line, nth, bare <> '' AND line_pages >= 2 AND 100 * line_pages > 8 * host_pages AS repeated
+    FROM counted
 )
 SELECT page_id, host,
     if(body IS NULL, NULL, coalesce(string_agg(line, chr(10) ORDER BY nth) FILTER (NOT repeated), '')) AS text,

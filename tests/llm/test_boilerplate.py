@@ -30,7 +30,8 @@ def test_lines_go_by_their_share_of_their_own_hosts_pages(spark):
     dropped = {key for key, count in counts.items() if count >= 5 and count / sizes[key[0]] > 0.25}
     assert dropped == {("big", "menu"), ("other", "footer"), (None, "footer"), ("other", "just over")}
 
-    cleaned = remove_boilerplate(with_clashing_columns(table(spark, _PAGES, pages)), "host", "page_id", max_share=0.25)
+    frame = with_clashing_columns(table(spark, _PAGES, pages))
+    cleaned = remove_boilerplate(frame, "host", "page_id", max_share=0.25, min_pages=5)
     rows = rows_of(cleaned, "at")
     assert len(rows) == len(pages)
     for row, (_, _, host, text) in zip(rows, sorted(pages, key=lambda page: page[0])):
@@ -41,5 +42,13 @@ def test_lines_go_by_their_share_of_their_own_hosts_pages(spark):
     assert "Python" not in plan_of(cleaned)
 
 
+def test_by_default_the_ratio_decides_on_a_small_host(spark):
+    pages = [(at, at, "small", f"own {at}" + "\non two" * (at < 2) + "\non three" * (at < 3)) for at in range(30)]
+    frame = table(spark, _PAGES, [*pages, (30, 30, "single", "alone")]).selectExpr("*", "'mine' AS removed_lines")
+    rows = rows_of(remove_boilerplate(frame, "host", "page_id"), "at")
+    assert [row["removed_lines"] for row in rows] == [1] * 3 + [0] * 28
+    assert rows[0]["text"] == "own 0\non two"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(table(spark, _PAGES, []), "host", "page_id").isEmpty()

@@ -83,9 +83,15 @@ def test_held_out_accuracy(database, hits, least):
     assert sum(outcomes) / len(outcomes) >= least
 
 
+def test_most_held_out_toxic_documents_are_caught(spark, sample_tables):
+    folder = str(Path(sample_tables).with_name("sf0.1"))
+    judged = queries.document_toxicity(spark, folder).join(queries.read_corpus(spark, folder, "labels"), "doc_id")
+    assert judged.where("held_out AND toxic = 1").selectExpr("avg(predicted)").first()[0] >= 0.8
+
+
 def test_every_page_stays_and_loses_its_markup(database):
     pages, with_markup = database.sql("""
-        SELECT count(*), count(*) FILTER (regexp_matches(text, '</?[a-z]+>')) FROM pages_without_boilerplate
+        SELECT count(*), count(*) FILTER (regexp_matches(text, '</?[a-z]+>|&[a-z]+;')) FROM pages_without_boilerplate
     """).fetchall()[0]
     assert (pages, with_markup) == (len(database.table("pages")), 0)
 
