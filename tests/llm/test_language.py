@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cyclewatch.llm.characters import offsets_of
-from cyclewatch.llm.language import best_paths, identify_languages, train_languages
+from cyclewatch.llm.characters import Characters, offsets_of
+from cyclewatch.llm.language import _grams, _script, best_paths, identify_languages, train_languages
 from tests.llm.support import assert_clashing_columns_survive, documents, rows_of, table, with_clashing_columns, words
 
 _SYLLABLES = {"aa": "ta ke mi no ru sha", "bb": "sch ung ein ber keit ta", "cy": "да не ко ми ст", "zh": "的 一 是 不 了"}
@@ -56,6 +56,25 @@ def test_mixed_text_is_cut_into_spans_but_not_at_a_lone_word(spark, model):
     assert (row["language"], row["language_score"]) == ("bb", pytest.approx(25 / 52))
 
 
+def test_spans_equal_the_best_of_all_labellings_of_words_scored_one_by_one(spark, model):
+    def word_scores(word: str) -> np.ndarray:
+        total = sum(model.grams[slot] for slots in _grams(Characters([word])) for slot in slots[:-1]) / 3
+        allowed = model.scripts[_script(word[0])]
+        return np.where(allowed, np.maximum(total - total.max(), -1.5 * len(word)), -np.inf)
+
+    def best_spans(own: list[str]) -> list[tuple[str, str]]:
+        scores, paths = np.array(list(map(word_scores, own))), np.array(list(itertools.product(range(4), repeat=6)))
+        totals = model.priors[paths[:, 0]] + scores[np.arange(6), paths].sum(1) - 10 * (np.diff(paths) != 0).sum(1)
+        runs = itertools.groupby(zip(paths[totals.argmax()], own), lambda labelled: labelled[0])
+        return [(model.languages[state], " ".join(word for _, word in run)) for state, run in runs]
+
+    chance = random.Random(19)
+    texts = [" ".join(_text(chance, chance.choice(["aa", "bb", "cy"]), 2) for _ in range(3)) for _ in range(60)]
+    for row in rows_of(identify_languages(documents(spark, texts).selectExpr("*", "1 AS language_spans"), model)):
+        spans = [(span["language"], row["text"][span["start"] : span["end"]]) for span in row["language_spans"]]
+        assert spans == best_spans(row["text"].split())
+
+
 def test_odd_texts(spark, model):
     chance = random.Random(18)
     long = _text(chance, "bb", 2_000) + " " + _text(chance, "aa", 60_000)

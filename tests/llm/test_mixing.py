@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -50,6 +52,20 @@ def test_each_source_comes_within_a_document_of_its_target_on_any_cluster(spark)
         assert abs((own["copies"] * own["size"]).sum() - target) <= 1.1 * own["size"].max()
 
 
+def test_copies_equal_those_of_a_serial_sampler(spark):
+    chance = random.Random(11)
+    corpus = table(spark, _CORPUS, [(at, chance.choice("aab"), "w " * chance.randint(1, 60)) for at in range(500)])
+    plan = plan_mix(corpus.selectExpr("*", "7 AS copies"), table(spark, _WEIGHTS, [("a", 1), ("b", 2)]))
+    draws = ["xxhash64(0, doc_id) AS lot", "shiftrightunsigned(xxhash64(0, 'offset', source), 11) AS offset"]
+    rows = rows_of(plan.selectExpr("*", "floor(log2(size + 1) * 32) AS class", *draws), "source", "class", "lot")
+    for _, own in itertools.groupby(rows, lambda row: row["source"]):
+        own = list(own)
+        position = Fraction(own[0]["offset"], 2**53)
+        for row in own:
+            before, position = position, position + Fraction(row["target"]) / row["source_size"]
+            assert row["copies"] == math.floor(position) - math.floor(before)
+
+
 def test_the_mix_repeats_whole_rows_also_repeated_ones_and_those_without_an_id(spark):
     rows = [(1, "a", "x"), (1, "a", "x"), (1, "a", "y"), (None, "a", "z"), (2, "a", None), (3, "b", "w " * 500_000)]
     mixed = mix_sources(with_clashing_columns(table(spark, _CORPUS, rows)), table(spark, _WEIGHTS, [("a", 1)]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,5 +59,16 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_clashing_columns_survive(mixed)
 
 
+def test_each_stage_treats_nulls_and_repeats_as_it_states(spark, tmp_path):
+    texts = [(None, None), (None, ""), (1, None), (2, " "), (3, "once"), (3, "once"), (3, "other"), (None, "nameless")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    folder = _write_corpus(spark, tmp_path, rows, [(None, 1), (3, None)], [(None, None), (1, "")])
+    docs = read_corpus(spark, folder, "documents").selectExpr("*", "'mine' AS copy")
+    results = [rows_of(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES]
+    kept = [Counter((row["doc_id"], row["text"]) for row in result) for result in results]
+    assert [Counter(texts) - each for each in kept] == [{}, {(3, "once"): 2}, {(3, "once"): 2}, {}, {}]
+    assert sorted(row["copy"] for row in results[-1]) == [1] * 7 + [2]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], [])).isEmpty()
