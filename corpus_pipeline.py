@@ -1,9 +1,8 @@
 """From raw documents to a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the corpus's
-tables. All but the last return the columns they were given; the last adds the number of the `copy`.
-Nulls, empty and long texts, ties, repeated rows and empty tables are handled as each operator states,
-and further columns pass through under any name.
+tables. Texts of any length are taken whole, any column may be null, and an empty table stays empty. All
+stages but the last return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,13 +20,20 @@ from cyclewatch.llm.toxicity import score_toxicity
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels finds toxic."""
+    """Drop the documents that a model of the corpus's labels finds toxic.
+
+    A score right on the limit goes. Null and empty texts score as harmless ones do, and repeated rows repeat.
+    """
     scored = score_toxicity(packed(docs, text=F.col("text")), toxicity_model(spark, sf_dir))
     return unpacked(scored.where(F.col("toxicity") < TOXIC_FROM))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats and count `n_chars` anew. A document that had no others goes."""
+    """Remove the lines that a source repeats and count `n_chars` anew. A document that had no others goes.
+
+    A line right on the ratio stays, as do null and empty texts. Null sources are one, and a repeated row
+    counts as another document.
+    """
     pages = packed(docs, text=F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
     stripped = remove_boilerplate(pages, host="row.source", page_id="row.doc_id")
     changed = F.col("removed_lines") > 0
@@ -36,18 +42,29 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Texts without words are no copies of anything. Of rows that share an id the greatest text stays, once,
+    and rows with a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    A passage right on the edit budget counts. Null and empty texts stay, and repeated rows repeat.
+    """
     searched = find_contamination(packed(docs, text=F.col("text")), read_corpus(spark, sf_dir, "benchmark"))
     return unpacked(searched.where(F.size("leaks") == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that the sources get their weights' share of as many words as came in."""
+    """Repeat and leave out documents so that the sources get their weights' share of as many words as came in.
+
+    The repeats are numbered in `copy`, which replaces a column of that name; repeated rows pool theirs. The
+    null source is weighted last, null and empty texts have no words, and a hash of the id breaks ties.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
