@@ -7,41 +7,27 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cyclewatch.functions.scalars import is_finite, whole_division
+from cyclewatch.operators.statistics import Statistic, group_stats
 from cyclewatch.ordering import Ordered, group_total, measure_groups, position, previous, quantiles, with_quantiles
+from cyclewatch.ordering.runs import in_runs, run_bounds, to_exact_pandas, whole_runs
 from cyclewatch.schema import CURRENT, SEQ, SERIES, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import store
 
 _log = logging.getLogger(__name__)
 
-Statistic = str | Callable[[Column], Column]
-
-_STATISTICS: dict[str, Callable[[Column], Column]] = {
-    "size": lambda _: F.count("*"),
-    "count": F.count,
-    "nunique": F.count_distinct,
-    "sum": F.sum,
-    "mean": F.avg,
-    "median": F.median,
-    "std": F.stddev_samp,
-    "var": F.var_samp,
-    "min": F.min,
-    "max": F.max,
-    "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(SEQ))),
-    "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(SEQ))),
-    "any": F.bool_or,
-    "all": F.bool_and,
-}
-
 
 def cycle_keys(settings: Settings) -> list[str]:
     return [SERIES, settings.cycle_column]
@@ -57,32 +43,93 @@ def _requested(readings: DataFrame, requests: DataFrame, settings: Settings) ->
 
 
 def per_cycle_stats(
-    readings: DataFrame, statistics: Mapping[str, tuple[str, Statistic]], settings: Settings = DEFAULTS
+    readings: DataFrame,
+    statistics: Mapping[str, tuple[str, Statistic]],
+    settings: Settings = DEFAULTS,
+    quantile: float = 0.5,
+) -> DataFrame:
+    """One row per cycle with a column per entry, such as `{"peak": ("current", "max")}`. See `group_stats`."""
+    return group_stats(_in_cycles(readings, settings), cycle_keys(settings), statistics, quantile)
+
+
+def cycle_and_series_stats(
+    readings: DataFrame,
+    statistics: Mapping[str, tuple[str, Statistic]],
+    settings: Settings = DEFAULTS,
+    quantile: float = 0.5,
 ) -> DataFrame:
-    """One row per cycle with a column per entry, such as `{"peak": ("current", "max")}`.
+    """`per_cycle_stats`, and a row with a null cycle for all finite readings of each series."""
+    in_cycles, finite = _in_cycles(readings, settings), readings.where(is_finite(F.col(CURRENT)))
+    sizes = measure_groups(finite, [SERIES])
+    of_cycles = group_stats(in_cycles, cycle_keys(settings), statistics, quantile, sizes)
+    return of_cycles.unionByName(group_stats(finite, [SERIES], statistics, quantile, sizes), allowMissingColumns=True)
+
+
+def _short_and_long(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The readings of the cycles that one task may take, and those of the others."""
+    oversized = store(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), "long-cycles")
+    return rows.join(oversized, keys, "left_anti"), rows.join(oversized, keys, "left_semi")
+
 
-    A statistic is a function from a column to a Spark aggregate, or one of `size`, `count`,
-    `nunique`, `sum`, `mean`, `median`, sample `std` and `var`, `min`, `max`, `first`, `last`, `any`
-    and `all`. Except for `size` they skip nulls.
+@dataclass(frozen=True)
+class CycleTransform:
+    """A user's `function` from the `columns` of one whole cycle, in order, to any number of rows of `schema`.
+
+    It takes a pandas frame and returns one, or a mapping of names to arrays. `distributed` is an optional
+    second form for cycles that are too long for one task. It takes their readings and the key columns, and
+    returns the keys with the columns of `schema`.
     """
-    named = {statistic for _, statistic in statistics.values() if isinstance(statistic, str)}
-    if unknown := sorted(named - set(_STATISTICS)):
-        raise ValueError(f"Unknown statistics: {', '.join(unknown)}. Known ones: {', '.join(_STATISTICS)}")
-    keys, rows = cycle_keys(settings), _in_cycles(readings, settings)
-
-    # The median alone cannot be merged from parts, so very long cycles get it by ranking instead.
-    ranked = {name: column for name, (column, statistic) in statistics.items() if statistic == "median"}
-    if ranked and measure_groups(rows, keys).fits:
-        ranked = {}
-    aggregates = [
-        _STATISTICS.get(statistic, statistic)(F.col(column)).alias(name)
-        for name, (column, statistic) in statistics.items()
-        if name not in ranked
-    ]
-    result = rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
-    for name, column in ranked.items():
-        result = result.join(quantiles(rows, keys, column, {"median": 0.5}).withColumnRenamed("median", name), keys)
-    return result.select(*keys, *statistics)
+
+    function: Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, np.ndarray]]
+    columns: Sequence[str]
+    schema: str
+    distributed: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+
+
+def transform_cycles(
+    readings: DataFrame, transform: CycleTransform, settings: Settings = DEFAULTS, max_gathered_rows: int = 2_000_000
+) -> DataFrame:
+    """The rows that `transform` makes of each cycle, after the cycle's keys.
+
+    Many cycles travel in one Arrow batch, but the function gets each alone. Without a `distributed` form, a
+    cycle of more than `max_gathered_rows` readings raises rather than exhaust an executor's memory.
+    """
+    keys, results = cycle_keys(settings), StructType.fromDDL(transform.schema)
+    require_columns(readings.columns, transform.columns, "The function of whole cycles")
+    if clashing := [name for name in results.names if name in keys]:
+        raise ValueError(f"The keys of a cycle are added to its rows, so the schema must not name {clashing[0]}.")
+    rows = _in_cycles(readings, settings).select(*dict.fromkeys([*keys, SEQ, *transform.columns]))
+    sizes = measure_groups(rows, keys)
+    limit = min(sizes.limit, max_gathered_rows) if transform.distributed else max_gathered_rows
+    if sizes.longest <= limit:
+        return _transform_whole_cycles(rows, keys, transform, results)
+    if not transform.distributed:
+        raise ValueError(f"The function needs a distributed form: a cycle has {sizes.longest} readings.")
+    short, long = _short_and_long(rows, keys, limit)
+    return _transform_whole_cycles(short, keys, transform, results).unionByName(transform.distributed(long, keys))
+
+
+def _transform_whole_cycles(
+    rows: DataFrame, keys: list[str], transform: CycleTransform, results: StructType
+) -> DataFrame:
+    function, columns, result_type = transform.function, list(transform.columns), to_arrow_schema(results)
+
+    def as_arrow(made: pd.DataFrame | Mapping[str, np.ndarray]) -> pa.RecordBatch:
+        if not len(made):
+            return pa.RecordBatch.from_pylist([], result_type)
+        if absent := [name for name in result_type.names if name not in made]:
+            raise ValueError(f"The function of whole cycles returned no column {', '.join(absent)}.")
+        arrays = [pa.array(made[field.name], field.type, from_pandas=True) for field in result_type]
+        return pa.record_batch(arrays, schema=result_type)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, keys):
+            bounds, table = run_bounds(batch, keys), to_exact_pandas(batch.select(columns))
+            made = [as_arrow(function(table.iloc[start:end].reset_index(drop=True))) for start, end in bounds]
+            owners = batch.select(keys).take(np.repeat([start for start, _ in bounds], list(map(len, made))))
+            yield pa.record_batch([*owners.columns, *pa.concat_batches(made).columns], [*keys, *result_type.names])
+
+    return in_runs(rows, keys, [SEQ]).mapInArrow(apply, StructType([*(rows.schema[key] for key in keys), *results]))
 
 
 @dataclass(frozen=True)
@@ -106,7 +153,8 @@ def aggregate_cycles(
     """One row per cycle with a column per user aggregate.
 
     A function without a `distributed` form needs a whole cycle in one task. If a cycle has more than
-    `max_gathered_rows` readings, that raises rather than exhaust an executor's memory.
+    `max_gathered_rows` readings, that raises rather than exhaust an executor's memory. A `MergeableAggregate`,
+    given to `per_cycle_stats`, needs no second form.
     """
     wanted = {
         name: aggregate if isinstance(aggregate, CycleAggregate) else CycleAggregate(aggregate)
@@ -118,8 +166,7 @@ def aggregate_cycles(
     if sizes.fits:
         return _apply_to_whole_cycles(rows, keys, wanted)
 
-    oversized = store(rows.groupBy(*keys).count().where(F.col("count") > sizes.limit).drop("count"), "long-cycles")
-    long_rows = rows.join(oversized, keys, "left_semi")
+    short_rows, long_rows = _short_and_long(rows, keys, sizes.limit)
     columns = []
     for name, aggregate in wanted.items():
         if aggregate.distributed:
@@ -130,7 +177,7 @@ def aggregate_cycles(
             _log.warning("%s has no distributed form, so a cycle of %d readings goes to one task.", name, sizes.longest)
             columns.append(_apply_to_whole_cycles(long_rows, keys, {name: aggregate}))
     of_long_cycles = functools.reduce(lambda left, right: left.join(right, keys), columns)
-    return _apply_to_whole_cycles(rows.join(oversized, keys, "left_anti"), keys, wanted).unionByName(of_long_cycles)
+    return _apply_to_whole_cycles(short_rows, keys, wanted).unionByName(of_long_cycles)
 
 
 def _apply_to_whole_cycles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, CycleAggregate]) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import cycles, features, shape
+from cyclewatch.operators.mergeable import LARGEST_DROP, LONGEST_RISE
+from cyclewatch.operators.phases import load_phases
 from cyclewatch.operators.prepare import prepare_readings
 from cyclewatch.queries.plant import PLANT, plant_signal
 from cyclewatch.schema import CURRENT, CYCLE, MACHINE, SERIES, TIME
@@ -38,6 +40,24 @@ def per_cycle_custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.aggregate_cycles(read_table(spark, folder, "readings"), aggregates, PLANT)
 
 
+def mergeable_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Named statistics and two order-dependent aggregates of every cycle, and of each motor's whole history."""
+    wanted = {
+        "n_readings": "size",
+        "p95": "quantile",
+        **{name: name for name in ("sem", "skew", "prod")},
+        "largest_drop": LARGEST_DROP,
+        "longest_rise": LONGEST_RISE,
+    }
+    statistics = {name: (CURRENT, statistic) for name, statistic in wanted.items()}
+    return cycles.cycle_and_series_stats(read_table(spark, folder, "readings"), statistics, PLANT, quantile=0.95)
+
+
+def whole_cycle_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cycle split into its idle, steady and high-load phases, by a function that sees the cycle whole."""
+    return cycles.transform_cycles(read_table(spark, folder, "readings"), load_phases(), PLANT)
+
+
 def cycle_traces(spark: SparkSession, folder: str) -> DataFrame:
     """The raw trace of every cycle that an engineer asked to see."""
     requests = read_table(spark, folder, "cycle_requests")
