@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pkgutil
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.severity import grade
 from cyclewatch.ordering import GroupSizes, with_quantiles
+from cyclewatch.persistence import class_name, load_values, save_values
 from cyclewatch.schema import SERIES
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import store
@@ -24,7 +26,7 @@ class AnomalyModel(ABC):
 
     A subclass implements `_learn` and `_score`. Grades come from percentiles of the training scores,
     so they mean the same for every model. A training table is read several times: store it first
-    if it is costly to compute.
+    if it is costly to compute. Any model can be saved whose attributes `persistence` can write.
     """
 
     group = SERIES
@@ -32,11 +34,16 @@ class AnomalyModel(ABC):
     # Columns that `_training_scores` adds, constant per group, which `thresholds` should keep.
     _calibration_columns: tuple[str, ...] = ()
 
+    # Attributes that only serve fitting, and are not saved with what was learned.
+    _transient: tuple[str, ...] = ("_training", "_bound", "_graded_training", "_thresholds")
+
     def __init__(self, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.is_fitted = False
-        self._training: DataFrame | None = None
-        self._bound: GroupSizes | None = None
+        self._start_over(None, None)
+
+    def _start_over(self, training: DataFrame | None, bound: GroupSizes | None) -> None:
+        self._training, self._bound = training, bound
         self._graded_training: DataFrame | None = None
         self._thresholds: DataFrame | None = None
 
@@ -53,8 +60,7 @@ class AnomalyModel(ABC):
 
     def fit(self, table: DataFrame, bound: GroupSizes | None = None) -> Self:
         """Learn from `table`. `bound` is a known upper bound on its rows per motor."""
-        self._training, self._bound = table, bound
-        self._graded_training = self._thresholds = None
+        self._start_over(table, bound)
         self._learn(table)
         self.is_fitted = True
         return self
@@ -70,7 +76,37 @@ class AnomalyModel(ABC):
 
     def fit_predict(self, table: DataFrame, bound: GroupSizes | None = None) -> DataFrame:
         """`fit(table).predict(table)`, scoring the table only once."""
-        return self.fit(table, bound)._grade_training().drop(*self._calibration_columns)
+        return self.fit(table, bound).predict_training()
+
+    def predict_training(self) -> DataFrame:
+        """`predict` for the table that this very object was fitted to."""
+        self._require_fitted()
+        return self._grade_training().drop(*self._calibration_columns)
+
+    def save(self, folder: str) -> None:
+        """Write all that scoring needs, and nothing of the training table, to `folder`, which must hold no model."""
+        self._require_fitted()
+        self.write((self._thresholds if self._training is None else self._training).sparkSession, folder)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Like `save`, but also for a model that is not fitted yet. From now on it uses the saved tables."""
+        learned = {name: value for name, value in vars(self).items() if name not in self._transient}
+        vars(self).update(save_values(spark, {"class": class_name(type(self)), "learned": learned}, folder)["learned"])
+        if self.is_fitted:
+            self.thresholds.write.parquet(f"{folder}/thresholds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model of this class or of a subclass, ready to score."""
+        saved = load_values(spark, folder)
+        own_class = pkgutil.resolve_name(saved["class"])
+        if not issubclass(own_class, cls):
+            raise ValueError(f"{folder} holds a {own_class.__name__}, not a {cls.__name__}.")
+        model = own_class.__new__(own_class)
+        vars(model).update(dict.fromkeys(own_class._transient) | saved["learned"])
+        if model.is_fitted:
+            model._thresholds = spark.read.parquet(f"{folder}/thresholds")
+        return model
 
     @property
     def thresholds(self) -> DataFrame:

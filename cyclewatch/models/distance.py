@@ -1,13 +1,18 @@
-"""Two deterministic models. They are also the pattern for writing one's own."""
+"""Three deterministic models. They are also the pattern for writing one's own."""
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import EPSILON
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.scaling import FeatureScaler
-from cyclewatch.schema import CURRENT
+from cyclewatch.ordering import GroupSizes
+from cyclewatch.schema import CURRENT, SERIES, require_columns
+from cyclewatch.workspace import store
 
 
 class CentroidDistance(AnomalyModel):
@@ -34,3 +39,32 @@ class CurrentDeviation(AnomalyModel):
     def _score(self, table: DataFrame) -> DataFrame:
         scaled = self.scaler.with_vector(table, "scaled")
         return scaled.withColumn("score", 0.0 - F.abs(F.col("scaled")[0])).drop("scaled")
+
+
+class ResidualDeviation(AnomalyModel):
+    """Follows the spike and drift detectors, and scores a reading by how unusual its `resid` is for the motor.
+
+    It learns from the readings outside the inrush mask. `predict` adds their number as `n_history`, the
+    `model_score`, the critical threshold as `score_limit`, and whether the score is `anomalous` by lying below it.
+    """
+
+    def fit(self, table: DataFrame, bound: GroupSizes | None = None) -> Self:
+        require_columns(table.columns, [SERIES, "resid", "inrush_mask"], type(self).__name__)
+        return super().fit(store(table.where(~F.col("inrush_mask")).select(SERIES, "resid"), "residuals"), bound)
+
+    def _learn(self, table: DataFrame) -> None:
+        self.usual = FeatureScaler.fit(table, ["resid"]).stored().statistics
+
+    def _score(self, table: DataFrame) -> DataFrame:
+        distance = F.abs(F.col("resid") - F.col("centers")[0]) / (F.col("scales")[0] + EPSILON)
+        return table.join(self.usual, SERIES, "left").select(*table.columns, (0.0 - distance).alias("score"))
+
+    def predict(self, table: DataFrame) -> DataFrame:
+        graded = super().predict(table)
+        return graded.select(
+            *table.columns,
+            F.zeroifnull("n_training").alias("n_history"),
+            F.col("score").alias("model_score"),
+            F.col("crit_thr").alias("score_limit"),
+            (F.col("score") < F.col("crit_thr") - EPSILON).alias("anomalous"),
+        )

@@ -8,14 +8,10 @@ of the motor's trees. Results depend on neither the stored order nor the other m
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict
-from typing import Self
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -26,8 +22,8 @@ from cyclewatch.models.scaling import FeatureScaler
 from cyclewatch.ordering import GroupSizes, Ordered, group_total, measure_groups, position, with_quantiles
 from cyclewatch.schema import SEGMENT, SERIES, require_columns
 from cyclewatch.session import fixed_partitions
-from cyclewatch.settings import DEFAULTS, ModelSettings
-from cyclewatch.workspace import concurrently, store
+from cyclewatch.settings import ModelSettings
+from cyclewatch.workspace import store
 
 _TREE_COLUMNS = (
     "tree_id int, n_segments bigint, n_samples int, depth int, node_feature array<smallint>, node_value array<double>"
@@ -44,6 +40,14 @@ class IsolationForest(AnomalyModel):
     """
 
     _calibration_columns = ("offset",)
+    _transient = (*AnomalyModel._transient, "_training_vectors")
+
+    def _with_vector(self, table: DataFrame) -> DataFrame:
+        return self.scaler.with_vector(table, "vector")
+
+    def _with_populations(self) -> DataFrame:
+        """The trees with `n_segments`, the number from which each drew its sample."""
+        return self.trees
 
     def _grouped(self, table: DataFrame) -> DataFrame:
         """`table` with the column that names each row's forest."""
@@ -57,9 +61,9 @@ class IsolationForest(AnomalyModel):
         model = self.settings.model
         self._bound = measure_groups(self._grouped(table), [self.group])
         self.scaler = FeatureScaler.fit(table, model.features)
-        self._training_vectors = vectors = self.scaler.with_vector(self._grouped(table), "vector")
+        self._training_vectors = vectors = self._with_vector(self._grouped(table))
         if self._bound.fits and self._bound.longest <= model.trees * model.sample_size:
-            drawable = _numbered(self._in_drawing_order(_spread_over_cores(vectors, self.group)))
+            drawable = _numbered(self._in_drawing_order(spread_over_cores(vectors, self.group)))
         else:
             self._training_vectors = store(vectors, "scaled-features")
             drawable = _drawn_only(_numbered(self._in_drawing_order(self._training_vectors)), self.group, model)
@@ -73,7 +77,7 @@ class IsolationForest(AnomalyModel):
 
     def _score(self, table: DataFrame) -> DataFrame:
         grouped = self._grouped(table)
-        vectors = self.scaler.with_vector(grouped, "vector")
+        vectors = self._with_vector(grouped)
         raw = _walk_forests(vectors, self.trees, self.group, measure_groups(grouped, [self.group]))
         return _shifted(raw.join(self.thresholds.select(self.group, "offset"), self.group, "left")).select(*raw.columns)
 
@@ -82,41 +86,8 @@ class IsolationForest(AnomalyModel):
         self._require_fitted()
         nodes = F.size("node_feature")
         counts = {"n_nodes": nodes, "n_leaves": ((nodes + 1) / 2).cast("int")}
-        return self.trees.withColumns(counts).select(self.group, "tree_id", "n_segments", "n_samples", *counts, "depth")
-
-    def save(self, folder: str) -> None:
-        """Write all that scoring needs as tables in `folder`, which must not hold a model yet."""
-        self._require_fitted()
-        spark = self.trees.sparkSession
-
-        def saved(name: str, table: DataFrame) -> DataFrame:
-            table.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-        settings = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self.settings))).alias("json"))
-        self.trees, _, _ = concurrently(
-            spark,
-            lambda: saved("trees", self.trees),
-            lambda: saved("scaler", self.scaler.statistics),
-            lambda: saved("settings", settings),
-        )
-        saved("thresholds", self.thresholds)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """A saved model, ready to score."""
-        settings, scaler, *tables = concurrently(
-            spark,
-            *(
-                lambda name=name: spark.read.parquet(f"{folder}/{name}")
-                for name in ("settings", "scaler", "trees", "thresholds")
-            ),
-        )
-        model = cls(DEFAULTS.updated(json.loads(settings.first()["json"])))
-        model.scaler = FeatureScaler(model.settings.model.features, scaler)
-        model.trees, model._thresholds = tables
-        model.is_fitted = True
-        return model
+        described = self._with_populations().withColumns(counts)
+        return described.select(self.group, "tree_id", "n_segments", "n_samples", *counts, "depth")
 
 
 class FleetIsolationForest(IsolationForest):
@@ -153,13 +124,13 @@ def _drawn_only(numbered: DataFrame, group: str, model: ModelSettings) -> DataFr
     def drawn_numbers(populations: pd.Series) -> pd.Series:
         return populations.map(lambda population: np.unique(trees.draw_samples(population, *sampling)))
 
-    populations = _spread_over_cores(numbered.groupBy(group).count(), "count")
+    populations = spread_over_cores(numbered.groupBy(group).count(), "count")
     draws = populations.select(group, F.explode(drawn_numbers("count")).alias("row_number"))
     # Spark would estimate the draws at one row per group and broadcast them, however many there are.
-    return _spread_over_cores(numbered.join(draws.hint("merge"), [group, "row_number"], "left_semi"), group)
+    return spread_over_cores(numbered.join(draws.hint("merge"), [group, "row_number"], "left_semi"), group)
 
 
-def _spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Fix the partition count. These rows are few but costly, and adaptive execution would merge them."""
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
@@ -173,7 +144,8 @@ def _grow_forests(drawn: DataFrame, group: str, model: ModelSettings) -> DataFra
         points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         numbers = trees.draw_samples(population, tree_count, sample_size, seed)
         samples = np.searchsorted(rows["row_number"].to_numpy(), numbers)
-        forest, depths = trees.grow(points, samples, np.random.default_rng([seed, population, 1]))
+        lots = trees.draw_lots(np.random.default_rng([seed, population, 1]), *samples.shape, points.shape[1])
+        forest, depths = trees.grow(points, samples, lots)
         offsets = pa.array(forest.offsets, pa.int32())
         return pa.table(
             {
@@ -188,7 +160,7 @@ def _grow_forests(drawn: DataFrame, group: str, model: ModelSettings) -> DataFra
         )
 
     schema = f"{group} {drawn.schema[group].dataType.simpleString()}, {_TREE_COLUMNS}"
-    return _spread_over_cores(drawn, group).groupBy(group).applyInArrow(grow, schema)
+    return spread_over_cores(drawn, group).groupBy(group).applyInArrow(grow, schema)
 
 
 def _sharded(vectors: DataFrame, forests: DataFrame, group: str, sizes: GroupSizes) -> tuple[DataFrame, DataFrame]:
@@ -214,6 +186,8 @@ def _walk_forests(vectors: DataFrame, forests: DataFrame, group: str, sizes: Gro
         tree_rows = tree_rows.sort_by("tree_id")
         features, values = (tree_rows[name].combine_chunks() for name in ("node_feature", "node_value"))
         forest = trees.Forest(features.offsets.to_numpy(), features.flatten().to_numpy(), values.flatten().to_numpy())
+        if "fills" in tree_rows.column_names:
+            forest = forest._replace(fills=np.stack(tree_rows["fills"].to_numpy()))
         scaled = rows["vector"].is_valid().to_numpy()
         scores = np.zeros(len(rows))
         if scaled.any():
@@ -223,5 +197,5 @@ def _walk_forests(vectors: DataFrame, forests: DataFrame, group: str, sizes: Gro
 
     schema = StructType([*vectors.drop("vector").schema, StructField("score", DoubleType())])
     sides = _sharded(vectors, forests.drop("n_segments", "depth"), group, sizes)
-    left, right = (_spread_over_cores(side, group, "shard").groupBy(group, "shard") for side in sides)
+    left, right = (spread_over_cores(side, group, "shard").groupBy(group, "shard") for side in sides)
     return left.cogroup(right).applyInArrow(walk, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +24,15 @@ _NOISE = 1e-12
 
 
 class Forest(NamedTuple):
-    """The nodes of all trees, one tree after the other; tree `t` has `offsets[t]` to `offsets[t + 1]`."""
+    """The nodes of all trees, one tree after the other; tree `t` has `offsets[t]` to `offsets[t + 1]`.
+
+    With `fills`, points may hold NaN, for which each tree takes its own value of that feature.
+    """
 
     offsets: np.ndarray
     feature: np.ndarray
     value: np.ndarray
+    fills: np.ndarray | None = None
 
 
 def expected_path_length(size: np.ndarray) -> np.ndarray:
@@ -45,8 +50,29 @@ def draw_samples(population: int, trees: int, sample_size: int, seed: int) -> np
     return np.stack([random.choice(population, sample_size, replace=False) for _ in range(trees)])
 
 
-def grow(points: np.ndarray, samples: np.ndarray, random: np.random.Generator) -> tuple[Forest, np.ndarray]:
-    """Grow a tree on each row of `samples`, which index `points`. Returns the forest and tree depths.
+def draw_lots(random: np.random.Generator, trees: int, sample_size: int, features: int) -> np.ndarray:
+    """For each tree and each node that it may split: a priority per feature, and the place of the cut."""
+    return random.random((trees, 2 ** math.ceil(math.log2(sample_size)), features + 1))
+
+
+def grow_apart(samples: np.ndarray, seeds: Sequence[Sequence[int]]) -> tuple[Forest, np.ndarray]:
+    """Like `grow`, for points by tree, row and feature that may hold NaN. A tree rests on its rows and seed alone."""
+    trees, size, features = samples.shape
+    known = ~np.isnan(samples)
+    # Powers of two bring each feature to a size of about 1, and the cuts back again, without rounding.
+    exponents = np.frexp(np.abs(np.nan_to_num(samples)).max(axis=1))[1]
+    scaled = np.ldexp(np.nan_to_num(samples), -exponents[:, None])
+    means = scaled.sum(axis=1) / np.maximum(known.sum(axis=1), 1)
+    points = np.where(known, scaled, means[:, None]).reshape(-1, features)
+    lots = np.concatenate([draw_lots(np.random.default_rng(seed), 1, size, features) for seed in seeds])
+    forest, depths = grow(points, np.arange(len(points)).reshape(trees, size), lots)
+    of_node = exponents[np.repeat(np.arange(trees), np.diff(forest.offsets)), forest.feature]
+    values = np.ldexp(forest.value, np.where(forest.feature == LEAF, 0, of_node))
+    return forest._replace(value=values, fills=np.ldexp(means, exponents)), depths
+
+
+def grow(points: np.ndarray, samples: np.ndarray, lots: np.ndarray) -> tuple[Forest, np.ndarray]:
+    """Grow a tree on each row of `samples`, which index `points`, by its `lots`. Returns the forest and tree depths.
 
     All trees grow together, a level at a time. `members` lists the sampled points node by node.
     """
@@ -55,7 +81,10 @@ def grow(points: np.ndarray, samples: np.ndarray, random: np.random.Generator) -
     members, sizes, tree_of_node = samples.ravel(), np.full(trees, sample_size), np.arange(trees)
     levels, depths = [], np.zeros(trees, np.int32)
     for depth in range(depth_limit + 1):
-        feature, cut = _choose_splits(points, members, sizes, (sizes > 1) & (depth < depth_limit), random)
+        may_split = (sizes > 1) & (depth < depth_limit)
+        place = 2**depth - 1 + np.arange(len(sizes)) - np.searchsorted(tree_of_node, tree_of_node)
+        own_lots = lots[tree_of_node[may_split], place[may_split]]
+        feature, cut = _choose_splits(points, members, sizes, may_split, own_lots)
         splits = feature != LEAF
         levels.append((tree_of_node, feature, np.where(splits, cut, depth + expected_path_length(sizes))))
         depths[tree_of_node] = depth
@@ -73,7 +102,7 @@ def grow(points: np.ndarray, samples: np.ndarray, random: np.random.Generator) -
 
 
 def _choose_splits(
-    points: np.ndarray, members: np.ndarray, sizes: np.ndarray, may_split: np.ndarray, random: np.random.Generator
+    points: np.ndarray, members: np.ndarray, sizes: np.ndarray, may_split: np.ndarray, lots: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, a feature that varies in it and a cut within its range; `LEAF` if none varies.
 
@@ -83,7 +112,7 @@ def _choose_splits(
     feature, cut = np.full(len(sizes), LEAF, np.int16), np.zeros(len(sizes))
     nodes = np.flatnonzero(may_split)
     members = members[np.repeat(may_split, sizes)]
-    priority = random.random((len(nodes), points.shape[1]))
+    priority, share = lots[:, :-1], lots[:, -1]
     for _ in range(points.shape[1]):
         if not len(nodes):
             break
@@ -92,9 +121,10 @@ def _choose_splits(
         low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
         varies = high - low > _NOISE
         feature[nodes[varies]] = tried[varies]
-        cut[nodes] = np.minimum(low + (high - low) * random.random(len(nodes)), np.nextafter(high, low))
+        cut[nodes] = np.minimum(low + (high - low) * share, np.nextafter(high, low))
         priority[np.arange(len(nodes)), tried] = -1
-        nodes, priority, members = nodes[~varies], priority[~varies], members[np.repeat(~varies, counts)]
+        nodes, priority, share = nodes[~varies], priority[~varies], share[~varies]
+        members = members[np.repeat(~varies, counts)]
     return feature, cut
 
 
@@ -107,13 +137,18 @@ def isolation_scores(forest: Forest, points: np.ndarray, sample_size: int) -> np
     # A leaf leads to itself, so all points can take the same number of steps.
     left = np.where(splits, first_child, np.arange(len(splits)))
     cut, feature = np.where(splits, forest.value, np.inf), np.maximum(forest.feature, 0).astype(np.intp)
+    tree_of_node = np.repeat(np.arange(len(roots)), np.diff(forest.offsets))
+    fill = None if forest.fills is None else forest.fills[tree_of_node, feature]
     lengths = np.empty(len(points))
     for start in range(0, len(points), _POINTS_PER_WALK):
         batch = points[start : start + _POINTS_PER_WALK]
         row_start = np.arange(len(batch))[:, None] * batch.shape[1]
         node = np.tile(roots, (len(batch), 1))
         for _ in range(math.ceil(math.log2(sample_size))):
-            node = left.take(node) + (batch.take(row_start + feature.take(node)) > cut.take(node))
+            values = batch.take(row_start + feature.take(node))
+            if fill is not None:
+                values = np.where(np.isnan(values), fill.take(node), values)
+            node = left.take(node) + (values > cut.take(node))
         lengths[start : start + len(batch)] = forest.value.take(node).mean(axis=1)
     return -np.exp2(-lengths / max(float(expected_path_length(sample_size)), 1.0))
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.scalars import flag, wall_clock
 from cyclewatch.models.classifier import predict_faults
 from cyclewatch.models.clusters import cluster_shapes
-from cyclewatch.models.distance import CentroidDistance
+from cyclewatch.models.distance import CentroidDistance, ResidualDeviation
 from cyclewatch.models.forest import FleetIsolationForest, IsolationForest
 from cyclewatch.models.scaling import FeatureScaler
 from cyclewatch.operators.fusion import summarize_cycles
 from cyclewatch.operators.reports import score_profile
 from cyclewatch.operators.shape import normalize_cycles
 from cyclewatch.operators.shift import feature_shift
+from cyclewatch.plans.detectors import DriftDetector, SpikeDetector
+from cyclewatch.plans.pipelines import fit_pipeline, load_pipeline
 from cyclewatch.queries.plant import (
     FOREST_NAMES,
     HISTORY_ENDS,
@@ -23,7 +26,7 @@ from cyclewatch.queries.plant import (
     plant_features,
     plant_signal,
 )
-from cyclewatch.schema import CYCLE, SEGMENT, SERIES
+from cyclewatch.schema import CYCLE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.sources.tables import read_table
 from cyclewatch.workspace import new_folder
 
@@ -101,3 +104,13 @@ def fault_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle's probability of being faulty, learned from technicians' earlier findings."""
     inspections = read_table(spark, folder, "inspections")
     return predict_faults(_scaled_features(spark, folder), inspections, HISTORY_ENDS, PLANT.model.features)
+
+
+def saved_pipeline_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Newer readings scored by a pipeline of two detectors and a model that was fitted on history and saved."""
+    readings, saved = read_table(spark, folder, "readings"), new_folder(spark, "pipeline")
+    is_past = flag(F.col(TIME) < wall_clock(HISTORY_ENDS))
+    model = ResidualDeviation(PLANT.updated({"model": {"crit_quantile": 0.01}}))
+    fit_pipeline(readings.where(is_past), [SpikeDetector(PLANT), DriftDetector(PLANT), model], saved)
+    scored = load_pipeline(spark, saved).transform(readings.where(~is_past))
+    return scored.select(SEQ, SERIES, "spike_flag", "resid", "n_history", "model_score", "score_limit", "anomalous")

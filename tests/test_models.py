@@ -68,7 +68,8 @@ def test_trees_score_like_the_textbook_algorithm(count):
     points = np.concatenate([training, _cloud(20, seed=1) * 3])
     samples = trees.draw_samples(count, 2_000, 256, seed=1)
     assert all(len(set(sample)) == min(256, count) for sample in samples)
-    grown, _ = trees.grow(training, samples, np.random.default_rng(1))
+    lots = trees.draw_lots(np.random.default_rng(1), *samples.shape, training.shape[1])
+    grown, _ = trees.grow(training, samples, lots)
     scores = trees.isolation_scores(grown, points, samples.shape[1])
     np.testing.assert_allclose(scores, _textbook_scores(training, points), atol=0.03)
 
