@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from cyclewatch.operators.prepare import counter_column
 from cyclewatch.operators.validation import ValidationError, require_valid
 from cyclewatch.plans import jobs
 from cyclewatch.session import local_session
@@ -28,6 +29,11 @@ _CSV_OPTIONS = {
     "null_markers": {"nargs": "+", "help": "fields that mean null"},
     "skip_lines": {"type": int, "help": "lines before the header"},
     "multi_line": {"action": "store_const", "const": True, "help": "quoted fields may span lines"},
+    "escape": {"help": "the character that makes the next one plain data"},
+    "comment": {"help": "what a comment line starts with"},
+    "column_names": {"nargs": "+", "help": "for files without a header"},
+    "infer_times": {"action": "store_const", "const": True, "help": "find each file's time format from its content"},
+    "manifests": {"help": "folder of the manifests of exports in parts"},
     "name_pattern": {"help": "regular expression whose first group finds a signal's name in its path"},
 }
 
@@ -66,6 +72,13 @@ def _preprocess(spark: SparkSession, arguments: argparse.Namespace, settings: Se
     _print_paths({"readings": path})
 
 
+def _convert(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
+    """Save CSV exports of any dialect as standard CSV, in record order."""
+    options = {"cycle_column": counter_column(settings), **_csv_options(arguments)}
+    jobs.convert_exports(spark, arguments.exports, arguments.output, **options)
+    _print_paths({"converted": f"{arguments.output.rstrip('/')}/converted"})
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace, _: Settings) -> None:
     """Check a Parquet table of readings, list every failure, and exit with 1 if there is any."""
     motor_settings = spark.read.parquet(arguments.motor_settings) if arguments.motor_settings else None
@@ -104,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     on_exports = [
         command("detect-exports", _detect_exports, "exports", "output"),
         command("preprocess", _preprocess, "exports", "output"),
+        command("convert", _convert, "exports", "output"),
     ]
     command("validate", _validate, "readings").add_argument("--motor-settings", help="Parquet table to check as well")
     watch = command("watch", _watch, "inbox", "output")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -15,13 +16,15 @@ from cyclewatch.functions.csv_fields import CsvDialect
 from cyclewatch.models.base import AnomalyModel
 from cyclewatch.operators import audit
 from cyclewatch.operators.prepare import counter_column, prepare_readings
+from cyclewatch.operators.spikes import detect_spikes
 from cyclewatch.ordering import Ordered
+from cyclewatch.ordering.runs import to_exact_pandas
 from cyclewatch.plans.run import DetectionRun
-from cyclewatch.schema import CYCLE
+from cyclewatch.schema import CYCLE, MACHINE, SERIES
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.sources.csv_tables import read_csv, write_csv, write_csv_tables
-from cyclewatch.sources.exports import Exports, ExtraColumns
-from cyclewatch.workspace import concurrently
+from cyclewatch.sources.exports import AS_SERIES, Exports, ExtraColumns, column_types
+from cyclewatch.workspace import concurrently, store
 
 
 class SavedRun(NamedTuple):
@@ -65,14 +68,14 @@ def run_detection_on_exports(
     extra_columns: ExtraColumns = (),
     **reader_options: Any,
 ) -> SavedRun:
-    """`run_detection` on CSV exports, each file a series. Unusable files are listed in `rejected_files`.
+    """`run_detection` on CSV exports, each file a series. `Exports.reports` are saved as well.
 
     The files' cycle column is that of `settings`. `extra_columns` reach the run's readings and risk as
     the fields of the column `extra`.
     """
     exports = Exports.read(spark, input_path, dialect, counter_column(settings), **reader_options)
     run, paths = run_detection(exports.signal(extra_columns).stored("records"), output_folder, settings)
-    return SavedRun(run, paths | {"rejected_files": write_csv(exports.rejected, output_folder, "rejected_files")})
+    return SavedRun(run, paths | exports.save_reports(output_folder))
 
 
 def preprocess_exports(
@@ -89,21 +92,64 @@ def preprocess_exports(
     records = exports.signal(extra_columns).stored("records")
     prepared, audits = prepare_readings(records, settings).frame, audit.audit_tables(records, settings)
     segments = audit.for_every_series(audit.segment_counts(prepared, settings), audits["reading_audit"])
-    write_csv_tables(audits | {"segment_counts": segments, "rejected_files": exports.rejected}, output_folder)
+    write_csv_tables(audits | {"segment_counts": segments} | exports.reports, output_folder)
     return prepared
 
 
+def find_gaps_and_spikes(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    settings: Settings = DEFAULTS,
+    dialect: CsvDialect = CsvDialect(),
+    extra_columns: ExtraColumns = (),
+    **reader_options: Any,
+) -> DataFrame:
+    """Return CSV exports as prepared readings with their spikes, and save how their times were read.
+
+    Gaps and the inrush mask rest on the times. Each reading therefore comes with its file's row of
+    `Exports.time_formats`, and that table is saved even if no format is inferred.
+    """
+    exports = Exports.read(spark, input_path, dialect, counter_column(settings), **reader_options)
+    write_csv_tables(exports.reports | {"time_formats": exports.time_formats}, output_folder)
+    prepared = prepare_readings(exports.signal(extra_columns).stored("records"), settings).stored_if_cut("prepared")
+    return detect_spikes(prepared, settings).attach(exports.time_formats.withColumnsRenamed(AS_SERIES), [SERIES]).frame
+
+
+def convert_exports(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    column_names: Sequence[str] = (),
+    dialect: CsvDialect = CsvDialect(),
+    cycle_column: str = CYCLE,
+    extra_columns: ExtraColumns = (),
+    **reader_options: Any,
+) -> DataFrame:
+    """Save exports of any dialect as `converted`, headed UTF-8 CSV in record order, and read that back.
+
+    `column_names` are for files without a header. Just those columns are saved then, unknown ones as text.
+    """
+    dialect = replace(dialect, column_names=tuple(column_names or dialect.column_names))
+    exports = Exports.read(spark, input_path, dialect, cycle_column, **reader_options)
+    stated = exports.dialect.column_names
+    records = exports.records(dict.fromkeys(stated, "string") | column_types(extra_columns))
+    absent = [name for name in (MACHINE, "date") if stated and name not in stated]
+    converted = store(records.drop(*absent), "records").orderBy(*AS_SERIES)
+    paths = write_csv_tables({"converted": converted} | exports.reports, output_folder)
+    return read_csv(spark, paths["converted"], converted.schema)
+
+
 def map_batches(table: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply a pandas function to batches of rows that are cut anywhere. `schema` describes its result.
 
     Unlike `mapInPandas`, this keeps integer columns with nulls exact instead of making them floats.
     """
     result_type = to_arrow_schema(StructType.fromDDL(schema))
-    exact_types = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.bool_(): pd.BooleanDtype()}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            result = function(batch.to_pandas(types_mapper=exact_types.get))
+            result = function(to_exact_pandas(batch))
             yield pa.RecordBatch.from_pandas(result, schema=result_type, preserve_index=False)
 
     return table.mapInArrow(apply, schema)
@@ -126,5 +172,5 @@ def transform_exports(
     """
     exports = Exports.read(spark, input_path, dialect, cycle_column, **reader_options)
     transformed = map_batches(exports.records(extra_columns), function, schema)
-    paths = write_csv_tables({"transformed": transformed, "rejected_files": exports.rejected}, output_folder)
+    paths = write_csv_tables({"transformed": transformed} | exports.reports, output_folder)
     return read_csv(spark, paths["transformed"], schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.queries.plant import FOREST_NAMES, PLANT, forest_of_history, is_history, plant_features
 from cyclewatch.schema import CURRENT, CYCLE, MACHINE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.sources.tables import read_table
-from cyclewatch.streaming import aggregates, detection, late, segments
+from cyclewatch.streaming import aggregates, detection, late, segments, verdicts
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.workspace import new_folder
@@ -79,7 +79,7 @@ def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_verdicts_with_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Live four-detector verdicts per cycle, with forests and thresholds refitted as segments close."""
-    return _on_readings(spark, folder, partial(segments.verdict_job, settings=PLANT))
+    return _on_readings(spark, folder, partial(verdicts.verdict_job, settings=PLANT))
 
 
 def stream_cycle_stats(spark: SparkSession, folder: str) -> DataFrame:

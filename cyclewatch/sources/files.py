@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme, host or closing slash."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getPath().rstrip("/")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -7,7 +7,6 @@ either. A batch is summarised by itself, and its summaries are merged with the s
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from cyclewatch.operators.cycles import cycle_keys, per_cycle_stats
 from cyclewatch.operators.events import precedence
 from cyclewatch.schema import CURRENT, CYCLE, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import BatchTable, LiveJob, Process, UpsertTable, keyed_job, keyed_table
+from cyclewatch.streaming.buckets import BUCKET, BucketTable
+from cyclewatch.streaming.sinks import LiveJob, Process, live_job
 from cyclewatch.workspace import store
 
 _NOTICE = "notice_id"
@@ -38,26 +38,26 @@ def _merging_job(
     `admit` picks the rows of a batch that count. `hidden` columns only serve merging; readers do not see them.
     """
     schema = summarize(stream).groupBy(*keys).agg(*merged).schema
-    table = keyed_table(stream.sparkSession, folder, keys, schema)
+    table = BucketTable(stream.sparkSession, f"{folder}/table", keys, schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        summaries = store(summarize(admit(batch, batch_id)), "summaries")
-        stored = table.latest(table.versions_around(summaries, batch_id).join(summaries, list(keys), "left_semi"))
-        return summaries.unionByName(stored).groupBy(*keys).agg(*merged)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        summaries = table.locate(summarize(admit(batch, batch_id)), batch_id)
+        stored = table.fetch(summaries, batch_id).join(summaries, list(keys), "left_semi")
+        table.upsert(summaries.unionByName(stored).groupBy(*keys, BUCKET).agg(*merged), batch_id)
 
-    return replace(keyed_job(stream, folder, keys, merge, schema), read=lambda: table.read().drop(*hidden))
+    return live_job(stream, folder, merge, lambda: table.read().drop(*hidden))
 
 
 def _once_each(notices: DataFrame, folder: str) -> Process:
     """Admit each notice in the first batch that brings it. The ids seen so far are a table of their own."""
-    ids = BatchTable(notices.sparkSession, f"{folder}/seen_notices", notices.select(_NOTICE).schema)
-    seen = UpsertTable(ids, [_NOTICE])
+    keys = [SERIES, _NOTICE]
+    seen = BucketTable(notices.sparkSession, f"{folder}/seen_notices", keys, notices.select(*keys).schema)
 
     def admit(batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = batch.dropDuplicates([_NOTICE]).join(seen.versions_around(batch, batch_id), _NOTICE, "left_anti")
-        fresh = store(fresh, "fresh-notices")
-        seen.upsert(fresh.select(_NOTICE), batch_id)
-        return fresh
+        arrived = seen.locate(batch.dropDuplicates(keys), batch_id)
+        fresh = store(arrived.join(seen.fetch(arrived, batch_id), keys, "left_anti"), "fresh-notices")
+        seen.upsert(fresh, batch_id)
+        return fresh.drop(BUCKET)
 
     return admit
 

@@ -12,7 +12,7 @@ from cyclewatch.operators.prepare import counter_column
 from cyclewatch.ordering import Ordered
 from cyclewatch.schema import MACHINE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import CarriedTable, LiveJob, keyed_job, per_batch_job
+from cyclewatch.streaming.sinks import CarriedTable, LiveJob, per_batch_job, snapshot_job
 from cyclewatch.streaming.tracking import Tracker
 
 SPIKE_COLUMNS = ("inrush_mask", "z", "cycle_baseline", "spike_flag")
@@ -78,4 +78,4 @@ def totals_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS)
         )
         return totals.add(arrived.join(flagged, SERIES, "left").fillna(0), [SERIES], batch_id)
 
-    return keyed_job(readings, folder, [SERIES], add_up)
+    return snapshot_job(readings, folder, add_up)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cyclewatch.operators.prepare import counter_column
 from cyclewatch.plans.detectors import SpikeDetector
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming import aggregates, detection, exports, late, segments
+from cyclewatch.streaming import aggregates, detection, exports, late, segments, verdicts
 from cyclewatch.streaming.sinks import LiveJob
 from cyclewatch.streaming.sources import stream_exports, stream_table
 
@@ -32,12 +32,13 @@ LIVE_JOBS = {
     "totals": JobKind("readings", detection.totals_job),
     "features": JobKind("readings", segments.feature_job),
     "shapes": JobKind("readings", segments.shape_job),
-    "verdicts": JobKind("readings", segments.verdict_job),
+    "verdicts": JobKind("readings", verdicts.verdict_job),
     "late-readings": JobKind("reading_feed", late.late_readings_job),
     "cycle-stats": JobKind("readings", aggregates.cycle_stats_job),
     "cycle-severity": JobKind("detector_notices", lambda notices, job, _: aggregates.cycle_severity_job(notices, job)),
     "alert-budget": JobKind("detector_notices", aggregates.alert_budget_job),
     "ingest": JobKind(_CSV, lambda stream, job, _: exports.ingest_job(stream, job)),
+    "flag-exports": JobKind(_CSV, exports.flagging_job),
     "chunks": JobKind(_CSV, lambda files, job, limits: exports.chunk_detection_job(files, job, SpikeDetector(limits))),
 }
 

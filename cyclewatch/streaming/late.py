@@ -1,32 +1,35 @@
 """Live spike and drift results that stay right when readings arrive late or twice.
 
-The job's table holds every counted reading with its results. A batch rewinds each of its motors to
-just before the lowest `seq` that it brings, merges the new readings in, runs the detectors from there
-and writes the rows whose results changed. The table is scanned to find that point, but only the rows
-from there on are shuffled.
+The job's table holds every counted reading with its results. A batch drops what is stored already, and
+then runs the detectors over stretches: each new reading, the few stored ones that it rests on, and those
+after it that it may change. A stretch is settled once the windows and the cycle have passed and the change
+of the smoothed baseline has faded below rounding. Motors with a stretch that is not are done again with
+longer ones. However old a reading is, only the buckets around it are read.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import operator
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag, is_finite
 from cyclewatch.operators.prepare import RESUMED, RESUMED_TYPES, counter_column
-from cyclewatch.ordering import Ordered, running_max
+from cyclewatch.ordering import POSITION, Ordered, running_max, running_sum
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
+from cyclewatch.streaming.buckets import BUCKET, BucketTable
 from cyclewatch.streaming.detection import DRIFT_COLUMNS, SPIKE_COLUMNS
-from cyclewatch.streaming.sinks import BatchTable, CarriedTable, LiveJob, UpsertTable, keyed_job
+from cyclewatch.streaming.sinks import BatchTable, LiveJob, SnapshotTable, live_job
 from cyclewatch.streaming.tracking import LiveDetectors
 from cyclewatch.workspace import concurrently, store
 
 ARRIVAL = "arrival_no"
 
+_KEYS, _SPAN = [SERIES, SEQ], [SERIES, "span"]
 _RESULT_TYPES = {
     **dict.fromkeys(["inrush_mask", "spike_flag", "drift_flag"], "boolean"),
     **dict.fromkeys(["z", "cusum_pos"], "double"),
@@ -36,31 +39,101 @@ _RESULT_TYPES = {
 # A late reading's effect on the smoothed baseline fades but never ends. Below this it is rounding noise.
 _NOISE = 1e-12
 
+# Stretches are at first long enough for a change of this many amperes to fade, and then grow by this factor.
+_LIKELY_CHANGE = 1e3
+_GROWTH = 16
 
-def _late_counts(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(BatchTable(spark, f"{folder}/late_counts"), [SERIES])
+# The number of a stretch that ends only because its span does. All others are at most 0.
+_CUT_SHORT = 1
 
 
 def late_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per motor of the `late_readings_job` in `folder`: its counted readings, and how many of them were late."""
-    return _late_counts(spark, folder).read()
-
-
-def _rewound(versions: DataFrame, arrived: DataFrame, table: UpsertTable, reach: int) -> DataFrame:
-    """The stored readings that `arrived` may change, after the `reach` finite ones that they rest on."""
-    lowest = store(arrived.groupBy(SERIES).agg(F.min(SEQ).alias("lowest")), "lowest-new")
-    earlier = versions.join(lowest, SERIES).where((F.col(SEQ) < F.col("lowest")) & is_finite(F.col(CURRENT)))
-    back = F.dense_rank().over(Window.partitionBy(SERIES).orderBy(F.desc(SEQ)))
-    needed = earlier.select(SERIES, SEQ, back.alias("back")).where(F.col("back") <= reach)
-    starts = store(lowest.join(needed.groupBy(SERIES).agg(F.min(SEQ).alias("start")), SERIES, "left"), "rewinds")
-    return table.latest(versions.join(starts, SERIES).where(F.col(SEQ) >= F.coalesce("start", "lowest")))
-
-
-def _differs(name: str) -> Column:
-    new, old = F.col(name), F.col("stored")[name]
-    if _RESULT_TYPES[name] != "double":
-        return ~new.eqNullSafe(old)
-    return ~new.eqNullSafe(old) & ~flag(F.abs(new - old) <= _NOISE * F.greatest(F.abs(old), F.lit(1.0)))
+    return SnapshotTable(BatchTable(spark, f"{folder}/late_counts")).read().drop("highest_seq")
+
+
+def _differs(*names: str) -> Column:
+    """Whether any of these results is not the stored one."""
+
+    def differs(name: str) -> Column:
+        new, old = F.col(name), F.col("stored")[name]
+        if _RESULT_TYPES[name] != "double":
+            return ~new.eqNullSafe(old)
+        return ~new.eqNullSafe(old) & ~flag(F.abs(new - old) <= _NOISE * F.greatest(F.abs(old), F.lit(1.0)))
+
+    return functools.reduce(operator.or_, map(differs, names))
+
+
+class Repair:
+    """Works out which rows of `table` new readings change."""
+
+    def __init__(self, table: BucketTable, settings: Settings) -> None:
+        self._table, self._detectors = table, LiveDetectors(list(_RESULT_TYPES), settings)
+        fading = math.log(_NOISE / _LIKELY_CHANGE) / math.log1p(-settings.drift.ewma_alpha)
+        self._first_horizon = 2 * self._detectors.reach + math.ceil(fading)
+
+    def recomputed(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of the settled stretches around the located, finite readings `new`, marked if `changed`."""
+        settled, radius = [], 1
+        while True:
+            judged = self._judged(new, radius, batch_id)
+            unsettled = store(self._unsettled(judged), "unsettled")
+            if unsettled.isEmpty():
+                return functools.reduce(DataFrame.unionByName, [*settled, judged])
+            settled.append(judged.join(unsettled, SERIES, "left_anti"))
+            new, radius = store(new.join(unsettled, SERIES, "left_semi"), "retried"), radius * _GROWTH
+
+    def _judged(self, new: DataFrame, radius: int, batch_id: int) -> DataFrame:
+        spans = self._table.around(new, radius, batch_id)
+        stored = self._table.fetch(spans, batch_id).where(is_finite(F.col(CURRENT)))
+        results = {"stored": F.struct(*_RESULT_TYPES), RESUMED: self._detectors.state(stored.columns)}
+        both = stored.withColumns(results).drop(*_RESULT_TYPES).unionByName(new, allowMissingColumns=True)
+        stretches = self._stretches(store(both.join(spans, [SERIES, BUCKET]), "spans"), radius * self._first_horizon)
+        judged = self._detectors.judge(stretches, n_new=running_sum(F.isnull("stored").cast("long"))).rows
+        follows_new = F.col("n_new") > 0
+        marks = [
+            F.col(POSITION).alias("at"),
+            (~follows_new).alias("is_context"),
+            (follows_new & _differs(*_RESULT_TYPES)).alias("changed"),
+            (follows_new & _differs(*RESUMED_TYPES)).alias("hands_on_change"),
+        ]
+        placed = dict.fromkeys([*self._table.schema.names, *spans.columns, "stretch"])
+        return store(judged.select(*placed, *marks), "judged")
+
+    def _stretches(self, spans: DataFrame, horizon: int) -> Ordered:
+        """The rows at most the detectors' reach before a new one or `horizon` after it, by `stretch`."""
+        is_new, reach, at, back = F.isnull("stored"), self._detectors.reach, F.col(POSITION), F.col("back")
+        forward = Ordered.of(spans, _SPAN).numbered().stored_if_cut("numbered")
+        forward = forward.scan({"last_new": running_max(F.when(is_new, at))})
+        forward = forward.with_columns({"since": at - F.col("last_new"), "back": -at}).stored_if_cut("forward")
+        backward = Ordered.of(forward.frame, _SPAN, ["back"], forward.sizes)
+        backward = backward.scan({"next_new": running_max(F.when(is_new, back))}).stored_if_cut("backward")
+
+        until = back - F.col("next_new")
+        follows, precedes = flag(F.col("since") <= horizon), flag(until <= reach)
+        ended = backward.scan({"stretch": running_max(F.when((F.col("since") == horizon) & ~precedes, back))})
+        resumes = F.when((until == reach) & ~follows, F.col(RESUMED))
+        chosen = ended.with_columns({RESUMED: resumes, "stretch": F.coalesce("stretch", F.lit(_CUT_SHORT))})
+        rows = chosen.where(follows | precedes).stored_if_cut("stretches").frame
+        return Ordered.of(rows, [*_SPAN, "stretch"], bound=forward.sizes)
+
+    def _unsettled(self, judged: DataFrame) -> DataFrame:
+        """The motors with a stretch that began too late, or whose last rows still hand on a change."""
+        reach = self._detectors.reach
+        lacks_context = ~F.col("opens_group") & (F.count_if("is_context") < reach)
+        ends_series = F.col("closes_group") & (F.col("stretch") == _CUT_SHORT)
+        goes_on = ~ends_series & (F.max(F.when(F.col("hands_on_change"), F.col("at"))) > F.max("at") - reach)
+        stretches = judged.groupBy(*_SPAN, "stretch", "opens_group", "closes_group")
+        return stretches.agg((lacks_context | goes_on).alias("unsettled")).where("unsettled").select(SERIES).distinct()
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = {"n_readings": F.sum, "n_late": F.sum, "highest_seq": F.max}
+    return counts.groupBy(SERIES).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+
+def _as_counts(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr(SERIES, "1L AS n_readings", "bigint(late) AS n_late", f"{SEQ} AS highest_seq")
 
 
 def late_readings_job(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
@@ -70,44 +143,35 @@ def late_readings_job(feed: DataFrame, folder: str, settings: Settings = DEFAULT
     It is `late` if its motor had delivered a higher `seq` before. No reading is too late, and a hole in
     `seq` is never waited for.
     """
-    spark, keys = feed.sparkSession, [SERIES, SEQ]
-    inputs = [*keys, ARRIVAL, TIME, counter_column(settings), CURRENT]
+    spark, inputs = feed.sparkSession, [*_KEYS, ARRIVAL, TIME, counter_column(settings), CURRENT]
     require_columns(feed.columns, inputs, "Correcting late readings")
-    detectors = LiveDetectors(list(_RESULT_TYPES), settings)
     unjudged = {name: F.lit(None).cast(kind) for name, kind in {"late": "boolean", **_RESULT_TYPES}.items()}
-    layout = feed.select(*inputs).withColumns(unjudged).schema
-    table = UpsertTable(BatchTable(spark, f"{folder}/table", layout), keys)
-    totals, counts = CarriedTable(spark, f"{folder}/totals"), _late_counts(spark, folder)
-
-    def correct(batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = _rewound(table.versions_before(batch_id), batch, table, detectors.reach).select(
-            *inputs,
-            "late",
-            F.struct(*_RESULT_TYPES).alias("stored"),
-            F.when(F.col(SEQ) == F.col("start"), detectors.state(layout.names)).alias(RESUMED),
-            (F.col(SEQ) < F.col("lowest")).alias("settled"),
+    layout = feed.select(*inputs).withColumns(unjudged)
+    table = BucketTable(spark, f"{folder}/table", _KEYS, layout.schema)
+    counts = SnapshotTable(BatchTable(spark, f"{folder}/late_counts", _as_counts(layout).schema))
+    repair = Repair(table, settings)
+
+    def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
+        delivery = F.row_number().over(Window.partitionBy(*_KEYS).orderBy(ARRIVAL)).alias("delivery")
+        arrived = table.locate(batch.select(*inputs, delivery).where("delivery = 1").drop("delivery"), batch_id)
+        fresh = store(arrived.join(table.fetch(arrived, batch_id), _KEYS, "left_anti"), "fresh")
+        by_arrival = Ordered.of(fresh, order=[ARRIVAL]).attach(counts.before(batch_id), [SERIES])
+        marked = by_arrival.scan({"highest": running_max(F.col(SEQ))}).rows
+        late = F.col(SEQ) < F.greatest("highest", "highest_seq")
+        return store(marked.select(*fresh.columns, late.alias("late")), "late")
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        new, has_current = first_deliveries(batch, batch_id), is_finite(F.col(CURRENT))
+        recomputed, _ = concurrently(
+            spark,
+            lambda: repair.recomputed(new.where(has_current), batch_id),
+            lambda: counts.replace(_added_up(_as_counts(new).unionByName(counts.before(batch_id))), batch_id),
         )
-        is_new = F.col("stored").isNull()
-        delivery = F.row_number().over(Window.partitionBy(*keys).orderBy(is_new, ARRIVAL))
-        both = stored.unionByName(batch.select(*inputs), allowMissingColumns=True)
-        counted = store(both.withColumn("delivery", delivery).where("delivery = 1").drop("delivery"), "counted")
-        by_arrival = Ordered.of(counted, order=[ARRIVAL]).scan({"highest": running_max(F.col(SEQ))})
-        late = F.coalesce("late", F.col(SEQ) < F.col("highest"))
-        counted = store(by_arrival.frame.withColumn("late", late).drop("highest"), "late")
-
-        def count_late() -> None:
-            added = counted.where(is_new).groupBy(SERIES)
-            added = added.agg(F.count("*").alias("n_readings"), F.count_if("late").alias("n_late"))
-            counts.upsert(totals.add(added, [SERIES], batch_id), batch_id)
-
-        signal = functools.partial(Ordered.of, counted, bound=by_arrival.sizes)
-        judged, _ = concurrently(spark, lambda: detectors.judge(signal()).rows, count_late)
-        changed = ~flag(F.col("settled")) & functools.reduce(operator.or_, map(_differs, _RESULT_TYPES))
-        missing = counted.where(is_new & ~is_finite(F.col(CURRENT))).select(*inputs, "late")
-        return judged.where(changed).select(*layout.names).unionByName(missing, allowMissingColumns=True)
+        changed = recomputed.where("changed").unionByName(new.where(~has_current), allowMissingColumns=True)
+        table.upsert(changed, batch_id)
 
     def results() -> DataFrame:
         finite = table.read().where(is_finite(F.col(CURRENT)))
-        return finite.select(*keys, ARRIVAL, "late", *SPIKE_COLUMNS, *DRIFT_COLUMNS)
+        return finite.select(*_KEYS, ARRIVAL, "late", *SPIKE_COLUMNS, *DRIFT_COLUMNS)
 
-    return replace(keyed_job(feed, folder, keys, correct, layout), read=results)
+    return live_job(feed, folder, correct, results)

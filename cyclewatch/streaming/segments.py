@@ -12,26 +12,22 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.severity import worst_severity
 from cyclewatch.models.base import AnomalyModel
-from cyclewatch.models.forest import IsolationForest
-from cyclewatch.operators.cycles import cycle_keys
 from cyclewatch.operators.features import segment_features
-from cyclewatch.operators.fusion import fuse_verdicts, segment_flags, summarize_cycles
 from cyclewatch.operators.prepare import counter_column
-from cyclewatch.operators.shape import grade_shapes, normalize_cycles, score_shapes
+from cyclewatch.operators.shape import normalize_cycles, score_shapes
 from cyclewatch.ordering import Ordered
 from cyclewatch.schema import CURRENT, SEGMENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import BatchTable, CarriedTable, LiveJob, UpsertTable, keyed_job, per_batch_job
+from cyclewatch.streaming.sinks import CarriedTable, LiveJob, per_batch_job
 from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.workspace import store
 
 _OPEN = "segment_is_open"
-_SEGMENT_KEYS = [SERIES, SEGMENT]
+SEGMENT_KEYS = [SERIES, SEGMENT]
 
 
-def _closing_segments(
+def closing_segments(
     readings: DataFrame, folder: str, settings: Settings, extra_columns: Sequence[str] = ()
 ) -> Callable[[DataFrame, int], Ordered]:
     """A function that gives all readings of the segments that a batch closes, each segment a group of its own."""
@@ -42,7 +38,7 @@ def _closing_segments(
         arrived = tracker.advance(batch, batch_id)
         rows = arrived.unionByName(open_segments.received_by(batch_id, arrived.schema))
         newest = store(rows.groupBy(SERIES).agg(F.max(SEGMENT).alias(SEGMENT), F.lit(True).alias(_OPEN)), "newest")
-        segments = Ordered.of(rows, _SEGMENT_KEYS).attach(newest, _SEGMENT_KEYS)
+        segments = Ordered.of(rows, SEGMENT_KEYS).attach(newest, SEGMENT_KEYS)
         open_segments.hand_on(segments.frame.where(_OPEN).select(*rows.columns), batch_id)
         return segments.where(F.col(_OPEN).isNull()).drop(_OPEN)
 
@@ -60,7 +56,7 @@ def closed_segment_job(
 
     `closed` holds the readings of the segments that the batch closes, each segment a group of its own.
     """
-    close = _closing_segments(readings, folder, settings, extra_columns)
+    close = closing_segments(readings, folder, settings, extra_columns)
     return per_batch_job(readings, folder, lambda batch, batch_id: process(close(batch, batch_id), batch_id))
 
 
@@ -90,7 +86,7 @@ def _with_recent(new: DataFrame, history: CarriedTable, batch_id: int, segments:
     return history.hand_on(new.unionByName(earlier.drop("age").withColumn("is_new", F.lit(False))), batch_id)
 
 
-def _shape_scorer(readings: DataFrame, folder: str, settings: Settings) -> Callable[[Ordered, int], DataFrame]:
+def shape_scorer(readings: DataFrame, folder: str, settings: Settings) -> Callable[[Ordered, int], DataFrame]:
     """A function that scores the shapes of a batch's closed segments against those that came before."""
     by_segment = replace(settings, cycle_column=SEGMENT)
     history = CarriedTable(readings.sparkSession, f"{folder}/recent_shapes")
@@ -105,34 +101,4 @@ def _shape_scorer(readings: DataFrame, folder: str, settings: Settings) -> Calla
 
 def shape_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append each closed segment's `shape_corr` with the template of its motor's latest segments."""
-    return closed_segment_job(readings, folder, _shape_scorer(readings, folder, settings), settings)
-
-
-def verdict_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep a four-detector verdict per cycle current, while the models follow the motors as they age.
-
-    The features, shape score and flags of every closed segment are kept. Whenever a motor closes
-    segments, its forest and its score and shape thresholds are fitted anew to all of them, and its
-    cycles are graded again and upserted. The table thus depends on the readings so far, and not on how
-    they were cut into batches. A batch costs as much as the segments of its motors, so let it run rarely.
-    """
-    close = _closing_segments(readings, folder, settings, ["spike_flag", "drift_flag"])
-    shape_scores = _shape_scorer(readings, folder, settings)
-    history = UpsertTable(BatchTable(readings.sparkSession, f"{folder}/segments"), _SEGMENT_KEYS)
-
-    def regrade(batch: DataFrame, batch_id: int) -> DataFrame:
-        closed = close(batch, batch_id)
-        features = segment_features(closed, settings).drop(counter_column(settings))
-        shapes = shape_scores(closed, batch_id).select(*_SEGMENT_KEYS, "shape_corr")
-        new = segment_flags(closed.rows, settings).join(features, _SEGMENT_KEYS, "left")
-        new = store(new.join(shapes, _SEGMENT_KEYS, "left"), "closed-segments")
-        history.upsert(new, batch_id)
-
-        active = new.select(SERIES).distinct()
-        segments = store(history.versions_before(batch_id + 1).join(active, SERIES), "active-segments")
-        scores = IsolationForest(settings).fit_predict(segments.where(F.col("length").isNotNull()))
-        worst_shape = worst_severity(F.col("shape_severity")).alias("shape_severity")
-        graded = grade_shapes(segments, settings).groupBy(*cycle_keys(settings)).agg(worst_shape)
-        return fuse_verdicts(segments, graded, summarize_cycles(scores, settings), settings)
-
-    return keyed_job(readings, folder, cycle_keys(settings), regrade)
+    return closed_segment_job(readings, folder, shape_scorer(readings, folder, settings), settings)

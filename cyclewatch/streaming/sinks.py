@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ _COMMITTED = "_COMMITTED"
 Process = Callable[[DataFrame, int], DataFrame]
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
@@ -49,9 +49,9 @@ class BatchTable:
         found = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(BATCH))
         return found if found and files.exists(self.spark, f"{self._path(found[-1])}/{_COMMITTED}") else found[:-1]
 
-    def discard_before(self, batch_id: int) -> None:
+    def discard_before(self, batch_id: int, but: Container[int] = ()) -> None:
         """Delete the earlier batches that this very object wrote. Those of an earlier run stay."""
-        for own in sorted(own for own in self._written if own < batch_id):
+        for own in sorted(own for own in self._written if own < batch_id and own not in but):
             files.remove(self.spark, self._path(own))
             self._written.remove(own)
 
@@ -61,7 +61,7 @@ class BatchTable:
         if self.schema is not None:
             schema = StructType(list(self.schema)).add(BATCH, "long")
             if not batch_ids:
-                return _no_rows(self.spark, schema)
+                return no_rows(self.spark, schema)
             reader = reader.schema(schema)
         elif not batch_ids:
             raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
@@ -89,7 +89,7 @@ class CarriedTable:
 
     def received_by(self, batch_id: int, schema: StructType) -> DataFrame:
         if batch_id == 0:
-            return _no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{(batch_id - 1) % 2}")
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -109,47 +109,22 @@ class CarriedTable:
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table that a stream keeps current.
-
-    A batch writes only the rows that it changed, and readers take each key's latest. Every
-    `snapshot_every` batches the whole table is written, so readers skip all that came before, and
-    what the snapshot before it had replaced is deleted.
-    """
+class SnapshotTable:
+    """A small table, such as one with a row per motor, that each batch replaces and anyone may read."""
 
     versions: BatchTable
-    keys: Sequence[str]
-    snapshot_every: int = 100
-
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        is_snapshot = batch_id > 0 and batch_id % self.snapshot_every == 0
-        if is_snapshot:
-            newest = changed.withColumn(BATCH, F.lit(batch_id))
-            changed = self.latest(newest.unionByName(self.versions_before(batch_id)))
-        self.versions.write(changed, batch_id)
-        if is_snapshot:
-            self.versions.discard_before(batch_id - self.snapshot_every)
-
-    def versions_before(self, batch_id: int) -> DataFrame:
-        """All versions of the rows, each with its `batch_id`, from the last snapshot before this batch on."""
-        snapshot = max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
-        return self.versions.read_batches(range(snapshot, batch_id))
-
-    def versions_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """`versions_before`, within the range that the last key has in `rows`. Parquet skips what lies outside."""
-        key = self.keys[-1]
-        versions = self.versions_before(batch_id)
-        # As text, a time without a zone comes back untouched by the local one.
-        ends = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"))
-        low, high = (F.lit(end).cast(versions.schema[key].dataType) for end in ends.first())
-        return versions.where(F.col(key).between(low, high))
 
-    def read(self) -> DataFrame:
-        return self.latest(self.versions_before(max(self.versions.batch_ids(), default=-1) + 1))
+    def before(self, batch_id: int) -> DataFrame:
+        return self.versions.read_batches([batch_id - 1] if batch_id else []).drop(BATCH)
 
-    def latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", BATCH)
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store this batch's version and return a frame that reads it. The one before stays, for a replay."""
+        written = self.versions.write(rows, batch_id)
+        self.versions.discard_before(batch_id - 1)
+        return written
+
+    def read(self) -> DataFrame:
+        return self.versions.read_batches(self.versions.batch_ids()[-1:]).drop(BATCH)
 
 
 @dataclass(frozen=True)
@@ -179,30 +154,26 @@ class LiveJob:
             self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
-def _for_each_batch(
-    stream: DataFrame, folder: str, process: Process, write: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    def handle(batch: DataFrame, batch_id: int) -> None:
+def live_job(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], read: Callable[[], DataFrame]
+) -> LiveJob:
+    """Call `handle(batch, batch_id)` for each micro-batch, in a workspace that lasts as long as the batch."""
+
+    def in_workspace(batch: DataFrame, batch_id: int) -> None:
         with temporary_workspace(stream.sparkSession):
-            write(process(batch, batch_id), batch_id)
+            handle(batch, batch_id)
 
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(in_workspace)
+    return LiveJob(stream.sparkSession, writer, read)
 
 
 def per_batch_job(stream: DataFrame, folder: str, process: Process, schema: StructType | None = None) -> LiveJob:
     """Append `process(batch, batch_id)`, which may use any batch operator, to `<folder>/table`."""
     table = BatchTable(stream.sparkSession, f"{folder}/table", schema)
-    return LiveJob(table.spark, _for_each_batch(stream, folder, process, table.write), table.read)
-
+    return live_job(stream, folder, lambda batch, number: table.write(process(batch, number), number), table.read)
 
-def keyed_table(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | None) -> UpsertTable:
-    """The table that the `keyed_job` in `folder` writes."""
-    return UpsertTable(BatchTable(spark, f"{folder}/table", schema), keys)
 
-
-def keyed_job(
-    stream: DataFrame, folder: str, keys: Sequence[str], process: Process, schema: StructType | None = None
-) -> LiveJob:
-    """Like `per_batch_job`, but a row replaces the earlier one with its `keys`."""
-    table = keyed_table(stream.sparkSession, folder, keys, schema)
-    return LiveJob(stream.sparkSession, _for_each_batch(stream, folder, process, table.upsert), table.read)
+def snapshot_job(stream: DataFrame, folder: str, process: Process) -> LiveJob:
+    """Like `per_batch_job`, but each result replaces the one before."""
+    table = SnapshotTable(BatchTable(stream.sparkSession, f"{folder}/table"))
+    return live_job(stream, folder, lambda batch, number: table.replace(process(batch, number), number), table.read)

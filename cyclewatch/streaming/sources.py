@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.functions.csv_fields import CsvDialect
+from cyclewatch.functions.time_formats import allowed_formats
 from cyclewatch.schema import CYCLE, TABLE_SCHEMAS
-from cyclewatch.sources.exports import ExtraColumns, locate_lines
+from cyclewatch.sources.exports import ExtraColumns
+from cyclewatch.sources.lines import locate_lines
 
 # Results appear batch by batch, so a backlog is worked off in batches of about this size.
 DEFAULT_BATCH_BYTES = 2**30
@@ -30,12 +32,14 @@ def stream_table(
 
 @dataclass(frozen=True)
 class ExportStream:
-    """The lines of CSV exports as they land, and how to read them."""
+    """The lines of CSV exports as they land in `inbox`, and how to read them."""
 
     lines: DataFrame
+    inbox: str
     dialect: CsvDialect
     cycle_column: str
     extra_columns: ExtraColumns
+    manifests: str | None
 
 
 def stream_exports(
@@ -45,14 +49,18 @@ def stream_exports(
     cycle_column: str = CYCLE,
     extra_columns: ExtraColumns = (),
     files_per_batch: int | None = 1_000,
+    manifests: str | None = None,
     **options: Any,
 ) -> ExportStream:
     """CSV exports, with the `options` of `Exports.read`. A file must appear in the inbox whole.
 
-    With `files_per_batch` None, a batch takes all new files, which exports in several parts need.
+    Each file is an export, unless one of the `manifests` declares it a part of one. That folder lies outside
+    the inbox, and a manifest must be in it before its first part lands. `files_per_batch` only sets the pace.
     """
     dialect, file_options = dialect.with_options(options)
+    if manifests and len(allowed_formats(dialect)) > 1:
+        raise ValueError("A time format is inferred from a whole export. State one for exports that land in parts.")
     if files_per_batch:
         file_options["maxFilesPerTrigger"] = files_per_batch
     lines = locate_lines(spark.readStream.options(**file_options), inbox, dialect)
-    return ExportStream(lines, dialect, cycle_column, extra_columns)
+    return ExportStream(lines, inbox, dialect, cycle_column, extra_columns, manifests)

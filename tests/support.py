@@ -6,6 +6,7 @@ import functools
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,14 @@ def columns_of(frame: DataFrame, *order: str) -> dict[str, list]:
     return frame.toArrow().sort_by([(name, "ascending") for name in order or ["seq"]]).to_pydict()
 
 
+def forget_last_commit(folder: Path) -> None:
+    """Leave a job's checkpoint as a crash would: the batch is written, but not marked as done."""
+    commits = folder / "checkpoint" / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:

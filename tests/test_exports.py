@@ -121,7 +121,10 @@ def test_another_plants_files_pass_through_the_batch_jobs(spark, tmp_path):
     assert columns_of(run.verdicts, "batch")["batch"] == [7]
 
 
-@pytest.mark.parametrize("options", [{"seperator": ";"}, {"encoding": "UTF-16"}, {"encoding": "?"}, {"decimal": ""}])
+@pytest.mark.parametrize(
+    "options",
+    [{"seperator": ";"}, {"encoding": "GBK"}, {"encoding": "?"}, {"decimal": ""}, {"header": None}, {"escape": ","}],
+)
 def test_an_option_that_cannot_be_honoured_raises(spark, tmp_path, options):
     with pytest.raises(ValueError):
         Exports.read(spark, str(tmp_path), **options)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch import DetectionRun, Detector, Exports
+from cyclewatch import DetectionRun, Detector, Exports, GrowingForest
 from cyclewatch.ordering import MAX_GROUP_ROWS
 from cyclewatch.plans.detectors import OverloadDetector, SpikeDetector
 from cyclewatch.queries import live, models
@@ -23,21 +23,14 @@ from cyclewatch.streaming.detection import drift_job
 from cyclewatch.streaming.exports import chunk_detection_job, record_detection_job, rejected_files
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.streaming.late import late_counts
-from cyclewatch.streaming.segments import shape_job, verdict_job
-from cyclewatch.streaming.sinks import BatchTable, CarriedTable, UpsertTable
+from cyclewatch.streaming.segments import shape_job
+from cyclewatch.streaming.sinks import BatchTable, CarriedTable, SnapshotTable
 from cyclewatch.streaming.sources import stream_exports
 from cyclewatch.streaming.tracking import Tracker
+from cyclewatch.streaming.verdicts import verdict_job
 from cyclewatch.workspace import concurrently
 from tests import made_up_plant
-from tests.support import START, assert_same_rows, columns_of, series, stated_in_sql
-
-
-def _forget_last_commit(folder: Path) -> None:
-    """Leave the checkpoint as a crash would: the batch is written, but not marked as done."""
-    commits = folder / "checkpoint" / "commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+from tests.support import START, assert_same_rows, columns_of, forget_last_commit, series, stated_in_sql
 
 
 def _run_with_crashes(spark, name: str, deliveries: list[list[tuple]], root: Path) -> DataFrame:
@@ -49,7 +42,7 @@ def _run_with_crashes(spark, name: str, deliveries: list[list[tuple]], root: Pat
         job = open_job(spark.newSession(), name, str(inbox), str(folder), PLANT)
         job.catch_up()
         if number == 1:
-            _forget_last_commit(folder)
+            forget_last_commit(folder)
             job.catch_up()
     return job.read()
 
@@ -102,15 +95,6 @@ def test_late_readings_merge_into_stored_cycles_without_a_state_store(spark, tmp
     assert not (tmp_path / "cycle-stats" / "job" / "checkpoint" / "state").exists()
 
 
-def test_a_batch_reads_only_the_stored_range_of_its_keys(spark, tmp_path):
-    table = UpsertTable(BatchTable(spark, str(tmp_path), spark.range(0).schema), ["id"])
-    table.upsert(spark.range(100), 0)
-    around = table.versions_around(spark.range(40, 43, 2), 1)
-    assert columns_of(around, "id")["id"] == [40, 41, 42]
-    assert "GreaterThanOrEqual(id,40)" in around._jdf.queryExecution().executedPlan().toString()
-    assert table.versions_around(spark.range(0), 1).isEmpty()
-
-
 def test_a_spike_is_found_across_a_restart_between_its_readings(spark, tmp_path):
     currents = [100.0 if at in (40, 41) else 10.0 for at in range(60)]
     rows = [(at, "motor", START + timedelta(seconds=at / 2), None, 1, None, x) for at, x in enumerate(currents)]
@@ -139,13 +123,12 @@ def test_a_job_goes_live_with_the_state_of_its_backfill(spark, odd_tables, tmp_p
     assert_same_rows(job.read(), stated_in_sql("stream_drift_detection", odd_tables))
 
 
-def test_snapshots_keep_an_upsert_table_whole(spark, tmp_path):
-    table, expected = UpsertTable(BatchTable(spark, str(tmp_path)), ["key"], snapshot_every=2), {}
-    for batch_id, key in enumerate("abacdb"):
-        table.upsert(spark.sql(f"SELECT '{key}' AS key, {batch_id} AS value"), batch_id)
-        expected[key] = batch_id
-        assert dict(table.read().collect()) == expected
-    assert table.versions.batch_ids() == [2, 3, 4, 5]
+def test_a_snapshot_replaces_the_one_before_which_stays_for_a_replay(spark, tmp_path):
+    table = SnapshotTable(BatchTable(spark, str(tmp_path)))
+    for batch_id in range(4):
+        table.replace(spark.range(batch_id, batch_id + 1), batch_id)
+    assert (table.read().collect(), table.before(3).collect()) == ([(3,)], [(2,)])
+    assert table.versions.batch_ids() == [2, 3]
 
 
 def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):
@@ -168,7 +151,7 @@ def test_a_restart_sets_carried_versions_aside_and_then_reuses_its_own(spark, tm
 def test_a_running_job_piles_up_no_carried_versions_and_a_replay_counts_once(spark, odd_tables, tmp_path):
     history = read_table(spark, odd_tables, "readings")
     job = backfill(history, "readings", "seq", partial(shape_job, settings=PLANT), str(tmp_path))
-    _forget_last_commit(tmp_path)
+    forget_last_commit(tmp_path)
     job.catch_up()
     assert [folder.parent.name for folder in tmp_path.rglob("_replaced")] == ["table"]
     expected = stated_in_sql("stream_shape_scores", odd_tables)
@@ -209,7 +192,7 @@ def test_exports_are_ingested_once(spark, tmp_path):
     _land(inbox, "b.csv", [1, "ERR", 3])
     _land(inbox, "wrong.csv", [1], header="datetime,cycle_counter,amps")
     open_job(spark, "ingest", str(inbox), str(folder)).catch_up()
-    _forget_last_commit(folder)
+    forget_last_commit(folder)
     _land(inbox, "a.csv", [4, 5])
     job = open_job(spark, "ingest", str(inbox), str(folder))
     job.catch_up()
@@ -301,6 +284,6 @@ def test_live_verdicts_do_not_depend_on_the_cuts_and_rest_on_all_segments(spark,
 
     whole, *cut = concurrently(spark, *(partial(verdicts, deliveries) for deliveries in (1, 2, 5)))
     assert whole.count() == 5_299
-    assert_same_rows(whole, DetectionRun(history.where("cycle_counter < 5299")).verdicts)
+    assert_same_rows(whole, DetectionRun(history.where("cycle_counter < 5299"), model=GrowingForest()).verdicts)
     for result in cut:
         assert_same_rows(result, whole)
