@@ -32,10 +32,9 @@ from cyclewatch.llm.anchors import Pieces, anchored_pieces
 from cyclewatch.llm.characters import BATCH_BYTES, lists, offsets_of, portions, ranges, scramble, structs
 from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.suffix_sort import sort_suffixes
-from cyclewatch.session import fixed_partitions
 
 _SHARD_BYTES = 2**22
-_SHARDS_PER_PARTITION = 4
+_SHARDS_PER_CORE = 4
 
 _COUNTS = "bucket long, shard long, anchors array<long>, counts array<long>"
 _PIECES = "doc_id long, start long, anchor long, hand long, hands long, lead long, piece binary"
@@ -241,7 +240,7 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 50, hand_
     if min_length < 1 or hand_size < 2:
         raise ValueError("min_length must be at least 1, and hand_size at least 2.")
     corpus_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fewest = _SHARDS_PER_PARTITION * fixed_partitions(documents.sparkSession)
+    fewest = _SHARDS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
     search = _Search(min_length, hand_size, max(fewest, math.ceil(corpus_bytes / _SHARD_BYTES)))
 
     def by_shard(rows: DataFrame) -> GroupedData:
