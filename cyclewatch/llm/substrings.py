@@ -37,7 +37,7 @@ _SHARD_BYTES = 2**22
 _SHARDS_PER_CORE = 4
 
 _COUNTS = "bucket long, shard long, anchors array<long>, counts array<long>"
-_PIECES = "doc_id long, start long, anchor long, hand long, hands long, lead long, piece binary"
+_PIECES = "doc_id long, start long, hand long, hands long, lead long, piece binary"
 _VERDICTS = "doc_id long, start long, end long, hand long, hands long, piece binary"
 _RESULTS = "n_bytes long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
@@ -116,8 +116,12 @@ class _Search:
     hand_size: int
     buckets: int
 
+    @property
+    def gram(self) -> int:
+        return (self.window + 1) // 2
+
     def _pieces(self, shard: _Shard) -> Pieces:
-        return anchored_pieces(shard.data, shard.offsets, self.window, gram=(self.window + 1) // 2)
+        return anchored_pieces(shard.data, shard.offsets, self.window, self.gram)
 
     def count_anchors(self, documents: pa.Table) -> pa.Table:
         anchors, counts = np.unique(self._pieces(_Shard(documents)).anchor, return_counts=True)
@@ -136,7 +140,7 @@ class _Search:
         pieces = self._pieces(shard)
         listed = pc.index_in(pieces.anchor, pc.list_flatten(repeated["anchors"]))
         is_listed = listed.is_valid().to_numpy(zero_copy_only=False)
-        text, start, end, at, anchor = (values[is_listed] for values in pieces)
+        text, start, end, at, _ = (values[is_listed] for values in pieces)
         hands = -(-pc.list_flatten(repeated["counts"]).take(listed.drop_null()).to_numpy() // self.hand_size)
         ids, place, lengths = shard.ids[text], start - shard.origins(shard.ids)[text], end - start
         lot = (scramble(scramble(ids) + place.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
@@ -146,7 +150,6 @@ class _Search:
             {
                 "doc_id": ids,
                 "start": place,
-                "anchor": anchor,
                 "hand": lot % hands,
                 "hands": hands,
                 "lead": at - start,
@@ -188,15 +191,15 @@ class _Search:
 
 
 def _repeated_spans(pieces: DataFrame, search: _Search) -> DataFrame:
-    spans = []
+    # A hash does not compress, so it is taken anew on both sides of the shuffle instead of being sent along.
+    spans, anchor = [], F.xxhash64(F.substring("piece", F.col("lead").cast("int") + 1, search.gram))
     while not spans or not pieces.isEmpty():
-        hands = pieces.repartition("anchor", "hand").sortWithinPartitions("anchor", "hand")
+        hands = pieces.repartition(anchor, "hand").withColumn("anchor", anchor).sortWithinPartitions("anchor", "hand")
         verdicts = store(hands.mapInArrow(search.judge_all, _VERDICTS), "verdicts")
         spans.append(verdicts.where(F.col("piece").isNull()).select("doc_id", "start", "end"))
-        pieces = verdicts.where(F.col("piece").isNotNull()).drop("end")
-        fewer = F.ceil(F.col("hands") / search.hand_size)
-        redealt = {"anchor": F.xxhash64("piece"), "hand": F.col("hand") % fewer, "hands": fewer}
-        pieces = pieces.withColumns(redealt).withColumn("lead", F.lit(0).cast("long"))
+        fewer, anchor = F.ceil(F.col("hands") / search.hand_size), F.xxhash64("piece")
+        redealt = {"hand": F.col("hand") % fewer, "hands": fewer, "lead": F.lit(0).cast("long")}
+        pieces = verdicts.where(F.col("piece").isNotNull()).drop("end").withColumns(redealt)
     return functools.reduce(DataFrame.union, spans)
 
 

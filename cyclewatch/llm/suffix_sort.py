@@ -46,13 +46,16 @@ def _last_true(low: np.ndarray, high: np.ndarray, holds: Callable[[np.ndarray, n
 class _HashedSuffixes:
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, base: int, modulus: int) -> None:
         self.symbols, self.lengths = symbols, lengths
-        self.hashes = np.zeros((symbols.shape[1] + 1, len(symbols)), np.int64)
-        for depth, column in enumerate(symbols.T):
-            self.hashes[depth + 1] = (self.hashes[depth] * base + column) % modulus
+        self.hashes = np.zeros((symbols.shape[1] + 1, len(symbols)), np.uint32)
+        for depth, column in enumerate(np.ascontiguousarray(symbols.T)):
+            extended = self.hashes[depth] * np.uint64(base) + column
+            # NumPy divides by a constant several times faster than it takes a remainder.
+            self.hashes[depth + 1] = extended - extended // modulus * modulus
 
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         def agree(pairs: np.ndarray | slice, depth: np.ndarray) -> np.ndarray:
-            return self.hashes[depth, left[pairs]] == self.hashes[depth, right[pairs]]
+            row = depth * len(self.lengths)
+            return self.hashes.take(row + left[pairs]) == self.hashes.take(row + right[pairs])
 
         shorter = np.minimum(self.lengths[left], self.lengths[right])
         return _last_true(np.where(agree(slice(None), shorter), shorter, 0), shorter, agree)
