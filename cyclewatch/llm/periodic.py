@@ -230,6 +230,7 @@ def find_periodic_runs(
     strips = texts.where(is_long).mapInArrow(tiling.cut_strips, _STRIPS).repartition(*_DOCUMENT, "octave", "first")
     fragments = texts.where(~is_long).mapInArrow(tiling.solve_texts, _FRAGMENTS)
     fragments = fragments.union(strips.mapInArrow(tiling.solve_strips, _FRAGMENTS))
-    found = rows.join(store(_stitched(fragments, min_length, min_repeats), "runs"), _DOCUMENT, "left")
+    # The runs grow with the corpus, so they are never broadcast.
+    found = rows.join(store(_stitched(fragments, min_length, min_repeats), "runs").hint("merge"), _DOCUMENT, "left")
     runs = F.coalesce("runs", F.array())
     return unpacked(found, runs=runs, collapsed=F.arrow_udf(_collapse, "string")(text, runs))
