@@ -147,9 +147,10 @@ def _ranked(entries: DataFrame, rows: DataFrame, k: int, hashing: HashTables | N
         merged = hashing.candidates(vectors.take(left), vectors.take(right)) if is_probed else [slice(None)] * len(left)
         matches = [(ids[:0], ids[:0], norms[:0])]
         for query, candidates in zip(left, merged):
-            found = right[candidates][ids[right[candidates]] != ids[query]]
+            found = right[candidates]
+            found = found[ids.take(found) != ids[query]]
             # A matrix product rounds by position. Summed pair by pair, equal vectors tie exactly in every tile.
-            scores = np.einsum("ij,j->i", matrix[found], matrix[query]) / (norms[found] * norms[query])
+            scores = np.einsum("ij,j->i", matrix.take(found, axis=0), matrix[query]) / (norms[found] * norms[query])
             best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(found) > k else np.arange(len(found))
             best = best[np.lexsort([ids[found[best]], -scores[best]])[:k]]
             matches.append((np.full(len(best), ids[query]), ids[found[best]], scores[best]))
@@ -176,9 +177,12 @@ def _in_cells(rows: DataFrame, hashing: HashTables) -> DataFrame:
         return own.select("id", "side", keys("vector").alias("keys"))
 
     homes = with_keys(vectors, RIGHT).withColumn("cell", F.pmod(F.xxhash64(F.col("keys")[0]), F.lit(cells)))
-    directory = store(homes.select("cell", F.explode_outer("keys").alias("bucket")).distinct(), "directory")
+    homes = store(homes, "homes")
+    held = homes.select("cell", F.explode("keys").alias("bucket"))
+    directory = held.groupBy("bucket").agg(F.collect_set("cell").alias("cells"))
     probes = with_keys(queries, LEFT).select("id", "side", F.explode_outer("keys").alias("bucket"))
-    visits = skew_join(store(probes, "probes"), directory, ["bucket"], ["id"]).select("id", "side", "cell").distinct()
+    answered = skew_join(store(probes, "probes"), directory, ["bucket"], ["id"]).groupBy("id", "side")
+    visits = answered.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("cells")))).alias("cell"))
     return store(visits.unionByName(homes.drop("keys")), "entries")
 
 
