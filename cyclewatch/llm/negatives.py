@@ -26,8 +26,8 @@ from cyclewatch.llm.vectors import padded_matrix
 # More than single precision can lose in an angle or a cosine.
 _SLACK = 1e-5
 
-# The inner product of two shorter vectors fits 64 bits.
-_LONGEST_NORM = 2.0**31
+# The largest 64-bit integer that is also a double.
+_LARGEST = 2**63 - 1_024
 
 _KMEANS_STEPS = 5
 _PLACE = "struct<vector: array<long>, norm: double, angles: array<float>, cell: long>"
@@ -52,7 +52,7 @@ class Regions(NamedTuple):
         most = np.cos(np.maximum(narrowest - _SLACK, 0)) + _SLACK
         low = np.floor(norm * np.where(least < 0, self.most_norm, self.least_norm) * least)
         high = np.ceil(norm * np.where(most > 0, self.most_norm, self.least_norm) * most)
-        return low.astype(np.int64), high.astype(np.int64)
+        return tuple(np.clip(bound, -_LARGEST, _LARGEST).astype(np.int64) for bound in (low, high))
 
     def meet(self, angles: np.ndarray, norm: float, floors: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         """Which regions may hold a score in one of the windows from `floors` to `ceilings`."""
@@ -69,7 +69,7 @@ def _quantised(embeddings: pa.Array, scale: int, least_width: int = 1) -> tuple[
     values = embeddings.values.cast(pa.float64()).fill_null(math.nan)
     with np.errstate(over="ignore", invalid="ignore"):
         vectors = np.floor(scale * padded_matrix(pa.ListArray.from_arrays(embeddings.offsets, values), least_width))
-        usable = np.linalg.norm(vectors, axis=1) < _LONGEST_NORM
+        usable = (np.abs(vectors) <= _LARGEST).all(axis=1)
     return np.where(usable[:, None], vectors, 0), usable
 
 
@@ -129,7 +129,10 @@ class _Tile:
 
     def best_first(self, anchor: int, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of those `rows` that reach `least`."""
-        scores = self.vectors[rows] @ self.anchor_vectors[anchor]
+        own, (_, norm) = self.anchor_vectors[anchor], self.places[anchor]
+        if len(risky := rows[self.regions.most_norm.take(rows) * norm > _LARGEST / 2]):
+            rows = np.setdiff1d(rows, risky[abs(self.vectors[risky].astype(object) @ own.astype(object)) > _LARGEST])
+        scores = self.vectors.take(rows, axis=0) @ own
         ids, scores = self.ids[rows[scores >= least]], scores[scores >= least]
         order = np.lexsort((ids, -scores))
         return ids[order], scores[order]
@@ -239,8 +242,8 @@ def mine_hard_negatives(
     The `references` are fitted to `sample_rows` rows, and a task compares about `tile_rows` anchors with as
     many rows. None of the three has a bearing on the result.
 
-    - A row takes no part if its id, label or vector is null, a component is null or not finite, or its
-      integer vector is 2^31 or longer, so that scores would not fit 64 bits.
+    - A row takes no part if its id, label or vector is null, or a component is null, not finite or beyond
+      64-bit integers. Nor does a pair whose score is beyond them, since no result could hold it.
     - Zero and empty vectors score 0, and a shorter vector counts as filled up with zeros.
     - A positive with a negative score has an empty window. Without positives or negatives there is no row.
     - Rows that share an id count once: the one with the smallest label, then vector.

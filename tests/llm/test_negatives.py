@@ -20,7 +20,8 @@ def by_every_pair(rows: list[tuple], every: int) -> list[tuple]:
     for anchor, (own, own_label) in vectors.items():
         if anchor % every == 0:
             scores = {other: sum(a * b for a, b in zip(own, vector)) for other, (vector, _) in vectors.items()}
-            ranking = sorted(set(vectors) - {anchor}, key=lambda other: (-scores[other], other))
+            others = (other for other in vectors if other != anchor and abs(scores[other]) < 2**63)
+            ranking = sorted(others, key=lambda other: (-scores[other], other))
             unlike = [other for other in ranking if vectors[other][1] != own_label]
             for positive in [other for other in ranking if vectors[other][1] == own_label][:5]:
                 top = scores[positive]
@@ -74,6 +75,7 @@ def test_both_ends_of_the_window_count(spark):
 def test_odd_rows(spark):
     usable = [(0, [1.0, 1.0], 0), (1, [1.0], 0), (2, [0.0, 0.0], 0), (3, [], 1), (4, [0.5, 0.4, 9.0], 1)]
     usable += [(5, [-1.0, -1.0], 0), (6, [-0.9, -0.9], 1), (7, [5e6], 2), (8, [5e6, 1.0], 2), (9, [4.5e6], 3)]
+    usable += [(20, [1e10], 0), (21, [9e9], 1)]
     unusable = [(10, None, 1), (11, [1.0, None], 1), (12, [math.nan, 1.0], 1), (13, [math.inf, 0.0], 1)]
     unusable += [(14, [0.9, 0.0], None), (None, [0.9, 0.0], 1), (15, [1e300, 0.0], 0), (1, [2.0, 2.0], 5)]
     frame = table(spark, EMBEDDINGS, [*usable, *unusable, *usable])
