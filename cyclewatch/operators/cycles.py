@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from cyclewatch.functions.scalars import is_finite, whole_division
 from cyclewatch.operators.statistics import Statistic, group_stats
 from cyclewatch.ordering import Ordered, group_total, measure_groups, position, previous, quantiles, with_quantiles
+from cyclewatch.ordering.blocks import split_by_length
 from cyclewatch.ordering.runs import in_runs, run_bounds, to_exact_pandas, whole_runs
 from cyclewatch.schema import CURRENT, SEQ, SERIES, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
@@ -65,12 +66,6 @@ def cycle_and_series_stats(
     return of_cycles.unionByName(group_stats(finite, [SERIES], statistics, quantile, sizes), allowMissingColumns=True)
 
 
-def _short_and_long(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
-    """The readings of the cycles that one task may take, and those of the others."""
-    oversized = store(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), "long-cycles")
-    return rows.join(oversized, keys, "left_anti"), rows.join(oversized, keys, "left_semi")
-
-
 @dataclass(frozen=True)
 class CycleTransform:
     """A user's `function` from the `columns` of one whole cycle, in order, to any number of rows of `schema`.
@@ -105,7 +100,7 @@ def transform_cycles(
         return _transform_whole_cycles(rows, keys, transform, results)
     if not transform.distributed:
         raise ValueError(f"The function needs a distributed form: a cycle has {sizes.longest} readings.")
-    short, long = _short_and_long(rows, keys, limit)
+    short, long = split_by_length(rows, keys, limit)
     return _transform_whole_cycles(short, keys, transform, results).unionByName(transform.distributed(long, keys))
 
 
@@ -166,7 +161,7 @@ def aggregate_cycles(
     if sizes.fits:
         return _apply_to_whole_cycles(rows, keys, wanted)
 
-    short_rows, long_rows = _short_and_long(rows, keys, sizes.limit)
+    short_rows, long_rows = split_by_length(rows, keys, sizes.limit)
     columns = []
     for name, aggregate in wanted.items():
         if aggregate.distributed:

@@ -14,7 +14,7 @@ from cyclewatch.functions.scalars import flag
 from cyclewatch.functions.severity import CRITICAL, INFO, WARN, severity_weight, worst_severity
 from cyclewatch.operators.cycles import cycle_keys
 from cyclewatch.ordering import POSITION, Ordered, series_operator
-from cyclewatch.ordering.ordered import Trailing
+from cyclewatch.ordering.ordered import BLOCK, BLOCKS, Trailing
 from cyclewatch.schema import SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import store
@@ -71,6 +71,7 @@ def segment_flags(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         F.min_by(TIME, SEQ).alias(TIME),
         *(F.bool_or(f"{kind}_flag").alias(f"{kind}_flag") for kind in ("spike", "drift")),
         *(F.count_if(f"{kind}_flag").alias(f"n_{kind}_rows") for kind in ("spike", "drift")),
+        *([F.sequence(F.min(BLOCK), F.max(BLOCK)).alias(BLOCKS)] if BLOCK in readings.columns else []),
     )
 
 
@@ -86,7 +87,7 @@ def fuse_risk(
 
     `shapes`, the graded cycles, add `shape_sev`. `scores`, the graded segments, add `model_score`
     and `model_weight`. The two are merged per segment, so the readings are joined once; `segments`,
-    such as `segment_flags`, saves the pass that finds each segment's cycle.
+    such as `segment_flags`, saves the passes that find each segment's cycle and blocks.
     """
     lookup, keys = None, cycle_keys(settings)
     if shapes is not None:
@@ -101,7 +102,7 @@ def fuse_risk(
             weighted = store(shaped.join(weighted, [SERIES, SEGMENT], "full"), "segment-grades")
         lookup, keys = weighted, [SERIES, SEGMENT]
     if lookup is not None:
-        signal = signal.attach(lookup, keys)
+        signal = signal.attach(lookup, keys, segments)
     if scores is not None:
         signal = signal.with_columns({"model_weight": F.coalesce("model_weight", F.lit(0.0))})
     span = settings.samples(settings.risk.smoothing_sec)

@@ -71,6 +71,13 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(total, longest, limit, spark.sparkContext.defaultParallelism)
 
 
+def split_by_length(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that have at most `limit`, and those of the others."""
+    oversized = store(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), "long-groups")
+    short, long = (rows.join(oversized, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return short, long
+
+
 def assign_blocks(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes
 ) -> DataFrame:

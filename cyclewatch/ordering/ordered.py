@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import whole_division
-from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups
+from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups, split_by_length
 from cyclewatch.ordering.scans import Scan, position
 from cyclewatch.schema import SEQ, SERIES, require_columns
 from cyclewatch.workspace import store
@@ -33,7 +33,7 @@ def helper_column(name: str) -> str:
     return _HELPER_PREFIX + name
 
 
-BLOCK = helper_column("block")
+BLOCK, BLOCKS = helper_column("block"), helper_column("blocks")
 POSITION = helper_column("position")
 
 
@@ -122,6 +122,15 @@ class Ordered:
         """Call this after costly steps: every carry that follows reads the rows one more time."""
         return self.stored(label) if self.is_cut else self
 
+    def by_length(self, operator: Callable[[Ordered], Ordered]) -> Ordered:
+        """Apply an `operator` that treats each group by itself, so that only the long groups pay for being cut."""
+        if not self.is_cut or 2 * self.sizes.longest > self.sizes.total:
+            return operator(self)
+        short, long = split_by_length(self.rows, self.keys, self.sizes.limit)
+        bound = self.sizes._replace(longest=self.sizes.limit, is_exact=False)
+        whole, cut = operator(replace(self, rows=short.drop(BLOCK), sizes=bound)), operator(self.with_rows(long))
+        return cut.with_rows(cut.rows.unionByName(whole.rows.withColumn(BLOCK, F.lit(0))))
+
     def for_windows(self) -> Ordered:
         """Call this before using `window`. Where hashing would load tasks unevenly, ranges replace it."""
         if self.windowed or not self.sizes.hash_unevenly:
@@ -197,15 +206,20 @@ class Ordered:
         # Frame bounds must be literals, so scale the positions until `count` rows span one unit.
         return Window.partitionBy(*self.partition).orderBy(F.col(POSITION) / (count - 0.5)).rangeBetween(-1, 0)
 
-    def attach(self, lookup: DataFrame, on: Sequence[str]) -> Ordered:
-        return self.with_rows(attach(self.rows, lookup, on))
+    def attach(self, lookup: DataFrame, on: Sequence[str], directory: DataFrame | None = None) -> Ordered:
+        return self.with_rows(attach(self.rows, lookup, on, directory))
+
 
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], directory: DataFrame | None = None) -> DataFrame:
+    """Left-join a table with one row per value of `on`. If the rows are cut, their blocks salt the join.
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per value of `on`. If the rows are cut, their blocks salt the join."""
+    A `directory` that lists the `BLOCKS` in which the values of `on` occur saves the pass that finds them.
+    """
     if BLOCK not in rows.columns:
         return rows.join(lookup, list(on), "left")
-    per_block = rows.select(*on, BLOCK).distinct().join(lookup, list(on))
+    is_listed = directory is not None and BLOCKS in directory.columns
+    places = directory.withColumn(BLOCK, F.explode(BLOCKS)) if is_listed else rows
+    per_block = places.select(*on, BLOCK).distinct().join(lookup, list(on))
     return rows.join(store(per_block, "lookup"), [*on, BLOCK], "left")
 
 

@@ -77,7 +77,9 @@ class DetectionRun:
 
     @cached_property
     def _first_pass(self) -> Ordered:
-        source = self.input
+        return self.input.by_length(self._flagged).stored("flagged-readings")
+
+    def _flagged(self, source: Ordered) -> Ordered:
         if self._audited:
             source = with_gaps(source).with_columns({_LOGGED_GAP: F.col("dt_diff")}).drop("dt_diff")
         flagged = prepare_and_flag(source, self.settings)
@@ -91,7 +93,7 @@ class DetectionRun:
             missing = source.frame.where(~is_finite(F.col(CURRENT)))
             missing = missing.select(*(name for name in missing.columns if name in flagged.columns))
             flagged = flagged.with_rows(flagged.rows.unionByName(missing, allowMissingColumns=True))
-        return flagged.stored("flagged-readings")
+        return flagged
 
     @cached_property
     def signal(self) -> Ordered:
@@ -135,7 +137,7 @@ class DetectionRun:
 
     @cached_property
     def _flags(self) -> DataFrame:
-        return store(fusion.segment_flags(self.readings, self.settings), "segment-flags")
+        return store(fusion.segment_flags(self.signal.rows, self.settings), "segment-flags")
 
     def _grade_side_by_side(self) -> None:
         concurrently(self.signal.rows.sparkSession, lambda: self.scores, lambda: self.shapes, lambda: self._flags)

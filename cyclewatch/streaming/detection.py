@@ -12,7 +12,7 @@ from cyclewatch.operators.prepare import counter_column
 from cyclewatch.ordering import Ordered
 from cyclewatch.schema import MACHINE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import CarriedTable, LiveJob, per_batch_job, snapshot_job
+from cyclewatch.streaming.sinks import AppendTable, CarriedTable, LiveJob, live_job, per_batch_job, snapshot_job
 from cyclewatch.streaming.tracking import Tracker
 
 SPIKE_COLUMNS = ("inrush_mask", "z", "cycle_baseline", "spike_flag")
@@ -24,20 +24,26 @@ def _tracking_job(
     folder: str,
     columns: Sequence[str],
     settings: Settings,
-    emit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    emit: Callable[[DataFrame], DataFrame],
 ) -> LiveJob:
     tracker = Tracker(readings, folder, columns, settings)
     return per_batch_job(readings, folder, lambda batch, batch_id: emit(tracker.advance(batch, batch_id)))
 
 
+def _judging_job(readings: DataFrame, folder: str, columns: Sequence[str], settings: Settings) -> LiveJob:
+    table = AppendTable(readings.sparkSession, f"{folder}/table")
+    tracker = Tracker(readings, folder, columns, settings, table)
+    return live_job(readings, folder, tracker.advance, lambda: tracker.results(table.read()))
+
+
 def spike_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append every finite reading with its spike statistics and flag."""
-    return _tracking_job(readings, folder, SPIKE_COLUMNS, settings)
+    return _judging_job(readings, folder, SPIKE_COLUMNS, settings)
 
 
 def drift_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:
     """Append every finite reading with its baseline, its excess and its drift flag."""
-    return _tracking_job(readings, folder, DRIFT_COLUMNS, settings)
+    return _judging_job(readings, folder, DRIFT_COLUMNS, settings)
 
 
 def event_job(readings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveJob:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from cyclewatch.sources import files
 from cyclewatch.workspace import temporary_workspace
 
 BATCH = "batch_id"
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _MERGED = "_COMMITTED", "merged"
 
 Process = Callable[[DataFrame, int], DataFrame]
 
@@ -74,6 +74,55 @@ class BatchTable:
         return f"{self.folder}/{BATCH}={batch_id}"
 
 
+@dataclass(frozen=True)
+class AppendTable(BatchTable):
+    """A `BatchTable` that only grows, and whose folders stay few.
+
+    Every `fan_in` batches are merged into one folder, and so are every `fan_in` of those. What a merge has
+    replaced stays until the next one, for readers under way; then this object deletes what it wrote of it.
+    """
+
+    fan_in: int = 100
+    _merged: set[str] = field(default_factory=set, init=False, compare=False)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id and batch_id % self.fan_in == 0:
+            self._merge(batch_id - (self.fan_in if batch_id % self.fan_in**2 else self.fan_in**2), batch_id)
+        return super().write(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        paths = list(self._cover().values())
+        return self._reader().parquet(*paths) if paths else super().read()
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+
+    def _cover(self) -> dict[int, str]:
+        """The fewest folders that hold all complete batches, by their first batch."""
+        spans = {(own, own + 1): self._path(own) for own in self.batch_ids()}
+        for name in files.child_names(self.spark, f"{self.folder}/{_MERGED}"):
+            if not name.startswith("_"):
+                spans[tuple(map(int, name.split("-")))] = f"{self.folder}/{_MERGED}/{name}"
+        cover, covered = {}, 0
+        for first, end in dict(sorted(spans)).items():
+            if first >= covered:
+                cover[first], covered = spans[first, end], end
+        return cover
+
+    def _merge(self, first: int, end: int) -> None:
+        cover, target = self._cover(), f"{self.folder}/{_MERGED}/{first}-{end}"
+        self.discard_before(end, but=[own for own in self._written if cover.get(own) == self._path(own)])
+        for replaced in self._merged - set(cover.values()):
+            files.remove(self.spark, replaced)
+            self._merged.remove(replaced)
+        paths = [cover[own] for own in cover if first <= own < end]
+        if len(paths) > 1:
+            unfinished = files.set_aside(self.spark, f"{self.folder}/{_MERGED}", "_unfinished")
+            self._reader().parquet(*paths).write.parquet(unfinished)
+            files.rename(self.spark, unfinished, target)
+            self._merged.add(target)
+
+
 @dataclass(frozen=True)
 class CarriedTable:
     """A table that each batch hands on to the next.
@@ -169,7 +218,7 @@ def live_job(
 
 def per_batch_job(stream: DataFrame, folder: str, process: Process, schema: StructType | None = None) -> LiveJob:
     """Append `process(batch, batch_id)`, which may use any batch operator, to `<folder>/table`."""
-    table = BatchTable(stream.sparkSession, f"{folder}/table", schema)
+    table = AppendTable(stream.sparkSession, f"{folder}/table", schema)
     return live_job(stream, folder, lambda batch, number: table.write(process(batch, number), number), table.read)
 
 

@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from cyclewatch import Ordered, prepare_readings
 from cyclewatch.ordering import MAX_GROUP_ROWS
 from cyclewatch.ordering.ordered import BLOCK
 from cyclewatch.queries import detection, events
+from cyclewatch.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -32,6 +35,19 @@ def test_only_needed_columns_and_rows_are_read(spark, odd_tables, plan_of):
     assert "PushedFilters: [IsNotNull(current)" in plan
 
 
+def test_only_long_motors_take_the_path_of_cut_series(spark, odd_tables):
+    session, seen = spark.newSession(), {}
+    session.conf.set(MAX_GROUP_ROWS, 1_000)
+    readings = read_table(session, odd_tables, "readings").where("series_id != 'hot' OR cycle_counter = 13")
+
+    def noting_motors(part: Ordered) -> Ordered:
+        seen[part.is_cut] = {name for (name,) in part.rows.select("series_id").distinct().collect()}
+        return prepare_readings(part)
+
+    assert_same_rows(Ordered.of(readings).by_length(noting_motors).frame, prepare_readings(readings))
+    assert seen[True] == {"hot"} and "wraps" in seen[False]
+
+
 def test_every_window_over_one_long_signal_runs_per_block(spark, odd_tables, plan_of):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, 200)

@@ -24,7 +24,7 @@ from cyclewatch.streaming.exports import chunk_detection_job, record_detection_j
 from cyclewatch.streaming.jobs import LIVE_JOBS, open_job
 from cyclewatch.streaming.late import late_counts
 from cyclewatch.streaming.segments import shape_job
-from cyclewatch.streaming.sinks import BatchTable, CarriedTable, SnapshotTable
+from cyclewatch.streaming.sinks import AppendTable, BatchTable, CarriedTable, SnapshotTable
 from cyclewatch.streaming.sources import stream_exports
 from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.streaming.verdicts import verdict_job
@@ -131,6 +131,16 @@ def test_a_snapshot_replaces_the_one_before_which_stays_for_a_replay(spark, tmp_
     assert table.versions.batch_ids() == [2, 3]
 
 
+def test_merging_keeps_an_append_table_whole_and_its_folders_few(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), fan_in=2)
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8]:
+        table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert columns_of(table.read(), "id") == {"id": [*range(batch_id + 1)]}
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+    assert sorted(folder.name for folder in (tmp_path / "merged").iterdir()) == ["0-4", "4-6", "4-8"]
+    assert table.batch_ids() == [6, 7, 8]
+
+
 def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(spark.range(1), 0)
