@@ -39,9 +39,10 @@ _RESULT_TYPES = {
 # A late reading's effect on the smoothed baseline fades but never ends. Below this it is rounding noise.
 _NOISE = 1e-12
 
-# Stretches are at first long enough for a change of this many amperes to fade, and then grow by this factor.
+# Stretches are at first long enough for a change of this many amperes to fade. Each retry reads this many
+# times the buckets, and lengthens the stretches by the square of that.
 _LIKELY_CHANGE = 1e3
-_GROWTH = 16
+_GROWTH = 4
 
 # The number of a stretch that ends only because its span does. All others are at most 0.
 _CUT_SHORT = 1
@@ -70,7 +71,7 @@ class Repair:
     def __init__(self, table: BucketTable, settings: Settings) -> None:
         self._table, self._detectors = table, LiveDetectors(list(_RESULT_TYPES), settings)
         fading = math.log(_NOISE / _LIKELY_CHANGE) / math.log1p(-settings.drift.ewma_alpha)
-        self._first_horizon = 2 * self._detectors.reach + math.ceil(fading)
+        self._horizon = 2 * self._detectors.reach + math.ceil(fading)
 
     def recomputed(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The rows of the settled stretches around the located, finite readings `new`, marked if `changed`."""
@@ -88,7 +89,7 @@ class Repair:
         stored = self._table.fetch(spans, batch_id).where(is_finite(F.col(CURRENT)))
         results = {"stored": F.struct(*_RESULT_TYPES), RESUMED: self._detectors.state(stored.columns)}
         both = stored.withColumns(results).drop(*_RESULT_TYPES).unionByName(new, allowMissingColumns=True)
-        stretches = self._stretches(store(both.join(spans, [SERIES, BUCKET]), "spans"), radius * self._first_horizon)
+        stretches = self._stretches(store(both.join(spans, [SERIES, BUCKET]), "spans"), radius**2 * self._horizon)
         judged = self._detectors.judge(stretches, n_new=running_sum(F.isnull("stored").cast("long"))).rows
         follows_new = F.col("n_new") > 0
         marks = [
