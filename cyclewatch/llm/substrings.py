@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cyclewatch.llm.anchors import Pieces, anchored_pieces
-from cyclewatch.llm.characters import BATCH_BYTES, lists, offsets_of, portions, ranges, scramble, structs
+from cyclewatch.llm.characters import BATCH_BYTES, lists, offsets_of, owners_of, portions, ranges, scramble, structs
 from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.suffix_sort import sort_suffixes
 
@@ -157,32 +157,46 @@ class _Search:
             }
         )
 
-    def judge(self, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The spans that an earlier document of the hand has too, and the windows that must meet other hands."""
-        ids, starts, hands, leads = (pieces[name].to_numpy() for name in ("doc_id", "start", "hands", "lead"))
-        data, offsets = _buffer(pieces["piece"])
+    def _earliest(self, pieces: pa.RecordBatch, ids: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows each piece has, and for each the smallest id in the hand that has it too.
+
+        Column c stands for the window that starts `reach - c` bytes before the anchor.
+        """
+        (data, offsets), leads = _buffer(pieces["piece"]), pieces["lead"].to_numpy()
         windows = sliding_window_view(np.pad(data, self.window), self.window)
-        anchors, tails, reach = offsets[:-1] + leads, np.diff(offsets) - leads, leads.max()
+        anchors, tails = offsets[:-1] + leads, np.diff(offsets) - leads
         after = sort_suffixes(windows[anchors + self.window], tails, _hands(pieces))
         before = sort_suffixes(windows[anchors, ::-1][:, : reach + 1], leads, _hands(pieces))
 
-        # Column c stands for the window that starts `reach - c` bytes before the anchor.
-        repeated, surviving = np.zeros((2, len(pieces), reach + 1), bool)
-        for lead in range(reach + 1):
-            if len(rows := np.flatnonzero((leads >= lead) & (tails >= self.window - lead))):
+        distances = np.arange(reach, -1, -1)
+        present = (leads[:, None] >= distances) & (tails[:, None] >= self.window - distances)
+        earliest = np.zeros(present.shape, np.int64)
+        for column, lead in enumerate(distances):
+            if len(rows := np.flatnonzero(present[:, column])):
                 content = after.classes(self.window - lead)[rows] * (len(pieces) + 1) + before.classes(lead)[rows]
-                is_later = ids[rows] > _over_equal(content, ids[rows], np.minimum)
-                repeated[rows, reach - lead], surviving[rows, reach - lead] = is_later, ~is_later
+                earliest[rows, column] = _over_equal(content, ids[rows], np.minimum)
+        return present, earliest
+
+    def judge(self, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The spans that an earlier document of the hand has too, and the windows that must meet other hands."""
+        ids, starts, hands, leads = (pieces[name].to_numpy() for name in ("doc_id", "start", "hands", "lead"))
+        # Copies of a piece enter the sort as one, under their smallest id.
+        kinds = owners_of(_hands(pieces)) * len(pieces) + pieces["piece"].dictionary_encode().indices.to_numpy()
+        _, entered, copy_of = np.unique(kinds, return_index=True, return_inverse=True)
+        reach = leads.max()
+        present, earliest = self._earliest(pieces.take(entered), _over_equal(kinds, ids, np.minimum)[entered], reach)
+        present, is_later = present[copy_of], ids[:, None] > earliest[copy_of]
 
         def verdicts(rows: np.ndarray, first: np.ndarray, last: np.ndarray, content: pa.Array) -> pa.RecordBatch:
             origin = starts[rows] + leads[rows] - reach
             span = {"doc_id": ids[rows], "start": origin + first, "end": origin + last + self.window}
             return pa.record_batch(span | {"hand": pieces["hand"].take(rows), "hands": hands[rows], "piece": content})
 
-        rows, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
+        rows, edges = np.nonzero(np.diff(present & is_later, prepend=False, append=False))
         yield verdicts(rows[::2], edges[::2], edges[1::2] - 1, pa.nulls(len(rows) // 2, pa.binary()))
-        rows, columns = np.nonzero(surviving & (hands > 1)[:, None])
-        content = windows[anchors[rows] - reach + columns + self.window].ravel()
+        rows, columns = np.nonzero(present & ~is_later & (hands > 1)[:, None])
+        data, offsets = _buffer(pieces["piece"])
+        content = sliding_window_view(data, self.window)[offsets[rows] + leads[rows] - reach + columns].ravel()
         yield verdicts(rows, columns, columns, _binaries(content, np.full(len(rows), self.window)))
 
     def judge_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
