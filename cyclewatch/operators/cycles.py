@@ -25,7 +25,6 @@ from cyclewatch.ordering.blocks import split_by_length
 from cyclewatch.ordering.runs import in_runs, run_bounds, to_exact_pandas, whole_runs
 from cyclewatch.schema import CURRENT, SEQ, SERIES, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.workspace import store
 
 _log = logging.getLogger(__name__)
 
