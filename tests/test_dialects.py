@@ -47,6 +47,16 @@ def test_unmarked_and_damaged_utf16_is_read(spark, tmp_path):
     assert (records["mc"], records["current"]) == (["lone � 😊", "cut "], [2, 3])
 
 
+def test_half_of_a_shift_jis_character_is_neither_an_escape_nor_a_separator(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('||"点検表"||1||2\n||ポ||1||3\n', "shift_jis")
+    options = DUMP | {"names": DUMP_COLUMNS, "encoding": "Shift_JIS"}
+    job = open_job(spark, "ingest", f"{tmp_path}/in", f"{tmp_path}/job", extra_columns=["note"], **options)
+    job.catch_up()
+    for records in (job.read(), Exports.read(spark, f"{tmp_path}/in", **options).records(["note"])):
+        assert records.orderBy("record_no").select("note", "current").collect() == [("点検表", 2), ("ポ", 3)]
+
+
 def test_escapes_outside_quotes_and_halves_of_a_separator_are_data(spark, tmp_path):
     (tmp_path / "a.csv").write_text('# title\n||a|b\\||c||1||2\n||"say ""so"""||1||3|\n')
     exports = Exports.read(spark, str(tmp_path), names=DUMP_COLUMNS, **DUMP | {"multiLine": False})

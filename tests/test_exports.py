@@ -123,7 +123,7 @@ def test_another_plants_files_pass_through_the_batch_jobs(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "options",
-    [{"seperator": ";"}, {"encoding": "GBK"}, {"encoding": "?"}, {"decimal": ""}, {"header": None}, {"escape": ","}],
+    [{"seperator": ";"}, {"encoding": "UTF-32"}, {"encoding": "?"}, {"decimal": ""}, {"header": None}, {"escape": ","}],
 )
 def test_an_option_that_cannot_be_honoured_raises(spark, tmp_path, options):
     with pytest.raises(ValueError):
