@@ -56,7 +56,7 @@ class BucketTable:
         self.spark, self.folder, self.keys, self.schema = spark, folder, list(keys), schema
         *self._group, self._position = keys
         self._bucket = [*self._group, BUCKET]
-        self._max_rows = int(spark.conf.get(BUCKET_ROWS, None) or _DEFAULT_BUCKET_ROWS)
+        self.max_rows = int(spark.conf.get(BUCKET_ROWS, None) or _DEFAULT_BUCKET_ROWS)
         self._max_versions = max_versions
         placing = [*(schema[name] for name in self._group), StructField(_START, schema[self._position].dataType)]
         index_schema = StructType([*placing, *StructType.fromDDL(_SLICE_COLUMNS)])
@@ -120,7 +120,7 @@ class BucketTable:
         else:
             rows = self.locate(changed.select(*self.schema.names), batch_id)
         touched = rows.groupBy(*self._bucket).count().join(self.buckets(batch_id), self._bucket, "left")
-        is_full = F.col("count") + F.zeroifnull("n_rows") > self._max_rows
+        is_full = F.col("count") + F.zeroifnull("n_rows") > self.max_rows
         is_due = is_full | flag(F.col("n_versions") >= self._max_versions)
         touched = store(touched.select(*self._bucket, _START, is_due.alias("is_due")), "touched")
 
@@ -143,11 +143,11 @@ class BucketTable:
     def _write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write each bucket's rows in order, in pieces of half a full bucket, and describe these slices."""
         numbered = Ordered.of(rows, self._bucket, [self._position]).numbered()
-        pieces = numbered.with_columns({_PIECE: whole_division(F.col(POSITION), max(self._max_rows // 2, 1))}).frame
+        pieces = numbered.with_columns({_PIECE: whole_division(F.col(POSITION), max(self.max_rows // 2, 1))}).frame
         pieces = pieces.withColumn(_SLICE, F.xxhash64(F.lit(batch_id), BUCKET, _PIECE))
         name = f"{BATCH}={batch_id}"
         path = files.set_aside(self.spark, self.folder, name)
-        pieces.write.option("maxRecordsPerFile", 4 * self._max_rows).parquet(path)
+        pieces.write.option("maxRecordsPerFile", 4 * self.max_rows).parquet(path)
         self._own_files[name] = {child for child in files.child_names(self.spark, path) if child.endswith(".parquet")}
 
         written = self.spark.read.schema(pieces.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag, is_finite
 from cyclewatch.operators.prepare import RESUMED, RESUMED_TYPES, counter_column
-from cyclewatch.ordering import POSITION, Ordered, running_max, running_sum
+from cyclewatch.ordering import POSITION, GroupSizes, Ordered, measure_groups, running_max, running_sum
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.buckets import BUCKET, BucketTable
@@ -44,6 +44,9 @@ _NOISE = 1e-12
 _LIKELY_CHANGE = 1e3
 _GROWTH = 4
 
+# Finding the stretches costs more than it saves unless there are over this many rows for each new one.
+_WORTH_TRIMMING = 4
+
 # The number of a stretch that ends only because its span does. All others are at most 0.
 _CUT_SHORT = 1
 
@@ -89,7 +92,14 @@ class Repair:
         stored = self._table.fetch(spans, batch_id).where(is_finite(F.col(CURRENT)))
         results = {"stored": F.struct(*_RESULT_TYPES), RESUMED: self._detectors.state(stored.columns)}
         both = stored.withColumns(results).drop(*_RESULT_TYPES).unionByName(new, allowMissingColumns=True)
-        stretches = self._stretches(store(both.join(spans, [SERIES, BUCKET]), "spans"), radius**2 * self._horizon)
+        rows = store(both.join(spans, [SERIES, BUCKET]), "spans")
+        # The three buckets around one reading are too few rows to be worth cutting into blocks.
+        sizes = measure_groups(rows, _SPAN)
+        sizes = sizes._replace(limit=max(sizes.limit, 3 * self._table.max_rows))
+        if sizes.total <= _WORTH_TRIMMING * new.count():
+            stretches = self._whole_spans(rows, sizes)
+        else:
+            stretches = self._trimmed_spans(rows, sizes, radius**2 * self._horizon)
         judged = self._detectors.judge(stretches, n_new=running_sum(F.isnull("stored").cast("long"))).rows
         follows_new = F.col("n_new") > 0
         marks = [
@@ -101,10 +111,17 @@ class Repair:
         placed = dict.fromkeys([*self._table.schema.names, *spans.columns, "stretch"])
         return store(judged.select(*placed, *marks), "judged")
 
-    def _stretches(self, spans: DataFrame, horizon: int) -> Ordered:
+    def _whole_spans(self, spans: DataFrame, sizes: GroupSizes) -> Ordered:
+        """Each span as one `stretch`, which resumes from its first row unless the series starts there."""
+        firsts = spans.where("NOT opens_group").groupBy(*_SPAN).agg(F.min(SEQ).alias(SEQ), F.lit(True).alias("resumes"))
+        marked = spans.join(store(firsts, "firsts"), [*_SPAN, SEQ], "left")
+        resumed = {RESUMED: F.when(F.col("resumes"), F.col(RESUMED)), "stretch": F.lit(_CUT_SHORT).cast("long")}
+        return Ordered.of(marked.withColumns(resumed), _SPAN, bound=sizes)
+
+    def _trimmed_spans(self, spans: DataFrame, sizes: GroupSizes, horizon: int) -> Ordered:
         """The rows at most the detectors' reach before a new one or `horizon` after it, by `stretch`."""
         is_new, reach, at, back = F.isnull("stored"), self._detectors.reach, F.col(POSITION), F.col("back")
-        forward = Ordered.of(spans, _SPAN).numbered().stored_if_cut("numbered")
+        forward = Ordered.of(spans, _SPAN, bound=sizes).numbered().stored_if_cut("numbered")
         forward = forward.scan({"last_new": running_max(F.when(is_new, at))})
         forward = forward.with_columns({"since": at - F.col("last_new"), "back": -at}).stored_if_cut("forward")
         backward = Ordered.of(forward.frame, _SPAN, ["back"], forward.sizes)

@@ -109,12 +109,12 @@ def test_an_old_reading_costs_no_more_on_ten_times_the_history(spark, tmp_path,
 
 
 def test_a_repair_goes_as_far_as_the_change_does(spark, tmp_path):
-    def run(name: str, change: dict, cycle_rows: int, group_rows: int = 50_000) -> None:
+    def run(name: str, change: dict, cycle_rows: int, group_rows: int = 50_000, late=(0, 1_000, 1_390, 2_999)) -> None:
         currents = np.random.default_rng(2).uniform(3, 9, 3_000)
         for where, value in change.items():
             currents[where] = value
         feed = _feed(_session(spark, 400, group_rows), currents, [at // cycle_rows for at in range(len(currents))])
-        is_late = F.col("seq").isin(0, 1_000, 1_390, 2_999)
+        is_late = F.col("seq").isin(*late)
         _deliver(feed.where(~is_late), tmp_path / name, 0)
         _assert_equals_a_serial_pass(_deliver(feed.where(is_late), tmp_path / name, 1), feed)
 
@@ -122,5 +122,6 @@ def test_a_repair_goes_as_far_as_the_change_does(spark, tmp_path):
         spark,
         partial(run, "a huge current fades slowly", {1_000: 1e40}, 100),
         partial(run, "a long cycle, cut into blocks", {}, 2_500, 500),
+        partial(run, "a backlog that outweighs its surroundings", {}, 70, 500, range(900, 2_000)),
         partial(run, "buckets without any current", {range(200, 1_000): np.nan, range(1_395, 2_200): np.nan}, 100),
     )
