@@ -199,7 +199,7 @@ def _best_matches(notices: DataFrame, templates: DataFrame, index: DataFrame, mi
     cosines = store(_cosines(passages.select("passage", "text"), index, min_similarity), "cosines")
     stated = templates.select("license", "template", _versions().alias("template_versions"))
     cosines = skew_join(cosines, stated, ["license", "template"], ["passage"])
-    placed = store(passages.withColumn("versions", _versions()).drop("text").distinct(), "passages")
+    placed = store(passages.withColumn("versions", _versions()).drop("text"), "passages")
     matches = skew_join(placed, cosines, ["passage"], ["notice"], "left")
 
     is_tag, is_file = F.col("kind").isin(*_OPERATORS), F.col("kind") == _AS_FILE
@@ -283,6 +283,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     read = read.withColumns({"notice": notice, "repo": F.col("row.repo")})
 
     notices = read.where("passages IS NOT NULL").select("notice", "kind", "passages")
+    notices = notices.dropDuplicates(["notice"]).repartition(fixed_partitions(files.sparkSession), "notice")
     best = _best_matches(notices, templates, index, min_similarity)
     matched = skew_join(read.drop("passages"), best, ["notice"], ["repo", "path"], "left")
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
