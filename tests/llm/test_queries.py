@@ -89,6 +89,11 @@ def test_most_held_out_toxic_documents_are_caught(spark, sample_tables):
     assert judged.where("held_out AND toxic = 1").selectExpr("avg(predicted)").first()[0] >= 0.8
 
 
+def test_a_score_right_on_the_limit_is_predicted(spark):
+    scored = spark.sql("SELECT * FROM VALUES (1, 0.69999d), (2, 0.7d) AS scored(doc_id, score)")
+    assert [row.predicted for row in queries._verdicts(scored, "score", queries.in_fold(0, 2), 0.7).collect()] == [0, 1]
+
+
 def test_every_page_stays_and_loses_its_markup(database):
     pages, with_markup = database.sql("""
         SELECT count(*), count(*) FILTER (regexp_matches(text, '</?[a-z]+>|&[a-z]+;')) FROM pages_without_boilerplate

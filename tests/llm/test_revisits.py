@@ -67,7 +67,7 @@ def test_validators_headers_and_odd_records(spark):
         _record("other profile", "revisit", "http://a/", 9, profile="identical-payload-digest"),
         (None,) * 9,
     ]
-    archive = with_clashing_columns(table(spark, RECORDS, records))
+    archive = with_clashing_columns(table(spark, RECORDS, records)).selectExpr("*", "1 AS resolution")
     rows = rows_of(resolve_revisits(archive), "record_id")
     resolutions = ["resolved", "resolved", "validator_mismatch", "unvalidated", *["no_original"] * 4]
     assert [row["resolution"] for row in rows] == resolutions
