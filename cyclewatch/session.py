@@ -6,16 +6,21 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Batch jobs want throughput rather than short pauses, and room for their many generated classes.
+_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session(cores: int = 8, memory: str = "8g", java_options: str = "") -> SparkSession:
     """A session for one machine. On a cluster, use the session that `spark-submit` configures."""
     settings = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} {java_options}",
         SHUFFLE_PARTITIONS: cores,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
+        # Windows keep a motor of up to this many readings in a plain array instead of a spillable buffer.
+        "spark.sql.windowExec.buffer.in.memory.threshold": 2**17,
         # A run generates more classes than the default cache holds, and builds thousands of expressions.
         "spark.sql.codegen.cache.maxEntries": 2_000,
         "spark.sql.artifact.isolation.enabled": False,

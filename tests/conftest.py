@@ -14,7 +14,7 @@ from tests import made_up_plant
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # On tables this small, Java's optimising compiler takes more time than it saves.
-    session = local_session(java_options="-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    session = local_session(java_options="-XX:TieredStopAtLevel=1")
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("workspace")))
