@@ -145,9 +145,12 @@ class BucketTable:
         numbered = Ordered.of(rows, self._bucket, [self._position]).numbered()
         pieces = numbered.with_columns({_PIECE: whole_division(F.col(POSITION), max(self.max_rows // 2, 1))}).frame
         pieces = pieces.withColumn(_SLICE, F.xxhash64(F.lit(batch_id), BUCKET, _PIECE))
+        if numbered.is_cut:
+            # Blocks would scatter a slice over many files, all of which a lookup then has to read.
+            pieces = pieces.repartition(*self._group, _SLICE).sortWithinPartitions(*self.keys)
         name = f"{BATCH}={batch_id}"
         path = files.set_aside(self.spark, self.folder, name)
-        pieces.write.option("maxRecordsPerFile", 4 * self.max_rows).parquet(path)
+        pieces.write.option("maxRecordsPerFile", self.max_rows).parquet(path)
         self._own_files[name] = {child for child in files.child_names(self.spark, path) if child.endswith(".parquet")}
 
         written = self.spark.read.schema(pieces.schema).parquet(path)
