@@ -4,6 +4,9 @@ Every row stores its norm and its angles to a few reference directions. By the t
 sphere, these confine the angle between any two rows, and so their inner product, to an interval. A pair is
 scored only if that interval meets a window that is wanted. The same bound, on the ranges of a whole cell of
 rows, keeps an anchor from being sent there at all. The bounds are safe, so the result is exact.
+
+Positives are sought among the rows of the anchor's label, and negatives in the cells within its reach. Either
+way, a row is copied only for the anchors that come to its group, and stays where it is if none does.
 """
 
 from __future__ import annotations
@@ -29,8 +32,12 @@ _SLACK = 1e-5
 # The largest 64-bit integer that is also a double.
 _LARGEST = 2**63 - 1_024
 
+# Labels are hashed into this many groups, which bounds the table of group sizes that is broadcast.
+_LABEL_GROUPS = 2**16
+
 _KMEANS_STEPS = 5
 _PLACE = "struct<vector: array<long>, norm: double, angles: array<float>, cell: long>"
+_TILE = ("group", "anchor_part", "row_part")
 _POSITIVES = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVES = (*_POSITIVES, "negative_id", "negative_score")
 
@@ -169,51 +176,50 @@ def _negatives(anchors: pa.Table, rows: pa.Table, count: int, percent: int) -> I
                 yield tile.anchor_ids[anchor], positive, ceiling, ids[chosen], scores[chosen]
 
 
-class _Cells:
-    """The stored index, and a summary of each of its cells. There are no more cells than references."""
+def _cells_within_reach(index: DataFrame, references: int, percent: int) -> Column:
+    """The cells that may hold a negative for one of an anchor's `positives`. There is at most one per reference."""
 
-    def __init__(self, index: DataFrame, references: int, tile_rows: int) -> None:
-        def angles(end: Callable[[Column], Column]) -> Column:
-            return F.array(*(end(F.col("angles")[reference]) for reference in range(references)))
+    def angles(end: Callable[[Column], Column]) -> Column:
+        return F.array(*(end(F.col("angles")[reference]) for reference in range(references)))
 
-        ranges = [angles(F.min), angles(F.max), F.min("norm"), F.max("norm")]
-        cells = index.groupBy("cell").agg(F.count("*"), F.count_if("is_anchor"), *ranges).toArrow()
-        self.index, self.numbers = index, cells[0].to_numpy()
-        least_angles, most_angles = padded_matrix(cells[3]).T, padded_matrix(cells[4]).T
-        self.regions = Regions(least_angles, most_angles, cells[5].to_numpy(), cells[6].to_numpy())
-        self.row_parts = np.ones(references, np.int64)
-        self.row_parts[self.numbers] = -(-cells[1].to_numpy() // tile_rows)
-        self.anchor_parts = max(1, math.ceil(cells[2].to_numpy().sum() / tile_rows))
+    cells = index.groupBy("cell").agg(angles(F.min), angles(F.max), F.min("norm"), F.max("norm")).toArrow()
+    numbers, least_angles, most_angles = cells[0].to_numpy(), padded_matrix(cells[1]).T, padded_matrix(cells[2]).T
+    regions = Regions(least_angles, most_angles, cells[3].to_numpy(), cells[4].to_numpy())
 
-    def within_reach(self, percent: int) -> Column:
-        """The cells that may hold a negative for one of the anchor's `positives`."""
-        regions, numbers = self.regions, self.numbers
+    def reach(angles: pa.Array, norms: pa.Array, scores: pa.Array) -> pa.Array:
+        windows = ((_floors(ceilings, percent), ceilings) for ceilings in scores.to_numpy(zero_copy_only=False))
+        places = zip(padded_matrix(angles), norms.to_numpy())
+        anchors, cells = np.nonzero([regions.meet(*place, *window) for place, window in zip(places, windows)])
+        return lists(anchors, len(norms), numbers[cells])
 
-        def reach(angles: pa.Array, norms: pa.Array, scores: pa.Array) -> pa.Array:
-            windows = ((_floors(ceilings, percent), ceilings) for ceilings in scores.to_numpy(zero_copy_only=False))
-            places = zip(padded_matrix(angles), norms.to_numpy())
-            anchors, cells = np.nonzero([regions.meet(*place, *window) for place, window in zip(places, windows)])
-            return lists(anchors, len(norms), numbers[cells])
+    return F.arrow_udf(reach, "array<long>")("angles", "norm", "positives.positive_score")
 
-        return F.arrow_udf(reach, "array<long>")("angles", "norm", "positives.positive_score")
 
-    def search(self, anchors: DataFrame, cells: Column, find: Callable[..., Iterator], names: tuple) -> DataFrame:
-        """What `find` yields when every part of the anchors meets every part of their `cells` once."""
+def _dealt(anchors: DataFrame, rows: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides in the `_TILE`s where each part of a `group`'s anchors meets each part of its rows once."""
+    sides = anchors.select("group", F.lit(True).alias("asks")).union(rows.select("group", F.lit(False)))
+    anchor_parts, row_parts = (F.ceil(F.count_if(side) / tile_rows) for side in (F.col("asks"), ~F.col("asks")))
+    grids = sides.groupBy("group").agg(anchor_parts.alias("anchor_parts"), row_parts.alias("row_parts"))
+    grids = F.broadcast(grids.where("anchor_parts > 0 AND row_parts > 0"))
 
-        def in_tile(some_anchors: pa.Table, some_rows: pa.Table) -> pa.Table:
-            found = [np.broadcast_arrays(*columns) for columns in find(some_anchors, some_rows)]
-            return pa.table(list(np.hstack([np.empty((len(names), 0), np.int64), *found])), names)
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.join(grids, "group").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+        # Fresh names keep the two sides apart although both come from the index.
+        return placed.select(*(F.col(name).alias(name) for name in [*side.columns, own, other]))
 
-        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-            side = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), parts[own]))
-            return side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), parts[other] - 1)))
+    return in_tiles(anchors, "anchor_part", "row_part"), in_tiles(rows, "row_part", "anchor_part")
 
-        parts = {"row_part": F.lit(self.row_parts)[F.col("cell").cast("int")], "anchor_part": F.lit(self.anchor_parts)}
-        visitors = dealt(anchors.withColumn("cell", F.explode(cells)), "anchor_part", "row_part")
-        # Fresh names keep the two sides apart although both come from the index.
-        residents = dealt(self.index.toDF(*self.index.columns), "row_part", "anchor_part")
-        tiles = visitors.groupBy("cell", *parts).cogroup(residents.groupBy("cell", *parts))
-        return tiles.applyInArrow(in_tile, ", ".join(f"{name} long" for name in names))
+
+def _search(anchors: DataFrame, rows: DataFrame, find: Callable[..., Iterator], names: tuple) -> DataFrame:
+    """What `find` yields in the tiles of two sides that are `_dealt`."""
+
+    def in_tile(some_anchors: pa.Table, some_rows: pa.Table) -> pa.Table:
+        found = [np.broadcast_arrays(*columns) for columns in find(some_anchors, some_rows)]
+        return pa.table(list(np.hstack([np.empty((len(names), 0), np.int64), *found])), names)
+
+    tiles = anchors.groupBy(*_TILE).cogroup(rows.groupBy(*_TILE))
+    return tiles.applyInArrow(in_tile, ", ".join(f"{name} long" for name in names))
 
 
 def _ranked(found: DataFrame, keys: list[str], kind: str, count: int) -> DataFrame:
@@ -254,13 +260,18 @@ def mine_hard_negatives(
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", is_anchor.alias("is_anchor"))
     rows = rows.dropna(subset=["vec_id", "label", "embedding"])
     directions = _fit_references(rows, scale, references, sample_rows)
-    cells = _Cells(store(_indexed(rows, directions, scale), "angle-index"), len(directions), tile_rows)
-    anchors = cells.index.where("is_anchor")
+    index = store(_indexed(rows, directions, scale), "angle-index")
 
-    best = cells.search(anchors, F.lit(cells.numbers), functools.partial(_positives, count=positives), _POSITIVES)
+    by_label = index.drop("cell").withColumn("group", F.pmod(F.xxhash64("label"), F.lit(_LABEL_GROUPS)))
+    find = functools.partial(_positives, count=positives)
+    best = _search(*_dealt(by_label.where("is_anchor"), by_label, tile_rows), find, _POSITIVES)
     best = _ranked(best, ["anchor_id"], "positive", positives).groupBy(F.col("anchor_id").alias("vec_id"))
-    anchors = anchors.join(best.agg(F.collect_list(F.struct(*_POSITIVES[1:])).alias("positives")), "vec_id")
+    best = best.agg(F.collect_list(F.struct(*_POSITIVES[1:])).alias("positives"))
+
+    reached = _cells_within_reach(index, len(directions), floor_percent)
+    anchors = store(index.where("is_anchor").drop("cell").join(best, "vec_id").withColumn("group", reached), "anchors")
+    visitors, by_cell = anchors.withColumn("group", F.explode("group")), index.withColumnRenamed("cell", "group")
     find = functools.partial(_negatives, count=negatives, percent=floor_percent)
-    hard = cells.search(store(anchors, "anchors"), cells.within_reach(floor_percent), find, _NEGATIVES)
+    hard = _search(*_dealt(visitors, by_cell, tile_rows), find, _NEGATIVES)
     hard = _ranked(hard, ["anchor_id", "positive_id"], "negative", negatives)
     return hard.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewatch.llm import negatives
 from cyclewatch.llm.negatives import Regions, mine_hard_negatives
 from tests.llm.support import table, with_clashing_columns
 
@@ -65,6 +66,22 @@ def test_equals_scoring_every_pair(spark, width, spread, tile_rows):
     assert mined(table(spark, EMBEDDINGS, rows), 10, tile_rows=tile_rows, sample_rows=100) == expected
 
 
+def test_a_row_is_copied_only_for_the_anchors_that_come_to_its_group(spark, monkeypatch):
+    rows = [(at, vector, at % 48) for at, vector in enumerate(clustered(960, 16, 0.05).tolist())]
+    search, copies = negatives._search, []
+
+    def noting_copies(anchors, dealt_rows, *task):
+        copies.append(dealt_rows.count() / len(rows))
+        return search(anchors, dealt_rows, *task)
+
+    monkeypatch.setattr(negatives, "_search", noting_copies)
+    assert mined(table(spark, EMBEDDINGS, rows), 3, tile_rows=20) == by_every_pair(rows, 3)
+    # The anchors fill sixteen tiles, but have only a third of the labels and reach few of the eight clusters.
+    for_positives, for_negatives = copies
+    assert for_positives == 1 / 3
+    assert for_negatives < 6
+
+
 def test_both_ends_of_the_window_count(spark):
     scores = {1: (100, 0), 2: (101, 1), 3: (100, 1), 4: (80, 1), 5: (80, 2), 6: (79, 1)}
     rows = [(0, [1 / 256], 0), *((vec_id, [score / 256], label) for vec_id, (score, label) in scores.items())]
