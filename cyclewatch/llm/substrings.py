@@ -3,7 +3,7 @@
 A window is a string of `min_length` bytes. Equal windows have equal anchors (see `anchors`), so only the
 suffixes that start at anchors are sorted, and those of different anchors in different tasks:
 
-1. Documents are dealt into shards. Each counts its anchors and learns which occur again anywhere.
+1. Documents are dealt into shards. Each counts its anchors and learns, by a `Tally`, which occur again.
 2. The pieces around those anchors are shuffled by anchor. The rest of the text stays where it is.
 3. `suffix_sort` orders each anchor's suffixes, and also its reversed prefixes. Two windows are equal if they
    agree far enough in both orders, and all but those of the smallest `doc_id` are removed.
@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -32,11 +31,14 @@ from cyclewatch.llm.anchors import Pieces, anchored_pieces
 from cyclewatch.llm.characters import BATCH_BYTES, lists, offsets_of, owners_of, portions, ranges, scramble, structs
 from cyclewatch.llm.frames import packed, store, unpacked
 from cyclewatch.llm.suffix_sort import sort_suffixes
+from cyclewatch.llm.tally import LISTS, Tally, totals_of
 
 _SHARD_BYTES = 2**22
 _SHARDS_PER_CORE = 4
 
-_COUNTS = "bucket long, shard long, anchors array<long>, counts array<long>"
+# A shard's anchors fill this many lists with some dozens each.
+_MOST_PARTNERS = 2**13
+
 _PIECES = "doc_id long, start long, hand long, hands long, lead long, piece binary"
 _VERDICTS = "doc_id long, start long, end long, hand long, hands long, piece binary"
 _RESULTS = "n_bytes long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
@@ -81,17 +83,6 @@ class _Shard:
         return self.offsets[np.searchsorted(self.ids, ids)]
 
 
-def _repeated_anchors(counted: pa.Table) -> pa.Table:
-    """Answer each shard's list of anchors with those that occur more than once, and their totals."""
-    anchors, counts = (counted[name].combine_chunks() for name in ("anchors", "counts"))
-    totals = _over_equal(anchors.flatten().to_numpy(), counts.flatten().to_numpy(), np.add)
-    repeated = totals > 1
-    asking, owners = np.unique(pc.list_parent_indices(anchors).to_numpy()[repeated], return_inverse=True)
-    answers = counted.select(["bucket", "shard"]).take(asking)
-    answers = answers.append_column("anchors", lists(owners, len(asking), anchors.flatten().filter(repeated)))
-    return answers.append_column("counts", lists(owners, len(asking), totals[repeated]))
-
-
 def _hands(pieces: pa.RecordBatch) -> np.ndarray:
     return _group_offsets(pieces["anchor"].to_numpy(), pieces["hand"].to_numpy())
 
@@ -114,7 +105,7 @@ class _Search:
 
     window: int
     hand_size: int
-    buckets: int
+    tally: Tally
 
     @property
     def gram(self) -> int:
@@ -125,23 +116,15 @@ class _Search:
 
     def count_anchors(self, documents: pa.Table) -> pa.Table:
         anchors, counts = np.unique(self._pieces(_Shard(documents)).anchor, return_counts=True)
-        buckets, owners = np.unique(anchors // (2**63 // self.buckets), return_inverse=True)
-        return pa.table(
-            {
-                "bucket": buckets,
-                "shard": np.full(len(buckets), documents["shard"][0].as_py()),
-                "anchors": lists(owners, len(buckets), anchors),
-                "counts": lists(owners, len(buckets), counts),
-            }
-        )
+        return self.tally.send(documents["shard"][0].as_py(), anchors, counts)
 
     def cut_pieces(self, documents: pa.Table, repeated: pa.Table) -> pa.Table:
         shard = _Shard(documents)
         pieces = self._pieces(shard)
-        listed = pc.index_in(pieces.anchor, pc.list_flatten(repeated["anchors"]))
-        is_listed = listed.is_valid().to_numpy(zero_copy_only=False)
-        text, start, end, at, _ = (values[is_listed] for values in pieces)
-        hands = -(-pc.list_flatten(repeated["counts"]).take(listed.drop_null()).to_numpy() // self.hand_size)
+        totals = totals_of(pieces.anchor, repeated)
+        is_repeated = totals > 1
+        text, start, end, at, _ = (values[is_repeated] for values in pieces)
+        hands = -(-totals[is_repeated] // self.hand_size)
         ids, place, lengths = shard.ids[text], start - shard.origins(shard.ids)[text], end - start
         lot = (scramble(scramble(ids) + place.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
         parts = [slice(*part) for part in portions(lengths, BATCH_BYTES)]
@@ -258,17 +241,17 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 50, hand_
         raise ValueError("min_length must be at least 1, and hand_size at least 2.")
     corpus_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fewest = _SHARDS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
-    search = _Search(min_length, hand_size, max(fewest, math.ceil(corpus_bytes / _SHARD_BYTES)))
+    tally = Tally.among(max(fewest, math.ceil(corpus_bytes / _SHARD_BYTES)), _MOST_PARTNERS)
+    search = _Search(min_length, hand_size, tally)
 
     def by_shard(rows: DataFrame) -> GroupedData:
         nameless = [F.when(F.col("doc_id").isNull(), F.col("text"))] if "row" in rows.columns else []
-        return rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", *nameless), F.lit(search.buckets))).groupBy("shard")
+        return rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", *nameless), F.lit(tally.shards))).groupBy("shard")
 
     rows = packed(documents, doc_id=F.col("doc_id").cast("long"), text=F.col("text").cast("binary"))
     texts = rows.where(F.col("doc_id").isNotNull()).drop("row")
-    counted = by_shard(texts).applyInArrow(lambda shard: search.count_anchors(shard), _COUNTS)
-    repeated = store(counted.groupBy("bucket").applyInArrow(_repeated_anchors, _COUNTS), "repeated-anchors")
-    shards = by_shard(texts).cogroup(repeated.groupBy("shard"))
+    counted = by_shard(texts).applyInArrow(lambda shard: search.count_anchors(shard), LISTS)
+    shards = by_shard(texts).cogroup(tally.repeated(counted).groupBy("sender"))
     pieces = store(shards.applyInArrow(lambda shard, anchors: search.cut_pieces(shard, anchors), _PIECES), "pieces")
 
     rows = rows.withColumn("row", F.col("row").withField("text", F.col("text").isNotNull()))

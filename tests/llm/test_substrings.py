@@ -71,6 +71,14 @@ def test_equals_a_dictionary_of_all_windows(spark, length, hand_size):
     assert outcome(remove_repeated_substrings(frame, length, hand_size)) == by_dictionary(rows, length)
 
 
+def test_counts_that_travel_in_hops_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("cyclewatch.llm.substrings._MOST_PARTNERS", 6)
+    chance = random.Random(5)
+    passages, everywhere = [prose(chance, 2) for _ in range(150)], prose(chance, 2)
+    texts = [chance.choice(passages) + prose(chance, 1) + everywhere for _ in range(200)]
+    assert outcome(remove_repeated_substrings(documents(spark, texts))) == by_dictionary(list(enumerate(texts)), 50)
+
+
 def test_a_long_text_is_searched_to_its_end_and_matches_never_cross_documents(spark):
     long = prose(random.Random(2), 4_000)
     texts = [long[:30], long[30:60], long, long[-50:], long[-49:], "!" + long[1:-1] + "!"]
