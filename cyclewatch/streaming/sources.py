@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.functions.csv_fields import CsvDialect
-from cyclewatch.functions.time_formats import allowed_formats
 from cyclewatch.schema import CYCLE, TABLE_SCHEMAS
 from cyclewatch.sources.exports import ExtraColumns
 from cyclewatch.sources.lines import locate_lines
@@ -58,8 +57,6 @@ def stream_exports(
     the inbox, and a manifest must be in it before its first part lands. `files_per_batch` only sets the pace.
     """
     dialect, file_options = dialect.with_options(options)
-    if manifests and len(allowed_formats(dialect)) > 1:
-        raise ValueError("A time format is inferred from a whole export. State one for exports that land in parts.")
     if files_per_batch:
         file_options["maxFilesPerTrigger"] = files_per_batch
     lines = locate_lines(spark.readStream.options(**file_options), inbox, dialect)
