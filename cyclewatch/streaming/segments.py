@@ -1,7 +1,8 @@
 """Live jobs on whole segments. A segment closes when its motor's next one begins, never by waiting.
 
-An open segment can be of any length, so its readings wait in a table that each batch hands on.
-When it closes they are handed, with the rest of the batch, to the ordinary batch operators.
+An open segment can be of any length, so its readings wait in a `WaitingTable`, and batches hand on only its
+number and the batch that began it. When it closes they are fetched and given, with the rest of the batch,
+to the ordinary batch operators.
 """
 
 from __future__ import annotations
@@ -19,28 +20,42 @@ from cyclewatch.operators.shape import normalize_cycles, score_shapes
 from cyclewatch.ordering import Ordered
 from cyclewatch.schema import CURRENT, SEGMENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.sinks import CarriedTable, LiveJob, per_batch_job
+from cyclewatch.streaming.sinks import CarriedTable, LiveJob, WaitingTable, per_batch_job
 from cyclewatch.streaming.tracking import Tracker
 from cyclewatch.workspace import store
 
-_OPEN = "segment_is_open"
+_OPEN, _CAME = "segment_is_open", "came_with_batch"
 SEGMENT_KEYS = [SERIES, SEGMENT]
 
 
+def _last_segments(arrived: DataFrame, carried: CarriedTable, batch_id: int) -> DataFrame:
+    """Each motor's open segment and the one that was open before this batch, with the batch that began them."""
+    newest = arrived.groupBy(SERIES, _CAME).agg(F.max(SEGMENT).alias(SEGMENT), F.lit(True).alias(_OPEN))
+    both = newest.unionByName(carried.received_by(batch_id, newest.schema)).where(_OPEN)
+    begun = both.repartition(SERIES).groupBy(*SEGMENT_KEYS).agg(F.min(_CAME).alias(_CAME))
+    is_open = F.col(SEGMENT) == F.max(SEGMENT).over(Window.partitionBy(SERIES))
+    return carried.hand_on(begun.withColumn(_OPEN, is_open), batch_id)
+
+
 def closing_segments(
     readings: DataFrame, folder: str, settings: Settings, extra_columns: Sequence[str] = ()
 ) -> Callable[[DataFrame, int], Ordered]:
     """A function that gives all readings of the segments that a batch closes, each segment a group of its own."""
     tracker = Tracker(readings, folder, [TIME, counter_column(settings), CURRENT, SEGMENT, *extra_columns], settings)
-    open_segments = CarriedTable(readings.sparkSession, f"{folder}/open_segments")
+    carried = CarriedTable(readings.sparkSession, f"{folder}/last_segments")
+    waiting = WaitingTable(readings.sparkSession, f"{folder}/open_readings")
 
     def close(batch: DataFrame, batch_id: int) -> Ordered:
-        arrived = tracker.advance(batch, batch_id)
-        rows = arrived.unionByName(open_segments.received_by(batch_id, arrived.schema))
-        newest = store(rows.groupBy(SERIES).agg(F.max(SEGMENT).alias(SEGMENT), F.lit(True).alias(_OPEN)), "newest")
-        segments = Ordered.of(rows, SEGMENT_KEYS).attach(newest, SEGMENT_KEYS)
-        open_segments.hand_on(segments.frame.where(_OPEN).select(*rows.columns), batch_id)
-        return segments.where(F.col(_OPEN).isNull()).drop(_OPEN)
+        arrived = tracker.advance(batch, batch_id).withColumn(_CAME, F.lit(batch_id).cast("long"))
+        last, is_open, came = _last_segments(arrived, carried, batch_id), F.col(_OPEN), F.col(_CAME)
+        taken_over = waiting.first_in(batch_id)
+        (oldest,) = last.where(~is_open).agg(F.least(F.min(came), F.lit(taken_over))).first()
+
+        rows = arrived.unionByName(waiting.since(oldest, batch_id, arrived.schema))
+        segments = Ordered.of(rows, SEGMENT_KEYS).attach(last.drop(_CAME), SEGMENT_KEYS)
+        waiting.write(segments.frame.where(is_open & (came >= taken_over)).select(*rows.columns), batch_id)
+        # A segment that is not among the last ones lies wholly in this batch, or an earlier batch has closed it.
+        return segments.where(F.coalesce(~is_open, came == batch_id)).drop(_OPEN, _CAME)
 
     return close
 

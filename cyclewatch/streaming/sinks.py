@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -123,6 +123,33 @@ class AppendTable(BatchTable):
             self._merged.add(target)
 
 
+@dataclass(frozen=True)
+class WaitingTable(BatchTable):
+    """Rows that wait over many batches, without every batch writing them all again.
+
+    Folders merge like the digits of a binary counter: each takes over the rows still waiting that came with the
+    batches from its `first_in` on. The number of folders, and of times that a row is written, is thus logarithmic.
+    """
+
+    @staticmethod
+    def first_in(batch_id: int) -> int:
+        return batch_id & (batch_id + 1)
+
+    def since(self, first: int, batch_id: int, schema: StructType) -> DataFrame:
+        """The folders with the rows that came from batch `first` on and before `batch_id`. They may hold others."""
+        paths = list(map(self._path, self._cover(first, batch_id)))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        self.discard_before(batch_id, but=list(self._cover(0, batch_id)))
+        return super().write(rows, batch_id)
+
+    def _cover(self, first: int, end: int) -> Iterator[int]:
+        while end > first:
+            yield end - 1
+            end = self.first_in(end - 1)
+
+
 @dataclass(frozen=True)
 class CarriedTable:
     """A table that each batch hands on to the next.
