@@ -3,7 +3,8 @@
 Periods are searched by octave. For those from P to 2P - 1, a document is cut into tiles that overlap by
 the longest of them, and so closely that every run covers a whole overlap. The Z-function from each
 boundary of a tile tells how far every period reaches into it, so a run is the union of such fragments.
-Fragments are shuffled by document and period and stitched where they overlap by a period or more.
+Fragments are shuffled by document and period and stitched where they overlap by a period or more. Each
+strip combines its own first, so a loop sends one fragment per strip instead of two per tile.
 
 Tiles need nothing from each other. Those of a long document are dealt over the cluster in strips;
 the others are solved in the task that reads them, so their words are never shuffled.
@@ -94,6 +95,18 @@ def _is_primitive(z: np.ndarray, tiles: np.ndarray, lengths: np.ndarray) -> np.n
     return (smallest_period == lengths) | (lengths % smallest_period > 0)
 
 
+def _combined(strip: np.ndarray, period: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Unite the fragments of one strip and period that overlap by that period or more."""
+    order = np.lexsort((start, period, strip))
+    strip, period, start, end = strip[order], period[order], start[order], end[order]
+    opens = (np.diff(strip, prepend=-1) != 0) | (np.diff(period, prepend=0) != 0)
+    # Each strip and period is lifted above those before it, so that one running maximum serves them all.
+    lift = np.cumsum(opens) * end.max(initial=0)
+    reached = np.maximum.accumulate(end + lift) - lift
+    opens[1:] |= reached[:-1] - start[1:] < period[1:]
+    return strip[opens], period[opens], start[opens], reached[np.roll(opens, -1)]
+
+
 class _Octave(NamedTuple):
     """The periods from `lowest` to below twice that, whose runs have at least `shortest_run` words."""
 
@@ -127,7 +140,7 @@ class _Octave(NamedTuple):
         prefixes = [strip[tile], period, left[tile], left[tile] + length]
         tile, period, length = self._prefixes(words[::-1], len(words) - right, right - left)
         strip, period, start, end = np.hstack([prefixes, [strip[tile], period, right[tile] - length, right[tile]]])
-        return strip, period, start - starts[strip], end - starts[strip]
+        return _combined(strip, period, start - starts[strip], end - starts[strip])
 
 
 def _keyed(documents: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
