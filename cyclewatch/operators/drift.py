@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import flag
 from cyclewatch.operators.prepare import finite_readings, flag_gaps, resumed
-from cyclewatch.ordering import POSITION, Ordered, helper_column, running_sum, series_operator, with_quantiles
-from cyclewatch.ordering.recurrences import decayed_sum, floored_sum
+from cyclewatch.ordering import POSITION, Ordered, helper_column, series_operator, with_quantiles
+from cyclewatch.ordering.recurrences import Count, DecayedSum, floored_sum, running_sums
 from cyclewatch.schema import CURRENT, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import store
@@ -55,18 +55,18 @@ def with_shutdowns(signal: Ordered, settings: Settings) -> Ordered:
     return flag_gaps(signal, settings)
 
 
-def _with_baseline(signal: Ordered, name: str, alpha: float | Column) -> Ordered:
-    """The exponentially weighted mean, which starts at a series' first current and never resets."""
+def _with_baselines(signal: Ordered, alphas: Mapping[str, float | Column], **counts: Count) -> Ordered:
+    """Add an exponentially weighted mean per alpha, which starts at a series' first current and never resets."""
     current, is_first = F.col(CURRENT), F.col(POSITION) == 0
-    start = resumed(signal, lambda state: state.ewma, current)
-    contribution = F.when(is_first, start).otherwise(current * alpha)
-    smoothed = decayed_sum(signal, name, contribution, 1.0 - F.lit(alpha))
-    return smoothed.with_columns({name: F.when(is_first, start).otherwise(F.col(name))})
+    start = F.when(is_first, resumed(signal, lambda state: state.ewma, current))
+    means = {name: DecayedSum(start.otherwise(current * alpha), 1.0 - F.lit(alpha)) for name, alpha in alphas.items()}
+    return running_sums(signal, counts | means).with_columns({name: start.otherwise(F.col(name)) for name in alphas})
 
 
-def apply_drift_rule(signal: Ordered, rule: DriftRule, settings: Settings) -> Ordered:
-    """`detect_drift` with limits that may be columns."""
-    return _with_baseline(with_shutdowns(signal, settings), "ewma", rule.ewma_alpha).with_columns(rule.columns())
+def apply_drift_rule(signal: Ordered, rule: DriftRule, settings: Settings, **counts: Count) -> Ordered:
+    """`detect_drift` with limits that may be columns. Running `counts` are added without a pass of their own."""
+    smoothed = _with_baselines(with_shutdowns(signal, settings), {"ewma": rule.ewma_alpha}, **counts)
+    return smoothed.with_columns(rule.columns())
 
 
 @series_operator
@@ -87,8 +87,9 @@ def detect_cumulative_drift(signal: Ordered, settings: Settings = DEFAULTS) -> O
     """
     rule, stretch = DriftRule.of(settings), helper_column("stretch")
     restarts = (F.col(POSITION) == 0) | rule.is_reset()
-    stretches = with_shutdowns(signal, settings).scan({stretch: running_sum(rule.is_reset().cast("long"))})
-    residuals = _with_baseline(stretches, "ewma", rule.ewma_alpha).with_columns({"resid": rule.columns()["resid"]})
+    resets = {stretch: Count(rule.is_reset().cast("long"))}
+    smoothed = _with_baselines(with_shutdowns(signal, settings), {"ewma": rule.ewma_alpha}, **resets)
+    residuals = smoothed.with_columns({"resid": rule.columns()["resid"]})
     step = F.when(restarts, 0.0).otherwise(F.col("resid") - rule.cusum_k)
     summed = floored_sum(residuals.stored_if_cut("residuals"), "cusum", step, within=[stretch])
     return summed.with_columns({"drift_flag": F.col("cusum") > rule.cusum_h}).drop(stretch)
@@ -129,20 +130,19 @@ def sweep_drift_limits(
 ) -> DataFrame:
     """Count the readings and cycles that each smoothing factor and limit would flag per series."""
     rule, cycle = DriftRule.of(settings), settings.cycle_column
-    signal = with_shutdowns(signal, settings).select(cycle, CURRENT, "shutdown_break").stored_if_cut("numbered")
-    cells = []
-    for index, alpha in enumerate(alphas):
-        name = f"excess_{index}"
-        signal = _with_baseline(signal, name, alpha).with_columns({name: rule.excess(F.col(name))})
-        cells += [
-            F.struct(
-                F.lit(float(alpha)).alias("ewma_alpha"),
-                F.lit(float(limit)).alias("cusum_h"),
-                F.count_if(F.col(name) > limit).alias("hits"),
-                F.max(name).alias("peak"),
-            )
-            for limit in limits
-        ]
+    by_name = {f"excess_{index}": alpha for index, alpha in enumerate(alphas)}
+    smoothed = _with_baselines(with_shutdowns(signal, settings).select(cycle, CURRENT, "shutdown_break"), by_name)
+    signal = smoothed.with_columns({name: rule.excess(F.col(name)) for name in by_name})
+    cells = [
+        F.struct(
+            F.lit(float(alpha)).alias("ewma_alpha"),
+            F.lit(float(limit)).alias("cusum_h"),
+            F.count_if(F.col(name) > limit).alias("hits"),
+            F.max(name).alias("peak"),
+        )
+        for name, alpha in by_name.items()
+        for limit in limits
+    ]
     per_cycle = signal.rows.groupBy(SERIES, cycle).agg(F.array(*cells).alias("cells"))
     return (
         per_cycle.select(SERIES, cycle, F.inline("cells"))

@@ -1,9 +1,9 @@
-"""Two row-by-row recurrences, rewritten as running sums so that they need neither Python nor one task."""
+"""Row-by-row recurrences, rewritten as running sums so that they need neither Python nor one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,54 +16,84 @@ from cyclewatch.ordering.scans import before, so_far
 _SMALLEST_WEIGHT = 1e-250
 _LONGEST_STRIPE = 2**40
 
-_CARRY, _PART, _STRIPE, _WEIGHT, _START = map(helper_column, ("carry", "part", "stripe", "weight", "start"))
+_SUM, _CARRY, _PART, _START = map(helper_column, ("sum", "carry", "part", "start"))
+_STRIPE, _WEIGHT = map(helper_column, ("stripe", "weight"))
 
 
-def decayed_sum(ordered: Ordered, name: str, value: Column, decay: Column) -> Ordered:
-    """Add `s[t] = decay * s[t-1] + value[t]`, starting from 0. `decay` is constant within a group.
+class Count:
+    """`s[t] = s[t-1] + value[t]` for whole numbers, which are exact up to 2**53."""
+
+    def __init__(self, value: Column) -> None:
+        self.value = value
+        self.stripe, self.weight, self.fading = F.lit(0).cast("long"), F.lit(1.0), F.lit(0.0)
+
+    def added_to(self, ordered: Ordered, name: str, opening: Column) -> Ordered:
+        return ordered.with_columns({name: F.sum(self.value + opening.cast("long")).over(so_far(ordered.window()))})
+
+
+class DecayedSum:
+    """`s[t] = decay * s[t-1] + value[t]`, where `decay` is constant within a group.
 
     With weights `w[t] = decay ** (end - t)`, `s[t]` is the running sum of `w * value` divided by
     `w[t]`. Weights would underflow over a long group, so each stripe of positions has its own `end`,
     and stripes are as long as `_SMALLEST_WEIGHT` allows. A row also needs the total of the stripe
     before its own. Anything older has decayed by more than that factor and cannot show in a double.
     """
-    fitting = F.try_divide(F.lit(math.log(_SMALLEST_WEIGHT)), F.log(decay))
-    span = F.ceil(F.least(fitting, F.lit(float(_LONGEST_STRIPE))))
-    at, fading = F.col(POSITION), F.pow(decay, span)
-    weighted = (
-        ordered.numbered()
-        .with_columns({_STRIPE: whole_division(at, span), _WEIGHT: F.pow(decay, span - 1 - at % span)})
-        .with_columns({_PART: value * F.col(_WEIGHT)})
-    )
-    if ordered.is_cut:
-        opening = F.coalesce(F.when(at == F.col(_START), F.col(_CARRY)), F.lit(0.0))
-        weighted = weighted.with_carries(_decayed_carries(weighted, fading))
-        weighted = weighted.with_columns({_PART: F.col(_PART) + opening}).drop(_CARRY, _START)
 
-    in_stripe = F.sum(_PART).over(so_far(ordered.window([_STRIPE])))
-    stripe_before = F.sum(_PART).over(Window.partitionBy(*ordered.partition).orderBy(_STRIPE).rangeBetween(-1, -1))
-    total = in_stripe + F.coalesce(stripe_before, F.lit(0.0)) * fading
-    return weighted.for_windows().with_columns({name: total / F.col(_WEIGHT)}).drop(_PART, _STRIPE, _WEIGHT)
+    def __init__(self, value: Column, decay: Column) -> None:
+        fitting = F.try_divide(F.lit(math.log(_SMALLEST_WEIGHT)), F.log(decay))
+        at, span = F.col(POSITION), F.ceil(F.least(fitting, F.lit(float(_LONGEST_STRIPE))))
+        self.value, self.stripe = value, whole_division(at, span)
+        self.weight, self.fading = F.pow(decay, span - 1 - at % span), F.pow(decay, span)
 
+    def added_to(self, ordered: Ordered, name: str, opening: Column) -> Ordered:
+        weighted = ordered.with_columns({_STRIPE: self.stripe, _WEIGHT: self.weight})
+        weighted = weighted.with_columns({_PART: self.value * F.col(_WEIGHT) + opening})
+        in_stripe = F.sum(_PART).over(so_far(ordered.window([_STRIPE])))
+        stripe_before = F.sum(_PART).over(Window.partitionBy(*ordered.partition).orderBy(_STRIPE).rangeBetween(-1, -1))
+        total = in_stripe + F.coalesce(stripe_before, F.lit(0.0)) * self.fading
+        return weighted.with_columns({name: total / F.col(_WEIGHT)}).drop(_PART, _STRIPE, _WEIGHT)
 
-def _decayed_carries(weighted: Ordered, fading: Column) -> DataFrame:
-    """Per block: its first position, and the weighted sum that the rows before it add there."""
-    pieces = weighted.rows.groupBy(*weighted.partition, _STRIPE).agg(
-        F.sum(_PART).alias("total"), F.max(fading).alias("fading"), F.min(POSITION).alias(_START)
-    )
-    # A piece counts for the later blocks of its stripe and, faded and without a block, for the next stripe.
-    own = F.struct(_STRIPE, BLOCK, "total")
-    handed_on = F.struct(
-        (F.col(_STRIPE) + 1).alias(_STRIPE), F.lit(None).alias(BLOCK), (F.col("total") * F.col("fading")).alias("total")
-    )
-    earlier = before(Window.partitionBy(*weighted.keys, _STRIPE).orderBy(F.asc_nulls_first(BLOCK)))
-    shares = pieces.select(*weighted.keys, _START, F.inline(F.array(own, handed_on)))
-    carried = shares.withColumn(_CARRY, F.sum("total").over(earlier))
-    return (
-        carried.where(F.col(BLOCK).isNotNull())
-        .groupBy(*weighted.partition)
-        .agg(F.min(_START).alias(_START), F.min_by(_CARRY, _START).alias(_CARRY))
-    )
+
+def running_sums(ordered: Ordered, sums: Mapping[str, Count | DecayedSum]) -> Ordered:
+    """Add a column per sum, starting from 0 in each group. None may depend on another.
+
+    However many they are, cut groups are summarised in one pass and get all their carries by one join.
+    """
+    summed = ordered.numbered()
+    openings = dict.fromkeys(sums, F.lit(0.0))
+    if ordered.is_cut:
+        summed, opens_block = summed.with_carries(_carries(summed, sums)), F.col(POSITION) == F.col(_START)
+        openings = {name: F.coalesce(F.when(opens_block, F.col(_CARRY + name)), F.lit(0.0)) for name in sums}
+    for name, own in sums.items():
+        summed = own.added_to(summed.for_windows(), name, openings[name]).drop(_CARRY + name)
+    return summed.drop(_START)
+
+
+def _carries(ordered: Ordered, sums: Mapping[str, Count | DecayedSum]) -> DataFrame:
+    """Per block: its first position, and for each sum the weighted total that the rows before it add there."""
+    stripes = {_STRIPE + name: own.stripe for name, own in sums.items()}
+    pieces = ordered.rows.withColumns(stripes).groupBy(*ordered.partition, *stripes)
+
+    def shares_of(name: str) -> list[Column]:
+        """A piece counts for the later blocks of its stripe and, faded and without a block, for the next stripe."""
+        total, stripe = F.sum(sums[name].value * sums[name].weight), F.col(_STRIPE + name)
+        both = (stripe, F.col(BLOCK), total), (stripe + 1, F.lit(None), total * F.max(sums[name].fading))
+        return [
+            F.struct(F.lit(name).alias(_SUM), target.alias(_STRIPE), block.alias(BLOCK), part.alias(_PART))
+            for target, block, part in both
+        ]
+
+    listed = F.array(*(share for name in sums for share in shares_of(name))).alias(_PART)
+    shares = pieces.agg(F.min(POSITION).alias(_START), listed).select(*ordered.keys, _START, F.inline(_PART))
+    if len(sums) > 1:
+        # Short stripes cut the pieces of long ones too, which would crowd the window over a long one.
+        shares = shares.groupBy(*ordered.partition, _SUM, _STRIPE)
+        shares = shares.agg(F.min(_START).alias(_START), F.sum(_PART).alias(_PART))
+    earlier = before(Window.partitionBy(*ordered.keys, _SUM, _STRIPE).orderBy(F.asc_nulls_first(BLOCK)))
+    carried = shares.withColumn(_CARRY, F.sum(_PART).over(earlier)).where(F.col(BLOCK).isNotNull())
+    firsts = (F.min_by(_CARRY, F.when(F.col(_SUM) == name, F.col(_START))).alias(_CARRY + name) for name in sums)
+    return carried.groupBy(*ordered.partition).agg(F.min(_START).alias(_START), *firsts)
 
 
 def floored_sum(ordered: Ordered, name: str, step: Column, within: Sequence[str] = ()) -> Ordered:

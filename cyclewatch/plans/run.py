@@ -13,13 +13,21 @@ from cyclewatch.models.base import AnomalyModel
 from cyclewatch.models.forest import IsolationForest
 from cyclewatch.operators import events, fusion, reports
 from cyclewatch.operators.audit import audit_tables, for_every_series
-from cyclewatch.operators.drift import detect_drift, tune_drift, with_shutdowns
+from cyclewatch.operators.drift import DriftRule, apply_drift_rule, detect_drift, tune_drift, with_shutdowns
 from cyclewatch.operators.dropout import detect_dropouts
 from cyclewatch.operators.features import segment_features
-from cyclewatch.operators.prepare import CycleProgress, counter_column, mark_boundaries, number_segments, with_gaps
+from cyclewatch.operators.prepare import (
+    OPENS_SEGMENT,
+    CycleProgress,
+    counter_column,
+    mark_boundaries,
+    number_segments,
+    with_gaps,
+)
 from cyclewatch.operators.shape import detect_shape
 from cyclewatch.operators.spikes import detect_spikes
 from cyclewatch.ordering import Ordered, series_operator
+from cyclewatch.ordering.recurrences import Count
 from cyclewatch.schema import CURRENT, MACHINE, SEGMENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.workspace import concurrently, store
@@ -43,12 +51,14 @@ def flag_readings(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
 def prepare_and_flag(signal: Ordered, settings: Settings = DEFAULTS) -> Ordered:
     """`prepare_readings`, then `flag_readings`.
 
-    Segments are numbered late where possible: cut series are stored by then, which saves a shuffle.
+    Segments are numbered late where possible, together with the smoothed baseline. For cut series that saves
+    a shuffle and a pass.
     """
     marked = mark_boundaries(signal, settings)
     if settings.cycle_column == SEGMENT or not settings.drop_missing:
         return flag_readings(number_segments(marked), settings)
-    return detect_drift(number_segments(_with_spikes(marked, settings)), settings)
+    spiked, segments = _with_spikes(marked, settings), {SEGMENT: Count(F.col(OPENS_SEGMENT))}
+    return apply_drift_rule(spiked, DriftRule.of(settings), settings, **segments).drop(OPENS_SEGMENT)
 
 
 class DetectionRun:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch import ordering
 from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
-from cyclewatch.ordering.recurrences import decayed_sum, floored_sum
+from cyclewatch.ordering.recurrences import Count, DecayedSum, floored_sum, running_sums
 from tests.support import columns_of
 
 SCHEMA = "series_id string, seq bigint, part int, x double, maybe bigint"
@@ -78,15 +78,30 @@ def test_sliding_windows_reach_over_several_blocks(ordered, widths):
     assert _in_order(summed)["sum"] == pytest.approx(expected, abs=1e-9)
 
 
+def _decayed(decay: float) -> list[float]:
+    return [sum(row[3] * decay**age for age, row in enumerate(reversed(rows))) for rows in _histories()]
+
+
 @pytest.mark.parametrize("decay", [1e-16, 0.01, 0.9, 1.0])
 def test_decayed_sum(ordered, decay):
-    expected = [sum(row[3] * decay**age for age, row in enumerate(reversed(rows))) for rows in _histories()]
-    assert _in_order(decayed_sum(ordered, "s", F.col("x"), F.lit(decay)))["s"] == pytest.approx(expected, abs=1e-9)
+    summed = running_sums(ordered, {"s": DecayedSum(F.col("x"), F.lit(decay))})
+    assert _in_order(summed)["s"] == pytest.approx(_decayed(decay), abs=1e-9)
+
+
+def test_sums_with_different_stripes_share_one_table_of_carries(ordered):
+    decays, numbered = {"fast": 1e-16, "medium": 0.01, "slow": 0.9}, ordered.numbered()
+    sums = {name: DecayedSum(F.col("x"), F.lit(decay)) for name, decay in decays.items()}
+    summed = running_sums(numbered, {"parts": Count(F.col("part")), **sums})
+    result = _in_order(summed)
+    assert result["parts"] == [sum(row[2] for row in rows) for rows in _histories()]
+    assert all(result[name] == pytest.approx(_decayed(decay), abs=1e-9) for name, decay in decays.items())
+    added_files = set(summed.rows.inputFiles()) - set(numbered.rows.inputFiles())
+    assert len({path.rpartition("/")[0] for path in added_files}) == ordered.is_cut
 
 
 def test_decayed_sum_takes_huge_values(any_layout):
     rows = any_layout.createDataFrame([("a", at, 0, 1e300 * (at == 2), 0) for at in range(40)], SCHEMA)
-    result = _in_order(decayed_sum(Ordered.of(rows), "s", F.col("x"), F.lit(0.5)))["s"]
+    result = _in_order(running_sums(Ordered.of(rows), {"s": DecayedSum(F.col("x"), F.lit(0.5))}))["s"]
     assert result == pytest.approx([0, 0, *(1e300 * 0.5**age for age in range(38))], rel=1e-12)
 
 
