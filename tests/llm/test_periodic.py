@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cyclewatch.llm import periodic
 from cyclewatch.llm.periodic import find_periodic_runs, z_functions
 from tests.llm.support import assert_clashing_columns_survive, documents, rows_of, table, with_clashing_columns, words
 
@@ -74,6 +75,18 @@ def test_long_texts_are_searched_whole(spark):
     assert found == [([(1, 20_001, 80_004)], "start " + " ".join(unit)), ([(0, 1, 50_000)], "la")]
 
 
+def test_a_long_loop_sends_one_fragment_per_strip_to_be_stitched(spark, monkeypatch):
+    sent, stitched = [], periodic._stitched
+
+    def counting(fragments, *limits):
+        sent.append(fragments.count())
+        return stitched(fragments, *limits)
+
+    monkeypatch.setattr(periodic, "_stitched", counting)
+    found = find_periodic_runs(documents(spark, ["la " * 60_000]), strip_words=6_000)
+    assert (outcome(found), sent) == ([([(0, 1, 60_000)], "la")], [10])
+
+
 def test_odd_rows(spark):
     loop, spaced = "ha ha ha ha ha ha", "\tHa\x0bha\r\nha\x0cha  ha ha ha\x1fha "
     rows = [(1, loop), (1, loop), (2, None), (3, ""), (4, " \n"), (5, spaced), (None, loop + " ha!")]
