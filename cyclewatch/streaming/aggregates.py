@@ -17,7 +17,8 @@ from cyclewatch.operators.cycles import cycle_keys, per_cycle_stats
 from cyclewatch.operators.events import precedence
 from cyclewatch.schema import CURRENT, CYCLE, SEQ, SERIES, TIME
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.buckets import BUCKET, BucketTable
+from cyclewatch.streaming.buckets import BucketTable
+from cyclewatch.streaming.index import BUCKET
 from cyclewatch.streaming.sinks import LiveJob, Process, live_job
 from cyclewatch.workspace import store
 

@@ -1,10 +1,10 @@
 """A keyed table that a stream corrects in place, at a cost that does not grow with its history.
 
 The last key is a position, such as `seq`; the others name a group. Each group's positions are divided into
-ranges, the buckets. A batch writes its changed rows as one more version of their buckets, and an index,
-with a row per version of each bucket, says which files hold it. A lookup therefore opens only the files
-of the buckets that it asks for. A bucket with too many versions or rows is rewritten by the batch that
-touches it, and split if need be; no other bucket is read for that.
+ranges, the buckets. A batch writes its changed rows as one more version of their buckets, and a
+`BucketIndex` says which files hold each version. A lookup therefore opens only the files of the buckets
+that it asks for. A bucket with too many versions or rows is rewritten by the batch that touches it, and
+split if need be; no other bucket is read for that.
 
 The index of a batch is written last. Readers thus see a batch whole or not at all, and a replayed batch
 starts from the same table again.
@@ -14,40 +14,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from cyclewatch.functions.scalars import flag, whole_division
 from cyclewatch.ordering import POSITION, Ordered, running_max
 from cyclewatch.ordering.scans import so_far, whole
-from cyclewatch.sources import files
-from cyclewatch.streaming.sinks import BATCH, BatchTable, SnapshotTable, no_rows
+from cyclewatch.streaming.index import BUCKET, SLICE, START, VERSION, BucketIndex, CountedFiles, bucket_at
+from cyclewatch.streaming.sinks import BATCH, no_rows
 from cyclewatch.workspace import store
 
 # Session setting: the most rows of a bucket. Smaller ones make a correction cheaper and the index longer.
 BUCKET_ROWS = "spark.cyclewatch.bucketRows"
 _DEFAULT_BUCKET_ROWS = 50_000
 
-BUCKET = "bucket"
-
-# A bucket's lowest position, null for a group's first. A slice is what one batch wrote of one bucket.
-_START, _SLICE, _VERSION, _PIECE = "bucket_start", "bucket_slice", "bucket_version", "bucket_piece"
-_SLICE_COLUMNS = f"{_SLICE} long, {_VERSION} long, n_rows long, files array<string>"
-
-
-def _named_by(start: Column | str) -> Column:
-    return F.xxhash64(start).alias(BUCKET)
+_PIECE = "bucket_piece"
 
 
 def _file_names(slices: DataFrame) -> DataFrame:
-    return slices.select(F.explode("files").alias("file")).distinct()
+    return slices.select(F.explode("files").alias("file"))
 
 
 class BucketTable:
     """The rows of `schema` by their `keys`, of which there are at least two and none is null.
 
-    Every method that takes a `batch_id` sees the table as it stood before that batch.
+    Every method that takes a `batch_id` sees the table as it stood before that batch. A `bucket` that is
+    passed in must come from `locate` or `around` in the same batch.
     """
 
     def __init__(
@@ -58,35 +51,42 @@ class BucketTable:
         self._bucket = [*self._group, BUCKET]
         self.max_rows = int(spark.conf.get(BUCKET_ROWS, None) or _DEFAULT_BUCKET_ROWS)
         self._max_versions = max_versions
-        placing = [*(schema[name] for name in self._group), StructField(_START, schema[self._position].dataType)]
-        index_schema = StructType([*placing, *StructType.fromDDL(_SLICE_COLUMNS)])
-        self._index = SnapshotTable(BatchTable(spark, f"{folder}/index", index_schema))
-        self._own_files: dict[str, set[str]] = {}
-        self._superseded: dict[int, list[str]] = {}
+        group = [schema[name] for name in self._group]
+        self._index = BucketIndex(spark, folder, group, schema[self._position].dataType)
+        self._files = CountedFiles(spark, folder)
 
     def buckets(self, batch_id: int) -> DataFrame:
-        """One row per bucket, with its `n_versions` and the `n_rows` that these hold together."""
-        slices = self._index.before(batch_id).groupBy(*self._group, _named_by(_START), _START)
-        return slices.agg(F.sum("n_rows").alias("n_rows"), F.size(F.collect_set(_VERSION)).alias("n_versions"))
+        """One row per bucket or closed page, with its `n_versions` and the `n_rows` that these hold together."""
+        slices = self._index.entries(batch_id).groupBy(*self._bucket, START)
+        return slices.agg(F.sum("n_rows").alias("n_rows"), F.size(F.collect_set(VERSION)).alias("n_versions"))
 
     def locate(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store `rows`, whose keys are distinct, with the `bucket` that each falls into."""
         if batch_id == 0:
-            return store(rows.select("*", _named_by(F.lit(None))), "located")
-        starts = self._index.before(batch_id).select(*self._group, _START).dropna().distinct()
-        both = store(rows, "keys").unionByName(starts.withColumn(self._position, F.col(_START)), True)
-        in_order = Ordered.of(both.withColumn("is_row", F.isnull(_START)), self._group, [self._position, "is_row"])
-        placed = in_order.scan({BUCKET: running_max(F.col(_START))}).rows.where("is_row")
-        return store(placed.select(*rows.columns, _named_by(BUCKET)), "located")
+            return store(rows.select("*", bucket_at(F.lit(None))), "located")
+        rows = store(rows, "keys")
+        located = self._placed(rows, batch_id)
+        return self._placed(rows, batch_id) if self._index.open(located, batch_id) else located
+
+    def _placed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        starts = self._index.entries(batch_id).select(*self._group, START).dropna().distinct()
+        both = rows.unionByName(starts.withColumn(self._position, F.col(START)), True)
+        in_order = Ordered.of(both.withColumn("is_row", F.isnull(START)), self._group, [self._position, "is_row"])
+        placed = in_order.scan({BUCKET: running_max(F.col(START))}).rows.where("is_row")
+        return store(placed.select(*rows.columns, bucket_at(BUCKET)), "located")
 
     def around(self, located: DataFrame, radius: int, batch_id: int) -> DataFrame:
         """The buckets at most `radius` away from those of `located`.
 
         Neighbours share a `span`, which `opens_group` and `closes_group` if no bucket precedes or follows it.
         """
+        spans = self._spans(located, radius, batch_id)
+        return self._spans(located, radius, batch_id) if self._index.open(spans, batch_id) else spans
+
+    def _spans(self, located: DataFrame, radius: int, batch_id: int) -> DataFrame:
         touched = located.select(*self._bucket, F.lit(True).alias("touched")).distinct()
         known = self.buckets(batch_id).join(touched, self._group, "left_semi")
-        in_order = Window.partitionBy(*self._group).orderBy(F.asc_nulls_first(_START))
+        in_order = Window.partitionBy(*self._group).orderBy(F.asc_nulls_first(START))
         is_far = ~flag(F.max("touched").over(in_order.rowsBetween(-radius, radius)))
         spans = known.join(touched, self._bucket, "full").withColumn("is_far", is_far)
         span, far = F.count_if("is_far").over(so_far(in_order)), F.count_if("is_far").over(whole(in_order))
@@ -97,21 +97,19 @@ class BucketTable:
         """The rows, with their `bucket`, of the buckets in `wanted`, or of its groups if it names no buckets."""
         if batch_id == 0:
             return no_rows(self.spark, StructType(list(self.schema)).add(BUCKET, "long"))
-        slices = self._index.before(batch_id).select("*", _named_by(_START))
-        keys = [name for name in self._bucket if name in wanted.columns]
-        return self._latest(store(slices.join(wanted.select(*keys).distinct(), keys, "left_semi"), "slices"))
+        return self._latest(store(self._index.slices(self._index.entries(batch_id, wanted)), "slices"))
 
     def read(self) -> DataFrame:
         """The table as the last complete batch left it."""
-        return self._latest(self._index.read().select("*", _named_by(_START))).drop(BUCKET)
+        return self._latest(self._index.slices()).drop(BUCKET)
 
     def _latest(self, slices: DataFrame) -> DataFrame:
-        paths = [f"{self.folder}/{name}" for (name,) in _file_names(slices).collect()]
-        schema = StructType(list(self.schema)).add(_SLICE, "long")
+        paths = [f"{self.folder}/{name}" for (name,) in _file_names(slices).distinct().collect()]
+        schema = StructType(list(self.schema)).add(SLICE, "long")
         stored = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-        versions = stored.join(slices.select(*self._bucket, _SLICE, _VERSION), [*self._group, _SLICE])
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return versions.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).select(*self.schema.names, BUCKET)
+        versions = stored.join(slices.select(*self._bucket, SLICE, VERSION), [*self._group, SLICE])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
+        return versions.withColumn(VERSION, age).where(F.col(VERSION) == 1).select(*self.schema.names, BUCKET)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Add or replace rows, once in every batch. Rows that come without their `bucket` are located first."""
@@ -122,51 +120,38 @@ class BucketTable:
         touched = rows.groupBy(*self._bucket).count().join(self.buckets(batch_id), self._bucket, "left")
         is_full = F.col("count") + F.zeroifnull("n_rows") > self.max_rows
         is_due = is_full | flag(F.col("n_versions") >= self._max_versions)
-        touched = store(touched.select(*self._bucket, _START, is_due.alias("is_due")), "touched")
+        touched = store(touched.select(*self._bucket, START, "n_versions", is_due.alias("is_due")), "touched")
 
-        earlier = self._index.before(batch_id).select("*", _named_by(_START))
+        earlier = self._index.entries(batch_id)
         due = touched.where("is_due").select(*self._bucket)
-        compacted = earlier.join(due, self._bucket, "left_semi")
-        compacts = batch_id > 0 and not compacted.isEmpty()
-        if compacts:
+        if batch_id > 0 and not touched.where("is_due AND n_versions > 0").isEmpty():
             rows = store(rows.unionByName(self.fetch(due, batch_id).join(rows, self.keys, "left_anti")), "compacted")
 
-        start = F.when(F.col("is_due") & (F.col(_PIECE) > 0), F.col("lowest")).otherwise(F.col(_START))
-        added = self._write(rows, batch_id).join(touched, self._bucket).withColumn(_START, start)
-        slices = earlier.join(due, self._bucket, "left_anti").unionByName(added.select(*earlier.columns))
-        index = self._index.replace(slices.drop(BUCKET), batch_id)
+        start = F.when(F.col("is_due") & (F.col(_PIECE) > 0), F.col("lowest")).otherwise(F.col(START))
+        added = self._write(rows, batch_id).join(touched, self._bucket).withColumn(START, start)
+        kept, compacted = (earlier.join(due, self._bucket, how) for how in ("left_anti", "left_semi"))
+        entries = self._index.replace(kept.unionByName(added, allowMissingColumns=True), batch_id)
 
-        self._remove(self._superseded.pop(batch_id - 1, []))
-        unused = _file_names(compacted).subtract(_file_names(index)).collect() if compacts else []
-        self._superseded[batch_id] = [name for (name,) in unused]
+        # A file may hold slices that only a closed page lists, so its users are counted rather than looked up.
+        gained = _file_names(entries.where(F.col(VERSION) == batch_id)).withColumn("users", F.lit(1))
+        lost = _file_names(compacted).withColumn("users", F.lit(-1))
+        self._files.count(dict(gained.union(lost).groupBy("file").sum().collect()), batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write each bucket's rows in order, in pieces of half a full bucket, and describe these slices."""
         numbered = Ordered.of(rows, self._bucket, [self._position]).numbered()
         pieces = numbered.with_columns({_PIECE: whole_division(F.col(POSITION), max(self.max_rows // 2, 1))}).frame
-        pieces = pieces.withColumn(_SLICE, F.xxhash64(F.lit(batch_id), BUCKET, _PIECE))
+        pieces = pieces.withColumn(SLICE, F.xxhash64(F.lit(batch_id), BUCKET, _PIECE))
         if numbered.is_cut:
             # Blocks would scatter a slice over many files, all of which a lookup then has to read.
-            pieces = pieces.repartition(*self._group, _SLICE).sortWithinPartitions(*self.keys)
-        name = f"{BATCH}={batch_id}"
-        path = files.set_aside(self.spark, self.folder, name)
-        pieces.write.option("maxRecordsPerFile", self.max_rows).parquet(path)
-        self._own_files[name] = {child for child in files.child_names(self.spark, path) if child.endswith(".parquet")}
+            pieces = pieces.repartition(*self._group, SLICE).sortWithinPartitions(*self.keys)
+        self._files.write(pieces.write.option("maxRecordsPerFile", self.max_rows), batch_id)
 
-        written = self.spark.read.schema(pieces.schema).parquet(path)
-        return written.groupBy(*self._bucket, _PIECE, _SLICE).agg(
-            F.lit(batch_id).cast("long").alias(_VERSION),
+        name = f"{BATCH}={batch_id}"
+        written = self.spark.read.schema(pieces.schema).parquet(f"{self.folder}/{name}")
+        return written.groupBy(*self._bucket, _PIECE, SLICE).agg(
+            F.lit(batch_id).cast("long").alias(VERSION),
             F.min(self._position).alias("lowest"),
             F.count("*").alias("n_rows"),
             F.collect_set(F.concat(F.lit(f"{name}/"), "_metadata.file_name")).alias("files"),
         )
-
-    def _remove(self, unused: Sequence[str]) -> None:
-        """Delete those of the files that this very object wrote. Those of an earlier run stay."""
-        for batch, _, name in (path.partition("/") for path in unused):
-            if name in self._own_files.get(batch, ()):
-                self._own_files[batch].remove(name)
-                files.remove(self.spark, f"{self.folder}/{batch}/{name}")
-                if not self._own_files[batch]:
-                    files.remove(self.spark, f"{self.folder}/{batch}")
-                    del self._own_files[batch]

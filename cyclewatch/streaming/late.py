@@ -21,8 +21,9 @@ from cyclewatch.operators.prepare import RESUMED, RESUMED_TYPES, counter_column
 from cyclewatch.ordering import POSITION, GroupSizes, Ordered, measure_groups, running_max, running_sum
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME, require_columns
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.buckets import BUCKET, BucketTable
+from cyclewatch.streaming.buckets import BucketTable
 from cyclewatch.streaming.detection import DRIFT_COLUMNS, SPIKE_COLUMNS
+from cyclewatch.streaming.index import BUCKET
 from cyclewatch.streaming.sinks import BatchTable, LiveJob, SnapshotTable, live_job
 from cyclewatch.streaming.tracking import LiveDetectors
 from cyclewatch.workspace import concurrently, store

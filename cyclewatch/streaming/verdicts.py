@@ -14,7 +14,8 @@ from cyclewatch.operators.fusion import SUMMARY_COLUMNS, VOTE_COLUMNS, fuse_verd
 from cyclewatch.operators.shape import grade_shapes
 from cyclewatch.schema import SEGMENT, SERIES
 from cyclewatch.settings import DEFAULTS, Settings
-from cyclewatch.streaming.buckets import BUCKET, BucketTable
+from cyclewatch.streaming.buckets import BucketTable
+from cyclewatch.streaming.index import BUCKET
 from cyclewatch.streaming.segments import SEGMENT_KEYS, closing_segments, shape_scorer
 from cyclewatch.streaming.sinks import LiveJob, live_job
 from cyclewatch.workspace import concurrently, store

@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from cyclewatch import detect_drift, detect_spikes
 from cyclewatch.ordering import MAX_GROUP_ROWS
 from cyclewatch.queries.plant import PLANT
 from cyclewatch.streaming.buckets import BUCKET_ROWS, BucketTable
+from cyclewatch.streaming.index import PAGE_BUCKETS
 from cyclewatch.streaming.jobs import open_job
 from cyclewatch.streaming.late import Repair
 from cyclewatch.workspace import concurrently
@@ -23,8 +25,9 @@ from tests.support import assert_same_rows, series
 ROWS = StructType().add("motor", "string").add("at", "long").add("value", "long")
 
 
-def _session(spark, bucket_rows: int, group_rows: int = 50_000):
+def _session(spark, bucket_rows: int, group_rows: int = 50_000, page_buckets: int = 256):
     session = spark.newSession()
+    session.conf.set(PAGE_BUCKETS, page_buckets)
     session.conf.set(BUCKET_ROWS, bucket_rows)
     session.conf.set(MAX_GROUP_ROWS, group_rows)
     return session
@@ -57,6 +60,31 @@ def test_only_superseded_files_of_the_same_run_are_deleted(spark, tmp_path):
     assert sorted(folder.name[-1] for folder in tmp_path.glob("batch_id=*")) == ["0", "2", "3"]
 
 
+def _entries_written(folder: Path, batch_id: int) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob(f"*/batch_id={batch_id}/**/*.parquet"))
+
+
+def test_a_correction_rewrites_only_its_pages_of_the_index_and_spares_the_files_of_others(spark, tmp_path):
+    session, expected = _session(spark, 10, page_buckets=15), {}
+    table = BucketTable(session, str(tmp_path), ["motor", "at"], ROWS, max_versions=1)
+    # Buckets have five rows and files ten, so the last bucket of the first page shares its file with the second page.
+    for batch_id, positions in enumerate([range(1_500), [74], [-1, 74, 75, 1_500], []]):
+        rows = session.createDataFrame([("a", at, batch_id) for at in positions], ROWS).coalesce(1)
+        for _ in range(2 if batch_id == 2 else 1):
+            table.upsert(rows, batch_id)
+        expected |= dict.fromkeys(positions, batch_id)
+        assert sorted(table.read().collect()) == [("a", *row) for row in sorted(expected.items())]
+    # Of 300 buckets the root keeps 15, beside its 19 pages. Each of the two new rows splits a bucket.
+    root = 19 + 16
+    assert [_entries_written(tmp_path, batch_id) for batch_id in (2, 3)] == [root + 16 + 15, root]
+    assert len(list(tmp_path.glob("pages/batch_id=*/page_id=*"))) == 19
+    assert table.fetch(session.sql("SELECT 'a' AS motor"), 4).count() == len(expected)
+
+    spans = table.around(table.locate(session.sql("SELECT 'a' AS motor, 300L AS at"), 4), 2, 4)
+    assert sorted(row.at for row in table.fetch(spans, 4).collect()) == list(range(290, 315))
+    assert spans.where("opens_group OR closes_group").isEmpty()
+
+
 def _feed(session, currents: np.ndarray, cycles: list[int]) -> DataFrame:
     return series(session, currents, cycles).withColumn("arrival_no", F.col("seq"))
 
@@ -113,7 +141,8 @@ def test_a_repair_goes_as_far_as_the_change_does(spark, tmp_path):
         currents = np.random.default_rng(2).uniform(3, 9, 3_000)
         for where, value in change.items():
             currents[where] = value
-        feed = _feed(_session(spark, 400, group_rows), currents, [at // cycle_rows for at in range(len(currents))])
+        session = _session(spark, 400, group_rows, page_buckets=3)
+        feed = _feed(session, currents, [at // cycle_rows for at in range(len(currents))])
         is_late = F.col("seq").isin(*late)
         _deliver(feed.where(~is_late), tmp_path / name, 0)
         _assert_equals_a_serial_pass(_deliver(feed.where(is_late), tmp_path / name, 1), feed)
