@@ -132,7 +132,8 @@ def test_an_old_reading_costs_no_more_on_ten_times_the_history(spark, tmp_path,
         assert recomputed[str(table), 2] == 0
         return sum(stored[file] for file in opened[str(table), 1]), written
 
-    short, long = concurrently(spark, partial(cost, 4_500), partial(cost, 45_000))
+    # Not side by side: Parquet writers in one JVM can take on each other's encodings, which changes file sizes.
+    short, long = cost(4_500), cost(45_000)
     assert all(0 < on_long <= 1.05 * on_short for on_short, on_long in zip(short, long))
 
 
