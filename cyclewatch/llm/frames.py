@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import contextvars
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch import workspace
@@ -31,3 +34,10 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return workspace.store(frame, label)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def store_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`store` what `compute` returns, and delete the tables that it stored on the way."""
+    outside = contextvars.copy_context()
+    with workspace.temporary_workspace(spark):
+        return outside.run(store, compute(), label)

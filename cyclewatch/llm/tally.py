@@ -15,13 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from cyclewatch.llm.characters import lists
 from cyclewatch.llm.frames import store
 
 LISTS = "receiver long, sender long, hashes array<long>, counts array<long>"
 
+_SHARDS_PER_TASK = 4
+
 
 def _added_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes of the lists in ascending order, their totals, and which of them each listed one is."""
@@ -71,6 +73,14 @@ class Tally:
     def shards(self) -> int:
         return self.partners**self.hops
 
+    @property
+    def tasks(self) -> int:
+        return -(-self.shards // _SHARDS_PER_TASK)
+
+    def grouped(self, rows: DataFrame, shard: str) -> GroupedData:
+        """The rows by their column `shard`. A task gets a few shards, however the session sizes its shuffles."""
+        return rows.repartition(self.tasks, shard).groupBy(shard)
+
     def send(self, sender: int, hashes: np.ndarray, counts: np.ndarray, hop: int = 1) -> pa.Table:
         """The `LISTS` in which a shard, or a later stop, sends its distinct and ascending 63-bit hashes."""
         homes = hashes // -(-(2**63) // self.shards)
@@ -87,12 +97,12 @@ class Tally:
     def repeated(self, sent: DataFrame, hop: int = 1) -> DataFrame:
         """Stored `LISTS` that tell each `sender` the totals of those of its hashes that occur more than once."""
         if hop == self.hops:
-            return store(sent.groupBy("receiver").applyInArrow(_answer_at_home, LISTS), "repeated-hashes")
+            return store(self.grouped(sent, "receiver").applyInArrow(_answer_at_home, LISTS), "repeated-hashes")
 
         def pass_on(received: pa.Table) -> pa.Table:
             hashes, totals, _ = _added_up(received)
             return self.send(received["receiver"][0].as_py(), hashes, totals, hop + 1)
 
-        stops = store(sent, "counted-hashes").groupBy("receiver")
-        answers = self.repeated(stops.applyInArrow(pass_on, LISTS), hop + 1)
-        return store(stops.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, LISTS), "repeated-hashes")
+        stops = self.grouped(store(sent, "counted-hashes"), "receiver")
+        answers = self.grouped(self.repeated(stops.applyInArrow(pass_on, LISTS), hop + 1), "sender")
+        return store(stops.cogroup(answers).applyInArrow(_pass_back, LISTS), "repeated-hashes")

@@ -79,6 +79,24 @@ def test_counts_that_travel_in_hops_give_the_same_result(spark, monkeypatch):
     assert outcome(remove_repeated_substrings(documents(spark, texts))) == by_dictionary(list(enumerate(texts)), 50)
 
 
+def test_waves_give_the_same_result_and_leave_only_the_spans_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("cyclewatch.llm.substrings._SHARDS_PER_WAVE", 12)
+    monkeypatch.setattr("cyclewatch.workspace._own_folder", lambda _: str(tmp_path))
+    chance = random.Random(6)
+    passages = [prose(chance, 2) for _ in range(5)]
+    texts = [chance.choice(passages) + prose(chance, 1) for _ in range(60)]
+    cleaned = remove_repeated_substrings(documents(spark, texts), hand_size=8)
+    assert outcome(cleaned) == by_dictionary(list(enumerate(texts)), 50)
+    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["spans"]
+
+
+def test_tasks_follow_the_shards_and_not_the_shuffle_setting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    cleaned = remove_repeated_substrings(documents(session, ["a short text"] * 10))
+    assert cleaned.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_long_text_is_searched_to_its_end_and_matches_never_cross_documents(spark):
     long = prose(random.Random(2), 4_000)
     texts = [long[:30], long[30:60], long, long[-50:], long[-49:], "!" + long[1:-1] + "!"]
