@@ -28,6 +28,9 @@ from cyclewatch.settings import DEFAULTS, Settings
 
 _log = logging.getLogger(__name__)
 
+# A user's function gets a cycle as plain arrays, so a task can take a longer one than its windows could.
+_LONGEST_GATHERED = 2_000_000
+
 
 def cycle_keys(settings: Settings) -> list[str]:
     return [SERIES, settings.cycle_column]
@@ -93,7 +96,7 @@ def transform_cycles(
     if clashing := [name for name in results.names if name in keys]:
         raise ValueError(f"The keys of a cycle are added to its rows, so the schema must not name {clashing[0]}.")
     rows = _in_cycles(readings, settings).select(*dict.fromkeys([*keys, SEQ, *transform.columns]))
-    sizes = measure_groups(rows, keys)
+    sizes = measure_groups(rows, keys, _LONGEST_GATHERED)
     limit = min(sizes.limit, max_gathered_rows) if transform.distributed else max_gathered_rows
     if sizes.longest <= limit:
         return _transform_whole_cycles(rows, keys, transform, results)
@@ -156,7 +159,7 @@ def aggregate_cycles(
     }
     keys = cycle_keys(settings)
     rows = _in_cycles(readings, settings).select(*keys, SEQ, CURRENT)
-    sizes = measure_groups(rows, keys)
+    sizes = measure_groups(rows, keys, _LONGEST_GATHERED)
     if sizes.fits:
         return _apply_to_whole_cycles(rows, keys, wanted)
 

@@ -14,10 +14,18 @@ from cyclewatch.workspace import store
 
 # Session setting: the most rows of one group that a single task may take. Unset, the limit is a
 # share of the table, kept within a range: below it cutting costs more than it saves, and above it
-# the values of a group strain a task's memory.
+# the sorts of a group's windows strain a task's memory.
 MAX_GROUP_ROWS = "spark.cyclewatch.maxGroupRows"
 _DEFAULT_SHARE = 0.2
-_DEFAULT_LIMIT_RANGE = (50_000, 2_000_000)
+_LOWEST_LIMIT, _HIGHEST_LIMIT = 50_000, 500_000
+
+# A chain of windows sorts its rows many times, and they take several times their shuffled size there.
+# Its tasks are therefore sized by rows. With several blocks each, hashing fills them about equally.
+TASK_ROWS = 250_000
+_BLOCKS_PER_TASK = 8
+
+# The most buckets that Spark allows a table by default.
+_MAX_TASKS = 100_000
 
 # Hashing loads cores evenly from about this many groups or blocks each.
 _PIECES_PER_CORE = 32
@@ -53,21 +61,30 @@ class GroupSizes(NamedTuple):
     def block_rows(self) -> int:
         """Rows per block. The square root keeps a group's list of blocks as short as a block."""
         even_share = self.total // (self.cores * _PIECES_PER_CORE)
-        return max(1, min(even_share, self.limit // 4), math.isqrt(self.longest))
+        return max(1, min(even_share, self.limit // 4, TASK_ROWS // _BLOCKS_PER_TASK), math.isqrt(self.longest))
+
+    @property
+    def tasks(self) -> int:
+        return tasks_for(self.total, self.cores)
 
     @property
     def hash_unevenly(self) -> bool:
-        """Whether groups stay whole but are so few and large that hashing would leave cores idle."""
-        is_lumpy = self.longest * self.cores * _PIECES_PER_CORE > self.total
-        return self.is_exact and self.fits and is_lumpy and self.total >= _WORTH_BALANCING
+        """Whether groups stay whole but are so few and large that hashing would overload some tasks."""
+        is_lumpy = self.longest * self.tasks * _PIECES_PER_CORE > self.total
+        matters = self.tasks > self.cores or (self.is_exact and self.total >= _WORTH_BALANCING)
+        return self.fits and is_lumpy and matters
+
+
+def tasks_for(rows: int, fewest: int) -> int:
+    """The number of tasks that gives each no more than about `TASK_ROWS` of so many rows."""
+    return min(max(fewest, math.ceil(rows / TASK_ROWS)), _MAX_TASKS)
 
 
-def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+def measure_groups(rows: DataFrame, keys: Sequence[str], highest_limit: int = _HIGHEST_LIMIT) -> GroupSizes:
     """Count the groups of `rows`. This reads only the key columns and combines counts map-side."""
     total, longest = rows.groupBy(*keys).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
     spark = rows.sparkSession
-    low, high = _DEFAULT_LIMIT_RANGE
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or min(high, max(low, total * _DEFAULT_SHARE)))
+    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or min(highest_limit, max(_LOWEST_LIMIT, total * _DEFAULT_SHARE)))
     return GroupSizes(total, longest, limit, spark.sparkContext.defaultParallelism)
 
 

@@ -4,7 +4,8 @@
 first. If every group fits, its methods are plain windows. If not, groups are cut into blocks, the
 windows run per block, and what a block needs from its neighbours reaches it in one of two ways:
 as a carry computed from one summary row per block, or as a copy of the few rows just before it.
-Both ways give the results of the plain window.
+Both ways give the results of the plain window. Blocks are shuffled once and stored in buckets, so
+that neither the passes that find the carries nor later windows move the rows again.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from cyclewatch.functions.scalars import whole_division
 from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups, split_by_length
 from cyclewatch.ordering.scans import Scan, position
 from cyclewatch.schema import SEQ, SERIES, require_columns
-from cyclewatch.workspace import store
+from cyclewatch.workspace import store, store_bucketed
 
 _HELPER_PREFIX = "__cw_"
 
+# The most carries of subgroups that are ever broadcast.
+_MAX_BROADCAST_CARRIES = 1_000_000
+
 Trailing = Callable[[int | Column], WindowSpec]
 
 
@@ -35,6 +39,7 @@ def helper_column(name: str) -> str:
 
 BLOCK, BLOCKS = helper_column("block"), helper_column("blocks")
 POSITION = helper_column("position")
+_IS_OWN = helper_column("is_own")
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,7 @@ class Ordered:
 
     Keys and order columns are never null, and together they identify a row. `windowed` says that the
     rows come out of a window: they are partitioned already, but costly to read a second time.
+    `dealt` says that they are cut, and hashed by block into `sizes.tasks` partitions.
     """
 
     rows: DataFrame
@@ -50,6 +56,7 @@ class Ordered:
     order: tuple[str, ...]
     sizes: GroupSizes
     windowed: bool = False
+    dealt: bool = False
 
     @classmethod
     def of(
@@ -116,7 +123,11 @@ class Ordered:
         return self.with_rows(self.rows.where(condition).drop(*stale))
 
     def stored(self, label: str) -> Ordered:
-        return replace(self, rows=store(self.rows, label), windowed=False)
+        """The same rows, computed now. Blocks that are dealt stay so."""
+        if not self.dealt:
+            return replace(self, rows=store(self.rows, label), windowed=False)
+        rows = store_bucketed(self.rows, label, self.sizes.tasks, self.partition, self.order)
+        return replace(self, rows=rows, windowed=False)
 
     def stored_if_cut(self, label: str) -> Ordered:
         """Call this after costly steps: every carry that follows reads the rows one more time."""
@@ -128,14 +139,27 @@ class Ordered:
             return operator(self)
         short, long = split_by_length(self.rows, self.keys, self.sizes.limit)
         bound = self.sizes._replace(longest=self.sizes.limit, is_exact=False)
-        whole, cut = operator(replace(self, rows=short.drop(BLOCK), sizes=bound)), operator(self.with_rows(long))
-        return cut.with_rows(cut.rows.unionByName(whole.rows.withColumn(BLOCK, F.lit(0))))
+        uncut = operator(Ordered(short.drop(BLOCK), self.keys, self.order, bound))
+        return operator(self.with_rows(long)).with_more(uncut.rows.withColumn(BLOCK, F.lit(0)))
+
+    def with_more(self, rows: DataFrame) -> Ordered:
+        """Append `rows`, with nulls for the columns that they lack."""
+        return replace(self, rows=self.rows.unionByName(rows, allowMissingColumns=True), dealt=False)
+
+    def _hashed(self) -> Ordered:
+        return replace(self, rows=self.rows.repartition(self.sizes.tasks, *self.partition), dealt=self.is_cut)
 
     def for_windows(self) -> Ordered:
-        """Call this before using `window`. Where hashing would load tasks unevenly, ranges replace it."""
-        if self.windowed or not self.sizes.hash_unevenly:
-            return replace(self, windowed=True)
-        return replace(self, rows=self.rows.repartitionByRange(self.sizes.cores, *self.keys), windowed=True)
+        """Call this before using `window`. It spreads the rows over tasks whose size does not follow the table's."""
+        if self.is_cut:
+            spread = self if self.dealt else self._hashed().stored("blocks")
+        elif self.windowed:
+            spread = self
+        elif self.sizes.hash_unevenly:
+            spread = self.with_rows(self.rows.repartitionByRange(self.sizes.tasks, *self.keys))
+        else:
+            spread = self._hashed() if self.sizes.tasks > self.sizes.cores else self
+        return replace(spread, windowed=True)
 
     def scan(self, scans: Mapping[str, Scan], within: Sequence[str] = ()) -> Ordered:
         """Add a column per scan, computed over each group or over its subgroups `within`."""
@@ -146,7 +170,8 @@ class Ordered:
             return self.for_windows().with_columns(local)
 
         carried = {name: helper_column(f"carry_{name}") for name in scans}
-        summaries = self.summarize_blocks(within, {name: scan.summary for name, scan in scans.items()})
+        source = self.for_windows()
+        summaries = source.summarize_blocks(within, {name: scan.summary for name, scan in scans.items()})
         blocks = self.across_blocks(within)
         carries = summaries.select(
             *self.partition,
@@ -159,7 +184,7 @@ class Ordered:
             name: F.when(F.col(needs_carry[name]), scan.merge(F.col(carried[name]), F.col(name))).otherwise(F.col(name))
             for name, scan in scans.items()
         }
-        completed = self.for_windows().with_columns(local).with_carries(carries, within).with_columns(merged)
+        completed = source.with_columns(local).with_carries(carries, within).with_columns(merged)
         return completed.drop(*carried.values(), *needs_carry.values())
 
     def summarize_blocks(self, within: Sequence[str], summaries: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
@@ -175,7 +200,11 @@ class Ordered:
         """Join one row of carries to each block. They are stored so that Spark knows their size."""
         on = [*self.partition, *within]
         needed = carries.dropna(how="all", subset=[name for name in carries.columns if name not in on])
-        joined = self.rows.join(store(needed, "carries"), on, "left")
+        needed = store(needed, "carries")
+        # A join by more columns than those of the block would shuffle the rows, and the next window again.
+        if within and self.sizes.tasks > self.sizes.cores and needed.count() <= _MAX_BROADCAST_CARRIES:
+            needed = F.broadcast(needed)
+        joined = self.rows.join(needed, on, "left")
         return self.with_rows(joined.select(*dict.fromkeys([*self.columns, *joined.columns])))
 
     def numbered(self) -> Ordered:
@@ -193,12 +222,16 @@ class Ordered:
             source = source.for_windows()
             return source.with_rows(compute(source.rows, self._trailing))
 
-        # Recut by position into blocks no shorter than the reach, so that a row is copied into one more at most.
+        overlapping = source._recut(reach).for_windows()
+        return overlapping.with_rows(compute(overlapping.rows, self._trailing).where(F.col(_IS_OWN)).drop(_IS_OWN))
+
+    def _recut(self, reach: int | Column) -> Ordered:
+        """Cut by position into blocks no shorter than the reach, so that a row is copied into one more at most."""
         block_rows = F.greatest(F.lit(reach), F.lit(self.sizes.block_rows))
         own_block = whole_division(F.col(POSITION), block_rows)
         last_block = whole_division(F.least(F.col(POSITION) + reach, F.lit(self.sizes.longest)), block_rows)
-        overlapping = source.with_columns({BLOCK: F.explode(F.sequence(own_block, last_block))}).for_windows()
-        return overlapping.with_rows(compute(overlapping.rows, self._trailing).where(F.col(BLOCK) == own_block))
+        overlapping = self.with_columns({BLOCK: F.explode(F.sequence(own_block, last_block))})._hashed()
+        return overlapping.with_columns({_IS_OWN: F.col(BLOCK) == own_block})
 
     def _trailing(self, count: int | Column) -> WindowSpec:
         if isinstance(count, int):
@@ -207,7 +240,7 @@ class Ordered:
         return Window.partitionBy(*self.partition).orderBy(F.col(POSITION) / (count - 0.5)).rangeBetween(-1, 0)
 
     def attach(self, lookup: DataFrame, on: Sequence[str], directory: DataFrame | None = None) -> Ordered:
-        return self.with_rows(attach(self.rows, lookup, on, directory))
+        return replace(self, rows=attach(self.rows, lookup, on, directory), dealt=self.dealt and tuple(on) == self.keys)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], directory: DataFrame | None = None) -> DataFrame:

@@ -60,13 +60,13 @@ def running_sums(ordered: Ordered, sums: Mapping[str, Count | DecayedSum]) -> Or
 
     However many they are, cut groups are summarised in one pass and get all their carries by one join.
     """
-    summed = ordered.numbered()
+    summed = ordered.numbered().for_windows()
     openings = dict.fromkeys(sums, F.lit(0.0))
     if ordered.is_cut:
         summed, opens_block = summed.with_carries(_carries(summed, sums)), F.col(POSITION) == F.col(_START)
         openings = {name: F.coalesce(F.when(opens_block, F.col(_CARRY + name)), F.lit(0.0)) for name in sums}
     for name, own in sums.items():
-        summed = own.added_to(summed.for_windows(), name, openings[name]).drop(_CARRY + name)
+        summed = own.added_to(summed, name, openings[name]).drop(_CARRY + name)
     return summed.drop(_START)
 
 

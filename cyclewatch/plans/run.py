@@ -102,7 +102,7 @@ class DetectionRun:
         if self._audited:
             missing = source.frame.where(~is_finite(F.col(CURRENT)))
             missing = missing.select(*(name for name in missing.columns if name in flagged.columns))
-            flagged = flagged.with_rows(flagged.rows.unionByName(missing, allowMissingColumns=True))
+            flagged = flagged.with_more(missing)
         return flagged
 
     @cached_property

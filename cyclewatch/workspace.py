@@ -13,13 +13,13 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cyclewatch.sources import files
 
@@ -68,15 +68,34 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         files.remove(spark, folder)
 
 
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    texts = {f"parquet.enable.dictionary#{name}": "true" for name, data_type in frame.dtypes if data_type == "string"}
+    return frame.write.options(**_ENCODING, **texts)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` now and return a frame that reads the result."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    texts = {f"parquet.enable.dictionary#{name}": "true" for name, data_type in frame.dtypes if data_type == "string"}
-    frame.write.options(**_ENCODING, **texts).parquet(path)
+    _writer(frame).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def store_bucketed(frame: DataFrame, label: str, buckets: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `store`, but windows, groupings and joins by `keys` read the result without a shuffle.
+
+    `frame` should be hashed by `keys` into as many partitions as `buckets`, so that each task writes one file.
+    """
+    spark, name = frame.sparkSession, f"cyclewatch_{uuid.uuid4().hex}"
+    writer = _writer(frame).bucketBy(buckets, *keys).sortBy(*keys, *order)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, label))
+    # Only the catalog can tell a reader of buckets. The files, and the frame that reads them, outlive the entry.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that small jobs do not leave cores idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
