@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import whole_division
 from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups, split_by_length
-from cyclewatch.ordering.scans import Scan, position
+from cyclewatch.ordering.scans import Scan, position, whole
 from cyclewatch.schema import SEQ, SERIES, require_columns
 from cyclewatch.workspace import store, store_bucketed
 
 _HELPER_PREFIX = "__cw_"
 
-# The most carries of subgroups that are ever broadcast.
+# The most rows that reach a block as one carry, and the most carries of subgroups that are ever broadcast.
+_LONGEST_LEAD = 256
 _MAX_BROADCAST_CARRIES = 1_000_000
 
 Trailing = Callable[[int | Column], WindowSpec]
@@ -39,7 +40,7 @@ def helper_column(name: str) -> str:
 
 BLOCK, BLOCKS = helper_column("block"), helper_column("blocks")
 POSITION = helper_column("position")
-_IS_OWN = helper_column("is_own")
+_LEAD, _EDGE, _IS_OWN = map(helper_column, ("lead", "edge", "is_own"))
 
 
 @dataclass(frozen=True)
@@ -222,9 +223,28 @@ class Ordered:
             source = source.for_windows()
             return source.with_rows(compute(source.rows, self._trailing))
 
-        overlapping = source._recut(reach).for_windows()
+        farthest = (source.rows.agg(F.max(reach)).first()[0] or 0) if isinstance(reach, Column) else reach
+        can_stay = source.dealt and farthest <= min(_LONGEST_LEAD, self.sizes.block_rows)
+        overlapping = (source._with_leads(farthest) if can_stay else source._recut(reach)).for_windows()
         return overlapping.with_rows(compute(overlapping.rows, self._trailing).where(F.col(_IS_OWN)).drop(_IS_OWN))
 
+    def _with_leads(self, reach: int) -> Ordered:
+        """Put copies of the `reach` rows before each block in front of it. They come as a carry; no other row moves."""
+        at, edge, lead = F.col(POSITION), F.col(_EDGE), F.col(_LEAD)
+        copied = [name for name in self.columns if name not in self.partition]
+        ended = self.with_columns({_EDGE: F.max(at).over(whole(self.window()))})
+        tail = F.collect_list(F.when(at > edge - reach, F.struct(*copied)))
+        tails = ended.summarize_blocks((), {_LEAD: lambda _: tail, _EDGE: lambda _: F.min(at)})
+        # Blocks may be short after a filter, but each has a row, so `reach` of them are enough.
+        earlier = F.flatten(F.collect_list(lead).over(self.across_blocks().rowsBetween(-max(reach, 1), -1)))
+        leads = tails.withColumn(_LEAD, earlier)
+        leads = leads.withColumn(_LEAD, F.filter(lead, lambda row: row[POSITION] >= edge - reach))
+
+        unfolded = F.explode_outer(F.when(at == edge, F.array_append(lead, F.lit(None))))
+        rows = self.with_carries(leads).with_columns({_LEAD: unfolded})
+        values = {name: F.when(lead.isNull(), F.col(name)).otherwise(lead[name]) for name in copied}
+        return rows.with_columns(values | {_IS_OWN: lead.isNull()}).drop(_LEAD, _EDGE)
+
     def _recut(self, reach: int | Column) -> Ordered:
         """Cut by position into blocks no shorter than the reach, so that a row is copied into one more at most."""
         block_rows = F.greatest(F.lit(reach), F.lit(self.sizes.block_rows))

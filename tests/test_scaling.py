@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, series, stated_in_sql
 
 ANALYSES = [
     detection.drift_parameter_sweep,
+    detection.configured_detection,
 ]
 
 
@@ -52,3 +53,15 @@ def test_blocks_are_not_shuffled_again_and_leave_nothing_in_the_catalog(session,
     detect_drift(series(session, np.random.default_rng(1).uniform(1, 2, 1_000))).explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert not [table for table in session.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize("reach", [0, 7])
+def test_a_sliding_window_reaches_over_thinned_blocks_without_a_shuffle(session, capsys, reach):
+    session.conf.set(MAX_GROUP_ROWS, 200)
+    kept = [at for at in range(1_000) if at < 300 or at % 40 == 0]
+    thinned = Ordered.of(series(session, [1.0] * 1_000)).where(F.col("seq").isin(kept))
+    summed = thinned.sliding(reach, lambda rows, last: rows.withColumn("total", F.sum("seq").over(last(reach + 1))))
+    summed.rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    expected = [(at, sum(kept[max(0, index - reach) : index + 1])) for index, at in enumerate(kept)]
+    assert sorted(summed.rows.select("seq", "total").collect()) == expected
