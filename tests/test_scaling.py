@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, series, stated_in_sql
 ANALYSES = [
     detection.drift_parameter_sweep,
     detection.configured_detection,
+    live.stream_risk_alerts,
 ]
 
 
