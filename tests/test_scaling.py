@@ -16,6 +16,7 @@ ANALYSES = [
     detection.drift_parameter_sweep,
     detection.configured_detection,
     live.stream_risk_alerts,
+    live.stream_event_log,
 ]
 
 
