@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cyclewatch.ordering.blocks import tasks_for
 from cyclewatch.session import SHUFFLE_PARTITIONS, fixed_partitions
 from cyclewatch.sources import files
 from cyclewatch.workspace import temporary_workspace
@@ -233,11 +234,20 @@ class LiveJob:
 def live_job(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], read: Callable[[], DataFrame]
 ) -> LiveJob:
-    """Call `handle(batch, batch_id)` for each micro-batch, in a workspace that lasts as long as the batch."""
+    """Call `handle(batch, batch_id)` for each micro-batch, in a workspace that lasts as long as the batch.
+
+    A checkpoint fixes a stream's shuffle partitions for good, so a batch that is too large for them gets more.
+    """
 
     def in_workspace(batch: DataFrame, batch_id: int) -> None:
-        with temporary_workspace(stream.sparkSession):
-            handle(batch, batch_id)
+        session = batch.sparkSession
+        usual = fixed_partitions(session)
+        session.conf.set(SHUFFLE_PARTITIONS, tasks_for(batch.count(), usual))
+        try:
+            with temporary_workspace(stream.sparkSession):
+                handle(batch, batch_id)
+        finally:
+            session.conf.set(SHUFFLE_PARTITIONS, usual)
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(in_workspace)
     return LiveJob(stream.sparkSession, writer, read)

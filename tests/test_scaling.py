@@ -10,6 +10,8 @@ from cyclewatch.operators.drift import detect_drift
 from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
 from cyclewatch.queries import detection, live, sql
 from cyclewatch.session import SHUFFLE_PARTITIONS
+from cyclewatch.streaming.backfill import backfill
+from cyclewatch.streaming.sinks import live_job
 from tests.support import assert_same_rows, series, stated_in_sql
 
 ANALYSES = [
@@ -67,3 +69,16 @@ def test_a_sliding_window_reaches_over_thinned_blocks_without_a_shuffle(session,
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     expected = [(at, sum(kept[max(0, index - reach) : index + 1])) for index, at in enumerate(kept)]
     assert sorted(summed.rows.select("seq", "total").collect()) == expected
+
+
+def test_a_large_live_batch_gets_more_partitions_than_its_stream(session, tmp_path):
+    seen = []
+
+    def note_partitions(batch, _):
+        seen.append(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+    def make_job(stream, folder):
+        return live_job(stream, folder, note_partitions, list)
+
+    backfill(series(session, [1.0] * 2_000), "readings", "seq", make_job, str(tmp_path), deliveries=1)
+    assert seen == ["5"] and session.conf.get(SHUFFLE_PARTITIONS) == "1"
