@@ -19,6 +19,7 @@ ANALYSES = [
     detection.configured_detection,
     live.stream_risk_alerts,
     live.stream_event_log,
+    live.stream_anomaly_totals,
 ]
 
 
