@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.operators.drift import detect_drift
 from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
-from cyclewatch.queries import detection, live, sql
+from cyclewatch.queries import detection, live, sql, verdicts
 from cyclewatch.session import SHUFFLE_PARTITIONS
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.sinks import live_job
@@ -20,6 +20,7 @@ ANALYSES = [
     live.stream_risk_alerts,
     live.stream_event_log,
     live.stream_anomaly_totals,
+    verdicts.detector_evaluation,
 ]
 
 
