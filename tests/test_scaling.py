@@ -21,6 +21,7 @@ ANALYSES = [
     live.stream_event_log,
     live.stream_anomaly_totals,
     verdicts.detector_evaluation,
+    live.stream_drift_detection,
 ]
 
 
