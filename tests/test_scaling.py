@@ -22,6 +22,7 @@ ANALYSES = [
     live.stream_anomaly_totals,
     verdicts.detector_evaluation,
     live.stream_drift_detection,
+    detection.detection_by_segment,
 ]
 
 
