@@ -23,6 +23,7 @@ ANALYSES = [
     verdicts.detector_evaluation,
     live.stream_drift_detection,
     detection.detection_by_segment,
+    detection.cumulative_cusum,
 ]
 
 
