@@ -25,6 +25,7 @@ ANALYSES = [
     detection.detection_by_segment,
     detection.cumulative_cusum,
     live.stream_spike_detection,
+    live.stream_late_readings,
 ]
 
 
