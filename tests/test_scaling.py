@@ -26,6 +26,7 @@ ANALYSES = [
     detection.cumulative_cusum,
     live.stream_spike_detection,
     live.stream_late_readings,
+    detection.composed_detection_run,
 ]
 
 
