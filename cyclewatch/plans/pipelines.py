@@ -1,4 +1,7 @@
-"""Spark ML pipelines of detectors and anomaly models, fitted once on history and kept for later readings."""
+"""Spark ML pipelines of detectors and anomaly models, fitted once on history and kept for later readings.
+
+Built-in detectors and models also take `Ordered` readings, and then share one shuffle of them.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,17 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.models.base import AnomalyModel, NotFittedError
+from cyclewatch.ordering import Ordered
 from cyclewatch.plans.saving import SavedStage
 from cyclewatch.sources import files
 
 _PIPELINE = "pipeline"
 
 
+def _as_frame(readings: DataFrame | Ordered) -> DataFrame:
+    return readings.frame if isinstance(readings, Ordered) else readings
+
+
 class _HoldsModel(SavedStage):
     def __init__(self, model: AnomalyModel) -> None:
         super().__init__()
@@ -30,15 +38,15 @@ class _HoldsModel(SavedStage):
 class FittedModel(_HoldsModel, Model):
     """A fitted `AnomalyModel` as a stage that adds what its `predict` does. New rows never change it."""
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.model.predict(dataset)
+    def _transform(self, dataset: DataFrame | Ordered) -> DataFrame:
+        return self.model.predict(_as_frame(dataset))
 
 
 class ModelEstimator(_HoldsModel, Estimator):
     """An `AnomalyModel` as a stage to be fitted. Each fit works on a copy, so the stage can be used again."""
 
-    def _fit(self, dataset: DataFrame) -> FittedModel:
-        return FittedModel(copy.copy(self.model).fit(dataset))
+    def _fit(self, dataset: DataFrame | Ordered) -> FittedModel:
+        return FittedModel(copy.copy(self.model).fit(_as_frame(dataset)))
 
 
 def make_pipeline(stages: Sequence[Transformer | Estimator | AnomalyModel]) -> Pipeline:
@@ -53,13 +61,13 @@ def make_pipeline(stages: Sequence[Transformer | Estimator | AnomalyModel]) -> P
 
 
 def fit_pipeline(
-    history: DataFrame, stages: Sequence[Transformer | Estimator | AnomalyModel], folder: str
+    history: DataFrame | Ordered, stages: Sequence[Transformer | Estimator | AnomalyModel], folder: str
 ) -> PipelineModel:
     """Fit `stages` to `history`, and save them with their settings and all they learned as `<folder>/pipeline`.
 
     An earlier pipeline there is set aside.
     """
-    fitted, spark = make_pipeline(stages).fit(history), history.sparkSession
+    fitted, spark = make_pipeline(stages).fit(history), _as_frame(history).sparkSession
     fitted.write().session(spark).save(files.set_aside(spark, folder, _PIPELINE))
     return fitted
 

@@ -15,6 +15,7 @@ from cyclewatch.operators.fusion import summarize_cycles
 from cyclewatch.operators.reports import score_profile
 from cyclewatch.operators.shape import normalize_cycles
 from cyclewatch.operators.shift import feature_shift
+from cyclewatch.ordering import Ordered
 from cyclewatch.plans.detectors import DriftDetector, SpikeDetector
 from cyclewatch.plans.pipelines import fit_pipeline, load_pipeline
 from cyclewatch.queries.plant import (
@@ -26,7 +27,7 @@ from cyclewatch.queries.plant import (
     plant_features,
     plant_signal,
 )
-from cyclewatch.schema import CYCLE, SEGMENT, SEQ, SERIES, TIME
+from cyclewatch.schema import CURRENT, CYCLE, SEGMENT, SEQ, SERIES, TIME
 from cyclewatch.sources.tables import read_table
 from cyclewatch.workspace import new_folder
 
@@ -108,9 +109,9 @@ def fault_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_pipeline_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Newer readings scored by a pipeline of two detectors and a model that was fitted on history and saved."""
-    readings, saved = read_table(spark, folder, "readings"), new_folder(spark, "pipeline")
-    is_past = flag(F.col(TIME) < wall_clock(HISTORY_ENDS))
+    readings = read_table(spark, folder, "readings").select(SEQ, SERIES, TIME, CYCLE, CURRENT)
+    is_past, saved = flag(F.col(TIME) < wall_clock(HISTORY_ENDS)), new_folder(spark, "pipeline")
     model = ResidualDeviation(PLANT.updated({"model": {"crit_quantile": 0.01}}))
-    fit_pipeline(readings.where(is_past), [SpikeDetector(PLANT), DriftDetector(PLANT), model], saved)
-    scored = load_pipeline(spark, saved).transform(readings.where(~is_past))
+    fit_pipeline(Ordered.of(readings.where(is_past)), [SpikeDetector(PLANT), DriftDetector(PLANT), model], saved)
+    scored = load_pipeline(spark, saved).transform(Ordered.of(readings.where(~is_past)))
     return scored.select(SEQ, SERIES, "spike_flag", "resid", "n_history", "model_score", "score_limit", "anomalous")
