@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.operators.drift import detect_drift
 from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
-from cyclewatch.queries import detection, live, models, sql, verdicts
+from cyclewatch.queries import detection, exports, live, models, sql, verdicts
 from cyclewatch.session import SHUFFLE_PARTITIONS
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.sinks import live_job
@@ -29,6 +29,7 @@ ANALYSES = [
     detection.composed_detection_run,
     models.saved_pipeline_scoring,
     verdicts.fleet_detection_run,
+    exports.csv_to_reports,
 ]
 
 
