@@ -30,6 +30,7 @@ ANALYSES = [
     models.saved_pipeline_scoring,
     verdicts.fleet_detection_run,
     exports.csv_to_reports,
+    detection.drift_tuning,
 ]
 
 
