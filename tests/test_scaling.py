@@ -31,6 +31,7 @@ ANALYSES = [
     verdicts.fleet_detection_run,
     exports.csv_to_reports,
     detection.drift_tuning,
+    detection.spike_threshold_sweep,
 ]
 
 
