@@ -15,13 +15,14 @@ _DELIVERY = "delivery"
 
 
 def _cut_into_deliveries(history: DataFrame, arrival_column: str, deliveries: int, folder: str) -> None:
-    shares = [number / deliveries for number in range(deliveries)]
-    starts = history.agg(F.percentile_approx(arrival_column, shares, 100 * deliveries)).first()[0]
-    if starts is None:
-        history.write.parquet(f"{folder}/{_DELIVERY}=0")
-        return
-    delivery = sum(((F.col(arrival_column) > start).cast("int") for start in starts[1:]), F.lit(0))
-    history.withColumn(_DELIVERY, delivery).write.parquet(folder, partitionBy=_DELIVERY)
+    """Each delivery is a filtered copy. One partitioned write would have every task sort all the rows it reads."""
+    arrival, shares = F.col(arrival_column), [number / deliveries for number in range(deliveries)]
+    starts, last = history.agg(F.percentile_approx(arrival, shares, 100 * deliveries), F.max(arrival)).first()
+    cuts = sorted({start for start in (starts or [])[1:] if start < last})
+    after = [F.lit(True), *(arrival > cut for cut in cuts)]
+    up_to = [*(arrival.isNull() | (arrival <= cut) for cut in cuts), F.lit(True)]
+    for number, (has_begun, goes_on) in enumerate(zip(after, up_to)):
+        history.where(has_begun & goes_on).write.parquet(f"{folder}/{_DELIVERY}={number}")
 
 
 def backfill(
@@ -34,9 +35,9 @@ def backfill(
 ) -> LiveJob:
     """Run `make_job(stream, folder)` over `history`, rows of `table`, by `arrival_column`. Returns the job.
 
-    A stored table has no order that a stream could follow. One pass therefore cuts it into
+    A stored table has no order that a stream could follow. It is therefore first cut into
     `deliveries`, which then land in `<folder>/inbox` one by one; the job resumes from its checkpoint
-    for each. If interrupted after that pass, the same call goes on with the deliveries that are
+    for each. If interrupted after the cutting, the same call goes on with the deliveries that are
     left. New files that land in the inbox afterwards continue the same stream.
 
     A delivery of any size is one micro-batch that the whole cluster works on, so a longer history needs
