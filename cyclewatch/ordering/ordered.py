@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.scalars import whole_division
-from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, measure_groups, split_by_length
+from cyclewatch.ordering.blocks import GroupSizes, assign_blocks, long_groups, measure_groups, split_off
 from cyclewatch.ordering.scans import Scan, position, whole
 from cyclewatch.schema import SEQ, SERIES, require_columns
 from cyclewatch.workspace import store, store_bucketed
@@ -138,10 +138,14 @@ class Ordered:
         """Apply an `operator` that treats each group by itself, so that only the long groups pay for being cut."""
         if not self.is_cut or 2 * self.sizes.longest > self.sizes.total:
             return operator(self)
-        short, long = split_by_length(self.rows, self.keys, self.sizes.limit)
+        oversized = long_groups(self.rows, self.keys, self.sizes.limit)
+        short, long = split_off(self.rows, self.keys, oversized)
         bound = self.sizes._replace(longest=self.sizes.limit, is_exact=False)
         uncut = operator(Ordered(short.drop(BLOCK), self.keys, self.order, bound))
-        return operator(self.with_rows(long)).with_more(uncut.rows.withColumn(BLOCK, F.lit(0)))
+        # The long groups take several passes, and each would start as many tasks as the whole table needs.
+        own_sizes = self.sizes._replace(total=oversized.agg(F.sum("count")).first()[0] or 0)
+        cut = operator(Ordered(long, self.keys, self.order, own_sizes))
+        return replace(cut, sizes=self.sizes).with_more(uncut.rows.withColumn(BLOCK, F.lit(0)))
 
     def with_more(self, rows: DataFrame) -> Ordered:
         """Append `rows`, with nulls for the columns that they lack."""
