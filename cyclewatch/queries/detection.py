@@ -11,7 +11,7 @@ from cyclewatch.functions.scalars import flag
 from cyclewatch.operators import drift, reports, shape, spikes
 from cyclewatch.operators.audit import estimate_percentiles
 from cyclewatch.operators.per_motor import detect_per_motor
-from cyclewatch.operators.prepare import as_single_series, prepare_readings
+from cyclewatch.operators.prepare import CycleProgress, as_single_series, prepare_readings
 from cyclewatch.ordering import Ordered
 from cyclewatch.plans.composed import Stage, run_stages
 from cyclewatch.plans.detectors import Detector, DropoutDetector, SpikeDetector
@@ -119,8 +119,10 @@ def single_signal_detection(spark: SparkSession, folder: str) -> DataFrame:
 def detection_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Spikes and shapes with segments as cycles, for motors whose counters wrap or restart."""
     settings = replace(PLANT, cycle_column=SEGMENT)
-    detected = spikes.detect_spikes(prepare_readings(plant_signal(spark, folder), settings), settings)
-    detected = detected.select(CYCLE, SEGMENT, CURRENT, "inrush_mask", "spike_flag").stored("spikes")
+    signal, progress = plant_signal(spark, folder), CycleProgress(SEGMENT)
+    detected = signal.by_length(lambda part: spikes.detect_spikes(prepare_readings(part, settings), settings))
+    detected = detected.select(CYCLE, SEGMENT, CURRENT, "inrush_mask", "spike_flag")
+    detected = detected.drop(progress.began, progress.baseline).stored("spikes")
     segments = detected.rows.groupBy(SERIES, SEGMENT, CYCLE).agg(
         F.count("*").alias("n_readings"),
         F.count_if("inrush_mask").alias("n_inrush"),

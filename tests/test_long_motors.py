@@ -6,11 +6,17 @@ import pytest
 
 from cyclewatch.operators.prepare import prepare_readings
 from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
+from cyclewatch.queries import detection
 from cyclewatch.sources.tables import read_table
 from tests import made_up_plant
+from tests.support import assert_same_rows, stated_in_sql
 
 LIMIT = 1_000
 
+ANALYSES = [
+    detection.detection_by_segment,
+]
+
 
 @pytest.fixture
 def session(spark):
@@ -38,3 +44,20 @@ def test_long_motors_get_tasks_by_their_own_rows(session, fleet):
 
     assert signal.by_length(noting_totals).sizes == signal.sizes
     assert totals[True] == signal.rows.where("series_id = 'hot'").count() < signal.sizes.total
+
+
+@pytest.mark.parametrize("analysis", ANALYSES, ids=lambda analysis: analysis.__name__)
+def test_only_long_motors_are_stored_in_blocks(session, fleet, monkeypatch, analysis):
+    stored, in_blocks = Ordered.stored, set()
+
+    def noting_motors(ordered: Ordered, label: str) -> Ordered:
+        result = stored(ordered, label)
+        if label == "blocks" and "current" in result.columns:
+            in_blocks.update(name for (name,) in result.rows.select("series_id").distinct().collect())
+        return result
+
+    monkeypatch.setattr(Ordered, "stored", noting_motors)
+    result = analysis(session, fleet).toArrow()
+    assert in_blocks == {"hot"}
+    expected = stated_in_sql(analysis.__name__, fleet)
+    assert_same_rows(result.select(expected.column_names), expected)
