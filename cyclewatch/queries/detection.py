@@ -47,7 +47,8 @@ def detect_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_cusum(spark: SparkSession, folder: str) -> DataFrame:
     """Excess current accumulated since the last shutdown, which reveals drift too slow for one reading to show."""
-    detected = drift.detect_cumulative_drift(plant_signal(spark, folder).drop(CYCLE), PLANT)
+    signal = plant_signal(spark, folder).drop(CYCLE)
+    detected = signal.by_length(lambda part: drift.detect_cumulative_drift(part, PLANT))
     return detected.rows.select(SEQ, SERIES, "resid", "cusum", "drift_flag")
 
 
