@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -187,16 +188,20 @@ def sweep_spike_limits(
     progress, rule = CycleProgress(settings.cycle_column), SpikeRule.of(settings)
     durations = sorted(set(durations))
 
-    def compute(rows: DataFrame, trailing: Trailing) -> DataFrame:
+    def compute(part: Ordered, rows: DataFrame, trailing: Trailing) -> DataFrame:
         # A run passes every limit below its lowest z, so one number per duration serves all limits.
         eligible_z = F.when(rule._replace(z_threshold=-math.inf).is_candidate(), F.col("z")).otherwise(-math.inf)
         lowest = {
             f"lowest_z_{span}": F.when(F.col(POSITION) >= span - 1, F.min(eligible_z).over(trailing(span)))
             for span in durations
         }
-        return _with_statistics(signal.with_rows(rows), trailing, progress, rule).withColumns(lowest)
+        return _with_statistics(part.with_rows(rows), trailing, progress, rule).withColumns(lowest)
+
+    def measure(part: Ordered) -> Ordered:
+        reach = rule.window_rows + durations[-1] - 2
+        return progress.with_history(part).numbered().sliding(reach, partial(compute, part))
 
-    measured = progress.with_history(signal).numbered().sliding(rule.window_rows + durations[-1] - 2, compute).rows
+    measured = signal.by_length(measure).rows
     grid = [(float(limit), span) for limit in z_thresholds for span in durations]
     per_cycle = measured.groupBy(SERIES, settings.cycle_column).agg(
         F.array(*(F.count_if(F.col(f"lowest_z_{span}") > limit) for limit, span in grid)).alias("hits")
