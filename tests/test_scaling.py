@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.operators.drift import detect_drift
-from cyclewatch.ordering import MAX_GROUP_ROWS, Ordered
+from cyclewatch.ordering import MAX_GROUP_ROWS, POSITION, Ordered
 from cyclewatch.queries import detection, exports, live, models, sql, verdicts
 from cyclewatch.session import SHUFFLE_PARTITIONS
+from cyclewatch.sources.lines import in_order
 from cyclewatch.streaming.backfill import backfill
 from cyclewatch.streaming.sinks import live_job
 from tests.support import assert_same_rows, series, stated_in_sql
@@ -95,3 +96,12 @@ def test_a_large_live_batch_gets_more_partitions_than_its_stream(session, tmp_pa
 
     backfill(series(session, [1.0] * 2_000), "readings", "seq", make_job, str(tmp_path), deliveries=1)
     assert seen == ["5"] and session.conf.get(SHUFFLE_PARTITIONS) == "1"
+
+
+def test_the_lines_of_one_input_split_are_cut_into_blocks(session):
+    session.conf.set(MAX_GROUP_ROWS, 200)
+    lines = session.range(2_000).selectExpr("'a' AS file_id", "id div 1000 AS split_start", "id % 1000 AS line_no")
+    ordered = in_order(lines)
+    assert ordered.rows.groupBy(*ordered.partition).count().agg(F.max("count")).first()[0] <= 200
+    numbered = ordered.numbered().rows.select(POSITION, "split_start", "line_no")
+    assert sorted(numbered.collect()) == [(at, at // 1_000, at % 1_000) for at in range(2_000)]
