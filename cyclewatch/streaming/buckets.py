@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from cyclewatch.functions.scalars import flag, whole_division
 from cyclewatch.ordering import POSITION, Ordered, running_max
+from cyclewatch.ordering.blocks import tasks_for
 from cyclewatch.ordering.scans import so_far, whole
 from cyclewatch.streaming.index import BUCKET, SLICE, START, VERSION, BucketIndex, CountedFiles, bucket_at
 from cyclewatch.streaming.sinks import BATCH, no_rows
@@ -108,6 +109,10 @@ class BucketTable:
         schema = StructType(list(self.schema)).add(SLICE, "long")
         stored = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
         versions = stored.join(slices.select(*self._bucket, SLICE, VERSION), [*self._group, SLICE])
+        tasks = tasks_for(slices.agg(F.sum("n_rows")).first()[0] or 0, 1)
+        if tasks > 1:
+            # Left to itself, Spark would sort each input split whole, and then a fixed share of the table per task.
+            versions = versions.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *self.keys)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
         return versions.withColumn(VERSION, age).where(F.col(VERSION) == 1).select(*self.schema.names, BUCKET)
 

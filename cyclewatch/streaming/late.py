@@ -20,6 +20,7 @@ from cyclewatch.functions.scalars import flag, is_finite
 from cyclewatch.operators.prepare import RESUMED, RESUMED_TYPES, counter_column
 from cyclewatch.ordering import POSITION, GroupSizes, Ordered, measure_groups, running_max, running_sum
 from cyclewatch.schema import CURRENT, SEQ, SERIES, TIME, require_columns
+from cyclewatch.session import fixed_partitions
 from cyclewatch.settings import DEFAULTS, Settings
 from cyclewatch.streaming.buckets import BucketTable
 from cyclewatch.streaming.detection import DRIFT_COLUMNS, SPIKE_COLUMNS
@@ -172,7 +173,9 @@ def late_readings_job(feed: DataFrame, folder: str, settings: Settings = DEFAULT
 
     def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
         delivery = F.row_number().over(Window.partitionBy(*_KEYS).orderBy(ARRIVAL)).alias("delivery")
-        arrived = table.locate(batch.select(*inputs, delivery).where("delivery = 1").drop("delivery"), batch_id)
+        # Left to itself, Spark would first sort each input split whole, to drop the repeats before its shuffle.
+        dealt = batch.select(*inputs).repartition(fixed_partitions(batch.sparkSession), *_KEYS)
+        arrived = table.locate(dealt.select("*", delivery).where("delivery = 1").drop("delivery"), batch_id)
         fresh = store(arrived.join(table.fetch(arrived, batch_id), _KEYS, "left_anti"), "fresh")
         by_arrival = Ordered.of(fresh, order=[ARRIVAL]).attach(counts.before(batch_id), [SERIES])
         marked = by_arrival.scan({"highest": running_max(F.col(SEQ))}).rows

@@ -12,6 +12,7 @@ from cyclewatch.queries import detection, exports, live, models, sql, verdicts
 from cyclewatch.session import SHUFFLE_PARTITIONS
 from cyclewatch.sources.lines import in_order
 from cyclewatch.streaming.backfill import backfill
+from cyclewatch.streaming.buckets import BucketTable
 from cyclewatch.streaming.sinks import live_job
 from tests.support import assert_same_rows, series, stated_in_sql
 
@@ -105,3 +106,12 @@ def test_the_lines_of_one_input_split_are_cut_into_blocks(session):
     assert ordered.rows.groupBy(*ordered.partition).count().agg(F.max("count")).first()[0] <= 200
     numbered = ordered.numbered().rows.select(POSITION, "split_start", "line_no")
     assert sorted(numbered.collect()) == [(at, at // 1_000, at % 1_000) for at in range(2_000)]
+
+
+def test_a_corrected_table_is_read_in_tasks_by_its_rows(session, tmp_path):
+    rows = series(session, [1.0] * 2_000)
+    table = BucketTable(session, str(tmp_path), ["series_id", "seq"], rows.schema)
+    table.upsert(rows, 0)
+    stored = table.read()
+    assert stored.rdd.getNumPartitions() == 5
+    assert_same_rows(stored, rows)
