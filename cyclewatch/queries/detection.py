@@ -103,7 +103,8 @@ def composed_detection_run(spark: SparkSession, folder: str) -> DataFrame:
     These loggers record no voltage, so that stage is reported as failed while the others still run.
     """
     stages = [Stage("spike", {"spike": {"z_threshold": 2.5}}), "undervoltage", "drift", "current_deviation"]
-    run = run_stages(read_table(spark, folder, "readings"), stages, own_stages={"undervoltage": _UndervoltageDetector})
+    readings = read_table(spark, folder, "readings").select(SEQ, SERIES, TIME, CYCLE, CURRENT)
+    run = run_stages(readings, stages, own_stages={"undervoltage": _UndervoltageDetector})
     model_score = F.col("current_deviation_score").alias("model_score")
     return run.readings.select(SEQ, SERIES, "spike_flag", "ewma", "drift_flag", model_score)
 

@@ -64,3 +64,16 @@ def test_only_long_motors_are_stored_in_blocks(session, fleet, monkeypatch, anal
     assert in_blocks == {"hot"}
     expected = stated_in_sql(analysis.__name__, fleet)
     assert_same_rows(result.select(expected.column_names), expected)
+
+
+def test_a_composed_run_moves_only_the_columns_that_its_stages_read(session, fleet, monkeypatch):
+    stored, in_blocks = Ordered.stored, set()
+
+    def noting_columns(ordered: Ordered, label: str) -> Ordered:
+        in_blocks.update(ordered.frame.columns)
+        return stored(ordered, label)
+
+    monkeypatch.setattr(Ordered, "stored", noting_columns)
+    result = detection.composed_detection_run(session, fleet).toArrow()
+    assert in_blocks == {"seq", "series_id", "datetime", "cycle_counter", "current"}
+    assert_same_rows(result, stated_in_sql("composed_detection_run", fleet))
